@@ -1,0 +1,54 @@
+"""Kafka as the log of envelopes. Needs the ``spark-sql-kafka`` package on the class path."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def from_kafka_columns(messages: DataFrame) -> DataFrame:
+    """The connector's rows in the shape of the ``kafka_records`` table."""
+    return messages.select(
+        F.col("topic").alias("kafka_topic"),
+        F.col("partition").alias("kafka_partition"),
+        F.col("offset").alias("kafka_offset"),
+        F.col("timestamp").alias("appended_at"),
+        F.col("key").alias("record_key"),
+        F.col("value").alias("record_value"),
+    )
+
+
+def to_kafka_columns(envelopes: DataFrame) -> DataFrame:
+    """Envelopes as the connector sends them; the key keeps a machine in one partition."""
+    return envelopes.select(F.col("record_key").alias("key"), F.col("envelope_json").alias("value"))
+
+
+@dataclass(frozen=True)
+class KafkaLog:
+    """A topic that the bridge publishes to and the consumer reads."""
+
+    servers: str
+    topic: str
+
+    def stream(self, spark: SparkSession, records_per_batch: int | None = None) -> DataFrame:
+        """The topic from its earliest record."""
+        reader = spark.readStream.format("kafka").options(
+            **{"kafka.bootstrap.servers": self.servers},
+            subscribe=self.topic,
+            startingOffsets="earliest",
+        )
+        if records_per_batch:
+            reader = reader.option("maxOffsetsPerTrigger", records_per_batch)
+        return from_kafka_columns(reader.load())
+
+    def append(self, envelopes: DataFrame, name: str) -> None:
+        """Publish at least once: a retried batch is sent again, and the consumer drops the copies."""
+        producer = {
+            "kafka.bootstrap.servers": self.servers,
+            "kafka.acks": "all",
+            "kafka.enable.idempotence": "true",
+            "kafka.compression.type": "zstd",
+        }
+        load_header = F.struct(F.lit("load").alias("key"), F.lit(name.encode()).alias("value"))
+        messages = to_kafka_columns(envelopes).withColumn("headers", F.array(load_header))
+        messages.write.format("kafka").options(**producer, topic=self.topic).save()
