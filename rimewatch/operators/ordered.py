@@ -31,7 +31,7 @@ UNCHECKED_BYTES_SETTING = "spark.rimewatch.slices.uncheckedBytes"
 DEFAULT_UNCHECKED_BYTES = 256 * 2**20
 _SAMPLED_ROWS_PER_FULL_SLICE = 400
 
-_SLICE = "_slice"
+SLICE = "_slice"
 _IS_FIRST = "_is_first"
 _IS_LAST = "_is_last"
 
@@ -70,24 +70,24 @@ def with_running(
 
     Each slice gets one extra leading row that stands for all earlier slices.
     """
-    sliced = _sliced(rows.withColumn(name, value), ordering)
+    slices = sliced(rows.withColumn(name, value), ordering)
     earlier_slices = (
-        Window.partitionBy(*ordering.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*ordering.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = (
-        sliced.groupBy(*ordering.keys, _SLICE)
+        slices.groupBy(*ordering.keys, SLICE)
         .agg(aggregate(name).alias(name))
         .withColumns({name: aggregate(name).over(earlier_slices), "_is_row": F.lit(False)})
     )
     so_far = _up_to_row(
-        Window.partitionBy(*ordering.keys, _SLICE).orderBy("_is_row", *ordering.sort_columns())
+        Window.partitionBy(*ordering.keys, SLICE).orderBy("_is_row", *ordering.sort_columns())
     )
     return (
-        sliced.withColumn("_is_row", F.lit(True))
+        slices.withColumn("_is_row", F.lit(True))
         .unionByName(carried, allowMissingColumns=True)
         .withColumn(name, aggregate(name).over(so_far))
         .where("_is_row")
-        .drop("_is_row", _SLICE)
+        .drop("_is_row", SLICE)
     )
 
 
@@ -98,13 +98,13 @@ def with_position(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
 
 def with_previous(rows: DataFrame, ordering: Ordering, name: str, value: Column) -> DataFrame:
     """Add the value of the row before each row, null at the start of a sequence."""
-    lagged = _sliced(rows, ordering).withColumns(
+    lagged = sliced(rows, ordering).withColumns(
         {name: F.lag(value).over(_inside_slice(ordering)), **_edge_flags(ordering)}
     )
     across_cut = F.lag(value).over(_across_slices(ordering))
     return lagged.withColumn(
         name, F.when(F.col(_IS_FIRST), across_cut).otherwise(F.col(name))
-    ).drop(_SLICE, _IS_FIRST, _IS_LAST)
+    ).drop(SLICE, _IS_FIRST, _IS_LAST)
 
 
 def flagged_runs(
@@ -138,7 +138,7 @@ def flagged_runs(
     # Inside a slice everything is known, except whether its first row starts a run.
     own_start = F.when(F.col("starts_run"), time)
     local = (
-        _sliced(light, ordering)
+        sliced(light, ordering)
         .withColumns(
             {
                 "previous_time": F.lag(time).over(inside),
@@ -183,7 +183,7 @@ def flagged_runs(
     )
 
     # Each first row hands that on to the flagged rows of its slice.
-    from_first = _up_to_row(Window.partitionBy(*ordering.keys, _SLICE).orderBy(F.desc(_IS_FIRST)))
+    from_first = _up_to_row(Window.partitionBy(*ordering.keys, SLICE).orderBy(F.desc(_IS_FIRST)))
     return (
         stitched.withColumns(
             {
@@ -216,21 +216,21 @@ def with_trailing_sums(
     longest = max(spans.values())
     own_piece = period_number(time, 12 * longest)
     reached_piece = period_number(add_seconds(time, longest), 12 * longest)
-    piece = Window.partitionBy(*keys, _SLICE).orderBy("_micros")
+    piece = Window.partitionBy(*keys, SLICE).orderBy("_micros")
     sums = {
         name: F.sum(value).over(piece.rangeBetween(1 - seconds * MICROS_PER_SECOND, 0))
         for name, seconds in spans.items()
     }
     return (
-        rows.withColumn(_SLICE, F.explode(F.sequence(own_piece, reached_piece)))
+        rows.withColumn(SLICE, F.explode(F.sequence(own_piece, reached_piece)))
         .withColumn("_micros", F.unix_micros(time))
         .withColumns(sums)
-        .where(F.col(_SLICE) == own_piece)
-        .drop(_SLICE, "_micros")
+        .where(F.col(SLICE) == own_piece)
+        .drop(SLICE, "_micros")
     )
 
 
-def _sliced(rows: DataFrame, ordering: Ordering) -> DataFrame:
+def sliced(rows: DataFrame, ordering: Ordering) -> DataFrame:
     """Give each row a slice number that never falls along its sequence.
 
     Bands cost nothing to compute and are used whenever they are even enough. A burst or a stuck
@@ -238,12 +238,12 @@ def _sliced(rows: DataFrame, ordering: Ordering) -> DataFrame:
     later steps see the same cuts.
     """
     band = ordering.band(F.col(ordering.by[0]))
-    banded = rows.withColumn(_SLICE, -band if ordering.descending else band)
+    banded = rows.withColumn(SLICE, -band if ordering.descending else band)
     range_count = _ranges_needed(banded, ordering)
     if not range_count:
         return banded
     ranges = rows.repartitionByRange(range_count, *ordering.keys, *ordering.sort_columns())
-    return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    return materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
 
 
 def _ranges_needed(banded: DataFrame, ordering: Ordering) -> int:
@@ -253,9 +253,9 @@ def _ranges_needed(banded: DataFrame, ordering: Ordering) -> int:
         return 0
     max_rows = int(settings.get(MAX_SLICE_ROWS_SETTING, str(DEFAULT_MAX_SLICE_ROWS)))
     share = min(1.0, _SAMPLED_ROWS_PER_FULL_SLICE / max_rows)
-    sizes = banded.select(*ordering.keys, _SLICE).sample(share, seed=0)
+    sizes = banded.select(*ordering.keys, SLICE).sample(share, seed=0)
     fullest, total = (
-        sizes.groupBy(*ordering.keys, _SLICE).count().agg(F.max("count"), F.sum("count")).first()
+        sizes.groupBy(*ordering.keys, SLICE).count().agg(F.max("count"), F.sum("count")).first()
     )
     if fullest is None or fullest / share <= max_rows:
         return 0
@@ -263,21 +263,21 @@ def _ranges_needed(banded: DataFrame, ordering: Ordering) -> int:
 
 
 def _inside_slice(ordering: Ordering) -> WindowSpec:
-    return Window.partitionBy(*ordering.keys, _SLICE).orderBy(*ordering.sort_columns())
+    return Window.partitionBy(*ordering.keys, SLICE).orderBy(*ordering.sort_columns())
 
 
 def _edge_flags(ordering: Ordering) -> dict[str, Column]:
     inside = _inside_slice(ordering)
     return {
-        _IS_FIRST: F.lag(_SLICE).over(inside).isNull(),
-        _IS_LAST: F.lead(_SLICE).over(inside).isNull(),
+        _IS_FIRST: F.lag(SLICE).over(inside).isNull(),
+        _IS_LAST: F.lead(SLICE).over(inside).isNull(),
     }
 
 
 def _across_slices(ordering: Ordering) -> WindowSpec:
     """Lines up the first and last rows of a key's slices; all other rows stay with their slice."""
-    inner_slice = F.when(~F.col(_IS_FIRST) & ~F.col(_IS_LAST), F.col(_SLICE))
-    return Window.partitionBy(*ordering.keys, inner_slice).orderBy(_SLICE, _IS_LAST)
+    inner_slice = F.when(~F.col(_IS_FIRST) & ~F.col(_IS_LAST), F.col(SLICE))
+    return Window.partitionBy(*ordering.keys, inner_slice).orderBy(SLICE, _IS_LAST)
 
 
 def _up_to_row(window: WindowSpec) -> WindowSpec:

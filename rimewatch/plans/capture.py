@@ -50,7 +50,10 @@ class SignalProfile:
 
 
 def journal_entries(frames: DataFrame, profile: SignalProfile) -> DataFrame:
-    """The frames of allowed topics, decoded leniently and classified by the profile's words."""
+    """The frames of allowed topics as journal rows, classified by the profile's words.
+
+    Payloads are decoded leniently. One that is no JSON object with a key is kept in ``other_text``.
+    """
 
     def found(terms: tuple[str, ...]) -> Column:
         return F.filter(text_array(terms), lambda term: F.col("searched").contains(F.lower(term)))
@@ -70,14 +73,14 @@ def journal_entries(frames: DataFrame, profile: SignalProfile) -> DataFrame:
     )
     return matched.select(
         message_hash(F.col("topic"), F.col("payload")).alias("raw_hash"),
-        "frame_id",
-        "received_at",
-        "broker_alias",
+        F.col("frame_id").alias("id"),
+        F.col("received_at").alias("received_at_utc"),
+        F.col("broker_alias").alias("broker"),
         "topic",
         "qos",
-        "retained",
-        "payload_text",
-        _IDENTITY.is_filled_object().alias("is_object"),
+        F.col("retained").cast("int"),
+        F.when(_IDENTITY.is_filled_object(), F.col("payload_text")).alias("payload_json"),
+        F.when(~_IDENTITY.is_filled_object(), F.col("payload_text")).alias("other_text"),
         F.when(has_signal_field, MACHINE_SIGNAL)
         .when(F.size("matched_keywords") > 0, "possible_production_signal")
         .otherwise("unclassified")

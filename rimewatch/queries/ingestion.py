@@ -1,6 +1,7 @@
 """Ingestion: frames and log records on their way into the journal and the raw table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rimewatch.jobs import archive
 from rimewatch.jobs.ledger import close_runs, ledger_table, register_runs
@@ -9,6 +10,7 @@ from rimewatch.plans import capture, loggers
 from rimewatch.plans.messages import READING_COLUMNS
 from rimewatch.queries.inputs import new_folder, read_readings
 from rimewatch.sources.catalog import read_table, stream_table
+from rimewatch.sources.logs import FolderLog
 from rimewatch.sources.tables import AppendTable, VersionedTable
 from rimewatch.streaming.bridge import Bridge, frame_counter_table, start_frame_counters
 from rimewatch.streaming.capture import Capture, capture_counter_table, journal_table
@@ -20,10 +22,10 @@ from rimewatch.streaming.runner import StreamRun
 def bridge_publish_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The envelopes that the bridge publishes for the frames."""
     folder = new_folder(spark, "bridge")
-    log = AppendTable(folder / "log")
+    log = FolderLog(folder / "log")
     bridge = Bridge(log, frame_counter_table(folder / "counters"))
     bridge.start(_frames(spark, data_dir), StreamRun(folder / "progress")).awaitTermination()
-    return log.read()
+    return log.envelopes()
 
 
 def bridge_reject_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +64,22 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_raw_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journal that a capture of the frames writes."""
-    return _capture(spark, data_dir).journal.read().drop("received_date")
+    journal = _capture(spark, data_dir).journal
+    return journal.read().select(
+        "raw_hash",
+        F.col("id").alias("frame_id"),
+        F.col("received_at_utc").alias("received_at"),
+        F.col("broker").alias("broker_alias"),
+        "topic",
+        "qos",
+        F.col("retained").cast("boolean"),
+        F.coalesce("payload_json", "other_text").alias("payload_text"),
+        F.col("payload_json").isNotNull().alias("is_object"),
+        "classification",
+        "matched_keywords",
+        "machine_id",
+        "supplier",
+    )
 
 
 def capture_load_counters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import inspect
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,18 +28,22 @@ _SQL_FOLDER = files("rimewatch.queries") / "sql"
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
-def named_queries() -> dict[str, Query]:
-    """Every public function of the query modules, by name."""
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module defines itself and does not mark as private, by name."""
     return {
-        name: function
-        for area in AREAS
-        for name, function in vars(area).items()
-        if inspect.isfunction(function)
-        and function.__module__ == area.__name__
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
         and not name.startswith("_")
     }
 
 
+def named_queries() -> dict[str, Query]:
+    """Every public function of the query modules, by name."""
+    return {name: query for area in AREAS for name, query in public_functions(area).items()}
+
+
 def has_sql(name: str) -> bool:
     """Whether a query's result is also stated in SQL."""
     return (_SQL_FOLDER / f"{name}.sql").is_file()

@@ -1,6 +1,7 @@
-"""The input tables: their schemas, and reading them from a folder of ``<name>.parquet``."""
+"""The input tables: their schemas, and reading them as tables or as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     # The typed raw table: one row per message hash.
@@ -54,17 +55,29 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, which may be one file or a folder. Fails if it is missing."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A Parquet file or folder as the named table. Fails if it is missing."""
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+def stream_path(
+    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """An input table as a stream that picks up its files, oldest first, as they appear."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """A Parquet file or folder as a stream that picks up files, oldest first, as they appear."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder for a file stream; a pattern may also match a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    parent, slash, last_name = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{parent}{slash}{{{last_name}}}")
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The input table ``<name>.parquet`` of a folder."""
+    return read_path(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The input table ``<name>.parquet`` of a folder, as a stream."""
+    return stream_path(spark, f"{data_dir}/{name}.parquet", name)

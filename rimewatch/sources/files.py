@@ -22,7 +22,8 @@ _CSV_OPTIONS = {
 def read_rule_sheet(spark: SparkSession, path: str) -> DataFrame:
     """The measurement rules from CSV; a wrong header or an unreadable value fails the read."""
     reader = spark.read.schema(SCHEMAS["measurement_rules"]).options(**_CSV_OPTIONS)
-    return reader.csv(path, mode="FAILFAST", enforceSchema=False)
+    # With a null marker of its own, a blank field is still null but a quoted "" stays empty.
+    return reader.csv(path, mode="FAILFAST", enforceSchema=False, nullValue="\\N")
 
 
 def write_rule_sheet(rules: DataFrame, path: str) -> None:

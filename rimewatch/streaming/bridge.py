@@ -16,8 +16,8 @@ from rimewatch.plans.messages import (
 )
 from rimewatch.session import cached
 from rimewatch.sources.folders import Folder
-from rimewatch.sources.kafka import KafkaLog
-from rimewatch.sources.tables import AppendTable, KeyedTable
+from rimewatch.sources.logs import FolderLog, KafkaLog
+from rimewatch.sources.tables import KeyedTable
 from rimewatch.streaming.runner import StreamRun
 
 _COUNTER_MERGES = {
@@ -36,7 +36,7 @@ def frame_counter_table(folder: Folder) -> KeyedTable:
 class Bridge:
     """Publishes every valid frame, redeliveries included, and counts all frames it hears."""
 
-    log: AppendTable | KafkaLog
+    log: KafkaLog | FolderLog
     counters: KeyedTable
     topic_prefix: str = PRODUCTION_TOPICS
 

@@ -39,23 +39,21 @@ class Capture:
     def write_batch(self, frames: DataFrame, name: str) -> None:
         """Journal and count one batch of frames."""
         with cached(frames):
-            entries = journal_entries(frames, self.profile).withColumn(
-                "received_date", utc_date("received_at")
-            )
-            stored = self.journal.insert_unseen(
-                entries, ["raw_hash"], ["frame_id"], name, frames.count()
-            )
+            entries = journal_entries(frames, self.profile)
+            dated = entries.withColumn("received_date", utc_date("received_at_utc"))
+            stored = self.journal.insert_unseen(dated, ["raw_hash"], ["id"], name, frames.count())
             counts = self._counts(frames, stored)
             self.counters.accumulate(counts, dict.fromkeys(RUN_COUNTS, F.sum), name)
 
     def _counts(self, frames: DataFrame, stored: DataFrame) -> DataFrame:
         heard = frames.select("broker_alias", self.profile.allows(F.col("topic")).alias("is_kept"))
+        journalled = stored.select(F.col("broker").alias("broker_alias"), "id")
         return (
-            heard.unionByName(stored.select("broker_alias", "frame_id"), allowMissingColumns=True)
+            heard.unionByName(journalled, allowMissingColumns=True)
             .groupBy("broker_alias")
             .agg(
-                F.count("frame_id").alias("stored_count"),
-                (F.count_if("is_kept") - F.count("frame_id")).alias("duplicate_count"),
+                F.count("id").alias("stored_count"),
+                (F.count_if("is_kept") - F.count("id")).alias("duplicate_count"),
                 F.count_if(~F.col("is_kept")).alias("ignored_count"),
             )
         )
