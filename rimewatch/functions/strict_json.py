@@ -53,9 +53,8 @@ class JsonFields:
         The result comes out of a generator because Catalyst would otherwise copy the parser into
         every later filter that mentions a field.
         """
-        names = [_MARK + name for name in (*self.texts, *self.values)] + [_END_KEY]
-        item = StructType([StructField(name, StringType()) for name in names])
         source = F.col(self.source)
+        item = self._schema().add(_END_KEY, StringType())
 
         def document(parsed: Column) -> Column:
             fields = parsed["items"][0]
@@ -67,6 +66,15 @@ class JsonFields:
         documents = F.transform(F.array(_parse_as_item(_mark_strings(source), item)), document)
         return rows.withColumn(self._parsed, F.explode_outer(documents))
 
+    def parse_inside(self, rows: DataFrame, parent: "JsonFields") -> DataFrame:
+        """Read the fields from the object under the key ``source`` of an already parsed parent.
+
+        There is no source column then, so only the methods that look at fields can be used.
+        """
+        value = parent._marked(self.source)
+        fields = F.when(value.startswith("{"), F.from_json(value, self._schema()))
+        return rows.withColumn(self._parsed, F.explode_outer(F.array(fields)))
+
     def is_object(self) -> Column:
         """Whether the text is exactly one JSON object. If not, all fields are null."""
         return F.col(self._parsed).isNotNull()
@@ -77,7 +85,7 @@ class JsonFields:
 
     def is_json(self) -> Column:
         """Whether the text is exactly one JSON value of any kind."""
-        return self.is_object() | is_json(F.col(self.source))
+        return F.when(self.is_object(), True).otherwise(is_json(F.col(self.source)))
 
     def is_set(self, name: str) -> Column:
         """Whether the field is present and not null."""
@@ -86,9 +94,10 @@ class JsonFields:
     def has_keys(self, *names: str) -> Column:
         """Whether the text is an object with all these keys, even if their values are null."""
         absent = F.array_except(text_array(names), F.json_object_keys(self.source))
-        are_listed = self.is_object() & (F.size(absent) == 0)
+        are_listed = F.when(self.is_object(), F.size(absent) == 0).otherwise(False)
         if set(names) <= {*self.texts, *self.values}:
-            return all_of(map(self.is_set, names)) | are_listed
+            # Not an OR: Spark would list the keys up front for every row, to share the result.
+            return F.when(all_of(map(self.is_set, names)), True).otherwise(are_listed)
         return are_listed
 
     def text(self, name: str) -> Column:
@@ -127,6 +136,10 @@ class JsonFields:
     def _marked(self, name: str) -> Column:
         return F.col(self._parsed)[_MARK + name]
 
+    def _schema(self) -> StructType:
+        names = (*self.texts, *self.values)
+        return StructType([StructField(_MARK + name, StringType()) for name in names])
+
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value; false for null."""

@@ -9,9 +9,9 @@ SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 # The parts of an ISO 8601 date-time; seconds and offset may be left out.
-_UP_TO_MINUTES = r"((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d)"
-_SECONDS = r"(:\d\d(?:\.\d+)?)"
-_OFFSET = r"(Z|[+-]\d\d(?::?\d\d)?)"
+_UP_TO_MINUTES = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d"
+_SECONDS = r"(?::\d\d(?:\.\d+)?)"
+_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _COMPLETE_INSTANT = rf"^{_UP_TO_MINUTES}{_SECONDS}{_OFFSET}\z"
 _ANY_INSTANT = rf"^{_UP_TO_MINUTES}{_SECONDS}?{_OFFSET}?\z"
 
@@ -20,12 +20,8 @@ JSON_TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "time
 
 def parse_instant(text: Column) -> Column:
     """Read an ISO 8601 date-time, as UTC if it has no offset; null if it is unreadable."""
-
-    def part(group: int, default: str) -> Column:
-        found = F.regexp_extract(text, _ANY_INSTANT, group)
-        return F.regexp_replace(found, "^$", default)
-
-    completed = F.concat(F.regexp_extract(text, _ANY_INSTANT, 1), part(2, ":00"), part(3, "Z"))
+    with_seconds = F.regexp_replace(text, r"T\d\d:\d\d(?!:)", "$0:00")
+    completed = F.regexp_replace(with_seconds, r"T[\d:.]+\z", "$0Z")
     return (
         F.when(text.rlike(_COMPLETE_INSTANT), text)
         .when(text.rlike(_ANY_INSTANT), completed)

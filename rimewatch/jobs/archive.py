@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimewatch.functions.times import SECONDS_PER_HOUR, period_number, utc_date, utc_hour
-from rimewatch.operators.joins import absent_from
+from rimewatch.operators.joins import keys_to_check, without_keys
 from rimewatch.sources.catalog import SCHEMAS
 from rimewatch.sources.folders import Folder
 
@@ -35,7 +35,8 @@ def archive(records: DataFrame, source: ArchivedSource, zone: Folder) -> None:
     """Add the records that the zone lacks, so that a rerun or a retry adds no copies."""
     folder = zone / source.name
     if folder.exists():
-        records = absent_from(records, read_archive(source, zone), source.keys, records.count())
+        archived = keys_to_check(read_archive(source, zone), records, source.keys, records.count())
+        records = without_keys(records, archived)
     placed = records.withColumns(_hour_levels(F.col(source.time)))
     placed.hint("rebalance", *HOUR_LEVELS).write.parquet(folder.path, "append", list(HOUR_LEVELS))
 

@@ -16,7 +16,7 @@ from rimewatch.operators.data_tests import (
     NotNull,
     Relationship,
     Unique,
-    collect_failing_rows,
+    all_failing_rows,
     run_tests,
 )
 from rimewatch.operators.joins import join_groups
@@ -130,8 +130,7 @@ def check_models(models: Mapping[str, DataFrame], folder: Folder) -> int:
     failed_tests = [test for test in DATA_TESTS if tuple(test.identity().values()) in failed]
     for test in failed_tests:
         logger.warning("data test %s failed on %s.%s", test.name, test.model, test.column)
-    if failed_tests:
-        (folder / FAILING_ROWS).write_parquet(collect_failing_rows(models, failed_tests))
+    (folder / FAILING_ROWS).write_parquet(all_failing_rows(models, failed_tests))
     return len(failed_tests)
 
 

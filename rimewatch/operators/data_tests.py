@@ -9,9 +9,10 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rimewatch.functions.times import JSON_TIME_OPTIONS
 from rimewatch.operators.joins import broadcast_if_small, join_groups
 from rimewatch.operators.rows import constant_rows
 
@@ -111,12 +112,15 @@ def run_tests(models: Models, tests: Sequence[DataTest]) -> DataFrame:
     )
 
 
-def collect_failing_rows(models: Models, tests: Sequence[DataTest]) -> DataFrame:
+def all_failing_rows(models: Models, tests: Sequence[DataTest]) -> DataFrame:
     """The failing rows of all given tests in one table, each as JSON in ``failing_row``."""
 
     def described(test: DataTest) -> DataFrame:
-        names: list[Column] = [F.lit(value).alias(key) for key, value in test.identity().items()]
-        row = F.to_json(F.struct(*models[test.model].columns), {"ignoreNullFields": "false"})
+        names = [F.lit(value).alias(key) for key, value in test.identity().items()]
+        options = {"ignoreNullFields": "false", **JSON_TIME_OPTIONS}
+        row = F.to_json(F.struct(*models[test.model].columns), options)
         return test.failing_rows(models).select(*names, row.alias("failing_row"))
 
-    return reduce(DataFrame.union, map(described, tests))
+    spark = next(iter(models.values())).sparkSession
+    nothing = constant_rows(spark, dict.fromkeys((*TEST_KEY, "failing_row"), "")).limit(0)
+    return reduce(DataFrame.union, map(described, tests), nothing)

@@ -33,21 +33,26 @@ def join_groups(
     return joined.drop(*aliases.values())
 
 
-def absent_from(
-    rows: DataFrame, stored: DataFrame, keys: Sequence[str], row_bound: int | None = None
+def keys_to_check(
+    stored: DataFrame, rows: DataFrame, keys: Sequence[str], row_bound: int | None
 ) -> DataFrame:
-    """The rows whose key is not among the stored ones.
+    """The stored keys that an anti-join of ``rows`` needs: at least all those that the rows have.
 
     An anti-join cannot broadcast its left side, so it would shuffle every stored key for each small
     load. If ``row_bound`` shows that the rows are few, eight-byte fingerprints of their keys are
-    broadcast instead, and only the stored keys that match one take part in the exact join.
+    broadcast instead, and only the stored keys that match one are left.
     """
     stored_keys = stored.select(*keys)
-    if row_bound is not None and row_bound <= BROADCAST_FINGERPRINTS:
-        fingerprint = F.xxhash64(*keys)
-        wanted = F.broadcast(rows.select(fingerprint.alias("_wanted")))
-        stored_keys = stored_keys.join(wanted, fingerprint == F.col("_wanted"), "left_semi")
-    return rows.join(stored_keys, list(keys), "left_anti").select(*rows.columns)
+    if row_bound is None or row_bound > BROADCAST_FINGERPRINTS:
+        return stored_keys
+    fingerprint = F.xxhash64(*keys)
+    wanted = F.broadcast(rows.select(fingerprint.alias("_wanted")))
+    return stored_keys.join(wanted, fingerprint == F.col("_wanted"), "left_semi")
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows that match no row of ``unwanted`` in its columns, which are never null."""
+    return rows.join(unwanted, unwanted.columns, "left_anti").select(*rows.columns)
 
 
 def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -233,9 +233,9 @@ def with_trailing_sums(
 def sliced(rows: DataFrame, ordering: Ordering) -> DataFrame:
     """Give each row a slice number that never falls along its sequence.
 
-    Bands cost nothing to compute and are used whenever they are even enough. A burst or a stuck
-    clock defeats them; the rows are then cut into ranges of equal size, and stored so that all
-    later steps see the same cuts.
+    Bands cost nothing to compute and are used whenever they are even enough. A burst, or a stuck
+    or wild clock, defeats them; the rows are then cut into ranges of equal size, and stored so
+    that all later steps see the same cuts.
     """
     band = ordering.band(F.col(ordering.by[0]))
     banded = rows.withColumn(SLICE, -band if ordering.descending else band)
@@ -247,17 +247,29 @@ def sliced(rows: DataFrame, ordering: Ordering) -> DataFrame:
 
 
 def _ranges_needed(banded: DataFrame, ordering: Ordering) -> int:
-    """0 if a sample finds no overfull band, else the number of half-full ranges to cut."""
+    """The number of half-full ranges to cut, or 0 if a sample shows that the bands will do.
+
+    They will not if one is overfull, or if a key has more of them than one task should line up.
+    """
     settings = banded.sparkSession.conf
-    if input_bytes(banded) <= int(settings.get(UNCHECKED_BYTES_SETTING, str(DEFAULT_UNCHECKED_BYTES))):
+    unchecked_bytes = int(settings.get(UNCHECKED_BYTES_SETTING, str(DEFAULT_UNCHECKED_BYTES)))
+    if input_bytes(banded) <= unchecked_bytes:
         return 0
     max_rows = int(settings.get(MAX_SLICE_ROWS_SETTING, str(DEFAULT_MAX_SLICE_ROWS)))
     share = min(1.0, _SAMPLED_ROWS_PER_FULL_SLICE / max_rows)
-    sizes = banded.select(*ordering.keys, SLICE).sample(share, seed=0)
-    fullest, total = (
-        sizes.groupBy(*ordering.keys, SLICE).count().agg(F.max("count"), F.sum("count")).first()
+    # Bands seen once in the sample stand for the many that it missed.
+    task_rows = F.greatest(F.max("count"), F.count_if(F.col("count") == 1))
+    largest, total = (
+        banded.select(*ordering.keys, SLICE)
+        .sample(share, seed=0)
+        .groupBy(*ordering.keys, SLICE)
+        .count()
+        .groupBy(*ordering.keys)
+        .agg(task_rows.alias("task_rows"), F.sum("count").alias("key_rows"))
+        .agg(F.max("task_rows"), F.sum("key_rows"))
+        .first()
     )
-    if fullest is None or fullest / share <= max_rows:
+    if largest is None or largest / share <= max_rows:
         return 0
     return math.ceil(2 * total / share / max_rows)
 

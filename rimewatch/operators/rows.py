@@ -1,10 +1,17 @@
-"""Picking rows within groups, and small constant frames."""
+"""Picking and spreading rows, and small constant frames."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rimewatch.session import input_bytes
+
+# Spark gives a task at least 4 MiB of a file, but 128 KiB of compressed messages already take
+# longer to parse than a task takes to start.
+_SMALLEST_FILE_SPLIT = 4 * 2**20
+_BYTES_WORTH_A_TASK = 128 * 2**10
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
@@ -22,6 +29,13 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def spread_out(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores before costly work on it; a large one is split anyway."""
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 2 * (size // _SMALLEST_FILE_SPLIT + 1) else rows
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once; a plain one is computed again by each filter on it."""
     return rows.withColumn(name, F.explode_outer(F.array(value)))

@@ -18,6 +18,7 @@ from rimewatch.functions.times import (
     utc_midnight,
 )
 from rimewatch.operators.intervals import union_boundaries
+from rimewatch.operators.rows import spread_out
 from rimewatch.plans.messages import MACHINE_SIGNAL
 
 MAX_PROFILE_TERMS = 10_000
@@ -56,9 +57,10 @@ def journal_entries(frames: DataFrame, profile: SignalProfile) -> DataFrame:
     """
 
     def found(terms: tuple[str, ...]) -> Column:
-        return F.filter(text_array(terms), lambda term: F.col("searched").contains(F.lower(term)))
+        hits = (F.when(F.col("searched").contains(F.lower(F.lit(term))), term) for term in terms)
+        return F.array_except(F.array(*hits).cast("array<string>"), F.array(F.lit(None)))
 
-    heard = frames.where(profile.allows(F.col("topic")))
+    heard = spread_out(frames.where(profile.allows(F.col("topic"))))
     matched = (
         _IDENTITY.parse(heard.withColumn("payload_text", lenient_utf8(F.col("payload"))))
         .withColumn("searched", F.lower(F.concat_ws(" ", "topic", "payload_text")))

@@ -144,7 +144,7 @@ def restart_points(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
         .agg(F.min(_place("event_time", "raw_hash")).alias("arrival"))
     )
     runs = (
-        stored.join(earliest, "machine_id", "left_semi")
+        join_groups(stored, earliest, ["machine_id"], "left_semi")
         .withColumnRenamed("followed_at", "next_time")
         .groupBy("machine_id", "excursion_number")
         .agg(F.min(_first_place()).alias("start"), followed_at().alias("followed_at"))

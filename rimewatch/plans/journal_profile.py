@@ -38,39 +38,43 @@ def journal_events(journal: DataFrame) -> DataFrame:
 
 
 def quality_audit(journal: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row: the journal's size, time coverage, repeated hashes and missing values."""
-    parsed = _EVENT.parse(journal)
+    """One row: the journal's size, time coverage, repeated hashes and missing values.
+
+    Payloads are parsed once, into a summary per hour and set of keys that answers all questions.
+    """
     is_missing = [parse_instant(_EVENT.text("timestamp")).isNull()]
     is_missing += [~_EVENT.is_set(name) for name in REQUIRED_FIELDS]
-    paths = (
-        parsed.where(_EVENT.is_object())
-        .select(F.explode(leaf_paths(F.col("payload_json"))))
-        .distinct()
-    )
-    repeated = journal.groupBy("raw_hash").count().where(F.col("count") > 1)
-    return (
-        with_rule(parsed.withColumn("machine_type", _EVENT.text("machine_type")), rules)
+    findings = _EVENT.parse(journal).select(
+        "received_at_utc",
+        _EVENT.text("machine_type").alias("machine_type"),
+        leaf_paths(F.when(_EVENT.is_object(), F.col("payload_json"))).alias("paths"),
+        (F.col("payload_json").isNotNull() & ~_EVENT.is_json()).alias("is_unreadable"),
+        sum(missing.cast("int") for missing in is_missing).alias("missing"),
+    )
+    summary = materialize(
+        with_rule(findings, rules)
+        .groupBy(utc_hour("received_at_utc").alias("hour"), "paths")
         .agg(
-            F.count("*").alias("event_count"),
-            F.min("received_at_utc").alias("first_received_at"),
-            F.max("received_at_utc").alias("last_received_at"),
-            F.count_distinct(utc_hour("received_at_utc")).alias("active_hour_count"),
-            F.count_if(F.col("payload_json").isNotNull() & ~_EVENT.is_json()).alias("unreadable"),
-            _total(sum(missing.cast("int") for missing in is_missing)).alias("missing"),
-            F.count_if("temperature_rule_eligible").alias("eligible_count"),
-        )
-        .select(
-            "event_count",
-            "first_received_at",
-            "last_received_at",
-            "active_hour_count",
-            row_count(paths).alias("payload_field_count"),
-            repeated.agg(_total(F.col("count"))).scalar().alias("duplicated_hash_count"),
-            F.col("unreadable").alias("unreadable_json_count"),
-            F.col("missing").alias("missing_required_count"),
-            "eligible_count",
+            F.count("*").alias("events"),
+            F.min("received_at_utc").alias("first"),
+            F.max("received_at_utc").alias("last"),
+            F.count_if("is_unreadable").alias("unreadable"),
+            F.sum("missing").alias("missing"),
+            F.count_if("temperature_rule_eligible").alias("eligible"),
         )
     )
+    repeated = journal.groupBy("raw_hash").count().where(F.col("count") > 1)
+    return summary.agg(
+        _total(F.col("events")).alias("event_count"),
+        F.min("first").alias("first_received_at"),
+        F.max("last").alias("last_received_at"),
+        F.count_distinct("hour").alias("active_hour_count"),
+        row_count(summary.select(F.explode("paths")).distinct()).alias("payload_field_count"),
+        repeated.agg(_total(F.col("count"))).scalar().alias("duplicated_hash_count"),
+        _total(F.col("unreadable")).alias("unreadable_json_count"),
+        _total(F.col("missing")).alias("missing_required_count"),
+        _total(F.col("eligible")).alias("eligible_count"),
+    )
 
 
 def events_per_hour(journal: DataFrame) -> DataFrame:

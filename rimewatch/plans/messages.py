@@ -14,6 +14,7 @@ from rimewatch.functions.numbers import percent
 from rimewatch.functions.strict_json import JsonFields, without_line_breaks
 from rimewatch.functions.text import is_filled, lenient_utf8, non_empty, strict_utf8
 from rimewatch.functions.times import JSON_TIME_OPTIONS, utc_hour
+from rimewatch.operators.rows import spread_out
 from rimewatch.operators.typed_fields import TypedField, with_typed_fields
 
 PRODUCTION_TOPICS = "plant/production/"
@@ -158,7 +159,8 @@ def reject_rate(received: Column, published: Column) -> Column:
 
 def screen_records(records: DataFrame) -> DataFrame:
     """Each log record as a typed reading. Rejected ones keep their text in ``value_text``."""
-    parsed = ENVELOPE.parse(records.withColumn("envelope_json", strict_utf8(F.col("record_value"))))
+    decoded = spread_out(records).withColumn("envelope_json", strict_utf8(F.col("record_value")))
+    parsed = ENVELOPE.parse(decoded)
     opened = PAYLOAD.parse(parsed.withColumn("payload_json", ENVELOPE.object_text("payload")))
     defaults = {
         column: F.when(~ENVELOPE.has_keys(ENVELOPE_COLUMNS[column].key), value)
@@ -221,9 +223,8 @@ def frame_readings(frames: DataFrame, topic_prefix: str = PRODUCTION_TOPICS) ->
 
 def journal_readings(journal: DataFrame) -> DataFrame:
     """Each journal row as a typed reading; what the capture noted fills gaps in the payload."""
-    parsed = PAYLOAD.parse(
-        journal.withColumnsRenamed({"machine_id": "noted_machine_id", "supplier": "noted_supplier"})
-    )
+    noted = {"machine_id": "noted_machine_id", "supplier": "noted_supplier"}
+    parsed = PAYLOAD.parse(spread_out(journal).withColumnsRenamed(noted))
     machine_id = F.coalesce(non_empty(PAYLOAD.text("machine_id")), "noted_machine_id")
     stand_ins = {
         "event_time": F.when(~is_filled(PAYLOAD.text("timestamp")), F.col("received_at_utc")),
@@ -252,8 +253,9 @@ def journal_readings(journal: DataFrame) -> DataFrame:
 
 
 def _parse_frames(frames: DataFrame, topic_prefix: str, payload: JsonFields) -> DataFrame:
-    heard = frames.where(F.col("topic").startswith(topic_prefix))
-    return payload.parse(heard.withColumn("payload_json", strict_utf8(F.col("payload")))).withColumns(
+    heard = spread_out(frames.where(F.col("topic").startswith(topic_prefix)))
+    decoded = heard.withColumn("payload_json", strict_utf8(F.col("payload")))
+    return payload.parse(decoded).withColumns(
         {
             "raw_hash": message_hash(F.col("topic"), F.col("payload")),
             "reject_reason": F.when(~payload.is_json(), INVALID_JSON).when(

@@ -7,19 +7,22 @@ from rimewatch.functions.json_trees import canonical_hash
 from rimewatch.functions.strict_json import JsonFields
 from rimewatch.functions.times import utc_hour
 from rimewatch.operators.asof import with_latest_observation
-from rimewatch.operators.rows import first_per_key, with_costly_column
+from rimewatch.operators.rows import first_per_key, spread_out, with_costly_column
 from rimewatch.operators.typed_fields import TypedField, with_typed_fields
 from rimewatch.plans.readings import eligible
+from rimewatch.session import materialize
 
 FILE_PATTERN = "weather_*.json"
 
 _DOCUMENT = JsonFields(
-    "document_text", texts=("payload_hash", "source", "source_url", "site_id", "fetched_at")
+    "document_text",
+    texts=("payload_hash", "source", "source_url", "site_id", "fetched_at"),
+    values=("requested_location", "payload"),
 )
-_LOCATION = JsonFields("location_text", values=("latitude", "longitude"))
-_PAYLOAD = JsonFields("payload_text")
+_LOCATION = JsonFields("requested_location", values=("latitude", "longitude"))
+_PAYLOAD = JsonFields("payload", values=("current",))
 _CURRENT = JsonFields(
-    "current_text",
+    "current",
     values=("time", "temperature_2m", "relative_humidity_2m", "weather_code", "wind_speed_10m"),
 )
 
@@ -49,20 +52,17 @@ def weather_files(documents: DataFrame) -> DataFrame:
 
 def screen_documents(documents: DataFrame) -> DataFrame:
     """Each weather file with its typed snapshot columns and a ``reject_reason`` (null if none)."""
-    parsed = _DOCUMENT.parse(weather_files(documents))
-    for nested, parent, key in (
-        (_LOCATION, _DOCUMENT, "requested_location"),
-        (_PAYLOAD, _DOCUMENT, "payload"),
-        (_CURRENT, _PAYLOAD, "current"),
-    ):
-        parsed = nested.parse(parsed.withColumn(nested.source, parent.object_text(key)))
+    parsed = _DOCUMENT.parse(spread_out(weather_files(documents)))
+    for nested, parent in ((_LOCATION, _DOCUMENT), (_PAYLOAD, _DOCUMENT), (_CURRENT, _PAYLOAD)):
+        parsed = nested.parse_inside(parsed, parent)
     reason = (
         F.when(~_DOCUMENT.is_object(), "invalid_json")
         .when(~_PAYLOAD.is_object(), "payload_not_object")
         .when(F.col("has_unfit_value"), "unfit_value")
     )
-    return with_typed_fields(parsed, _SNAPSHOT_FIELDS).select(
-        *SNAPSHOT_COLUMNS, "modified_at", "document_text", reason.alias("reject_reason")
+    typed = with_typed_fields(parsed, _SNAPSHOT_FIELDS)
+    return with_costly_column(typed, "reject_reason", reason).select(
+        *SNAPSHOT_COLUMNS, "modified_at", "document_text", "reject_reason"
     )
 
 
@@ -75,7 +75,7 @@ def snapshots(screened: DataFrame) -> DataFrame:
 def hash_mismatches(documents: DataFrame) -> DataFrame:
     """The files whose payload is not the one that their stored hash vouches for."""
     payloads = (
-        _DOCUMENT.parse(weather_files(documents))
+        _DOCUMENT.parse(spread_out(weather_files(documents)))
         .withColumn("payload_text", _DOCUMENT.object_text("payload"))
         .where(F.col("payload_text").isNotNull())
     )
@@ -115,8 +115,8 @@ def with_outside_temperature(
 
     Of two observations for the same time, the one fetched later is the revised one and wins.
     """
-    observations = stored.where(F.col("temperature_c").isNotNull())
     fields = ("observed_at", "fetched_at", "payload_hash", "temperature_c")
+    observations = materialize(stored.select("site_id", *fields).dropna())
     return (
         with_latest_observation(rows, observations, ["site_id"], time, fields, "weather")
         .withColumn("outside_c", F.col("weather.temperature_c"))

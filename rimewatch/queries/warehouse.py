@@ -6,7 +6,6 @@ from rimewatch.jobs import lake, reports, warehouse
 from rimewatch.jobs.episode_table import episode_table, merge_late_readings
 from rimewatch.jobs.raw_table import raw_table, with_event_date
 from rimewatch.jobs.reference_data import ProductTables, sync_products
-from rimewatch.operators.data_tests import collect_failing_rows
 from rimewatch.operators.rows import constant_rows
 from rimewatch.plans import excursions, marts, products
 from rimewatch.plans.lake import daily_metrics, reconcile
@@ -21,6 +20,7 @@ from rimewatch.queries.inputs import (
 )
 from rimewatch.sources.catalog import read_table
 from rimewatch.sources.files import write_rule_sheet
+from rimewatch.sources.folders import Folder
 from rimewatch.sources.tables import VersionedTable
 
 QUALIFICATION_SALT = "qualification"
@@ -67,16 +67,12 @@ def late_data_episode_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each data test on the source, the rules, the views and the marts."""
-    folder = new_folder(spark, "data_tests")
-    models = warehouse.tested_models(read_readings(spark, data_dir), read_rules(spark, data_dir))
-    warehouse.check_models(models, folder)
-    return (folder / warehouse.TEST_RESULTS).read_parquet()
+    return (_tested(spark, data_dir) / warehouse.TEST_RESULTS).read_parquet()
 
 
 def warehouse_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row that breaks a data test, with the test that it breaks."""
-    models = warehouse.tested_models(read_readings(spark, data_dir), read_rules(spark, data_dir))
-    return collect_failing_rows(models, warehouse.DATA_TESTS)
+    return (_tested(spark, data_dir) / warehouse.FAILING_ROWS).read_parquet()
 
 
 def daily_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,3 +177,10 @@ def product_threshold_status(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "batches"),
         read_table(spark, data_dir, "products"),
     )
+
+
+def _tested(spark: SparkSession, data_dir: str) -> Folder:
+    folder = new_folder(spark, "data_tests")
+    models = warehouse.tested_models(read_readings(spark, data_dir), read_rules(spark, data_dir))
+    warehouse.check_models(models, folder)
+    return folder

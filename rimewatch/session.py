@@ -1,5 +1,6 @@
 """Session defaults and the shared scratch space that jobs work in."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -17,6 +18,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, microsecond timestamps have statistics that time filters skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A stream runs the same few hundred generated classes in every micro-batch; keep them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -73,5 +77,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def input_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of everything ``rows`` reads; unknown sizes count as huge."""
+    if rows.isStreaming:
+        return sys.maxsize
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size()))

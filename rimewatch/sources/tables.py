@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rimewatch.operators.joins import absent_from, differences, join_groups
+from rimewatch.operators.joins import differences, join_groups, keys_to_check, without_keys
 from rimewatch.operators.rows import first_per_key
 from rimewatch.sources.folders import Folder
 
@@ -109,10 +109,14 @@ class AppendTable:
         name: str,
         row_bound: int | None = None,
     ) -> DataFrame:
-        """Append the first row of each key that the table lacks; return the load as stored."""
+        """Append the first row of each key that the table lacks; return the load as stored.
+
+        Copies are dropped first, within each task, so a flood of one message never meets in a join.
+        """
+        unseen = first_per_key(rows, keys, first_by)
         if self.exists():
-            rows = absent_from(rows, self.read(), keys, row_bound)
-        return self.append(first_per_key(rows, keys, first_by), name)
+            unseen = without_keys(unseen, keys_to_check(self.read(), rows, keys, row_bound))
+        return self.append(unseen, name)
 
 
 @dataclass(frozen=True)

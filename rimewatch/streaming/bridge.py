@@ -42,11 +42,11 @@ class Bridge:
 
     def start(self, frames: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start bridging a stream of frames."""
-        return run.for_each_batch(screen_frames(frames, self.topic_prefix), self.write_batch)
+        return run.for_each_batch(frames, self.write_batch)
 
-    def write_batch(self, screened: DataFrame, name: str) -> None:
-        """Publish and count one batch of screened frames."""
-        with cached(screened):
+    def write_batch(self, frames: DataFrame, name: str) -> None:
+        """Publish and count one batch of frames."""
+        with cached(screen_frames(frames, self.topic_prefix)) as screened:
             self.log.append(envelopes(screened), name)
             self.counters.accumulate(hourly_frame_counts(screened), _COUNTER_MERGES, name)
 

@@ -34,11 +34,11 @@ class Consumer:
 
     def start(self, records: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start consuming a stream of log records."""
-        return run.for_each_batch(screen_records(records), self.write_batch)
+        return run.for_each_batch(records, self.write_batch)
 
-    def write_batch(self, screened: DataFrame, name: str) -> None:
-        """Store, quarantine and count one batch of screened records."""
-        with cached(screened):
+    def write_batch(self, records: DataFrame, name: str) -> None:
+        """Store, quarantine and count one batch of records."""
+        with cached(screen_records(records)) as screened:
             size = screened.count()
             inserted = insert_readings(self.raw, accepted(screened), LOG_ORDER, name, size)
             _quarantine(screened, self.quarantine, name, size)
@@ -49,10 +49,10 @@ class Consumer:
 def start_validation(records: DataFrame, quarantine: AppendTable, run: StreamRun) -> StreamingQuery:
     """Keep only the dead letters, to check a log without loading it."""
 
-    def write_batch(screened: DataFrame, name: str) -> None:
-        _quarantine(screened, quarantine, name)
+    def write_batch(batch: DataFrame, name: str) -> None:
+        _quarantine(screen_records(batch), quarantine, name)
 
-    return run.for_each_batch(screen_records(records), write_batch)
+    return run.for_each_batch(records, write_batch)
 
 
 def _quarantine(

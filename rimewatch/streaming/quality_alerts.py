@@ -39,11 +39,11 @@ class QualityAlertPath:
 
     def start(self, frames: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start following a stream of frames."""
-        return run.for_each_batch(frame_readings(frames), self.write_batch)
+        return run.for_each_batch(frames, self.write_batch)
 
-    def write_batch(self, screened: DataFrame, name: str) -> None:
-        """Store one batch of screened frames and update the episodes and alerts that it changes."""
-        with cached(screened):
+    def write_batch(self, frames: DataFrame, name: str) -> None:
+        """Store one batch of frames and update the episodes and alerts that it changes."""
+        with cached(frame_readings(frames)) as screened:
             self.rejects.append(rejected(screened).select(*REJECTED_FRAME_COLUMNS), name)
             arrivals = insert_readings(
                 self.raw, accepted(screened), ["source_event_id"], name, screened.count()

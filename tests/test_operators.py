@@ -55,10 +55,12 @@ def test_components_follow_long_chains_and_hubs(spark):
     }
 
 
-@pytest.mark.parametrize("row_bound", [None, 3, joins.BROADCAST_FINGERPRINTS + 1])
+@pytest.mark.parametrize("row_bound", [None, 4, joins.BROADCAST_FINGERPRINTS + 1])
 def test_absent_rows_are_the_same_by_either_join(spark, row_bound):
-    absent = joins.absent_from(spark.range(8, 12), spark.range(10), ["id"], row_bound)
-    assert values(absent, "id") == [(10,), (11,)]
+    rows = spark.range(8, 12)
+    stored = joins.keys_to_check(spark.range(10), rows, ["id"], row_bound)
+    assert stored.count() == (2 if row_bound == 4 else 10)
+    assert values(joins.without_keys(rows, stored), "id") == [(10,), (11,)]
 
 
 def test_differences_treat_null_keys_as_equal(spark):
@@ -98,7 +100,7 @@ def test_data_tests_count_rows_or_values_and_let_nulls_pass(spark):
         ("child", "unique", 2, "fail"),
         ("parent", "unique", 0, "pass"),
     ]
-    failing = data_tests.collect_failing_rows(models, tests).groupBy("test_name").count()
+    failing = data_tests.all_failing_rows(models, tests).groupBy("test_name").count()
     assert by_key(failing, "test_name", "count") == {
         "accepted_values": 2,
         "not_null": 2,
