@@ -15,6 +15,13 @@ from rimewatch.queries.registry import named_queries, public_functions
 from rimewatch.session import build_session
 from rimewatch.sources.folders import Folder
 
+# Streams started here run for long and never drop state, so it belongs on disk and not on the heap.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 OPTION_HELP = {
     "alpha": "significance level",
     "batch_limit": "most files, or Kafka records, in one micro-batch",
@@ -32,6 +39,7 @@ OPTION_HELP = {
     "lines": "folder of JSON Lines files",
     "log": "folder of the envelope log, or its Kafka topic",
     "margin_c": "degrees beyond its range at which a temperature is impossible",
+    "metrics": "folder to which the job appends samples of its own metrics",
     "name": "name of the query",
     "output": "folder that the result is stored in",
     "products": "Parquet table of products",
@@ -45,7 +53,9 @@ OPTION_HELP = {
     "runs": "Parquet table of capture runs",
     "salt_file": "file whose first line is the secret salt",
     "samples": "Parquet table of metric samples",
+    "site_id": "site under which the metrics are reported",
     "topic_prefix": "only frames whose topic starts with this are heard",
+    "trust_hashes": "only the bridge writes to the log, so look for copies on their own day only",
     "weather": "Parquet table of weather documents",
 }
 
@@ -60,7 +70,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return 0
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    spark = spark or build_session(f"rimewatch-{command.__name__}")
+    spark = spark or build_session(f"rimewatch-{command.__name__}", settings=STREAM_SETTINGS)
     for option in _options(command):
         if _value_type(option) is Folder and options[option.name] is not None:
             options[option.name] = Folder(spark, options[option.name])
@@ -80,17 +90,20 @@ def build_parser() -> argparse.ArgumentParser:
         subparser = subcommands.add_parser(name.replace("_", "-"), help=summary, description=summary)
         subparser.set_defaults(command=command)
         for option in _options(command):
-            is_required = option.default is option.empty
-            subparser.add_argument(
-                "--" + option.name.replace("_", "-"),
-                type=str if _value_type(option) is Folder else _value_type(option),
-                required=is_required,
-                default=None if is_required else option.default,
-                help=OPTION_HELP[option.name],
-            )
+            flag = "--" + option.name.replace("_", "-")
+            subparser.add_argument(flag, help=OPTION_HELP[option.name], **_parsing(option))
     return parser
 
 
+def _parsing(option: inspect.Parameter) -> dict[str, object]:
+    """How argparse reads an option. A folder stays a text until there is a session."""
+    value_type = _value_type(option)
+    if value_type is bool:
+        return {"action": "store_true"}
+    presence = {"required": True} if option.default is option.empty else {"default": option.default}
+    return {"type": str if value_type is Folder else value_type, **presence}
+
+
 def _options(command: Callable[..., object]) -> list[inspect.Parameter]:
     parameters = inspect.signature(command).parameters.values()
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]

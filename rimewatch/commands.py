@@ -3,6 +3,8 @@
 A command returns the figures to report. One whose ``status`` is FAILED ends with exit code 1.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,6 +27,7 @@ from rimewatch.streaming.bridge import Bridge, frame_counter_table
 from rimewatch.streaming.capture import Capture, capture_counter_table, journal_table
 from rimewatch.streaming.consumer import Consumer, load_counter_table
 from rimewatch.streaming.loggers import LoggerSubscriber, TransitWatch, exposure_table
+from rimewatch.streaming.monitor import Monitor
 from rimewatch.streaming.quality_alerts import QualityAlertPath
 from rimewatch.streaming.runner import StreamRun
 
@@ -51,13 +54,18 @@ def bridge(
     progress: Folder,
     topic_prefix: str = PRODUCTION_TOPICS,
     kafka_servers: str | None = None,
+    metrics: Folder | None = None,
+    site_id: str = "",
     interval: str | None = None,
     batch_limit: int | None = None,
 ) -> Report:
     """Stream: check machine frames and publish them to the log as hashed envelopes."""
     job = Bridge(_log(spark, log, kafka_servers), frame_counter_table(counters), topic_prefix)
     source = stream_path(spark, frames, "mqtt_frames", batch_limit)
-    return _follow(job.start(source, StreamRun(progress, interval)))
+    stream = job.start(source, StreamRun(progress, interval))
+    if metrics:
+        Monitor(site_id, "bridge", job.counters, AppendTable(metrics)).follow(stream)
+    return _follow(stream)
 
 
 def consume(
@@ -69,14 +77,22 @@ def consume(
     counters: Folder,
     progress: Folder,
     history: str | None = None,
+    trust_hashes: bool = False,
     kafka_servers: str | None = None,
+    metrics: Folder | None = None,
+    site_id: str = "",
     interval: str | None = None,
     batch_limit: int | None = None,
 ) -> Report:
     """Stream: store each envelope's reading once, and quarantine the records that cannot be."""
-    job = Consumer(_raw(raw, history), AppendTable(dead_letters), load_counter_table(counters))
+    job = Consumer(
+        _raw(raw, history), AppendTable(dead_letters), load_counter_table(counters), trust_hashes
+    )
     source = _log(spark, log, kafka_servers).stream(batch_limit)
-    return _follow(job.start(source, StreamRun(progress, interval)))
+    stream = job.start(source, StreamRun(progress, interval))
+    if metrics:
+        Monitor(site_id, "consumer", job.counters, AppendTable(metrics)).follow(stream)
+    return _follow(stream)
 
 
 def capture(
@@ -109,14 +125,9 @@ def watch_transit(
     batch_limit: int | None = None,
 ) -> Report:
     """Stream: store logger events once, and keep the exposure of batches in transit current."""
-    subscriber = LoggerSubscriber(
-        read_path(spark, batches, "batches"),
-        AppendTable(output / "events"),
-        AppendTable(output / "rejects"),
-    )
-    job = TransitWatch(
-        subscriber, read_path(spark, products, "products"), exposure_table(output / "exposure")
-    )
+    subscriber = LoggerSubscriber.under(output, partial(read_path, spark, batches, "batches"))
+    read_products = partial(read_path, spark, products, "products")
+    job = TransitWatch(subscriber, read_products, exposure_table(output / "exposure"))
     source = stream_path(spark, frames, "mqtt_frames", batch_limit)
     return _follow(job.start(source, StreamRun(progress, interval)))
 

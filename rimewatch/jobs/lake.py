@@ -22,13 +22,15 @@ def export_lines(raw: DataFrame) -> DataFrame:
     return numbered.select("line_number", *lines.columns)
 
 
-def export_payloads(raw: DataFrame, export: VersionedTable) -> int:
-    """Publish all payloads as JSON Lines in event order, and return how many there are.
+def export_payloads(raw: DataFrame, export: VersionedTable, in_event_order: bool = True) -> int:
+    """Publish all payloads as JSON Lines, and return how many there are.
 
     The sort is partitioned by range, so the files continue each other in the order of their names.
+    A reader that only aggregates needs no order, and its export then needs no shuffle.
     """
     staged = export.folder.staging()
-    raw.orderBy(*EXPORT_ORDER).select(json_line(F.col("payload_json"))).write.text(staged.path)
+    readings = raw.orderBy(*EXPORT_ORDER) if in_event_order else raw
+    readings.select(json_line(F.col("payload_json"))).write.text(staged.path)
     export.publish(staged)
     return raw.count()
 

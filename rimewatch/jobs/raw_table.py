@@ -47,15 +47,25 @@ def raw_table(folder: Folder, history: DataFrame | None = None) -> AppendTable:
 
 
 def insert_readings(
-    raw: AppendTable, readings: DataFrame, first_by: Sequence[str], name: str, row_bound: int
+    raw: AppendTable,
+    readings: DataFrame,
+    first_by: Sequence[str],
+    name: str,
+    row_bound: int,
+    trust_hashes: bool = False,
 ) -> DataFrame:
-    """Store the first reading of each unseen hash, stamped with ``loaded_at``; return those rows."""
+    """Store the first reading of each unseen hash, stamped with ``loaded_at``; return those rows.
+
+    ``trust_hashes`` states that equal hashes have equal event times, as they do when both come from
+    the message's bytes. A copy is then looked for on its own day only, not in the whole table.
+    """
+    keys = ["raw_hash", "event_date"] if trust_hashes else ["raw_hash"]
     position = [
         F.col(column) if column in readings.columns else F.lit(None).cast(data_type).alias(column)
         for column, data_type in _LOG_POSITION_TYPES.items()
     ]
     stamped = readings.select(*READING_COLUMNS, F.current_timestamp().alias("loaded_at"), *position)
-    return raw.insert_unseen(with_event_date(stamped), ["raw_hash"], first_by, name, row_bound)
+    return raw.insert_unseen(with_event_date(stamped), keys, first_by, name, row_bound)
 
 
 def load_journal(journal: DataFrame, raw: AppendTable, rejects: VersionedTable) -> JournalLoad:

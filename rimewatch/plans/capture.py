@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from rimewatch.functions.times import (
     MICROS_PER_SECOND,
     SECONDS_PER_DAY,
     micros_between,
+    parse_instant,
     utc_date,
     utc_midnight,
 )
@@ -22,9 +24,11 @@ from rimewatch.operators.rows import spread_out
 from rimewatch.plans.messages import MACHINE_SIGNAL
 
 MAX_PROFILE_TERMS = 10_000
+# The event date under which messages that state none are filed.
+UNDATED = date(1970, 1, 1)
 RUN_COUNTS = ("stored_count", "duplicate_count", "ignored_count")
 
-_IDENTITY = JsonFields("payload_text", texts=("machine_id", "asset_id"))
+_IDENTITY = JsonFields("payload_text", texts=("machine_id", "asset_id", "timestamp"))
 
 
 @dataclass(frozen=True)
@@ -73,6 +77,7 @@ def journal_entries(frames: DataFrame, profile: SignalProfile) -> DataFrame:
     has_signal_field = _IDENTITY.is_object() & F.arrays_overlap(
         F.json_object_keys("payload_text"), text_array(profile.signal_fields)
     )
+    stated_date = utc_date(parse_instant(_IDENTITY.text("timestamp")))
     return matched.select(
         message_hash(F.col("topic"), F.col("payload")).alias("raw_hash"),
         F.col("frame_id").alias("id"),
@@ -92,6 +97,7 @@ def journal_entries(frames: DataFrame, profile: SignalProfile) -> DataFrame:
             "machine_id"
         ),
         F.get("suppliers", 0).alias("supplier"),
+        F.coalesce(stated_date, F.lit(UNDATED)).alias("event_date"),
     )
 
 

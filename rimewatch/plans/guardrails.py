@@ -91,18 +91,14 @@ def availability_delay(raw: DataFrame) -> DataFrame:
 
 def load_freshness(raw: DataFrame, now: Column | None = None) -> DataFrame:
     """Whether each site is still being loaded. ``now`` defaults to the latest load of any site."""
-    now = highest(raw, "loaded_at") if now is None else now
+    sites = raw.groupBy("site_id").agg(F.max("loaded_at").alias("last_loaded_at"))
+    now = highest(sites, "last_loaded_at") if now is None else now
     age = F.col("age_seconds")
-    return (
-        raw.groupBy("site_id")
-        .agg(F.max("loaded_at").alias("last_loaded_at"))
-        .withColumn("age_seconds", seconds_between("last_loaded_at", now))
-        .withColumn(
-            "status",
-            F.when(age > FRESHNESS_ERROR_SECONDS, "error")
-            .when(age > FRESHNESS_WARNING_SECONDS, "warn")
-            .otherwise("pass"),
-        )
+    return sites.withColumn("age_seconds", seconds_between("last_loaded_at", now)).withColumn(
+        "status",
+        F.when(age > FRESHNESS_ERROR_SECONDS, "error")
+        .when(age > FRESHNESS_WARNING_SECONDS, "warn")
+        .otherwise("pass"),
     )
 
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from rimewatch.functions.numbers import rounded_ratio
 from rimewatch.functions.strict_json import JsonFields
+from rimewatch.functions.text import any_of
 from rimewatch.functions.thermal import (
+    COLD_MACHINE_TYPES,
     COLD_MAX_C,
     COLD_MIN_C,
     is_cold_machine,
@@ -48,7 +50,11 @@ def accounted_daily_metrics(lines: DataFrame) -> DataFrame:
 
     The extra row lets a job report how many lines it read without reading them again.
     """
-    fields = LAKE_LINE.parse(lines).withColumn("temperature", LAKE_LINE.number("temperature_c"))
+    # A line that names no cold machine type, not even in escapes, is counted without being parsed.
+    line = F.col("payload_json")
+    may_be_cold = any_of(line.contains(sign) for sign in (*COLD_MACHINE_TYPES, "\\u"))
+    parsed = LAKE_LINE.parse(lines.select(F.when(may_be_cold, line).alias("payload_json")))
+    fields = parsed.withColumn("temperature", LAKE_LINE.number("temperature_c"))
     temperature = F.col("temperature")
     is_eligible = F.coalesce(
         is_cold_machine(LAKE_LINE.text("machine_type")) & temperature.isNotNull(), F.lit(False)

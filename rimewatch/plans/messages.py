@@ -106,6 +106,11 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("reject_reason").isNotNull())
 
 
+def rejected_frames(screened: DataFrame) -> DataFrame:
+    """The rejected frames as they arrived, with the reason."""
+    return rejected(screened).select("frame_id", "received_at", "topic", "payload", "reject_reason")
+
+
 def screen_frames(frames: DataFrame, topic_prefix: str = PRODUCTION_TOPICS) -> DataFrame:
     """The frames under a topic prefix, with their hash, payload text and log key.
 
@@ -129,7 +134,7 @@ def envelopes(screened_frames: DataFrame) -> DataFrame:
         "mqtt_qos": F.col("qos"),
         "mqtt_retained": F.col("retained"),
     }
-    unclosed_header = F.rtrim(F.to_json(F.struct(*header), JSON_TIME_OPTIONS), F.lit("}"))
+    unclosed_header = F.regexp_replace(F.to_json(F.struct(*header), JSON_TIME_OPTIONS), "}$", "")
     payload = without_line_breaks(F.col("payload_json"))
     envelope = F.concat(unclosed_header, F.lit(',"payload":'), payload, F.lit("}"))
     return (

@@ -1,5 +1,7 @@
 """Ingestion: frames and log records on their way into the journal and the raw table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,11 +128,7 @@ def load_journal_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def logger_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the subscriber stores for travelling loggers."""
     folder = new_folder(spark, "loggers")
-    subscriber = LoggerSubscriber(
-        read_table(spark, data_dir, "batches"),
-        AppendTable(folder / "events"),
-        AppendTable(folder / "rejects"),
-    )
+    subscriber = LoggerSubscriber.under(folder, partial(read_table, spark, data_dir, "batches"))
     subscriber.start(_frames(spark, data_dir), StreamRun(folder / "progress")).awaitTermination()
     return subscriber.events.read().select(*loggers.EVENT_COLUMNS)
 

@@ -1,5 +1,7 @@
 """The live tables, as they stand once a stream has read all of its input table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,6 @@ from rimewatch.jobs.raw_table import raw_table
 from rimewatch.plans.excursions import EPISODE_SPLIT, closed_by
 from rimewatch.queries.inputs import new_folder, read_rules
 from rimewatch.sources.catalog import read_table, stream_table
-from rimewatch.sources.tables import AppendTable
 from rimewatch.streaming import live_tables
 from rimewatch.streaming.loggers import LoggerSubscriber, TransitWatch, exposure_table
 from rimewatch.streaming.quality_alerts import QualityAlertPath
@@ -80,13 +81,9 @@ def stream_frames_to_quality_alerts(spark: SparkSession, data_dir: str) -> DataF
 def stream_transit_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of how each batch in transit has fared against its product's range."""
     folder = new_folder(spark, "transit_watch")
-    subscriber = LoggerSubscriber(
-        read_table(spark, data_dir, "batches"),
-        AppendTable(folder / "events"),
-        AppendTable(folder / "rejects"),
-    )
-    products = read_table(spark, data_dir, "products")
-    watch = TransitWatch(subscriber, products, exposure_table(folder / "exposure"))
+    subscriber = LoggerSubscriber.under(folder, partial(read_table, spark, data_dir, "batches"))
+    read_products = partial(read_table, spark, data_dir, "products")
+    watch = TransitWatch(subscriber, read_products, exposure_table(folder / "exposure"))
     frames = stream_table(spark, data_dir, "mqtt_frames")
     watch.start(frames, StreamRun(folder / "progress")).awaitTermination()
     return watch.exposure.read().drop("last_raw_hash")

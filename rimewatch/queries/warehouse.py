@@ -123,7 +123,7 @@ def daily_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's daily metrics, computed from the JSON Lines export."""
     folder = new_folder(spark, "lake")
     export = VersionedTable(folder / "export")
-    lake.export_payloads(read_readings(spark, data_dir), export)
+    lake.export_payloads(read_readings(spark, data_dir), export, in_event_order=False)
     output = VersionedTable(folder / "daily_metrics")
     return lake.run_daily_metrics(export.current(), output, folder / "evidence")
 

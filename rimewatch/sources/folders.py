@@ -31,8 +31,12 @@ class Folder:
         """The sorted names in this folder that start with the prefix; none if it is missing."""
         if not self.exists():
             return []
+        # Listed as one text: fetching thousands of entries from the JVM singly would take seconds.
+        apache = self.spark._jvm.org.apache
         entries = self._file_system.listStatus(self._hadoop_path)
-        names = (entry.getPath().getName() for entry in entries)
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)
+        names = (path.rpartition("/")[2] for path in listing.strip("{}").split(","))
         return sorted(name for name in names if name.startswith(prefix))
 
     def staging(self) -> "Folder":

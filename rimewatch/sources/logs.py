@@ -42,7 +42,12 @@ class KafkaLog:
 
     def stream(self, batch_limit: int | None = None) -> DataFrame:
         """The records from the earliest on, at most ``batch_limit`` of them per micro-batch."""
-        options = {"subscribe": self.topic, "startingOffsets": "earliest"}
+        options = {
+            "subscribe": self.topic,
+            "startingOffsets": "earliest",
+            # Read offset ranges in parallel, so that a busy machine's partition is not one task.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+        }
         if batch_limit:
             options["maxOffsetsPerTrigger"] = str(batch_limit)
         reader = self.spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)

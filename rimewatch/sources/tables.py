@@ -17,10 +17,12 @@ from rimewatch.operators.joins import differences, join_groups, keys_to_check, w
 from rimewatch.operators.rows import first_per_key
 from rimewatch.sources.folders import Folder
 
+MAX_LISTED_PARTITIONS = 1_000
+
 
 def new_change_name() -> str:
     """A name for a change that is no retry of an earlier one."""
-    return uuid.uuid4().hex
+    return f"run-{uuid.uuid4().hex}"
 
 
 @dataclass(frozen=True)
@@ -112,10 +114,14 @@ class AppendTable:
         """Append the first row of each key that the table lacks; return the load as stored.
 
         Copies are dropped first, within each task, so a flood of one message never meets in a join.
+        If a partition column is part of the key, only the partitions of these rows are searched.
         """
         unseen = first_per_key(rows, keys, first_by)
         if self.exists():
-            unseen = without_keys(unseen, keys_to_check(self.read(), rows, keys, row_bound))
+            stored = self.read()
+            for column in set(self.partition_by) & set(keys):
+                stored = stored.where(_is_among(rows, column))
+            unseen = without_keys(unseen, keys_to_check(stored, rows, keys, row_bound))
         return self.append(unseen, name)
 
 
@@ -208,3 +214,11 @@ class KeyedTable:
         names = self._revisions()
         last_full = max((i for i, name in enumerate(names) if name.split("-")[1] == "full"), default=0)
         return [self.folder / name for name in names[last_full:]]
+
+
+def _is_among(rows: DataFrame, column: str) -> Column:
+    """A filter on the values that a column has in ``rows``; always true if they are too many."""
+    found = rows.select(column).distinct().take(MAX_LISTED_PARTITIONS + 1)
+    if len(found) > MAX_LISTED_PARTITIONS:
+        return F.lit(True)
+    return F.col(column).isin([value for (value,) in found])

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rimewatch.functions.times import utc_date
 from rimewatch.plans.capture import RUN_COUNTS, SignalProfile, journal_entries
 from rimewatch.session import cached
 from rimewatch.sources.folders import Folder
@@ -15,8 +14,8 @@ from rimewatch.streaming.runner import StreamRun
 
 
 def journal_table(folder: Folder) -> AppendTable:
-    """The journal, partitioned by the day of receipt."""
-    return AppendTable(folder, partition_by=("received_date",))
+    """The journal, partitioned by the date in the message, which all its copies share."""
+    return AppendTable(folder, partition_by=("event_date",))
 
 
 def capture_counter_table(folder: Folder) -> KeyedTable:
@@ -38,10 +37,9 @@ class Capture:
 
     def write_batch(self, frames: DataFrame, name: str) -> None:
         """Journal and count one batch of frames."""
-        with cached(frames):
-            entries = journal_entries(frames, self.profile)
-            dated = entries.withColumn("received_date", utc_date("received_at_utc"))
-            stored = self.journal.insert_unseen(dated, ["raw_hash"], ["id"], name, frames.count())
+        with cached(journal_entries(frames, self.profile)) as entries:
+            identity = ["raw_hash", "event_date"]
+            stored = self.journal.insert_unseen(entries, identity, ["id"], name, entries.count())
             counts = self._counts(frames, stored)
             self.counters.accumulate(counts, dict.fromkeys(RUN_COUNTS, F.sum), name)
 

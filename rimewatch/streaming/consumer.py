@@ -26,11 +26,16 @@ def load_counter_table(folder: Folder) -> KeyedTable:
 
 @dataclass(frozen=True)
 class Consumer:
-    """Accounts for every log record as inserted, duplicate or dead letter."""
+    """Accounts for every log record as inserted, duplicate or dead letter.
+
+    Set ``trust_hashes`` if only the bridge writes to the log: each batch then searches its own days
+    for copies, instead of the hash column of the whole raw table.
+    """
 
     raw: AppendTable
     quarantine: AppendTable
     counters: KeyedTable
+    trust_hashes: bool = False
 
     def start(self, records: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start consuming a stream of log records."""
@@ -40,7 +45,9 @@ class Consumer:
         """Store, quarantine and count one batch of records."""
         with cached(screen_records(records)) as screened:
             size = screened.count()
-            inserted = insert_readings(self.raw, accepted(screened), LOG_ORDER, name, size)
+            inserted = insert_readings(
+                self.raw, accepted(screened), LOG_ORDER, name, size, self.trust_hashes
+            )
             _quarantine(screened, self.quarantine, name, size)
             merges = {**dict.fromkeys(_COUNTS, F.sum), "last_appended_at": F.max}
             self.counters.accumulate(_load_counts(screened, inserted), merges, name)

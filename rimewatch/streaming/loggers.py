@@ -1,25 +1,21 @@
 """The subscriber for travelling loggers, and the exposure of the batches they travel with."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rimewatch.plans.loggers import (
-    TRANSPORT_TOPICS,
-    screen_logger_frames,
-    transit_exposure,
-)
-from rimewatch.plans.messages import accepted, rejected
+from rimewatch.jobs.raw_table import with_event_date
+from rimewatch.plans.loggers import TRANSPORT_TOPICS, screen_logger_frames, transit_exposure
+from rimewatch.plans.messages import accepted, rejected_frames
 from rimewatch.plans.products import in_transit
 from rimewatch.session import cached
 from rimewatch.sources.folders import Folder
 from rimewatch.sources.tables import AppendTable, KeyedTable
 from rimewatch.streaming.runner import StreamRun
 
-REJECTED_FRAME_COLUMNS = ("frame_id", "received_at", "topic", "payload", "reject_reason")
-
 
 def exposure_table(folder: Folder) -> KeyedTable:
     """The exposure of each batch in transit."""
@@ -28,23 +24,32 @@ def exposure_table(folder: Folder) -> KeyedTable:
 
 @dataclass(frozen=True)
 class LoggerSubscriber:
-    """Stores each valid event of a registered batch once, and sets all other frames aside."""
+    """Stores each valid event of a registered batch once, and sets all other frames aside.
+
+    The register is read anew for every micro-batch, since batches are added while the stream runs.
+    """
 
-    batches: DataFrame
+    read_batches: Callable[[], DataFrame]
     events: AppendTable
     rejects: AppendTable
 
+    @classmethod
+    def under(cls, folder: Folder, read_batches: Callable[[], DataFrame]) -> "LoggerSubscriber":
+        """The subscriber with its two tables in one folder."""
+        events = AppendTable(folder / "events", partition_by=("event_date",))
+        return cls(read_batches, events, AppendTable(folder / "rejects"))
+
     def start(self, frames: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start storing the logger events of a stream of frames."""
         return run.for_each_batch(_logger_frames(frames), self.write_batch)
 
     def write_batch(self, frames: DataFrame, name: str) -> DataFrame:
         """Store one batch of frames; return the events that were new."""
-        with cached(screen_logger_frames(frames, self.batches)) as screened:
-            self.rejects.append(rejected(screened).select(*REJECTED_FRAME_COLUMNS), name)
-            events = accepted(screened).drop("reject_reason")
+        with cached(screen_logger_frames(frames, self.read_batches())) as screened:
+            self.rejects.append(rejected_frames(screened), name)
+            events = with_event_date(accepted(screened).drop("reject_reason"))
             return self.events.insert_unseen(
-                events, ["raw_hash"], ["frame_id"], name, screened.count()
+                events, ["raw_hash", "event_date"], ["frame_id"], name, screened.count()
             )
 
 
@@ -53,7 +58,7 @@ class TransitWatch:
     """Runs the subscriber, and folds its new events into the exposure of the batches in transit."""
 
     subscriber: LoggerSubscriber
-    products: DataFrame
+    read_products: Callable[[], DataFrame]
     exposure: KeyedTable
 
     def start(self, frames: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -63,7 +68,7 @@ class TransitWatch:
     def write_batch(self, frames: DataFrame, name: str) -> None:
         """Store one batch of frames and update the batches that it concerns."""
         new_events = self.subscriber.write_batch(frames, name)
-        travelling = in_transit(self.subscriber.batches, self.products)
+        travelling = in_transit(self.subscriber.read_batches(), self.read_products())
         of_last_event = ("product_code", "last_event_time", "last_temperature_c", "last_raw_hash")
         merges = {
             **dict.fromkeys(("event_count", "too_cold_count", "too_hot_count"), F.sum),

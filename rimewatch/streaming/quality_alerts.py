@@ -8,11 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rimewatch.jobs.episode_table import EpisodeUpdate, episode_table, plan_update
 from rimewatch.jobs.raw_table import insert_readings, raw_table
-from rimewatch.plans.messages import accepted, frame_readings, rejected
+from rimewatch.plans.messages import accepted, frame_readings, rejected_frames
 from rimewatch.session import cached, materialize
 from rimewatch.sources.folders import Folder
 from rimewatch.sources.tables import AppendTable, KeyedTable
-from rimewatch.streaming.loggers import REJECTED_FRAME_COLUMNS
 from rimewatch.streaming.runner import StreamRun
 
 
@@ -44,9 +43,10 @@ class QualityAlertPath:
     def write_batch(self, frames: DataFrame, name: str) -> None:
         """Store one batch of frames and update the episodes and alerts that it changes."""
         with cached(frame_readings(frames)) as screened:
-            self.rejects.append(rejected(screened).select(*REJECTED_FRAME_COLUMNS), name)
+            self.rejects.append(rejected_frames(screened), name)
+            size = screened.count()
             arrivals = insert_readings(
-                self.raw, accepted(screened), ["source_event_id"], name, screened.count()
+                self.raw, accepted(screened), ["source_event_id"], name, size, trust_hashes=True
             )
         planned = plan_update(self.episodes, self.raw.read(), arrivals, self.rules)
         update = EpisodeUpdate(planned.outdated, materialize(planned.current))

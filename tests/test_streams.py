@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Callable
+from functools import partial
 from operator import itemgetter
 
 import pytest
@@ -22,7 +23,7 @@ from rimewatch.streaming import bridge, capture, consumer, live_tables, loggers
 from rimewatch.streaming.quality_alerts import QualityAlertPath
 from rimewatch.streaming.runner import StreamRun
 from tests.support import brute_force
-from tests.support.builders import at, deliver, frame, payload, reading, stored_rows
+from tests.support.builders import at, batch, deliver, frame, logger_payload, payload, reading, stored_rows
 from tests.support.comparison import assert_matches_sql, assert_same_rows, records, values
 
 
@@ -113,16 +114,23 @@ def test_the_capture_knows_copies_from_earlier_runs(spark, folder, data_dir, fee
 
 
 def test_transit_exposure_counts_each_event_once(spark, folder, data_dir, feed_in_halves):
-    subscriber = loggers.LoggerSubscriber(
-        read_table(spark, data_dir, "batches"), AppendTable(folder / "events"), AppendTable(folder / "rejects")
-    )
-    products = read_table(spark, data_dir, "products")
-    job = loggers.TransitWatch(subscriber, products, loggers.exposure_table(folder / "exposure"))
+    subscriber = loggers.LoggerSubscriber.under(folder, partial(read_table, spark, data_dir, "batches"))
+    read_products = partial(read_table, spark, data_dir, "products")
+    job = loggers.TransitWatch(subscriber, read_products, loggers.exposure_table(folder / "exposure"))
     feed_in_halves(job.start, "mqtt_frames", crash_after=2)
     assert_matches_brute_force(job.exposure.read().drop("last_raw_hash"), "stream_transit_exposure", data_dir)
     assert subscriber.events.read().select(*EVENT_COLUMNS).count() == len(brute_force.logger_event_ingest(data_dir))
 
 
+def test_the_subscriber_sees_batches_registered_after_its_start(spark, folder, feed):
+    subscriber = loggers.LoggerSubscriber.under(folder, partial(read_table, spark, folder.path, "batches"))
+    for frame_id, registered in enumerate(("B0", "B1")):
+        deliver(folder.path, "batches", [batch(registered)])
+        feed(subscriber.start, "mqtt_frames", [frame(frame_id, logger_payload(), "plant/transport/1")])
+    assert values(subscriber.rejects.read(), "frame_id", "reject_reason") == [(0, "unknown_batch")]
+    assert values(subscriber.events.read(), "frame_id") == [(1,)]
+
+
 def test_the_live_daily_mart_equals_the_batch_mart(spark, folder, data_dir, feed_in_halves):
     mart = live_tables.daily_quality_table(folder / "mart")
     rules = read_table(spark, data_dir, "measurement_rules")

@@ -59,6 +59,16 @@ def test_stored_rows_win_over_later_ones(folder, pairs):
     assert content(stored) == {"a": 1, "b": 3, "c": 5}
 
 
+def test_a_key_with_the_partition_column_leaves_other_partitions_unread(folder, pairs):
+    stored = AppendTable(folder, partition_by=["key"])
+    stored.append(pairs({"a": 1, "b": 2}), "first")
+    (unrelated,) = Path(folder.path).glob("load=first/key=b/*.parquet")
+    # Deliberately corrupted: reading this file would fail the load.
+    unrelated.write_bytes(b"not parquet")
+    rows = pairs({"a": 1, "c": 3})
+    assert values(stored.insert_unseen(rows, ["key", "value"], ["value"], "second"), "key") == [("c",)]
+
+
 @pytest.mark.parametrize("max_revisions", [2, 24])
 def test_keyed_changes_apply_in_order(folder, pairs, max_revisions):
     stored = KeyedTable(folder, ["key"], max_revisions)
