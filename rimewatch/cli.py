@@ -87,7 +87,9 @@ def build_parser() -> argparse.ArgumentParser:
     subcommands.add_parser("list", help="List the named queries.").set_defaults(command=None)
     for name, command in public_functions(commands).items():
         summary = inspect.getdoc(command)
-        subparser = subcommands.add_parser(name.replace("_", "-"), help=summary, description=summary)
+        subparser = subcommands.add_parser(
+            name.replace("_", "-"), help=summary, description=summary
+        )
         subparser.set_defaults(command=command)
         for option in _options(command):
             flag = "--" + option.name.replace("_", "-")

@@ -190,7 +190,12 @@ def load_journal(
 
 
 def replay_dead_letters(
-    spark: SparkSession, *, dead_letters: str, raw: Folder, output: Folder, history: str | None = None
+    spark: SparkSession,
+    *,
+    dead_letters: str,
+    raw: Folder,
+    output: Folder,
+    history: str | None = None,
 ) -> Report:
     """Repair dead letters, insert those not stored yet, and publish what became of each."""
     letters = AppendTable(Folder(spark, dead_letters)).read()
@@ -333,12 +338,19 @@ def daily_metrics(spark: SparkSession, *, lines: str, output: Folder, evidence:
 
 
 def compare_rooms(
-    spark: SparkSession, *, journal: str, rules: str, evidence: Folder, alpha: float = SIGNIFICANCE_LEVEL
+    spark: SparkSession,
+    *,
+    journal: str,
+    rules: str,
+    evidence: Folder,
+    alpha: float = SIGNIFICANCE_LEVEL,
 ) -> Report:
     """Test whether the rooms of each site differ in compliance, and record every test."""
     events = read_path(spark, journal, "capture_journal")
     tests = reports.compare_rooms(events, _rules(spark, rules), evidence, alpha)
-    return {"test_count": tests.count(), "significant_count": tests.where("reject_independence").count()}
+    return {
+        "test_count": tests.count(), "significant_count": tests.where("reject_independence").count()
+    }
 
 
 def train_models(
@@ -359,7 +371,10 @@ def check_platform(spark: SparkSession, *, samples: str, readings: str, evidence
         evidence,
     )
     sites = _tally(verdicts, "status")
-    return {"sites": sites, "status": warehouse.FAILED if warehouse.FAILED in sites else warehouse.PASSED}
+    return {
+        "sites": sites,
+        "status": warehouse.FAILED if warehouse.FAILED in sites else warehouse.PASSED,
+    }
 
 
 def _rules(spark: SparkSession, path: str) -> DataFrame:

@@ -172,7 +172,8 @@ def without_line_breaks(text: Column) -> Column:
 def _mark_strings(text: Column) -> Column:
     """A space after a closing quote is harmless, so only escaped quotes need the slower pattern."""
     return F.when(
-        text.contains(_ESCAPED_QUOTE), F.regexp_replace(text, rf'"({_STRING_BODY}"?)', f'"{_MARK}$1')
+        text.contains(_ESCAPED_QUOTE),
+        F.regexp_replace(text, rf'"({_STRING_BODY}"?)', f'"{_MARK}$1'),
     ).otherwise(F.replace(text, F.lit('"'), F.lit('"' + _MARK)))
 
 

@@ -77,7 +77,9 @@ def load_journal(journal: DataFrame, raw: AppendTable, rejects: VersionedTable)
         counts = dict(readings.groupBy("reject_reason").count().collect())
         accepted_count = counts.get(None, 0)
         unfit = readings.where(F.col("reject_reason") == UNFIT_VALUE)
-        rejects.replace(unfit.select("source_event_id", "raw_hash", "payload_json", "reject_reason"))
+        rejects.replace(
+            unfit.select("source_event_id", "raw_hash", "payload_json", "reject_reason")
+        )
         inserted = insert_readings(
             raw, accepted(readings), ["source_event_id"], new_change_name(), accepted_count
         )

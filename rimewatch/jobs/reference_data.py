@@ -71,7 +71,9 @@ def load_weather_folder(
     return load_weather(read_documents(source.spark, source.path, FILE_PATTERN), snapshots, rejects)
 
 
-def load_weather(documents: DataFrame, snapshots: AppendTable, rejects: VersionedTable) -> WeatherLoad:
+def load_weather(
+    documents: DataFrame, snapshots: AppendTable, rejects: VersionedTable
+) -> WeatherLoad:
     """Insert a snapshot for each unseen payload hash, and set unreadable files aside.
 
     Fails if there is no weather file at all, which means that the collection has stopped.

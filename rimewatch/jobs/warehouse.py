@@ -124,7 +124,7 @@ def tested_models(
 
 
 def check_models(models: Mapping[str, DataFrame], folder: Folder) -> int:
-    """Run all data tests, store their results and failing rows in a folder, and count the failed."""
+    """Run all data tests and store their results and failing rows; return how many failed."""
     results = (folder / TEST_RESULTS).write_parquet(run_tests(models, DATA_TESTS))
     failed = results.where(F.col("status") == "fail").select(*TEST_KEY).collect()
     failed_tests = [test for test in DATA_TESTS if tuple(test.identity().values()) in failed]

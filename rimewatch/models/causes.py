@@ -37,9 +37,8 @@ def attribute_causes(qualified: DataFrame, snapshots: DataFrame) -> DataFrame:
     described = materialize(episodes(with_implausibility(qualified), extra_measures=_symptoms()))
     placed = with_outside_temperature(described, weather, "excursion_started_at")
     weather_age = seconds_between("outside_observed_at", "excursion_started_at")
-    compared = join_groups(
-        join_groups(placed, normal_load, ["machine_id"], "left"), normal_weather, ["site_id"], "left"
-    ).withColumns(
+    with_load = join_groups(placed, normal_load, ["machine_id"], "left")
+    compared = join_groups(with_load, normal_weather, ["site_id"], "left").withColumns(
         {
             "load_score": F.greatest(*(_score(name, f"normal_{name}") for name in _LOAD_SIGNALS)),
             "weather_score": F.when(
@@ -48,7 +47,9 @@ def attribute_causes(qualified: DataFrame, snapshots: DataFrame) -> DataFrame:
         }
     )
     verdicts = (
-        F.when(fits, F.struct(F.lit(cause).alias("likely_cause"), F.lit(evidence).alias("evidence")))
+        F.when(
+            fits, F.struct(F.lit(cause).alias("likely_cause"), F.lit(evidence).alias("evidence"))
+        )
         for cause, evidence, fits in _rules()
     )
     return compared.withColumn("verdict", F.coalesce(*verdicts)).select(
@@ -69,8 +70,12 @@ def attribute_causes(qualified: DataFrame, snapshots: DataFrame) -> DataFrame:
 def _rules() -> list[tuple[str, str, Column]]:
     is_cold, is_hot = F.col("is_too_cold"), ~F.col("is_too_cold")
     weather, outside = F.col("weather_score"), F.col("outside_c")
-    is_lone_spike = F.col("is_confirmed").isNull() & F.col("opens_run") & (closed_by() == "in_range")
-    jumps_then_recovers = F.col("opens_run") & F.col("peaks_at_start") & (F.col("reading_count") > 1)
+    is_lone_spike = (
+        F.col("is_confirmed").isNull() & F.col("opens_run") & (closed_by() == "in_range")
+    )
+    jumps_then_recovers = (
+        F.col("opens_run") & F.col("peaks_at_start") & (F.col("reading_count") > 1)
+    )
     heat_outside = (weather >= UNUSUAL_SCORE) & (outside > F.col("maximum_temperature_c"))
     cold_outside = (weather <= -UNUSUAL_SCORE) & (outside < F.col("minimum_temperature_c"))
     is_strained = (F.col("load_score") >= UNUSUAL_SCORE) | (

@@ -85,7 +85,7 @@ def labelled_candidates(qualified: DataFrame) -> DataFrame:
 
 
 def train(candidates: DataFrame) -> PipelineModel:
-    """Fit the model. One blank case of each outcome acts as a prior, so any history gives a model."""
+    """Fit the model. A blank case of each outcome acts as a prior, so any history will do."""
     prior = constant_rows(
         candidates.sparkSession,
         *({**dict.fromkeys(FEATURES, 0.0), "label": label} for label in (0.0, 1.0)),

@@ -57,7 +57,9 @@ def fit_risk_factors(qualified: DataFrame, saved_models: VersionedTable) -> Data
         return as_rows({"intercept": 0.0}).limit(0)
 
     scaling = _scaling_stages(summary)
-    regression = LogisticRegression(regParam=RIDGE_PENALTY, standardization=False, family="binomial")
+    regression = LogisticRegression(
+        regParam=RIDGE_PENALTY, standardization=False, family="binomial"
+    )
     fitted = regression.fit(PipelineModel(scaling).transform(training))
     staged = saved_models.folder.staging()
     PipelineModel([*scaling, fitted]).save(staged.path)

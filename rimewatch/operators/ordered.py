@@ -195,7 +195,12 @@ def flagged_runs(
         )
         .where(flagged)
         .select(
-            *rows.columns, "previous_time", "next_time", "starts_run", "run_number", "run_started_at"
+            *rows.columns,
+            "previous_time",
+            "next_time",
+            "starts_run",
+            "run_number",
+            "run_started_at",
         )
     )
 

@@ -1,4 +1,4 @@
-"""Captures: listening to a broker for a while, journalling what is heard, and the ledger of runs."""
+"""Captures: journalling what a broker delivers for a while, and the ledger of those runs."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -65,14 +65,12 @@ def journal_entries(frames: DataFrame, profile: SignalProfile) -> DataFrame:
         return F.array_except(F.array(*hits).cast("array<string>"), F.array(F.lit(None)))
 
     heard = spread_out(frames.where(profile.allows(F.col("topic"))))
+    words = found(profile.keywords + profile.signal_fields)
     matched = (
         _IDENTITY.parse(heard.withColumn("payload_text", lenient_utf8(F.col("payload"))))
         .withColumn("searched", F.lower(F.concat_ws(" ", "topic", "payload_text")))
         .withColumn("suppliers", F.slice(found(profile.suppliers), 1, 1))
-        .withColumn(
-            "matched_keywords",
-            F.array_sort(F.array_union(found(profile.keywords + profile.signal_fields), "suppliers")),
-        )
+        .withColumn("matched_keywords", F.array_sort(F.array_union(words, "suppliers")))
     )
     has_signal_field = _IDENTITY.is_object() & F.arrays_overlap(
         F.json_object_keys("payload_text"), text_array(profile.signal_fields)

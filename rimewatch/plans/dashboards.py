@@ -80,7 +80,9 @@ def within(readings: DataFrame, start: Column, end: Column) -> DataFrame:
     return readings.where(F.col("event_time").between(start, end))
 
 
-def newest_per_site(raw: DataFrame, now: Column | None = None, count: int = RECENT_COUNT) -> DataFrame:
+def newest_per_site(
+    raw: DataFrame, now: Column | None = None, count: int = RECENT_COUNT
+) -> DataFrame:
     """Each site's newest readings of the last half hour. ``now`` defaults to the latest receipt."""
     now = highest(raw, "received_at") if now is None else now
     recent = within(raw, add_seconds(now, -RECENT_SECONDS), now)

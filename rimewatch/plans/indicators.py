@@ -73,11 +73,11 @@ def most_severe(episodes: DataFrame, count: int = MOST_SEVERE_COUNT) -> DataFram
         episodes.where(F.col("degree_micros").isNotNull()).select(*listed, "degree_micros")
     )
     rank = F.rank().over(Window.partitionBy("zone").orderBy(F.desc("degree_micros")))
-    top = measured.select(*listed, rank.alias("severity_rank")).where(F.col("severity_rank") <= count)
+    ranked = measured.select(*listed, rank.alias("severity_rank"))
     totals = measured.groupBy("zone").agg(
         degree_minutes(F.sum("degree_micros")).alias("zone_degree_minutes")
     )
-    return join_groups(top, totals, ["zone"])
+    return join_groups(ranked.where(F.col("severity_rank") <= count), totals, ["zone"])
 
 
 def weekly_exposed_batch_rate(

@@ -22,7 +22,9 @@ REQUIRED_FIELDS = ("machine_id", "machine_type", "zone", "room_id", "temperature
 COMMONEST_COUNT = 8
 WHISKER_REACH = Decimal("1.5")
 
-_TEXTS = ("machine_id", "machine_type", "site_id", "zone", "room_id", "state", "supplier", "alarm_code")
+_TEXTS = (
+    "machine_id", "machine_type", "site_id", "zone", "room_id", "state", "supplier", "alarm_code"
+)
 _EVENT = JsonFields("payload_json", texts=("timestamp", *_TEXTS), values=("temperature_c",))
 
 
@@ -139,7 +141,9 @@ def machine_temperatures(events: DataFrame, rules: DataFrame) -> DataFrame:
         F.min("first_event").alias("first_event"),
         F.max("last_event").alias("last_event"),
     )
-    medians = exact_quantiles(histogram, keys, "temperature_c", "count", {"temperature_median_c": 0.5})
+    medians = exact_quantiles(
+        histogram, keys, "temperature_c", "count", {"temperature_median_c": 0.5}
+    )
     return (
         join_groups(totals, medians, keys, "left")
         .join(broadcast_if_small(rules), "machine_type", "left")

@@ -76,7 +76,7 @@ def located_events(
 def map_snapshot(
     journal: DataFrame, locations: DataFrame, event_count: int = MAP_EVENT_COUNT
 ) -> DataFrame:
-    """Each machine's newest event among the last ones, with the totals that the map's header shows."""
+    """Each machine's newest event among the last ones, with the totals for the map's header."""
     all_taken = Window.partitionBy()
     broker_turn = F.when(is_filled(F.col("broker")), F.col("id"))
     taken = _locate(_last_events(journal, event_count), locations).withColumns(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rimewatch.functions.numbers import rounded_percent, rounded_ratio
 from rimewatch.functions.thermal import OK, TOO_COLD, TOO_HOT
-from rimewatch.functions.times import MICROS_PER_SECOND, total_micros, utc_date
+from rimewatch.functions.times import MICROS_PER_MINUTE, MICROS_PER_SECOND, total_micros, utc_date
 from rimewatch.plans.excursions import degree_minutes
 from rimewatch.plans.readings import eligible
 
@@ -41,13 +41,14 @@ def daily_quality(qualified: DataFrame, grain: Sequence[str] = ROOM_GRAIN) -> Da
         total_micros("event_time", "received_at"), F.count("*") * MICROS_PER_SECOND, 3
     )
     temperature = rounded_ratio(F.sum("temperature_c"), F.count("temperature_c"), 2)
+    deviation = F.round(F.max("temperature_deviation_c"), 2).cast("double")
     return (
         eligible(qualified)
         .groupBy(utc_date("event_time").alias("observation_date"), *grain)
         .agg(
             *compliance_measures(),
             temperature.alias("average_temperature_c"),
-            F.round(F.max("temperature_deviation_c"), 2).cast("double").alias("maximum_deviation_c"),
+            deviation.alias("maximum_deviation_c"),
             delay.alias("average_ingestion_delay_seconds"),
         )
     )
@@ -63,7 +64,7 @@ def batch_traceability(episodes: DataFrame) -> DataFrame:
             F.min("excursion_started_at").alias("first_excursion_at"),
             F.max("excursion_ended_at").alias("last_excursion_at"),
             F.count("*").alias("excursion_count"),
-            (observed / (60 * MICROS_PER_SECOND)).alias("observed_excursion_duration_minutes"),
+            (observed / MICROS_PER_MINUTE).alias("observed_excursion_duration_minutes"),
             degree_minutes(F.sum("degree_micros")).alias("excursion_degree_minutes"),
             F.max("maximum_deviation_c").alias("maximum_deviation_c"),
             F.lit(True).alias("has_confirmed_excursion"),

@@ -27,7 +27,7 @@ def product_status() -> Column:
 
 
 def qualify_by_product(raw: DataFrame, batches: DataFrame, products: DataFrame) -> DataFrame:
-    """The readings of known batches, judged by the product's range instead of the machine's rule."""
+    """The readings of known batches, judged by the product's range, not the machine's rule."""
     return raw.join(with_product(batches, products), "batch_id").select(
         "raw_hash",
         "event_time",

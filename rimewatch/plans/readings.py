@@ -79,11 +79,10 @@ def qualify(raw: DataFrame, rules: DataFrame) -> DataFrame:
     """
     measured = (F.col("temperature_c"), F.col("threshold_min_c"), F.col("threshold_max_c"))
     applies = F.col("temperature_rule_eligible")
+    status = F.when(applies, range_status(*measured)).otherwise(NOT_APPLICABLE)
+    deviation = F.when(applies, range_deviation(*measured))
     return with_rule(stage(raw), rules).withColumns(
-        {
-            "temperature_status": F.when(applies, range_status(*measured)).otherwise(NOT_APPLICABLE),
-            "temperature_deviation_c": F.when(applies, range_deviation(*measured)),
-        }
+        {"temperature_status": status, "temperature_deviation_c": deviation}
     )
 
 
@@ -103,7 +102,7 @@ def measured_in_range(qualified: DataFrame) -> DataFrame:
 
 
 def with_implausibility(qualified: DataFrame, margin_c: int = PLAUSIBLE_MARGIN_C) -> DataFrame:
-    """Add ``reject_reason`` for temperatures that no working sensor can report; null if plausible."""
+    """Add ``reject_reason`` for temperatures that no working sensor can report; else null."""
     return qualified.withColumn(
         "reject_reason",
         F.when(F.col("temperature_c") < ABSOLUTE_ZERO_C, "below_absolute_zero").when(
@@ -115,7 +114,7 @@ def with_implausibility(qualified: DataFrame, margin_c: int = PLAUSIBLE_MARGIN_C
 
 
 def pseudonymize(raw: DataFrame, salt: str) -> DataFrame:
-    """Readings with tokens for site, room and batch, and without the columns that would name them."""
+    """Readings with tokens for site, room and batch, and no other column that names them."""
     return raw.select(
         "raw_hash",
         "event_time",

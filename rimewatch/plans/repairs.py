@@ -58,7 +58,9 @@ def repaired_readings(dead_letters: DataFrame) -> DataFrame:
         **{f"dropped_{name}": dropped for name, dropped in was_dropped.items()},
     }
     required = [name for name, field in fields.items() if field.required] + ["source_event_id"]
-    is_repaired = all_of(F.col(name).isNotNull() for name in required) & ~was_dropped["temperature_c"]
+    is_repaired = (
+        all_of(F.col(name).isNotNull() for name in required) & ~was_dropped["temperature_c"]
+    )
     repairs = F.array_compact(F.array(*(F.when(done, name) for name, done in applied.items())))
     return with_logged_reading(opened, stand_ins).select(
         *LOG_ORDER,

@@ -26,7 +26,7 @@ def require_one_rule_per_type(rules: DataFrame) -> None:
 
 
 def uniform_versus_qualified(events: DataFrame, rules: DataFrame) -> DataFrame:
-    """Events out of range if the cold-chain range is applied to all, and if each type has its own."""
+    """Events out of range under one cold-chain range for all, and under each type's own rule."""
     require_one_rule_per_type(rules)
 
     def method(name: str, considered: Column, compliant: Column) -> Column:

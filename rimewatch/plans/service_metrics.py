@@ -101,7 +101,8 @@ def message_flow(samples: DataFrame) -> DataFrame:
         .agg(*totals)
         .withColumn("not_consumed", F.col("published") - consumed)
         .withColumn(
-            "unaccounted", consumed - F.col("inserted") - F.col("duplicates") - F.col("dead_letters")
+            "unaccounted",
+            consumed - F.col("inserted") - F.col("duplicates") - F.col("dead_letters"),
         )
     )
 

@@ -19,8 +19,9 @@ ALERT_COLUMNS = ("machine_id", "silent_since", "alert_at", "resumed_at", "silent
 
 def receipt_spans(readings: DataFrame) -> DataFrame:
     """Short spans that cover all receipts: one per five-minute period, too short for a silence."""
+    period = period_number("received_at", SILENCE_SECONDS).alias("period")
     return (
-        readings.groupBy("machine_id", period_number("received_at", SILENCE_SECONDS).alias("period"))
+        readings.groupBy("machine_id", period)
         .agg(F.min("received_at").alias("heard_since"), F.max("received_at").alias("silent_since"))
         .drop("period")
     )

@@ -19,7 +19,7 @@ def journal_events_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capture_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the journal holds: classifications and the commonest states, types, suppliers, alarms."""
+    """The journal's classifications and its commonest states, types, suppliers and alarms."""
     return journal_profile.status_report(_journal(spark, data_dir))
 
 

@@ -30,7 +30,10 @@ def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "daily_quality")
     table = live_tables.daily_quality_table(folder / "mart")
     live_tables.start_daily_quality(
-        _readings(spark, data_dir), read_rules(spark, data_dir), table, StreamRun(folder / "progress")
+        _readings(spark, data_dir),
+        read_rules(spark, data_dir),
+        table,
+        StreamRun(folder / "progress"),
     ).awaitTermination()
     return table.read()
 

@@ -25,7 +25,9 @@ def weather_hash_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_latest_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's newest weather file, and whether a snapshot with its hash is loaded."""
-    screened = materialize(weather.screen_documents(_documents(spark, data_dir)).drop("document_text"))
+    screened = materialize(
+        weather.screen_documents(_documents(spark, data_dir)).drop("document_text")
+    )
     return weather.latest_documents(screened, weather.snapshots(screened))
 
 

@@ -43,6 +43,7 @@ class KafkaLog:
     def stream(self, batch_limit: int | None = None) -> DataFrame:
         """The records from the earliest on, at most ``batch_limit`` of them per micro-batch."""
         options = {
+            "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
             "startingOffsets": "earliest",
             # Read offset ranges in parallel, so that a busy machine's partition is not one task.
@@ -50,8 +51,7 @@ class KafkaLog:
         }
         if batch_limit:
             options["maxOffsetsPerTrigger"] = str(batch_limit)
-        reader = self.spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        return from_kafka_columns(reader.options(**options).load())
+        return from_kafka_columns(self.spark.readStream.format("kafka").options(**options).load())
 
     def append(self, envelopes: DataFrame, name: str) -> None:
         """Publish at least once: a retried batch is sent again, and the consumer drops copies."""
@@ -96,5 +96,7 @@ class FolderLog:
             .read()
             .drop("kafka_topic", "kafka_partition", "appended_at")
             .withColumnsRenamed({"kafka_offset": "frame_id", "record_value": "envelope_json"})
-            .withColumns({name: F.col(name).cast("string") for name in ("record_key", "envelope_json")})
+            .withColumns(
+                {name: F.col(name).cast("string") for name in ("record_key", "envelope_json")}
+            )
         )

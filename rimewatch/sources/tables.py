@@ -164,7 +164,9 @@ class KeyedTable:
         """Insert the rows, each in place of the stored row with its key."""
         self._write(rows.withColumn("is_removed", F.lit(False)), name)
 
-    def sync(self, rows: DataFrame, scope: DataFrame | None = None, name: str | None = None) -> None:
+    def sync(
+        self, rows: DataFrame, scope: DataFrame | None = None, name: str | None = None
+    ) -> None:
         """Put the rows in place of the stored rows ``scope`` (all by default).
 
         Only the differences are written: new and changed rows, and keys that are gone.
@@ -212,7 +214,9 @@ class KeyedTable:
 
     def _live_revisions(self) -> list[Folder]:
         names = self._revisions()
-        last_full = max((i for i, name in enumerate(names) if name.split("-")[1] == "full"), default=0)
+        last_full = max(
+            (i for i, name in enumerate(names) if name.split("-")[1] == "full"), default=0
+        )
         return [self.folder / name for name in names[last_full:]]
 
 

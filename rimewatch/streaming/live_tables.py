@@ -101,7 +101,8 @@ class SilenceWatch:
             if self.spans.exists():
                 unsettled = unsettled_spans(self.spans.read(), spans)
                 spans = spans.unionByName(unsettled.select(*spans.columns))
-            self.spans.sync(merged_spans(spans, now=highest(spans, "silent_since")), unsettled, name)
+            merged = merged_spans(spans, now=highest(spans, "silent_since"))
+            self.spans.sync(merged, unsettled, name)
 
     def alerts(self) -> DataFrame:
         """All alerts so far, open and closed."""

@@ -80,7 +80,7 @@ class Monitor:
 
 
 def partition_lags(progress: Mapping) -> dict[str, int]:
-    """The unread records of each Kafka partition in a progress report, by the labels of its series."""
+    """The unread records of each Kafka partition in a progress report, by its series' labels."""
     return {
         f'partition="{partition}",topic="{topic}"': max(head - read.get(partition, 0), 0)
         for source in progress["sources"]

@@ -43,7 +43,9 @@ def parse_object(data: bytes | str | None) -> dict | None:
     return value if isinstance(value, dict) else None
 
 
-def canonical(value: object, separators: tuple[str, str] = (",", ":"), ascii_only: bool = False) -> str:
+def canonical(
+    value: object, separators: tuple[str, str] = (",", ":"), ascii_only: bool = False
+) -> str:
     again = partial(canonical, separators=separators, ascii_only=ascii_only)
     comma, colon = separators
     if isinstance(value, dict):
@@ -133,7 +135,9 @@ def payload_columns(fields: dict) -> dict:
 def frames_under(data_dir: str, *prefixes: str) -> list[dict]:
     frames = sorted(stored_rows(data_dir, "mqtt_frames"), key=itemgetter("frame_id"))
     for frame in frames:
-        frame["raw_hash"] = hashlib.sha256(b"\0".join([frame["topic"].encode(), frame["payload"]])).hexdigest()
+        frame["raw_hash"] = hashlib.sha256(
+            b"\0".join([frame["topic"].encode(), frame["payload"]])
+        ).hexdigest()
     return [frame for frame in frames if frame["topic"].startswith(prefixes)]
 
 
@@ -152,7 +156,9 @@ def bridge_publish_envelopes(data_dir: str) -> list[dict]:
                 | {
                     "frame_id": frame["frame_id"],
                     "record_key": str(key) if isinstance(key, str | None) else canonical(key),
-                    "envelope_json": canonical(header | {"received_at": received, "payload": fields}),
+                    "envelope_json": canonical(
+                        header | {"received_at": received, "payload": fields}
+                    ),
                 }
             )
     return published
@@ -163,7 +169,9 @@ def logged_reading(record: dict) -> dict:
     if envelope is NOT_JSON:
         raise Rejected("invalid_json")
     match envelope:
-        case {"raw_hash": raw_hash, "received_at": received, "mqtt_topic": topic, "payload": fields}:
+        case {
+            "raw_hash": raw_hash, "received_at": received, "mqtt_topic": topic, "payload": fields
+        }:
             pass
         case _:
             raise Rejected("incomplete_envelope")
@@ -171,7 +179,9 @@ def logged_reading(record: dict) -> dict:
         case {"timestamp": _, "machine_id": _, "machine_type": _}:
             pass
         case _:
-            raise Rejected("missing_business_field" if isinstance(fields, dict) else "payload_not_object")
+            raise Rejected(
+                "missing_business_field" if isinstance(fields, dict) else "payload_not_object"
+            )
     partition, offset = record["kafka_partition"], record["kafka_offset"]
     event_id = ~((partition + 1) * 10**12 + offset) if min(partition, offset) >= 0 else None
     retained = text(envelope.get("mqtt_retained", False))
@@ -199,7 +209,9 @@ def consumed(data_dir: str) -> list[tuple[dict, str, object]]:
         except Rejected as reason:
             fates.append((record, "dead_letter", str(reason)))
         else:
-            fates.append((record, "duplicate" if reading["raw_hash"] in seen else "inserted", reading))
+            fates.append(
+                (record, "duplicate" if reading["raw_hash"] in seen else "inserted", reading)
+            )
             seen.add(reading["raw_hash"])
     return fates
 
@@ -211,11 +223,16 @@ def ingest_envelope_stream(data_dir: str) -> list[dict]:
 def ingest_dead_letters(data_dir: str) -> list[dict]:
     letters = [
         {
-            **{f"source_{part}": record[f"kafka_{part}"] for part in ("topic", "partition", "offset")},
+            **{
+                f"source_{part}": record[f"kafka_{part}"]
+                for part in ("topic", "partition", "offset")
+            },
             "appended_at": record["appended_at"],
             "reason": "type_violation" if detail == "unfit_value" else "validation",
             "detail": detail,
-            "value_text": None if (value := record["record_value"]) is None else value.decode(errors="replace"),
+            "value_text": None
+            if (value := record["record_value"]) is None
+            else value.decode(errors="replace"),
         }
         for record, fate, detail in consumed(data_dir)
         if fate == "dead_letter"
@@ -226,7 +243,9 @@ def ingest_dead_letters(data_dir: str) -> list[dict]:
 def ingest_load_counters(data_dir: str) -> list[dict]:
     partitions = defaultdict(list)
     for record, fate, _ in consumed(data_dir):
-        partitions[record["kafka_topic"], record["kafka_partition"]].append((record["appended_at"], fate))
+        partitions[record["kafka_topic"], record["kafka_partition"]].append(
+            (record["appended_at"], fate)
+        )
     rows = []
     for (topic, partition), entries in partitions.items():
         fates = Counter(fate for _, fate in entries)
@@ -235,7 +254,10 @@ def ingest_load_counters(data_dir: str) -> list[dict]:
                 "kafka_topic": topic,
                 "kafka_partition": partition,
                 "consumed_count": len(entries),
-                **{f"{fate}_count": fates[fate] for fate in ("inserted", "duplicate", "dead_letter")},
+                **{
+                    f"{fate}_count": fates[fate]
+                    for fate in ("inserted", "duplicate", "dead_letter")
+                },
                 "last_appended_at": max(entries)[0],
             }
         )
@@ -377,7 +399,9 @@ def judged(readings: list[dict], rules: list[dict]) -> list[dict]:
     result = []
     for reading in readings:
         if rule := ranges.get(reading["machine_type"]):
-            value, low, high = reading["temperature_c"], rule["threshold_min_c"], rule["threshold_max_c"]
+            value, low, high = (
+                reading["temperature_c"], rule["threshold_min_c"], rule["threshold_max_c"]
+            )
             below = min(value - low, 0) if None not in (value, low) else 0
             above = max(value - high, 0) if None not in (value, high) else 0
             result.append(reading | {"distance": below or above})
@@ -391,7 +415,9 @@ def stream_frames_to_quality_alerts(data_dir: str) -> list[dict]:
         if (columns := attempt(payload_columns, parse(envelope["envelope_json"])["payload"]))
     ]
     episodes, run = defaultdict(list), 0
-    for before, reading in pairwise([None, *judged(readings, stored_rows(data_dir, "measurement_rules"))]):
+    for before, reading in pairwise(
+        [None, *judged(readings, stored_rows(data_dir, "measurement_rules"))]
+    ):
         run += not (
             before
             and before["distance"]
@@ -421,7 +447,9 @@ def compliance_columns(distances: list) -> dict:
         "compliant_reading_count": compliant,
         "too_cold_reading_count": sum(distance < 0 for distance in distances),
         "too_hot_reading_count": sum(distance > 0 for distance in distances),
-        "temperature_compliance_rate_pct": float(half_away(Fraction(100 * compliant, len(distances)), 2)),
+        "temperature_compliance_rate_pct": float(
+            half_away(Fraction(100 * compliant, len(distances)), 2)
+        ),
     }
 
 
@@ -443,7 +471,11 @@ def journal_to_marts_rebuild(data_dir: str) -> list[dict]:
             "average_temperature_c": rounded_mean([row["temperature_c"] for row in rows], 2),
             "maximum_deviation_c": float(half_away(max(abs(row["distance"]) for row in rows), 2)),
             "average_ingestion_delay_seconds": rounded_mean(
-                [Fraction((row["received_at"] - row["event_time"]) // microsecond, 10**6) for row in rows], 3
+                [
+                    Fraction((row["received_at"] - row["event_time"]) // microsecond, 10**6)
+                    for row in rows
+                ],
+                3,
             ),
             "added_reading_count": sum("loaded_at" not in row for row in rows),
         }
@@ -456,7 +488,9 @@ def daily_metrics_job(data_dir: str) -> list[dict]:
     for row in stored_rows(data_dir, "sensor_readings"):
         fields = parse_object(re.sub("[\r\n]", " ", row["payload_json"])) or {}
         temperature = fields.get("temperature_c")
-        if fields.get("machine_type") in ("hvac_cold_room", "sensor") and isinstance(temperature, Number):
+        if fields.get("machine_type") in ("hvac_cold_room", "sensor") and isinstance(
+            temperature, Number
+        ):
             moment = attempt(instant, fields.get("timestamp"))
             place = (text(fields.get(name)) for name in ("site_id", "zone", "room_id"))
             days[(moment and moment.date(), *place)].append(Fraction(temperature))
@@ -475,7 +509,9 @@ def daily_metrics_job(data_dir: str) -> list[dict]:
 
 
 def export_raw_jsonl(data_dir: str) -> list[dict]:
-    readings = sorted(stored_rows(data_dir, "sensor_readings"), key=itemgetter("event_time", "raw_hash"))
+    readings = sorted(
+        stored_rows(data_dir, "sensor_readings"), key=itemgetter("event_time", "raw_hash")
+    )
     return [
         {
             "line_number": number,
@@ -491,13 +527,17 @@ def weather_hash_audit(data_dir: str) -> list[dict]:
     rows = []
     for row in stored_rows(data_dir, "weather_documents"):
         document = parse_object(row["document_text"]) or {}
-        if re.fullmatch(r"weather_.*\.json", row["file_name"]) and isinstance(document.get("payload"), dict):
+        if re.fullmatch(r"weather_.*\.json", row["file_name"]) and isinstance(
+            document.get("payload"), dict
+        ):
             rows.append(
                 {
                     "file_name": row["file_name"],
                     "site_id": text(document.get("site_id")),
                     "stored_hash": document.get("payload_hash"),
-                    "computed_hash": hashlib.sha256(canonical(document["payload"]).encode()).hexdigest(),
+                    "computed_hash": hashlib.sha256(
+                        canonical(document["payload"]).encode()
+                    ).hexdigest(),
                 }
             )
     return [row for row in rows if row["stored_hash"] != row["computed_hash"]]

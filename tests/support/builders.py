@@ -90,7 +90,9 @@ def logger_payload(seconds: float = 0, celsius: object = 5.0, **fields) -> str:
     return json.dumps(known | {"temperature_c": celsius} | fields)
 
 
-def frame(frame_id: int, content: str | bytes, topic: str = "plant/production/1", **columns) -> dict:
+def frame(
+    frame_id: int, content: str | bytes, topic: str = "plant/production/1", **columns
+) -> dict:
     return {
         "frame_id": frame_id,
         "run_id": 1,
@@ -155,7 +157,9 @@ def batch(batch_id: str, product_code: str = "P1", status: str = "IN_TRANSIT") -
 
 
 def product(product_code: str, low: float = 2, high: float = 8) -> dict:
-    return {"product_code": product_code, "product_name": "Serum", "temp_min_c": low, "temp_max_c": high}
+    return {
+        "product_code": product_code, "product_name": "Serum", "temp_min_c": low, "temp_max_c": high
+    }
 
 
 def sample(seconds: float, metric: str, value: float | None, labels: str = "", **columns) -> dict:
@@ -178,7 +182,9 @@ def weather_document(name: str, observed: float, temperature: object, **members)
         "requested_location": {"latitude": 48.5, "longitude": 2.25},
         "fetched_at": at(observed + 60).isoformat(),
         "payload_hash": f"hash-{name}",
-        "payload": {"current": {"time": f"{at(observed):%Y-%m-%dT%H:%M}", "temperature_2m": temperature}},
+        "payload": {
+            "current": {"time": f"{at(observed):%Y-%m-%dT%H:%M}", "temperature_2m": temperature}
+        },
     } | members
     return {
         "file_name": f"weather_{name}.json",

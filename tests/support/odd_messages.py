@@ -64,7 +64,9 @@ ODD_OBJECTS = [
     with_members(payload(12), '"uptime": 123456789012345678901234567890.1234567890'),
 ]
 TEXTS = [payload(), payload(20, 9.0), payload(50, 9.5), *NOT_JSON, *NOT_OBJECTS, *ODD_OBJECTS]
-NOT_UTF8 = [b"\xff\xfe\x00boot", payload(13, zone="#").encode().replace(b"#", b"d\xe9g\xed\xa0\x80")]
+NOT_UTF8 = [
+    b"\xff\xfe\x00boot", payload(13, zone="#").encode().replace(b"#", b"d\xe9g\xed\xa0\x80")
+]
 
 LOGGER_TEXTS = [
     logger_payload(),
@@ -73,10 +75,18 @@ LOGGER_TEXTS = [
     *(logger_payload(2, batch_id=value) for value in ("B2", "B3", "b1", "", None)),
     logger_payload(3, timestamp="clock not set"),
     logger_payload(4, battery_pct=1000),
-    logger_payload(5, humidity_pct=None, carrier={"name": "Côte 😀\x7f", "legs": [2, {"b": 1, "a": 0}]}),
+    logger_payload(
+        5, humidity_pct=None, carrier={"name": "Côte 😀\x7f", "legs": [2, {"b": 1, "a": 0}]}
+    ),
     with_members(logger_payload(6), '"humidity_pct": 40.50, "battery_pct": 9E1'),
-    *(logger_payload(7, None, temperature=41.0009, unit=unit) for unit in ("f", "K", "c", "raw", None)),
-    *(logger_payload(8, None, temperature=value, unit="F") for value in (31.9991, "-40", 18032, "x")),
+    *(
+        logger_payload(7, None, temperature=41.0009, unit=unit)
+        for unit in ("f", "K", "c", "raw", None)
+    ),
+    *(
+        logger_payload(8, None, temperature=value, unit="F")
+        for value in (31.9991, "-40", 18032, "x")
+    ),
     logger_payload(9, 4, temperature=100, unit="F"),
     logger_payload()[:-1],
     "[]",
@@ -94,7 +104,9 @@ def write_tables(data_dir: Path) -> None:
     values = [envelope(f"hash-{i}", text) for i, text in enumerate(TEXTS)]
     header = json.loads(envelope("", "0"))
     values += [envelope(f"without-{key}", payload(), without=[key]) for key in header]
-    values += [envelope(**{"raw_hash": f"null-{key}", key: None}, payload_text=payload()) for key in header]
+    values += [
+        envelope(**{"raw_hash": f"null-{key}", key: None}, payload_text=payload()) for key in header
+    ]
     values += [
         envelope("stored", payload()),
         envelope("hash-0", payload(99)),
@@ -108,7 +120,9 @@ def write_tables(data_dir: Path) -> None:
         None,
     ]
     log = [builders.record(i, value, partition=i % 3) for i, value in enumerate(values)]
-    log += [builders.record(offset, envelope(f"at-{offset}", payload())) for offset in (-1, 2**63 - 1)]
+    log += [
+        builders.record(offset, envelope(f"at-{offset}", payload())) for offset in (-1, 2**63 - 1)
+    ]
     log += log[:6]
 
     journal = [
@@ -129,10 +143,15 @@ def write_tables(data_dir: Path) -> None:
         "capture_journal": [*journal, builders.journal_row(9_999, payload(), raw_hash="stored")],
         "sensor_readings": [
             builders.reading(0, 5, raw_hash="stored"),
-            *(builders.reading(i // 2, 5, raw_hash=f"é{-i}", payload_json=t) for i, t in enumerate(TEXTS)),
+            *(
+                builders.reading(i // 2, 5, raw_hash=f"é{-i}", payload_json=t)
+                for i, t in enumerate(TEXTS)
+            ),
         ],
         "signal_profile": [{"term_order": i} | term for i, term in enumerate(profile)],
-        "batches": [builders.batch("B1"), builders.batch("B2", status="STORED"), builders.batch("B3", "P9")],
+        "batches": [
+            builders.batch("B1"), builders.batch("B2", status="STORED"), builders.batch("B3", "P9")
+        ],
         "products": [builders.product("P1")],
         "measurement_rules": builders.RULES,
         "weather_documents": [

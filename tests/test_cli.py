@@ -18,7 +18,9 @@ def run(spark, tmp_path, capsys):
     """Runs a command whose options are paths in the test's folder; returns code and report."""
 
     def command(name: str, **paths: str) -> tuple[int, dict]:
-        options = [f"--{option.replace('_', '-')}={tmp_path / path}" for option, path in paths.items()]
+        options = [
+            f"--{option.replace('_', '-')}={tmp_path / path}" for option, path in paths.items()
+        ]
         code = main([name, *options], spark)
         return code, json.loads(capsys.readouterr().out or "{}")
 
@@ -32,29 +34,66 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 
 
 def test_frames_reach_the_marts_by_the_log_and_add_nothing_by_the_journal(folder, run):
-    frames = [frame(1, payload(0, 5)), frame(2, payload(30, 9)), frame(3, payload(30, 9)), frame(4, "alive")]
+    frames = [
+        frame(1, payload(0, 5)),
+        frame(2, payload(30, 9)),
+        frame(3, payload(30, 9)),
+        frame(4, "alive"),
+    ]
     deliver(folder.path, "mqtt_frames", frames)
     deliver(folder.path, "measurement_rules", RULES)
-    deliver(folder.path, "signal_profile", [{"term_order": 1, "term_kind": "topic_prefix", "term": "plant/"}])
+    deliver(
+        folder.path,
+        "signal_profile",
+        [{"term_order": 1, "term_kind": "topic_prefix", "term": "plant/"}],
+    )
     source = {"frames": "mqtt_frames.parquet"}
 
     run("bridge", **source, log="log", counters="bridge/counters", progress="bridge/progress")
-    run("consume", log="log", raw="raw", dead_letters="dead", counters="load/counters", progress="load/progress")
-    run("capture", **source, profile="signal_profile.parquet", journal="journal", counters="heard", progress="p")
+    run(
+        "consume",
+        log="log",
+        raw="raw",
+        dead_letters="dead",
+        counters="load/counters",
+        progress="load/progress",
+    )
+    run(
+        "capture",
+        **source,
+        profile="signal_profile.parquet",
+        journal="journal",
+        counters="heard",
+        progress="p",
+    )
     _, load = run("load-journal", journal="journal", raw="raw", rejects="rejects")
-    assert load == {"inserted_count": 0, "duplicate_count": 2, "ignored_count": 1, "rejected_count": 0}
+    assert load == {
+        "inserted_count": 0, "duplicate_count": 2, "ignored_count": 1, "rejected_count": 0
+    }
 
     _, export = run("export-payloads", readings="raw", output="export")
     assert export["row_count"] == 2
-    assert run("daily-metrics", lines=export["path"], output="metrics", evidence="evidence") == (0, {"row_count": 1})
-
-    run("watch-readings", readings="raw", rules="measurement_rules.parquet", output="live", progress="watch")
+    assert run("daily-metrics", lines=export["path"], output="metrics", evidence="evidence") == (
+        0, {"row_count": 1}
+    )
+
+    run(
+        "watch-readings",
+        readings="raw",
+        rules="measurement_rules.parquet",
+        output="live",
+        progress="watch",
+    )
     live_mart = daily_quality_table(folder / "live/daily_quality").read()
     assert values(live_mart, "eligible_reading_count", "too_hot_reading_count") == [(2, 1)]
 
 
 def test_the_platform_check_exits_with_failure_once_a_site_fails(folder, run):
-    paths = {"samples": "metric_samples.parquet", "readings": "sensor_readings.parquet", "evidence": "evidence"}
+    paths = {
+        "samples": "metric_samples.parquet",
+        "readings": "sensor_readings.parquet",
+        "evidence": "evidence",
+    }
     deliver(folder.path, "sensor_readings", [])
     healthy = [sample(0, CONSUMER_LAG, 0), *(sample(0, "up", 1, job_name=job) for job in JOBS)]
     deliver(folder.path, "metric_samples", healthy)

@@ -80,7 +80,9 @@ def test_only_unquoted_numbers_are_numbers(spark):
     fields = JsonFields("text", values=("a",))
     texts = ['{"a": 4.5}', '{"a": -1e2}', '{"a": "4.5"}', '{"a": true}', '{"a": [4.5]}', '{"A": 1}']
     parsed = fields.parse(table(spark, "text string", [{"text": text} for text in texts]))
-    assert [row[0] for row in parsed.select(fields.number("a")).collect()] == [4.5, -100, *[None] * 4]
+    assert [row[0] for row in parsed.select(fields.number("a")).collect()] == [
+        4.5, -100, *[None] * 4
+    ]
 
 
 def test_json_line_unescapes_only_what_json_allows(evaluate):
@@ -89,7 +91,9 @@ def test_json_line_unescapes_only_what_json_allows(evaluate):
         '{"a": "\\\\u00e9 \\u0022 \\u000a \\ud83d"}': '{"a": "\\\\u00e9 \\u0022 \\u000a \\ud83d"}',
         "not\njson \\u00e9": "not json \\u00e9",
     }
-    assert evaluate(json_line(F.col(A)), ["string"], [(text,) for text in cases]) == [*cases.values()]
+    assert evaluate(json_line(F.col(A)), ["string"], [(text,) for text in cases]) == [
+        *cases.values()
+    ]
 
 
 def test_canonical_hash_ignores_layout_but_not_spelling(evaluate):
@@ -112,7 +116,10 @@ def test_leaf_paths_descend_into_objects_only(evaluate):
 
 def test_lenient_decoding_replaces_like_python(evaluate):
     chance = random.Random(2)
-    samples = [bytes(chance.choices(b"A\x80\xbf\xa0\x90\xc0\xc2\xe0\xed\xf0\xf4\xff", k=5)) for _ in range(500)]
+    samples = [
+        bytes(chance.choices(b"A\x80\xbf\xa0\x90\xc0\xc2\xe0\xed\xf0\xf4\xff", k=5))
+        for _ in range(500)
+    ]
     decoded = evaluate(lenient_utf8(F.col(A)), ["binary"], [(data,) for data in samples])
     assert decoded == [data.decode(errors="replace") for data in samples]
 
@@ -120,7 +127,9 @@ def test_lenient_decoding_replaces_like_python(evaluate):
 def test_message_hash_covers_topic_and_bytes(evaluate):
     messages = [("plant/é", b'{"a":1}'), ("plant/e", b'{"a":1}'), ("plant/é", b"\xff")]
     hashes = evaluate(hashing.message_hash(F.col(A), F.col(B)), ["string", "binary"], messages)
-    assert hashes == [hashlib.sha256(f"{topic}\0".encode() + data).hexdigest() for topic, data in messages]
+    assert hashes == [
+        hashlib.sha256(f"{topic}\0".encode() + data).hexdigest() for topic, data in messages
+    ]
 
 
 def test_log_positions_survive_as_negative_ids(evaluate):
@@ -135,32 +144,50 @@ def test_log_positions_survive_as_negative_ids(evaluate):
 
 def test_rounded_ratio_rounds_the_exact_quotient(evaluate):
     chance = random.Random(3)
-    pairs = [(Decimal(chance.randint(-(10**7), 10**7)) / 1000, chance.randint(1, 400)) for _ in range(2_000)]
+    pairs = [
+        (Decimal(chance.randint(-(10**7), 10**7)) / 1000, chance.randint(1, 400))
+        for _ in range(2_000)
+    ]
     pairs += [(Decimal("1.005"), 1), (Decimal("-2.010"), 2), (Decimal("4999999999.999"), 10**12)]
     ratio = numbers.rounded_ratio(F.col(A), F.col(B), 2)
     types = ["decimal(17,3)", "bigint"]
-    assert evaluate(ratio, types, pairs) == [float(brute_force.half_away(Fraction(n) / d, 2)) for n, d in pairs]
+    assert evaluate(ratio, types, pairs) == [
+        float(brute_force.half_away(Fraction(n) / d, 2)) for n, d in pairs
+    ]
     assert evaluate(ratio, types, [(None, 0), (1, 0)]) == [None, None]
 
 
 def test_numbers_that_would_break_a_cast_are_null(evaluate):
     texts = ["NaN", "Infinity", "1d", "0x10", "", "1e-99999999", "٣"]
     for data_type in ("double", "decimal(7,3)", "int"):
-        parsed = evaluate(numbers.parse_number(F.col(A), data_type), ["string"], [(t,) for t in texts])
+        parsed = evaluate(
+            numbers.parse_number(F.col(A), data_type), ["string"], [(t,) for t in texts]
+        )
         assert parsed == [None] * len(texts)
 
 
 def test_calendar_functions_use_utc(evaluate):
-    instants = [(datetime(2025, 3, 30, 23, 59, 59, 999_999, UTC),), (datetime(1969, 12, 31, 23, 30, tzinfo=UTC),)]
-    assert evaluate(times.utc_date(A), ["timestamp"], instants) == [date(2025, 3, 30), date(1969, 12, 31)]
-    assert evaluate(times.utc_week(A), ["timestamp"], instants) == [date(2025, 3, 24), date(1969, 12, 29)]
+    instants = [
+        (datetime(2025, 3, 30, 23, 59, 59, 999_999, UTC),),
+        (datetime(1969, 12, 31, 23, 30, tzinfo=UTC),),
+    ]
+    assert evaluate(times.utc_date(A), ["timestamp"], instants) == [
+        date(2025, 3, 30), date(1969, 12, 31)
+    ]
+    assert evaluate(times.utc_week(A), ["timestamp"], instants) == [
+        date(2025, 3, 24), date(1969, 12, 29)
+    ]
     hours = [instant.replace(minute=0, second=0, microsecond=0) for (instant,) in instants]
     assert evaluate(times.utc_hour(A), ["timestamp"], instants) == hours
 
 
 def test_wall_clock_follows_summer_time(evaluate):
-    instants = [(datetime(2025, 3, 30, 0, 59, 59, tzinfo=UTC),), (datetime(2025, 3, 30, 1, tzinfo=UTC),)]
-    assert evaluate(times.wall_clock(A, "Europe/Paris"), ["timestamp"], instants) == ["01:59:59", "03:00:00"]
+    instants = [
+        (datetime(2025, 3, 30, 0, 59, 59, tzinfo=UTC),), (datetime(2025, 3, 30, 1, tzinfo=UTC),)
+    ]
+    assert evaluate(times.wall_clock(A, "Europe/Paris"), ["timestamp"], instants) == [
+        "01:59:59", "03:00:00"
+    ]
 
 
 def exact_p_value(a: int, b: int, c: int, d: int) -> float:
@@ -171,8 +198,17 @@ def exact_p_value(a: int, b: int, c: int, d: int) -> float:
 
 def test_fisher_test_matches_exact_arithmetic(evaluate):
     chance = random.Random(4)
-    tables = [(2, 55, 0, 62), (0, 0, 0, 0), (0, 5, 0, 9), (7, 7, 7, 7), (900, 500, 420, 950), (170, 0, 0, 165)]
-    tables += [tuple(chance.randint(0, size) for _ in range(4)) for size in (3, 30, 300) for _ in range(40)]
+    tables = [
+        (2, 55, 0, 62),
+        (0, 0, 0, 0),
+        (0, 5, 0, 9),
+        (7, 7, 7, 7),
+        (900, 500, 420, 950),
+        (170, 0, 0, 165),
+    ]
+    tables += [
+        tuple(chance.randint(0, size) for _ in range(4)) for size in (3, 30, 300) for _ in range(40)
+    ]
     p_values = evaluate(fisher_two_sided(*map(F.col, (A, B, C, D))), ["bigint"] * 4, tables)
     assert p_values[0] == pytest.approx(1596 / 7021)
     expected = [p if (p := exact_p_value(*counts)) >= 1e-100 else 0 for counts in tables]

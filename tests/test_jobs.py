@@ -44,10 +44,14 @@ def test_a_build_that_fails_the_gate_leaves_the_published_tables(folder, rules,
     bad = reading(90, 5, state="defrost")
     warehouse.nightly_build(readings(*good, bad), rule_sheet, published, folder / "evidence")
     (evidence,) = map(json.loads, published_lines(folder / "evidence"))
-    assert (evidence["quality_gate"], evidence["is_complete"], evidence["failed_test_count"]) == ("FAILED", True, 1)
+    assert (evidence["quality_gate"], evidence["is_complete"], evidence["failed_test_count"]) == (
+        "FAILED", True, 1
+    )
     assert (published.current() / warehouse.READING_FACTS).read_parquet().count() == 3
     failing = (Folder(folder.spark, evidence["build_path"]) / warehouse.FAILING_ROWS).read_parquet()
-    assert [json.loads(row)["raw_hash"] for (row,) in values(failing, "failing_row")] == [bad["raw_hash"]]
+    assert [json.loads(row)["raw_hash"] for (row,) in values(failing, "failing_row")] == [
+        bad["raw_hash"]
+    ]
 
 
 @pytest.mark.parametrize("counts", [(0, 0, 0), (5, 4, 1), (5, 5, 0)])
@@ -63,9 +67,15 @@ def test_a_failing_site_keeps_its_earlier_publication(folder, rules, readings):
         return by_key(verdicts, "site_id", "quality_gate")
 
     assert publish(reading(0, 5, site_id=None), reading(0, 5)) == {None: "PASSED", "001": "PASSED"}
-    next_day = [reading(86_400, 5, site_id=None), reading(86_400, 5, state="RUNNING "), reading(0, 5, site_id="old")]
+    next_day = [
+        reading(86_400, 5, site_id=None),
+        reading(86_400, 5, state="RUNNING "),
+        reading(0, 5, site_id="old"),
+    ]
     assert publish(*next_day) == {None: "PASSED", "001": "FAILED", "old": "FAILED"}
-    assert by_key(published.read(), "site_id", "observation_date") == {None: date(2025, 3, 25), "001": date(2025, 3, 24)}
+    assert by_key(published.read(), "site_id", "observation_date") == {
+        None: date(2025, 3, 25), "001": date(2025, 3, 24)
+    }
     assert len(published_lines(folder / "evidence")) == 3
 
 
@@ -92,11 +102,16 @@ def test_merging_late_readings_equals_a_rebuild_and_is_idempotent(folder, rules,
 
 def test_a_second_journal_load_inserts_nothing(spark, folder, readings):
     texts = [payload(0), payload(1), payload(2, "ERR"), None, '{"on": true}']
-    journal = table(spark, "capture_journal", [journal_row(i, text) for i, text in enumerate(texts)])
+    journal = table(
+        spark, "capture_journal", [journal_row(i, text) for i, text in enumerate(texts)]
+    )
     raw = raw_table(folder / "raw", readings(reading(0, 7, raw_hash="journal-0")))
     rejects = VersionedTable(folder / "rejects")
     loads = [load_journal(journal, raw, rejects) for _ in range(2)]
-    counts = [(load.inserted_count, load.duplicate_count, load.rejected_count, load.ignored_count) for load in loads]
+    counts = [
+        (load.inserted_count, load.duplicate_count, load.rejected_count, load.ignored_count)
+        for load in loads
+    ]
     assert counts == [(1, 1, 1, 2), (0, 2, 1, 2)]
     assert by_key(raw.read(), "raw_hash", "temperature_c") == {"journal-0": 7, "journal-1": 5}
     assert values(rejects.read(), "source_event_id") == [(2,)]
@@ -107,11 +122,19 @@ def test_replay_repairs_what_is_safe_and_never_doubles_a_reading(spark, folder,
     cases = [
         (envelope("a", payload()) + " EOT", "inserted", "reread_leniently"),
         (envelope("b", payload()).replace('"', "'"), "inserted", "reread_leniently"),
-        (envelope("c", payload(note="#")).encode().replace(b"#", b"\xe9"), "inserted", "replaced_invalid_bytes"),
+        (
+            envelope("c", payload(note="#")).encode().replace(b"#", b"\xe9"),
+            "inserted",
+            "replaced_invalid_bytes",
+        ),
         (f"[{envelope('d', payload())}]", "inserted", "unwrapped_envelope"),
         (envelope("e", f"[{payload()}]"), "inserted", "unwrapped_payload"),
         (envelope("f", json.dumps(payload())), "inserted", "unwrapped_payload"),
-        (envelope("g", payload(0, "9,5", rpm="--")), "inserted", "restored_temperature_c,dropped_rpm"),
+        (
+            envelope("g", payload(0, "9,5", rpm="--")),
+            "inserted",
+            "restored_temperature_c,dropped_rpm",
+        ),
         (envelope("h", payload(machine_id=None, asset_id="A7")), "inserted", "restored_machine_id"),
         (envelope("i", payload(timestamp="clock not set")), "inserted", "restored_event_time"),
         (envelope("j", payload(), without=["received_at"]), "inserted", "restored_received_at"),
@@ -124,17 +147,25 @@ def test_replay_repairs_what_is_safe_and_never_doubles_a_reading(spark, folder,
         (envelope("o", payload())[:-20], "unrepairable", None),
         (None, "unrepairable", None),
     ]
-    log = table(spark, "kafka_records", [builders.record(i, case[0]) for i, case in enumerate(cases)])
-    letters = AppendTable(folder / "dead_letters").append(dead_letters(screen_records(log)), "incident")
+    log = table(
+        spark, "kafka_records", [builders.record(i, case[0]) for i, case in enumerate(cases)]
+    )
+    letters = AppendTable(folder / "dead_letters").append(
+        dead_letters(screen_records(log)), "incident"
+    )
     raw = raw_table(folder / "raw", readings(reading(0, 5, raw_hash="stored")))
     outcomes = values(replay_dead_letters(letters, raw), "source_offset", "outcome", "repairs")
     assert [row[1:] for row in outcomes] == [case[1:] for case in cases]
     assert replay_dead_letters(letters, raw).where("outcome = 'inserted'").isEmpty()
-    assert by_key(raw.loaded(), "raw_hash", "temperature_c") == dict.fromkeys("abcdefhij", 5) | {"g": 9.5}
+    assert by_key(raw.loaded(), "raw_hash", "temperature_c") == dict.fromkeys("abcdefhij", 5) | {
+        "g": 9.5
+    }
 
 
 def test_the_export_is_in_event_order_across_its_files(spark, folder, readings):
-    rows = [reading(i // 3, 5, raw_hash=f"{i:03}", payload_json=f'{{"é":\n{i}}}') for i in range(90)]
+    rows = [
+        reading(i // 3, 5, raw_hash=f"{i:03}", payload_json=f'{{"é":\n{i}}}') for i in range(90)
+    ]
     export = VersionedTable(folder)
     lake.export_payloads(readings(rows[0]), export)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
@@ -150,16 +181,26 @@ def test_the_lake_job_replaces_its_output_and_records_its_counts(folder):
     lines = Path(folder.path, "lines.jsonl")
     output = VersionedTable(folder / "metrics")
     for days in (8, 6):
-        lines.write_text("\n".join(["not json", payload(0, None), *(payload(86_400 * day) for day in range(days))]))
+        lines.write_text(
+            "\n".join(
+                ["not json", payload(0, None), *(payload(86_400 * day) for day in range(days))]
+            )
+        )
         lake.run_daily_metrics(folder / lines.name, output, folder / "evidence")
-    assert output.current().names("observation_date=") == [f"observation_date=2025-03-{day}" for day in range(24, 30)]
+    assert output.current().names("observation_date=") == [
+        f"observation_date=2025-03-{day}" for day in range(24, 30)
+    ]
     (evidence,) = map(json.loads, published_lines(folder / "evidence"))
-    assert [evidence[f"{kind}_count"] for kind in ("raw_event", "eligible_event", "output_row")] == [8, 6, 6]
+    assert [
+        evidence[f"{kind}_count"] for kind in ("raw_event", "eligible_event", "output_row")
+    ] == [8, 6, 6]
     assert (evidence["status"], len(evidence["sample"])) == ("PASSED", 5)
 
 
 def test_the_archive_keeps_bytes_and_adds_no_copies(spark, folder):
-    frames = table(spark, "mqtt_frames", [frame(1, b"\xff\x00"), frame(2, b""), frame(3_600, payload())])
+    frames = table(
+        spark, "mqtt_frames", [frame(1, b"\xff\x00"), frame(2, b""), frame(3_600, payload())]
+    )
     archive.archive(frames.where("frame_id = 1"), archive.FRAMES, folder)
     archive.archive(frames, archive.FRAMES, folder)
     assert_same_rows(archive.read_archive(archive.FRAMES, folder).select(*frames.columns), frames)
@@ -171,7 +212,9 @@ def test_the_product_tables_hold_exactly_the_valid_rows_of_the_last_export(spark
     tables = reference_data.ProductTables.under(folder)
     batches = table(spark, "batches", [builders.batch(f"B{i}", f"P{i}") for i in (1, 2, 3)])
     for high in (8, 2):
-        products = table(spark, "products", [builders.product("P1"), builders.product("P2", 2, high)])
+        products = table(
+            spark, "products", [builders.product("P1"), builders.product("P2", 2, high)]
+        )
         reference_data.sync_products(products, batches, tables)
     assert values(tables.products.read(), "product_code") == [("P1",)]
     assert values(tables.batches.read(), "batch_id") == [("B1",)]
@@ -183,12 +226,21 @@ def test_the_product_tables_hold_exactly_the_valid_rows_of_the_last_export(spark
 
 
 def test_closing_runs_twice_equals_closing_them_once(spark, folder):
-    runs = table(spark, "capture_runs", [{"id": run_id, "status": "running"} for run_id in (1, 2, 3)])
-    heard = [frame(1, "a"), frame(2, "a", run_id=2), frame(3, "a", "office/1", run_id=2), frame(4, "b", run_id=9)]
+    runs = table(
+        spark, "capture_runs", [{"id": run_id, "status": "running"} for run_id in (1, 2, 3)]
+    )
+    heard = [
+        frame(1, "a"),
+        frame(2, "a", run_id=2),
+        frame(3, "a", "office/1", run_id=2),
+        frame(4, "b", run_id=9),
+    ]
     stored = ledger.ledger_table(folder)
     for _ in range(2):
         ledger.register_runs(runs, stored)
-        ledger.close_runs(table(spark, "mqtt_frames", heard), SignalProfile(("plant/",), (), (), ()), stored)
+        ledger.close_runs(
+            table(spark, "mqtt_frames", heard), SignalProfile(("plant/",), (), (), ()), stored
+        )
     assert values(stored.read(), "id", "ended_at_utc", "status") == [
         (1, at(1), "finished stored=1 duplicates=0 ignored=0"),
         (2, at(3), "finished stored=0 duplicates=1 ignored=1"),
@@ -199,9 +251,13 @@ def test_closing_runs_twice_equals_closing_them_once(spark, folder):
 def test_clean_and_refused_readings_together_are_the_whole_table(folder, rules, readings):
     cases = [("sensor", -48), ("sensor", 58), ("sensor", None), ("cryo", -273.15), ("dryer", 500)]
     cases += [("sensor", -48.001), ("sensor", 58.001), ("unknown", -273.151)]
-    raw = readings(*(reading(i, degrees, machine_type=kind) for i, (kind, degrees) in enumerate(cases)))
+    raw = readings(
+        *(reading(i, degrees, machine_type=kind) for i, (kind, degrees) in enumerate(cases))
+    )
     clean = VersionedTable(folder / "clean")
-    refused = reports.quarantine_implausible(raw, rules, clean, VersionedTable(folder / "quarantine"))
+    refused = reports.quarantine_implausible(
+        raw, rules, clean, VersionedTable(folder / "quarantine")
+    )
     assert values(refused, "event_time", "reject_reason") == [
         (at(5), "far_from_range"),
         (at(6), "far_from_range"),
@@ -213,7 +269,9 @@ def test_clean_and_refused_readings_together_are_the_whole_table(folder, rules,
 def test_tokens_depend_on_the_salt_and_an_empty_salt_is_refused(folder, readings):
     # The salts are made up for the test.
     raw, export = readings(reading(0, 5)), VersionedTable(folder)
-    tokens = [values(reports.export_pseudonymized(raw, salt, export), "site_token") for salt in "aab"]
+    tokens = [
+        values(reports.export_pseudonymized(raw, salt, export), "site_token") for salt in "aab"
+    ]
     assert tokens[0] == tokens[1] != tokens[2]
     with pytest.raises(ValueError, match="salt"):
         reports.export_pseudonymized(raw, "", export)

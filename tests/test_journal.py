@@ -14,7 +14,9 @@ def journal(spark):
     """Builds a journal from payload texts."""
 
     def build(*texts: str | None, **columns):
-        return table(spark, "capture_journal", [journal_row(i, t, **columns) for i, t in enumerate(texts)])
+        return table(
+            spark, "capture_journal", [journal_row(i, t, **columns) for i, t in enumerate(texts)]
+        )
 
     return build
 
@@ -37,8 +39,12 @@ def test_the_audit_counts_every_kind_of_fault(journal, rules):
 
 def test_a_temperature_on_a_fence_is_no_outlier(journal):
     # In binary arithmetic the upper fence, 0.3 + 1.5 * (0.3 - 0.1), falls just short of 0.6.
-    events = journal_profile.journal_events(journal(*(payload(0, t) for t in (-0.21, 0.1, 0.2, 0.3, 0.6, "9"))))
-    assert values(journal_profile.temperature_box_plots(events), "*") == [("sensor", 5, 0.1, 0.2, 0.3, 0.1, 0.6, 1)]
+    events = journal_profile.journal_events(
+        journal(*(payload(0, t) for t in (-0.21, 0.1, 0.2, 0.3, 0.6, "9")))
+    )
+    assert values(journal_profile.temperature_box_plots(events), "*") == [
+        ("sensor", 5, 0.1, 0.2, 0.3, 0.1, 0.6, 1)
+    ]
 
 
 def test_gaps_follow_event_time_and_not_arrival(journal):
@@ -51,7 +57,12 @@ def test_gaps_follow_event_time_and_not_arrival(journal):
 def test_of_equally_common_labels_the_earlier_ranks_higher(journal):
     texts = [payload(state=state) for state in ("b", "", "a", None, "c")]
     report = journal_profile.status_report(journal(*texts, "{}"), count=3)
-    assert values(report.where("dimension IN ('state', 'alarm_code', 'total')"), "label_rank", "label", "event_count") == [
+    assert values(
+        report.where("dimension IN ('state', 'alarm_code', 'total')"),
+        "label_rank",
+        "label",
+        "event_count",
+    ) == [
         (1, "all", 6),
         (1, "n/a", 2),
         (2, "b", 1),
@@ -60,24 +71,39 @@ def test_of_equally_common_labels_the_earlier_ranks_higher(journal):
 
 
 def test_an_audit_counts_what_is_not_proven_compliant(journal, rules):
-    texts = (payload(), payload(0, None), payload(0, -70, machine_type="cryo"), payload(0, 15, machine_type="dryer"))
+    texts = (
+        payload(),
+        payload(0, None),
+        payload(0, -70, machine_type="cryo"),
+        payload(0, 15, machine_type="dryer"),
+    )
     events = journal_profile.journal_events(journal(*texts))
-    assert values(room_comparison.uniform_versus_qualified(events, rules), "*") == [("qualified", 3, 2), ("uniform", 4, 3)]
+    assert values(room_comparison.uniform_versus_qualified(events, rules), "*") == [
+        ("qualified", 3, 2), ("uniform", 4, 3)
+    ]
     with pytest.raises(ValueError, match="more than one rule"):
         room_comparison.uniform_versus_qualified(events, rules.union(rules))
 
 
 def test_the_register_fills_each_missing_place_field(spark, journal):
-    place = {"machine_id": "N1", "zone": "Dock", "room_id": "DK-1", "latitude": 1.5, "longitude": 2.5}
+    place = {
+        "machine_id": "N1", "zone": "Dock", "room_id": "DK-1", "latitude": 1.5, "longitude": 2.5
+    }
     text = payload(0, 9, machine_id="", zone="", latitude=0.0, longitude="7.25", state="IDLE")
-    located = live_view.located_events(journal(text, machine_id="N1"), table(spark, "machine_locations", [place]))
+    located = live_view.located_events(
+        journal(text, machine_id="N1"), table(spark, "machine_locations", [place])
+    )
     assert values(located, "machine_id", "zone", "room_id", "latitude", "longitude", "status") == [
         ("N1", "Dock", "CR-001-1", 1.5, 7.25, "warning")
     ]
 
 
 def test_labels_come_in_a_fixed_order(journal):
-    texts = (payload(0, 9, state="ALARM", vibration_mm_s=4), payload(0, 9, machine_type=None, alarm_code="x"), None)
+    texts = (
+        payload(0, 9, state="ALARM", vibration_mm_s=4),
+        payload(0, 9, machine_type=None, alarm_code="x"),
+        None,
+    )
     assert by_key(live_view.labelled_events(journal(*texts)), "id", "reading_labels") == {
         0: ["too_hot", "alarm:none", "high_vibration"],
         1: ["process_temperature", "alarm:x"],
@@ -86,7 +112,9 @@ def test_labels_come_in_a_fixed_order(journal):
 
 
 def test_a_summary_shows_numbers_as_written(journal):
-    texts = ('{"temperature_c": 4.50, "rpm": 1e3, "state": "", "batch_id": "", "lot_id": "L7"}', "{}")
+    texts = (
+        '{"temperature_c": 4.50, "rpm": 1e3, "state": "", "batch_id": "", "lot_id": "L7"}', "{}"
+    )
     summaries = by_key(live_view.with_summary(journal(*texts, supplier="Noted")), "id", "summary")
     pieces = dict(piece.split(": ") for piece in summaries[0].split(" | "))
     assert {name: value for name, value in pieces.items() if value != "n/a"} == {
@@ -100,8 +128,16 @@ def test_a_summary_shows_numbers_as_written(journal):
 
 
 def test_availability_counts_overlaps_once_and_splits_at_midnight(spark):
-    spans = [(-600, 600, "finished"), (300, 900, "finished"), (86_300, 86_400, "finished"), (0, 9_000, "RUNNING")]
-    runs = [{"broker": "edge", "started_at_utc": at(a), "ended_at_utc": at(b), "status": s} for a, b, s in spans]
+    spans = [
+        (-600, 600, "finished"),
+        (300, 900, "finished"),
+        (86_300, 86_400, "finished"),
+        (0, 9_000, "RUNNING"),
+    ]
+    runs = [
+        {"broker": "edge", "started_at_utc": at(a), "ended_at_utc": at(b), "status": s}
+        for a, b, s in spans
+    ]
     availability = capture.daily_availability(table(spark, "capture_runs", runs))
     assert values(availability, "capture_date", "run_count", "covered_seconds") == [
         (date(2025, 3, 23), 1, 600),

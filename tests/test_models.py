@@ -24,7 +24,9 @@ from tests.support.comparison import by_key, records, values
 
 @pytest.fixture(scope="module")
 def judged(data_dir) -> list[dict]:
-    return brute_force.judged(stored_rows(data_dir, "sensor_readings"), stored_rows(data_dir, "measurement_rules"))
+    return brute_force.judged(
+        stored_rows(data_dir, "sensor_readings"), stored_rows(data_dir, "measurement_rules")
+    )
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +38,9 @@ def cut(data_dir):
 @pytest.fixture(scope="module")
 def backtest(spark, data_dir, tmp_path_factory) -> tuple[list[dict], Folder]:
     folder = Folder(spark, str(tmp_path_factory.mktemp("backtest")))
-    scored = early_warning.backtest(read_qualified(spark, data_dir), VersionedTable(folder / "model"), folder / "evidence")
+    scored = early_warning.backtest(
+        read_qualified(spark, data_dir), VersionedTable(folder / "model"), folder / "evidence"
+    )
     return records(scored), folder
 
 
@@ -48,7 +52,10 @@ def area_under_roc(scores: list[float], outcomes: list[bool]) -> float:
 def test_risk_factors_equal_the_exact_minimiser(spark, data_dir, folder, judged):
     measured = risk_factors.MEASURED_FEATURES
     cases = [row for row in judged if None not in itemgetter("temperature_c", *measured)(row)]
-    x = np.array([[*itemgetter(*measured)(row), (row["state"] or "").upper() == "IDLE"] for row in cases], float)
+    x = np.array(
+        [[*itemgetter(*measured)(row), (row["state"] or "").upper() == "IDLE"] for row in cases],
+        float,
+    )
     x = np.column_stack([(x - x.mean(axis=0)) / x.std(axis=0), np.ones(len(x))])
     y = np.array([row["distance"] != 0 for row in cases], float)
     penalty, weights = np.diag([0.01] * 4 + [0]), np.zeros(5)
@@ -62,7 +69,9 @@ def test_risk_factors_equal_the_exact_minimiser(spark, data_dir, folder, judged)
     expected = dict(zip((*risk_factors.FEATURES, "intercept"), weights, strict=True))
     assert by_key(fitted, "feature", "coefficient") == pytest.approx(expected, abs=1e-3)
     assert set(values(fitted, "training_count", "out_of_range_count")) == {(len(y), y.sum())}
-    predicted = PipelineModel.load(saved.current().path).transform(risk_factors.operating_conditions(qualified))
+    predicted = PipelineModel.load(saved.current().path).transform(
+        risk_factors.operating_conditions(qualified)
+    )
     risks = sorted(row.probability[1] for row in predicted.select("probability").collect())
     assert risks == pytest.approx(sorted(p), abs=1e-3)
 
@@ -78,10 +87,15 @@ def test_early_warning_labels_follow_their_definition(backtest, judged, cut):
     for _, group in groupby(judged, itemgetter("machine_id")):
         rows = list(group)
         for i, row in enumerate(rows):
-            if row["event_time"] >= cut and row["temperature_c"] is not None and not row["distance"]:
+            is_in_range = row["temperature_c"] is not None and not row["distance"]
+            if is_in_range and row["event_time"] >= cut:
                 horizon = row["event_time"] + timedelta(seconds=300)
-                ahead = takewhile(lambda later, end=horizon: later["event_time"] <= end, rows[i + 1 :])
-                expected[row["raw_hash"]] = any(a["distance"] and b["distance"] for a, b in pairwise(ahead))
+                ahead = takewhile(
+                    lambda later, end=horizon: later["event_time"] <= end, rows[i + 1 :]
+                )
+                expected[row["raw_hash"]] = any(
+                    a["distance"] and b["distance"] for a, b in pairwise(ahead)
+                )
     assert {row["raw_hash"]: row["went_out"] for row in backtest[0]} == expected
 
 
@@ -105,8 +119,12 @@ def test_risk_scores_do_not_depend_on_later_readings(spark, data_dir, folder, ba
         "temperature_c", F.when(F.col("event_time") > moment, 99).otherwise(F.col("temperature_c"))
     )
     qualified = qualify(heated, read_rules(spark, data_dir))
-    rescored = early_warning.backtest(qualified, VersionedTable(folder / "model"), folder / "evidence")
-    earlier = {row["raw_hash"]: row["risk_score"] for row in backtest[0] if row["event_time"] <= moment}
+    rescored = early_warning.backtest(
+        qualified, VersionedTable(folder / "model"), folder / "evidence"
+    )
+    earlier = {
+        row["raw_hash"]: row["risk_score"] for row in backtest[0] if row["event_time"] <= moment
+    }
     assert earlier
     assert by_key(rescored, "raw_hash", "risk_score") == pytest.approx(earlier)
 
@@ -119,8 +137,12 @@ def test_drift_is_fitted_without_excursions_and_only_with_enough_history(spark,
 
 
 def test_a_steady_room_has_no_correlation_with_the_weather(spark, rules):
-    documents = table(spark, "weather_documents", [weather_document("a", 0, 10), weather_document("b", 900, 20)])
-    rows = [reading(60 * i, 4 + (i >= 15)) for i in range(30)] + [reading(60 * i, 4.1, room_id="steady") for i in range(30)]
+    documents = table(
+        spark, "weather_documents", [weather_document("a", 0, 10), weather_document("b", 900, 20)]
+    )
+    rows = [reading(60 * i, 4 + (i >= 15)) for i in range(30)] + [
+        reading(60 * i, 4.1, room_id="steady") for i in range(30)
+    ]
     qualified = qualify(table(spark, "sensor_readings", rows), rules)
     fits = trends.weather_sensitivity(qualified, snapshots(screen_documents(documents)))
     following, steady = values(fits, "room_id", "slope", "intercept_c", "correlation")
@@ -145,9 +167,19 @@ def test_planted_causes_are_recognised(spark, rules):
     rows = []
     for number, (temperatures, signs) in enumerate(planted.values()):
         machine = {"machine_id": f"M{number}"}
-        rows += [reading(-30, 5, motor_current_a=5, **machine), reading(120, 5, motor_current_a=7, **machine)]
-        rows += [reading(30 * i, degrees, **machine, **signs) for i, degrees in enumerate(temperatures)]
-    heat_wave = [weather_document(str(day), -86_400 * day, 10 if day else 35, site_id="hot") for day in range(5)]
+        rows += [
+            reading(-30, 5, motor_current_a=5, **machine),
+            reading(120, 5, motor_current_a=7, **machine),
+        ]
+        rows += [
+            reading(30 * i, degrees, **machine, **signs) for i, degrees in enumerate(temperatures)
+        ]
+    heat_wave = [
+        weather_document(str(day), -86_400 * day, 10 if day else 35, site_id="hot")
+        for day in range(5)
+    ]
     weather = snapshots(screen_documents(table(spark, "weather_documents", heat_wave)))
     found = causes.attribute_causes(qualify(table(spark, "sensor_readings", rows), rules), weather)
-    assert [row[1:] for row in values(found, "machine_id", "likely_cause", "evidence")] == list(planted)
+    assert [row[1:] for row in values(found, "machine_id", "likely_cause", "evidence")] == list(
+        planted
+    )

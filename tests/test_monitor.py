@@ -27,12 +27,16 @@ def test_a_monitored_bridge_feeds_the_flow_report_and_shows_its_failure(spark, f
         raise OSError("simulated crash")
 
     monitor.follow(bridge.start(arriving(frame(1, payload())), run))
-    monitor.follow(bridge.start(arriving(frame(2, payload()), frame(3, "alive"), frame(4, "{}")), run))
+    monitor.follow(
+        bridge.start(arriving(frame(2, payload()), frame(3, "alive"), frame(4, "{}")), run)
+    )
     with pytest.raises(StreamingQueryException):
         monitor.follow(run.for_each_batch(arriving(frame(5, payload())), crash))
 
     samples = monitor.samples.read()
-    assert values(message_flow(samples), "site_id", "received", "published", "rejected") == [("001", 3, 1, 2)]
+    assert values(message_flow(samples), "site_id", "received", "published", "rejected") == [
+        ("001", 3, 1, 2)
+    ]
     states = values(samples.where("metric_name = 'up'"), "scraped_at", "sample_value")
     assert [state for _, state in states] == [1, 1, 0]
 
@@ -43,7 +47,9 @@ def test_lag_is_read_from_kafka_sources_only():
         "endOffset": {"telemetry": {"0": 40, "1": 7}},
         "latestOffset": {"telemetry": {"0": 150, "1": 7}},
     }
-    files = {"description": "FileStreamSource[log]", "endOffset": {"logOffset": 3}, "latestOffset": None}
+    files = {
+        "description": "FileStreamSource[log]", "endOffset": {"logOffset": 3}, "latestOffset": None
+    }
     assert partition_lags({"sources": [kafka, files]}) == {
         'partition="0",topic="telemetry"': 110,
         'partition="1",topic="telemetry"': 0,

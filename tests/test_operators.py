@@ -34,7 +34,9 @@ def test_exact_quantiles_interpolate_like_numpy(spark):
 
 def test_overlapping_nested_and_touching_intervals_merge(spark):
     spans = [(0, 1_000), (100, 200), (100, 200), (900, 2_000), (2_000, 2_500), (2_501, 2_502)]
-    intervals = table(spark, "a timestamp, b timestamp", [{"a": at(a), "b": at(b)} for a, b in spans])
+    intervals = table(
+        spark, "a timestamp, b timestamp", [{"a": at(a), "b": at(b)} for a, b in spans]
+    )
     assert values(union_boundaries(intervals, [], "a", "b"), "at", "opens") == [
         (at(0), True),
         (at(2_500), False),
@@ -67,7 +69,9 @@ def test_differences_treat_null_keys_as_equal(spark):
     def version(rows: dict):
         return table(spark, "key int, value int", [{"key": k, "value": v} for k, v in rows.items()])
 
-    changed = joins.differences(version({None: 1, 1: None, 2: 2, 3: 3}), version({None: 1, 1: 1, 2: 2, 4: 4}), ["key"])
+    changed = joins.differences(
+        version({None: 1, 1: None, 2: 2, 3: 3}), version({None: 1, 1: 1, 2: 2, 4: 4}), ["key"]
+    )
     assert values(changed, "key", F.col("old.value").alias("old"), "new.value") == [
         (1, None, 1),
         (3, 3, None),
@@ -93,7 +97,9 @@ def test_data_tests_count_rows_or_values_and_let_nulls_pass(spark):
         data_tests.Relationship("child", "code", "parent"),
         data_tests.Unique("parent", "code"),
     ]
-    assert values(data_tests.run_tests(models, tests), "model_name", "test_name", "failure_count", "status") == [
+    assert values(
+        data_tests.run_tests(models, tests), "model_name", "test_name", "failure_count", "status"
+    ) == [
         ("child", "accepted_values", 1, "fail"),
         ("child", "not_null", 2, "fail"),
         ("child", "relationships", 3, "fail"),

@@ -35,7 +35,9 @@ def events(spark) -> DataFrame:
             seconds += chance.choice(steps)
             flag = chance.choice([flag] * 5 + [True, False, None])
             value = chance.choice([None, *range(9)])
-            rows.append({"id": -len(rows), "key": key, "time": at(seconds), "flag": flag, "value": value})
+            rows.append(
+                {"id": -len(rows), "key": key, "time": at(seconds), "flag": flag, "value": value}
+            )
     return table(spark, SCHEMA, chance.sample(rows, len(rows)))
 
 
@@ -65,7 +67,9 @@ def test_positions_equal_row_numbers(events, ordering):
 @pytest.mark.parametrize("aggregate", [F.sum, F.min])
 def test_running_aggregates_skip_nulls(events, aggregate):
     expected = events.withColumn("so_far", aggregate("value").over(whole(SEQUENCE)))
-    assert_same_rows(ordered.with_running(events, SEQUENCE, "so_far", F.col("value"), aggregate), expected)
+    assert_same_rows(
+        ordered.with_running(events, SEQUENCE, "so_far", F.col("value"), aggregate), expected
+    )
 
 
 @pytest.mark.usefixtures("either_slicing")
@@ -103,7 +107,10 @@ def test_trailing_sums_reach_across_pieces(events):
     in_time = Window.partitionBy("key").orderBy(F.unix_micros("time"))
     spans = {"minute": 60, "five_minutes": 300}
     expected = events.withColumns(
-        {name: F.sum("value").over(in_time.rangeBetween(1 - span * 10**6, 0)) for name, span in spans.items()}
+        {
+            name: F.sum("value").over(in_time.rangeBetween(1 - span * 10**6, 0))
+            for name, span in spans.items()
+        }
     )
     assert_same_rows(ordered.with_trailing_sums(events, ["key"], "time", "value", spans), expected)
 
@@ -114,8 +121,16 @@ def test_each_row_meets_the_last_observation_up_to_its_time(events):
     observed = [row for row in rows if row["value"] == 0 and row["key"] is not None]
 
     def latest(row: dict) -> int | None:
-        known = [(o["time"], o["id"]) for o in observed if o["key"] == row["key"] and o["time"] <= row["time"]]
+        known = [
+            (o["time"], o["id"])
+            for o in observed
+            if o["key"] == row["key"] and o["time"] <= row["time"]
+        ]
         return max(known)[1] if known else None
 
-    joined = with_latest_observation(events, events.where("value = 0"), ["key"], "time", ("time", "id"), "seen")
-    assert_same_rows(joined.withColumn("seen", F.col("seen.id")), [row | {"seen": latest(row)} for row in rows])
+    joined = with_latest_observation(
+        events, events.where("value = 0"), ["key"], "time", ("time", "id"), "seen"
+    )
+    assert_same_rows(
+        joined.withColumn("seen", F.col("seen.id")), [row | {"seen": latest(row)} for row in rows]
+    )

@@ -14,8 +14,12 @@ def samples(spark):
 
 
 def test_counters_survive_restarts_copies_and_missing_values(samples):
-    series = [(0, 100), (15, 130), (15, 130), (30, None), (45, float("nan")), (60, 6), (75, 12), (900, 72)]
-    rates = service_metrics.counter_rates(samples(*(sample(t, "duplicates_total", v) for t, v in series)))
+    series = [
+        (0, 100), (15, 130), (15, 130), (30, None), (45, float("nan")), (60, 6), (75, 12), (900, 72)
+    ]
+    rates = service_metrics.counter_rates(
+        samples(*(sample(t, "duplicates_total", v) for t, v in series))
+    )
     assert values(rates, "scraped_at", "rate_1m", "increase_5m") == [
         (at(0), 0, 0),
         (at(15), 0.5, 30),
@@ -32,9 +36,20 @@ def test_a_label_is_not_mistaken_for_part_of_another(samples):
 
 
 def test_the_latency_percentile_is_interpolated_within_its_bucket(samples):
-    histograms = {"inside": (90, 100, 100), "first": (100, 100, 100), "edge": (19, 20, 20), "beyond": (1, 2, 100)}
+    histograms = {
+        "inside": (90, 100, 100),
+        "first": (100, 100, 100),
+        "edge": (19, 20, 20),
+        "beyond": (1, 2, 100),
+    }
     rows = [
-        sample(seconds, service_metrics.PROCESSING_BUCKETS, count * (seconds > 0), f'le="{bound}"', site_id=site)
+        sample(
+            seconds,
+            service_metrics.PROCESSING_BUCKETS,
+            count * (seconds > 0),
+            f'le="{bound}"',
+            site_id=site,
+        )
         for site, counts in histograms.items()
         for bound, count in zip(("1", "2.0", "+Inf"), counts, strict=True)
         for seconds in (0, 60)
@@ -48,8 +63,16 @@ def test_the_latency_percentile_is_interpolated_within_its_bucket(samples):
 
 def test_an_alert_fires_only_after_its_hold_time(samples):
     up = {0: 0, 45: 0, 60: 1, 280: 0, 340: 0, 355: None, 700: 0, 715: 1, 730: 0, 2_000: 0}
-    rows = [sample(t, "up", v, job_name=job) for t, v in up.items() for job in ("bridge", "monitor")]
-    assert values(service_alerts.held_firings(samples(*rows)), "job_name", "pending_since", "fired_at", "resolved_at") == [
+    rows = [
+        sample(t, "up", v, job_name=job) for t, v in up.items() for job in ("bridge", "monitor")
+    ]
+    assert values(
+        service_alerts.held_firings(samples(*rows)),
+        "job_name",
+        "pending_since",
+        "fired_at",
+        "resolved_at",
+    ) == [
         ("bridge", at(280), at(340), at(715)),
         ("bridge", at(730), at(2_000), None),
     ]
@@ -57,7 +80,9 @@ def test_an_alert_fires_only_after_its_hold_time(samples):
 
 def test_an_error_alert_resolves_five_minutes_after_the_last_error(samples):
     errors = {0: 4, 15: 5, 30: 7, 329: 7, 330: 7}
-    firings = service_alerts.error_firings(samples(*(sample(t, "dlq_messages_total", v) for t, v in errors.items())))
+    firings = service_alerts.error_firings(
+        samples(*(sample(t, "dlq_messages_total", v) for t, v in errors.items()))
+    )
     assert values(firings, "alert_name", "fired_at", "resolved_at", "peak_increase") == [
         ("dead_letter_activity", at(15), at(330), 3)
     ]
@@ -68,8 +93,12 @@ def test_a_site_passes_only_with_all_jobs_up_and_a_small_lag(spark, samples):
         states = [sample(t, "up", t, job_name=job, site_id=name) for job in jobs for t in (0, 1)]
         return [*states, sample(0, service_metrics.CONSUMER_LAG, lag, site_id=name)]
 
-    rows = site("good") + site("lagging", lag=100) + site("unknown", lag=None) + site("partial", ["bridge"])
-    verdicts = service_metrics.platform_verdicts(samples(*rows), table(spark, "sensor_readings", []))
+    rows = site("good") + site("lagging", lag=100) + site("unknown", lag=None) + site(
+        "partial", ["bridge"]
+    )
+    verdicts = service_metrics.platform_verdicts(
+        samples(*rows), table(spark, "sensor_readings", [])
+    )
     assert by_key(verdicts, "site_id", "status") == {
         "good": "PASSED",
         **dict.fromkeys(("lagging", "unknown", "partial"), "FAILED"),
@@ -79,7 +108,13 @@ def test_a_site_passes_only_with_all_jobs_up_and_a_small_lag(spark, samples):
 def test_lag_follows_the_latest_record_when_offsets_start_again(spark):
     positions = [(500, 0, 20), (700, 10, 20), (0, 3_600, 3_700), (3, 3_650, 3_700)]
     rows = [
-        reading(0, 5, source_event_id=-(10**12 + offset + 1), received_at=at(received), loaded_at=at(loaded))
+        reading(
+            0,
+            5,
+            source_event_id=-(10**12 + offset + 1),
+            received_at=at(received),
+            loaded_at=at(loaded),
+        )
         for offset, received, loaded in positions
     ]
     history = service_metrics.lag_history(table(spark, "sensor_readings", [*rows, reading(0, 5)]))

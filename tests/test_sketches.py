@@ -43,7 +43,9 @@ def test_temperature_quantiles_are_within_a_percent_in_rank(spark, data_dir):
             weeks[row["machine_id"], monday(row)].append(row["temperature_c"])
     for row in records(indicators.approx_temperature_quantiles(spark, data_dir)):
         group = weeks.pop((row["machine_id"], row["week_start"]))
-        assert (row["reading_count"], row["minimum_c"], row["maximum_c"]) == (len(group), min(group), max(group))
+        assert (row["reading_count"], row["minimum_c"], row["maximum_c"]) == (
+            len(group), min(group), max(group)
+        )
         for name, share in (("p05_c", 0.05), ("median_c", 0.5), ("p95_c", 0.95)):
             assert_is_near_quantile(row[name], group, share)
     assert not weeks
@@ -51,7 +53,9 @@ def test_temperature_quantiles_are_within_a_percent_in_rank(spark, data_dir):
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     periods = defaultdict(list)
-    for row in brute_force.judged(stored_rows(data_dir, "sensor_readings"), stored_rows(data_dir, "measurement_rules")):
+    for row in brute_force.judged(
+        stored_rows(data_dir, "sensor_readings"), stored_rows(data_dir, "measurement_rules")
+    ):
         for period in (("day", row["event_time"].date()), ("week", monday(row)), ("all", None)):
             periods[period].append(row)
     for row in records(indicators.approx_monitored_counts(spark, data_dir)):
@@ -64,6 +68,10 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 
 
 def test_an_empty_id_counts_and_a_null_one_does_not(spark, rules):
-    raw = table(spark, "sensor_readings", [reading(0, 5, batch_id=None), reading(86_400, 5, batch_id="")])
+    raw = table(
+        spark, "sensor_readings", [reading(0, 5, batch_id=None), reading(86_400, 5, batch_id="")]
+    )
     counts = monitored_counts(qualify(raw, rules))
-    assert values(counts, "period_kind", "batch_estimate") == [("all", 1), ("day", 0), ("day", 1), ("week", 1)]
+    assert values(counts, "period_kind", "batch_estimate") == [
+        ("all", 1), ("day", 0), ("day", 1), ("week", 1)
+    ]

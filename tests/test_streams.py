@@ -23,7 +23,16 @@ from rimewatch.streaming import bridge, capture, consumer, live_tables, loggers
 from rimewatch.streaming.quality_alerts import QualityAlertPath
 from rimewatch.streaming.runner import StreamRun
 from tests.support import brute_force
-from tests.support.builders import at, batch, deliver, frame, logger_payload, payload, reading, stored_rows
+from tests.support.builders import (
+    at,
+    batch,
+    deliver,
+    frame,
+    logger_payload,
+    payload,
+    reading,
+    stored_rows,
+)
 from tests.support.comparison import assert_matches_sql, assert_same_rows, records, values
 
 
@@ -49,7 +58,9 @@ def feed(spark, folder, monkeypatch):
                 if len(writes) == crash_after:
                     raise OSError("simulated crash")
 
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated"):
+            with monkeypatch.context() as patch, pytest.raises(
+                StreamingQueryException, match="simulated"
+            ):
                 patch.setattr(Folder, "move_to", move_then_crash)
                 attempt()
         attempt()
@@ -59,7 +70,9 @@ def feed(spark, folder, monkeypatch):
 
 def halves(rows: list[dict], *order: str) -> tuple[list[dict], list[dict]]:
     """The rows in two parts: in the given order, or shuffled."""
-    arranged = sorted(rows, key=itemgetter(*order)) if order else random.Random(8).sample(rows, len(rows))
+    arranged = (
+        sorted(rows, key=itemgetter(*order)) if order else random.Random(8).sample(rows, len(rows))
+    )
     return arranged[: len(rows) // 2], arranged[len(rows) // 2 :]
 
 
@@ -88,14 +101,18 @@ def test_the_bridge_publishes_and_counts_each_frame_once(folder, data_dir, feed_
 
 
 @pytest.mark.parametrize("crash_after", [1, 3])
-def test_the_consumer_neither_loses_nor_doubles_a_record(spark, folder, data_dir, feed_in_halves, crash_after):
+def test_the_consumer_neither_loses_nor_doubles_a_record(
+    spark, folder, data_dir, feed_in_halves, crash_after
+):
     job = consumer.Consumer(
         raw_table(folder / "raw", read_table(spark, data_dir, "sensor_readings")),
         AppendTable(folder / "dead_letters"),
         consumer.load_counter_table(folder / "counters"),
     )
     feed_in_halves(job.start, "kafka_records", *LOG_ORDER, crash_after=crash_after)
-    assert_matches_brute_force(job.raw.loaded().select(*READING_COLUMNS), "ingest_envelope_stream", data_dir)
+    assert_matches_brute_force(
+        job.raw.loaded().select(*READING_COLUMNS), "ingest_envelope_stream", data_dir
+    )
     assert_matches_brute_force(job.quarantine.read(), "ingest_dead_letters", data_dir)
     assert_matches_brute_force(job.counters.read(), "ingest_load_counters", data_dir)
     assert job.raw.loaded().where("loaded_at IS NULL").isEmpty()
@@ -114,19 +131,33 @@ def test_the_capture_knows_copies_from_earlier_runs(spark, folder, data_dir, fee
 
 
 def test_transit_exposure_counts_each_event_once(spark, folder, data_dir, feed_in_halves):
-    subscriber = loggers.LoggerSubscriber.under(folder, partial(read_table, spark, data_dir, "batches"))
+    subscriber = loggers.LoggerSubscriber.under(
+        folder, partial(read_table, spark, data_dir, "batches")
+    )
     read_products = partial(read_table, spark, data_dir, "products")
-    job = loggers.TransitWatch(subscriber, read_products, loggers.exposure_table(folder / "exposure"))
+    job = loggers.TransitWatch(
+        subscriber, read_products, loggers.exposure_table(folder / "exposure")
+    )
     feed_in_halves(job.start, "mqtt_frames", crash_after=2)
-    assert_matches_brute_force(job.exposure.read().drop("last_raw_hash"), "stream_transit_exposure", data_dir)
-    assert subscriber.events.read().select(*EVENT_COLUMNS).count() == len(brute_force.logger_event_ingest(data_dir))
+    assert_matches_brute_force(
+        job.exposure.read().drop("last_raw_hash"), "stream_transit_exposure", data_dir
+    )
+    assert subscriber.events.read().select(*EVENT_COLUMNS).count() == len(
+        brute_force.logger_event_ingest(data_dir)
+    )
 
 
 def test_the_subscriber_sees_batches_registered_after_its_start(spark, folder, feed):
-    subscriber = loggers.LoggerSubscriber.under(folder, partial(read_table, spark, folder.path, "batches"))
+    subscriber = loggers.LoggerSubscriber.under(
+        folder, partial(read_table, spark, folder.path, "batches")
+    )
     for frame_id, registered in enumerate(("B0", "B1")):
         deliver(folder.path, "batches", [batch(registered)])
-        feed(subscriber.start, "mqtt_frames", [frame(frame_id, logger_payload(), "plant/transport/1")])
+        feed(
+            subscriber.start,
+            "mqtt_frames",
+            [frame(frame_id, logger_payload(), "plant/transport/1")],
+        )
     assert values(subscriber.rejects.read(), "frame_id", "reject_reason") == [(0, "unknown_batch")]
     assert values(subscriber.events.read(), "frame_id") == [(1,)]
 
@@ -157,21 +188,29 @@ def test_a_late_older_reading_does_not_replace_a_newer_one(folder, feed):
 
 
 def test_late_readings_extend_split_and_close_stored_runs(folder, rules, feed):
-    job = live_tables.ExcursionWatch(rules, raw_table(folder / "history"), episode_table(folder / "runs"))
+    job = live_tables.ExcursionWatch(
+        rules, raw_table(folder / "history"), episode_table(folder / "runs")
+    )
 
     def runs_after(*rows: dict, crash_after: int | None = None) -> list[tuple]:
         feed(job.start, "sensor_readings", rows, crash_after)
         return values(job.runs.read(), "excursion_started_at", "reading_count", closed_by())
 
-    assert runs_after(reading(-200, 9), reading(200, 9)) == [(at(-200), 1, "gap"), (at(200), 1, "open")]
+    assert runs_after(reading(-200, 9), reading(200, 9)) == [
+        (at(-200), 1, "gap"), (at(200), 1, "open")
+    ]
     assert runs_after(reading(0, 9), crash_after=1) == [(at(-200), 3, "open")]
     assert runs_after(reading(5, 99, machine_type="dryer")) == [(at(-200), 3, "open")]
-    assert runs_after(reading(100, 5), reading(900, 5)) == [(at(-200), 2, "in_range"), (at(200), 1, "gap")]
+    assert runs_after(reading(100, 5), reading(900, 5)) == [
+        (at(-200), 2, "in_range"), (at(200), 1, "gap")
+    ]
 
 
 def test_the_live_runs_equal_the_batch_runs(spark, folder, data_dir, feed_in_halves):
     rules = read_table(spark, data_dir, "measurement_rules")
-    job = live_tables.ExcursionWatch(rules, raw_table(folder / "history"), episode_table(folder / "runs"))
+    job = live_tables.ExcursionWatch(
+        rules, raw_table(folder / "history"), episode_table(folder / "runs")
+    )
     feed_in_halves(job.start, "sensor_readings", crash_after=2)
     qualified = qualify(read_table(spark, data_dir, "sensor_readings"), rules)
     assert_same_rows(job.runs.read(), episodes(qualified, split_by=()))
@@ -181,8 +220,14 @@ def test_a_silence_alert_opens_ages_closes_and_can_be_withdrawn(folder, feed):
     job = live_tables.SilenceWatch(live_tables.span_table(folder / "spans"))
 
     def alerts_after(machine_id: str, seconds: float) -> list[tuple]:
-        feed(job.start, "sensor_readings", [reading(0, 5, machine_id=machine_id, received_at=at(seconds))])
-        return values(job.alerts().where("machine_id = 'M1'"), "silent_since", "resumed_at", "silent_seconds")
+        feed(
+            job.start,
+            "sensor_readings",
+            [reading(0, 5, machine_id=machine_id, received_at=at(seconds))],
+        )
+        return values(
+            job.alerts().where("machine_id = 'M1'"), "silent_since", "resumed_at", "silent_seconds"
+        )
 
     assert alerts_after("M1", 0) == alerts_after("M2", 300) == []
     assert alerts_after("M2", 400) == [(at(0), None, 400)]
@@ -203,8 +248,12 @@ def test_the_live_path_confirms_an_excursion_and_withdraws_it(folder, rules, fee
         feed(job.start, "mqtt_frames", frames, crash_after)
         return values(job.alerts.read(), "excursion_started_at", "reading_count")
 
-    assert alerts_after(frame(1, payload(0, 9)), frame(2, payload(0, 9)), frame(3, payload(5, "ERR"))) == []
-    assert alerts_after(frame(4, payload(0, 9)), frame(5, payload(60, 9)), crash_after=3) == [(at(0), 2)]
+    assert alerts_after(
+        frame(1, payload(0, 9)), frame(2, payload(0, 9)), frame(3, payload(5, "ERR"))
+    ) == []
+    assert alerts_after(frame(4, payload(0, 9)), frame(5, payload(60, 9)), crash_after=3) == [
+        (at(0), 2)
+    ]
     assert alerts_after(frame(6, payload(30, 5))) == []
     assert values(job.raw.read(), "source_event_id") == [(1,), (5,), (6,)]
     assert values(job.rejects.read(), "frame_id", "reject_reason") == [(3, "unfit_value")]

@@ -17,7 +17,9 @@ from tests.support.comparison import assert_same_rows, by_key, values
 @pytest.fixture
 def pairs(spark):
     """Builds a table of keys and values from a dictionary."""
-    return lambda rows: table(spark, "key string, value bigint", [{"key": k, "value": v} for k, v in rows.items()])
+    return lambda rows: table(
+        spark, "key string, value bigint", [{"key": k, "value": v} for k, v in rows.items()]
+    )
 
 
 def content(stored) -> dict:
@@ -31,7 +33,9 @@ def test_a_failed_replacement_leaves_the_last_version(folder, pairs):
     stored.replace(pairs({"a": 1}))
     stored.replace(pairs({"b": 2}))
     with pytest.raises(PySparkException):
-        stored.replace(pairs({"c": 3}).repartition(2).withColumn("value", F.raise_error("lost").cast("long")))
+        stored.replace(
+            pairs({"c": 3}).repartition(2).withColumn("value", F.raise_error("lost").cast("long"))
+        )
     assert content(stored) == {"b": 2}
     assert len(stored.versions()) == 2
 
@@ -48,12 +52,16 @@ def test_a_named_load_is_stored_once(spark, folder, pairs):
     retried = stored.append(pairs({"a": 9}), "first")
     stored.append(pairs({"b": 2}), "second")
     assert values(retried, "key", "value") == [("a", 1)]
-    assert content(stored) == by_key(spark.read.parquet(folder.path), "key", "value") == {"a": 1, "b": 2}
+    assert content(stored) == by_key(spark.read.parquet(folder.path), "key", "value") == {
+        "a": 1, "b": 2
+    }
 
 
 def test_stored_rows_win_over_later_ones(folder, pairs):
     stored = AppendTable(folder, history=pairs({"a": 1}))
-    stored.insert_unseen(pairs({"a": 2, "b": 4}).union(pairs({"b": 3})), ["key"], ["value"], "first")
+    stored.insert_unseen(
+        pairs({"a": 2, "b": 4}).union(pairs({"b": 3})), ["key"], ["value"], "first"
+    )
     inserted = stored.insert_unseen(pairs({"b": 0, "c": 5}), ["key"], ["value"], "second", 2)
     assert values(inserted, "key") == [("c",)]
     assert content(stored) == {"a": 1, "b": 3, "c": 5}
@@ -66,7 +74,9 @@ def test_a_key_with_the_partition_column_leaves_other_partitions_unread(folder,
     # Deliberately corrupted: reading this file would fail the load.
     unrelated.write_bytes(b"not parquet")
     rows = pairs({"a": 1, "c": 3})
-    assert values(stored.insert_unseen(rows, ["key", "value"], ["value"], "second"), "key") == [("c",)]
+    assert values(stored.insert_unseen(rows, ["key", "value"], ["value"], "second"), "key") == [
+        ("c",)
+    ]
 
 
 @pytest.mark.parametrize("max_revisions", [2, 24])
@@ -101,9 +111,15 @@ def test_a_missing_input_table_fails(spark, folder):
 
 
 def test_envelopes_pass_through_the_kafka_columns(spark):
-    sent = table(spark, "record_key string, envelope_json string", [{"record_key": "M1", "envelope_json": "{}"}])
+    sent = table(
+        spark,
+        "record_key string, envelope_json string",
+        [{"record_key": "M1", "envelope_json": "{}"}],
+    )
     position = {"topic": "telemetry", "partition": 2, "offset": 17, "timestamp": at(0)}
-    delivered = logs.to_kafka_columns(sent, "load").withColumns({k: F.lit(v) for k, v in position.items()})
+    delivered = logs.to_kafka_columns(sent, "load").withColumns(
+        {k: F.lit(v) for k, v in position.items()}
+    )
     assert values(logs.from_kafka_columns(delivered), "*") == [(*position.values(), b"M1", b"{}")]
 
 

@@ -32,7 +32,9 @@ def test_a_folder_loads_once_per_hash_and_sets_bad_files_aside(folder):
     for document in documents:
         (saved / document["file_name"]).write_text(document["document_text"])
     loads = [load_weather_folder(folder / "saved", snapshots, rejects) for _ in range(2)]
-    assert [(load.file_count, load.inserted_count, load.rejected_count) for load in loads] == [(7, 2, 4), (7, 0, 4)]
+    assert [(load.file_count, load.inserted_count, load.rejected_count) for load in loads] == [
+        (7, 2, 4), (7, 0, 4)
+    ]
     assert values(snapshots.read(), "file_name", "observed_at", "temperature_c") == [
         ("weather_a.json", at(0), Decimal("-1.235")),
         ("weather_no_current.json", None, None),
@@ -52,7 +54,13 @@ def test_a_reading_sees_the_last_revision_of_the_weather_before_it(spark):
         weather_document("blank", 600, None),
         weather_document("later", 1_200, 3),
     ]
-    stored = weather.snapshots(weather.screen_documents(table(spark, "weather_documents", documents)))
-    rows = [reading(seconds, 5) for seconds in (-1, 0, 1_199, 900_000)] + [reading(1, 5, site_id=None)]
+    stored = weather.snapshots(
+        weather.screen_documents(table(spark, "weather_documents", documents))
+    )
+    rows = (
+        [reading(seconds, 5) for seconds in (-1, 0, 1_199, 900_000)] + [reading(1, 5, site_id=None)]
+    )
     matched = weather.with_outside_temperature(table(spark, "sensor_readings", rows), stored)
-    assert by_key(matched, "event_time", "outside_c") == {at(-1): None, at(0): 2, at(1): None, at(1_199): 2, at(900_000): 3}
+    assert by_key(matched, "event_time", "outside_c") == {
+        at(-1): None, at(0): 2, at(1): None, at(1_199): 2, at(900_000): 3
+    }
