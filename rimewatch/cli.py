@@ -37,6 +37,7 @@ OPTION_HELP = {
     "journal": "Parquet table of the capture journal",
     "kafka_servers": "bootstrap servers, if the log is a Kafka topic",
     "lines": "folder of JSON Lines files",
+    "loaded_since": "ISO 8601 time from which loaded readings are new to the table",
     "log": "folder of the envelope log, or its Kafka topic",
     "margin_c": "degrees beyond its range at which a temperature is impossible",
     "metrics": "folder to which the job appends samples of its own metrics",

@@ -3,14 +3,16 @@
 A command returns the figures to report. One whose ``status`` is FAILED ends with exit code 1.
 """
 
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rimewatch.jobs import archive, lake, ledger, reference_data, reports, warehouse
 from rimewatch.jobs import raw_table as raw_jobs
-from rimewatch.jobs.episode_table import episode_table, merge_late_readings
+from rimewatch.jobs.episode_table import episode_table, is_late, merge_readings
 from rimewatch.models import early_warning, risk_factors
 from rimewatch.plans.capture import SignalProfile
 from rimewatch.plans.messages import PRODUCTION_TOPICS
@@ -284,10 +286,21 @@ def publish_sites(
     return _tally(verdicts, "quality_gate")
 
 
-def refresh_episodes(spark: SparkSession, *, readings: str, rules: str, output: Folder) -> Report:
-    """Merge the effects of late readings into a stored table of episodes."""
+def refresh_episodes(
+    spark: SparkSession,
+    *,
+    readings: str,
+    rules: str,
+    output: Folder,
+    loaded_since: str | None = None,
+) -> Report:
+    """Merge late readings, or all those loaded since a time, into a stored table of episodes."""
+    is_new = is_late()
+    if loaded_since:
+        since = datetime.fromisoformat(loaded_since)
+        is_new = F.col("loaded_at") >= since.replace(tzinfo=since.tzinfo or UTC)
     raw = read_path(spark, readings, "sensor_readings")
-    changes = merge_late_readings(raw, _rules(spark, rules), episode_table(output))
+    changes = merge_readings(raw, is_new, _rules(spark, rules), episode_table(output))
     return _tally(changes, "change_kind")
 
 

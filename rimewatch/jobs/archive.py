@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rimewatch.functions.times import SECONDS_PER_HOUR, period_number, utc_date, utc_hour
 from rimewatch.operators.joins import keys_to_check, without_keys
+from rimewatch.operators.rows import gathered_by
 from rimewatch.sources.catalog import SCHEMAS
 from rimewatch.sources.folders import Folder
 
@@ -38,7 +39,7 @@ def archive(records: DataFrame, source: ArchivedSource, zone: Folder) -> None:
         archived = keys_to_check(read_archive(source, zone), records, source.keys, records.count())
         records = without_keys(records, archived)
     placed = records.withColumns(_hour_levels(F.col(source.time)))
-    placed.hint("rebalance", *HOUR_LEVELS).write.parquet(folder.path, "append", list(HOUR_LEVELS))
+    gathered_by(placed, HOUR_LEVELS).write.parquet(folder.path, "append", list(HOUR_LEVELS))
 
 
 def read_archive(source: ArchivedSource, zone: Folder) -> DataFrame:

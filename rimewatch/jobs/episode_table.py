@@ -68,19 +68,21 @@ def plan_update(
     return EpisodeUpdate(outdated_episodes(stored, restarts), current)
 
 
-def is_on_time() -> Column:
-    """Whether a reading was loaded soon enough after its event to be in that period's build."""
-    return minutes_between("event_time", "loaded_at") <= ON_TIME_MINUTES
+def is_late() -> Column:
+    """Whether a reading was loaded too long after its event to be in that period's build."""
+    return minutes_between("event_time", "loaded_at") > ON_TIME_MINUTES
 
 
-def merge_late_readings(raw: DataFrame, rules: DataFrame, table: KeyedTable) -> DataFrame:
-    """Bring a table of the on-time readings' episodes up to date with the late readings.
+def merge_readings(
+    raw: DataFrame, is_new: Column, rules: DataFrame, table: KeyedTable
+) -> DataFrame:
+    """Bring a table of episodes up to date with the readings that are new to it.
 
-    A missing table is first built from the on-time readings. Returns the episodes that the merge
+    A missing table is first built from the other readings. Returns the episodes that the merge
     inserted, updated or deleted, so nothing when it is repeated.
     """
     if not table.exists():
-        table.upsert(episodes(qualify(raw.where(is_on_time()), rules)))
+        table.upsert(episodes(qualify(raw.where(~is_new), rules)))
     before = table.read()
-    plan_update(table, with_event_date(raw), raw.where(~is_on_time()), rules).apply(table)
+    plan_update(table, with_event_date(raw), raw.where(is_new), rules).apply(table)
     return episode_changes(before, table.read())

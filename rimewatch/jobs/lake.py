@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rimewatch.functions.strict_json import json_line
 from rimewatch.operators.ordered import Ordering, with_position
+from rimewatch.operators.rows import gathered_by
 from rimewatch.plans.lake import accounted_daily_metrics
 from rimewatch.session import materialize
 from rimewatch.sources.files import read_json_lines, write_evidence
@@ -43,7 +44,7 @@ def run_daily_metrics(lines: Folder, output: VersionedTable, evidence: Folder) -
     spark = lines.spark
     accounted = materialize(accounted_daily_metrics(read_json_lines(spark, lines.path)))
     metrics = accounted.where("is_eligible").drop("is_eligible", "line_count")
-    stored = output.replace(metrics.hint("rebalance", "observation_date"), ["observation_date"])
+    stored = output.replace(gathered_by(metrics, ["observation_date"]), ["observation_date"])
     sample = (
         metrics.orderBy(*metrics.columns)
         .limit(EVIDENCE_SAMPLE_ROWS)

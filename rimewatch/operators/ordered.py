@@ -65,27 +65,31 @@ def with_running(
     name: str,
     value: Column,
     aggregate: Callable[[str], Column],
+    total_name: str | None = None,
 ) -> DataFrame:
     """Add the ``F.sum``, ``F.min`` or ``F.max`` of a value from the sequence's start to each row.
 
-    Each slice gets one extra leading row that stands for all earlier slices.
+    With ``total_name``, also add the aggregate of the whole sequence. Each slice gets one extra
+    leading row that stands for the other slices.
     """
     slices = sliced(rows.withColumn(name, value), ordering)
-    earlier_slices = (
-        Window.partitionBy(*ordering.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = (
+    of_key = Window.partitionBy(*ordering.keys)
+    earlier_slices = of_key.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    results = {name: aggregate(name).over(earlier_slices)}
+    if total_name:
+        results[total_name] = aggregate(name).over(of_key)
+    leading = (
         slices.groupBy(*ordering.keys, SLICE)
         .agg(aggregate(name).alias(name))
-        .withColumns({name: aggregate(name).over(earlier_slices), "_is_row": F.lit(False)})
+        .withColumns({**results, "_is_row": F.lit(False)})
     )
     so_far = _up_to_row(
         Window.partitionBy(*ordering.keys, SLICE).orderBy("_is_row", *ordering.sort_columns())
     )
     return (
         slices.withColumn("_is_row", F.lit(True))
-        .unionByName(carried, allowMissingColumns=True)
-        .withColumn(name, aggregate(name).over(so_far))
+        .unionByName(leading, allowMissingColumns=True)
+        .withColumns({result: aggregate(result).over(so_far) for result in results})
         .where("_is_row")
         .drop("_is_row", SLICE)
     )

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimewatch.functions.numbers import interpolate
-from rimewatch.operators.joins import join_groups
 from rimewatch.operators.ordered import Ordering, with_running
 
 _BANDS_PER_LOG_UNIT = 256
@@ -32,8 +31,7 @@ def exact_quantiles(
     """
     present = histogram.where(F.col(value).isNotNull()).select(*keys, value, count)
     by_value = Ordering(keys, (value,), band=magnitude_band)
-    ranked = with_running(present, by_value, "_up_to", F.col(count), F.sum)
-    sizes = present.groupBy(*keys).agg(F.sum(count).alias("_size"))
+    ranked = with_running(present, by_value, "_up_to", F.col(count), F.sum, total_name="_size")
 
     def quantile(share: float) -> Column:
         position = (F.col("_size") - 1) * F.lit(Decimal(str(share)))
@@ -42,8 +40,7 @@ def exact_quantiles(
         return interpolate(below, above, position % 1)
 
     return (
-        join_groups(ranked, sizes, keys)
-        .groupBy(*keys, "_size")
+        ranked.groupBy(*keys, "_size")
         .agg(*(quantile(share).alias(name) for name, share in quantiles.items()))
         .drop("_size")
     )

@@ -11,6 +11,7 @@ from rimewatch.session import input_bytes
 # longer to parse than a task takes to start.
 _SMALLEST_FILE_SPLIT = 4 * 2**20
 _BYTES_WORTH_A_TASK = 128 * 2**10
+_SMALL_WRITE_BYTES = 16 * 2**20
 
 
 def top_per_key(
@@ -36,6 +37,17 @@ def spread_out(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 2 * (size // _SMALLEST_FILE_SPLIT + 1) else rows
 
 
+def gathered_by(rows: DataFrame, partition_columns: Sequence[str]) -> DataFrame:
+    """Bring the rows of each output folder together, so that it gets few files.
+
+    Rebalancing also splits a crowded folder over tasks. A small input it would leave to a single
+    task, though, which would then create the files of all folders one after the other.
+    """
+    if input_bytes(rows) > _SMALL_WRITE_BYTES:
+        return rows.hint("rebalance", *partition_columns)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_columns)
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once; a plain one is computed again by each filter on it."""
     return rows.withColumn(name, F.explode_outer(F.array(value)))

@@ -80,14 +80,25 @@ def within(readings: DataFrame, start: Column, end: Column) -> DataFrame:
     return readings.where(F.col("event_time").between(start, end))
 
 
+def recent(raw: DataFrame, now: Column | None = None) -> DataFrame:
+    """The readings of the last half hour. ``now`` defaults to the latest receipt."""
+    now = highest(raw, "received_at") if now is None else now
+    return within(raw, add_seconds(now, -RECENT_SECONDS), now)
+
+
+def temperature_points(raw: DataFrame) -> DataFrame:
+    """Every measured temperature as a point of its room's curve, whatever the machine type."""
+    return raw.where(F.col("temperature_c").isNotNull()).select(
+        "raw_hash", "site_id", "room_id", "event_time", "temperature_c"
+    )
+
+
 def newest_per_site(
     raw: DataFrame, now: Column | None = None, count: int = RECENT_COUNT
 ) -> DataFrame:
-    """Each site's newest readings of the last half hour. ``now`` defaults to the latest receipt."""
-    now = highest(raw, "received_at") if now is None else now
-    recent = within(raw, add_seconds(now, -RECENT_SECONDS), now)
+    """Each site's newest readings of the half hour up to ``now``."""
     newest_first = [F.desc(name) for name in _EVENT_ORDER]
-    return top_per_key(recent, ["site_id"], newest_first, count, "recency_rank").select(
+    return top_per_key(recent(raw, now), ["site_id"], newest_first, count, "recency_rank").select(
         "site_id",
         "recency_rank",
         "raw_hash",

@@ -30,13 +30,15 @@ _EVENT = JsonFields("payload_json", texts=("timestamp", *_TEXTS), values=("tempe
 
 def journal_events(journal: DataFrame) -> DataFrame:
     """Each journal row with its payload's own fields; null where they are absent or unreadable."""
-    return _EVENT.parse(journal).select(
+    events = _EVENT.parse(journal).select(
         "id",
         "received_at_utc",
         parse_instant(_EVENT.text("timestamp")).alias("event_time"),
         *(_EVENT.text(name).alias(name) for name in _TEXTS),
         _EVENT.number("temperature_c").alias("temperature_c"),
     )
+    delay = seconds_between("event_time", "received_at_utc")
+    return events.withColumn("ingestion_delay_seconds", delay)
 
 
 def quality_audit(journal: DataFrame, rules: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from rimewatch.operators.joins import broadcast_if_small
 LOADED = "loaded"
 
 
-def with_product(batches: DataFrame, products: DataFrame) -> DataFrame:
-    """The batches of known products, with the product's columns."""
-    return batches.join(broadcast_if_small(products), "product_code")
+def with_product(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """The rows of known products, with the product's columns."""
+    return rows.join(broadcast_if_small(products), "product_code")
 
 
 def in_transit(batches: DataFrame, products: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def product_status() -> Column:
 
 def qualify_by_product(raw: DataFrame, batches: DataFrame, products: DataFrame) -> DataFrame:
     """The readings of known batches, judged by the product's range, not the machine's rule."""
-    return raw.join(with_product(batches, products), "batch_id").select(
+    return with_product(raw.join(batches, "batch_id"), products).select(
         "raw_hash",
         "event_time",
         F.col("machine_id").alias("sensor_id"),

@@ -7,6 +7,7 @@ from rimewatch.functions.json_trees import canonical_hash
 from rimewatch.functions.strict_json import JsonFields
 from rimewatch.functions.times import utc_hour
 from rimewatch.operators.asof import with_latest_observation
+from rimewatch.operators.ordered import Ordering, with_position
 from rimewatch.operators.rows import first_per_key, spread_out, with_costly_column
 from rimewatch.operators.typed_fields import TypedField, with_typed_fields
 from rimewatch.plans.readings import eligible
@@ -72,6 +73,14 @@ def snapshots(screened: DataFrame) -> DataFrame:
     return first_per_key(accepted, ["payload_hash"], ["file_name"])
 
 
+def newest_first(stored: DataFrame) -> DataFrame:
+    """The snapshots numbered per site from the latest fetch, to check that collection works."""
+    measures = ("observed_at", "temperature_c", "relative_humidity_pct")
+    order = ("fetched_at", "payload_hash")
+    listed = materialize(stored.select("site_id", *order, *measures))
+    return with_position(listed, Ordering(("site_id",), order, descending=True), "recency_rank")
+
+
 def hash_mismatches(documents: DataFrame) -> DataFrame:
     """The files whose payload is not the one that their stored hash vouches for."""
     payloads = (

@@ -32,6 +32,11 @@ def recent_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.newest_per_site(read_readings(spark, data_dir))
 
 
+def recent_room_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The temperature curves of all rooms over the last half hour."""
+    return dashboards.temperature_points(dashboards.recent(read_readings(spark, data_dir)))
+
+
 def room_range_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each room's current temperature lies in the range of its class."""
     return dashboards.room_ranges(read_readings(spark, data_dir))

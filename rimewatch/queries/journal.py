@@ -8,6 +8,11 @@ from rimewatch.queries.inputs import new_folder, read_rules
 from rimewatch.sources.catalog import read_table
 
 
+def journal_flat_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every journal row with its payload's main fields as columns, for ad hoc analysis."""
+    return journal_profile.journal_events(_journal(spark, data_dir))
+
+
 def journal_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journal's size, time coverage and faults, in one row."""
     return journal_profile.quality_audit(_journal(spark, data_dir), read_rules(spark, data_dir))
@@ -25,35 +30,37 @@ def capture_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def machine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's events and temperatures, with the exact median."""
-    events = _events(spark, data_dir)
+    events = journal_flat_events(spark, data_dir)
     return journal_profile.machine_temperatures(events, read_rules(spark, data_dir))
 
 
 def machine_event_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pause before each event of each machine."""
-    return journal_profile.event_gaps(_events(spark, data_dir))
+    return journal_profile.event_gaps(journal_flat_events(spark, data_dir))
 
 
 def machine_gap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and the longest pause between each machine's events."""
-    return journal_profile.gap_summary(_events(spark, data_dir))
+    return journal_profile.gap_summary(journal_flat_events(spark, data_dir))
 
 
 def type_temperature_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """A box plot of each machine type's temperatures."""
-    return journal_profile.temperature_box_plots(_events(spark, data_dir))
+    return journal_profile.temperature_box_plots(journal_flat_events(spark, data_dir))
 
 
 def naive_vs_qualified(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many false alarms one range for all machines raises, against each type's own rule."""
-    events = _events(spark, data_dir)
+    events = journal_flat_events(spark, data_dir)
     return room_comparison.uniform_versus_qualified(events, read_rules(spark, data_dir))
 
 
 def room_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compliant and out-of-range events of every registered room."""
     return room_comparison.contingency(
-        _events(spark, data_dir), read_rules(spark, data_dir), _locations(spark, data_dir)
+        journal_flat_events(spark, data_dir),
+        read_rules(spark, data_dir),
+        _locations(spark, data_dir),
     )
 
 
@@ -92,9 +99,5 @@ def _journal(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "capture_journal")
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return journal_profile.journal_events(_journal(spark, data_dir))
-
-
 def _locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "machine_locations")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rimewatch.jobs import lake, reports, warehouse
-from rimewatch.jobs.episode_table import episode_table, merge_late_readings
+from rimewatch.jobs.episode_table import episode_table, is_late, merge_readings
 from rimewatch.jobs.raw_table import raw_table, with_event_date
 from rimewatch.jobs.reference_data import ProductTables, sync_products
 from rimewatch.operators.rows import constant_rows
@@ -62,7 +62,8 @@ def excursion_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_data_episode_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The episodes that late readings insert, update or delete in a published table."""
     table = episode_table(new_folder(spark, "episodes"))
-    return merge_late_readings(read_readings(spark, data_dir), read_rules(spark, data_dir), table)
+    readings, rules = read_readings(spark, data_dir), read_rules(spark, data_dir)
+    return merge_readings(readings, is_late(), rules, table)
 
 
 def warehouse_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,11 @@ def load_weather_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.inserted.select(*weather.SNAPSHOT_COLUMNS)
 
 
+def weather_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's weather snapshots, numbered from the latest fetch."""
+    return weather.newest_first(read_snapshots(spark, data_dir))
+
+
 def weather_hash_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather documents whose payload does not match their stored hash."""
     return weather.hash_mismatches(_documents(spark, data_dir))

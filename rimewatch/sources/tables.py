@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimewatch.operators.joins import differences, join_groups, keys_to_check, without_keys
-from rimewatch.operators.rows import first_per_key
+from rimewatch.operators.rows import first_per_key, gathered_by
 from rimewatch.sources.folders import Folder
 
 MAX_LISTED_PARTITIONS = 1_000
@@ -97,7 +97,7 @@ class AppendTable:
         load = self.folder / f"load={name}"
         if not load.exists():
             if self.partition_by:
-                rows = rows.hint("rebalance", *self.partition_by)
+                rows = gathered_by(rows, self.partition_by)
             staged = self.folder.staging()
             staged.write_parquet(rows, self.partition_by)
             staged.move_to(load)
@@ -222,7 +222,9 @@ class KeyedTable:
 
 def _is_among(rows: DataFrame, column: str) -> Column:
     """A filter on the values that a column has in ``rows``; always true if they are too many."""
-    found = rows.select(column).distinct().take(MAX_LISTED_PARTITIONS + 1)
+    # Fetched as text, since Python has no date for some that a broken clock can state.
+    found = rows.select(F.col(column).cast("string")).distinct().take(MAX_LISTED_PARTITIONS + 1)
     if len(found) > MAX_LISTED_PARTITIONS:
         return F.lit(True)
-    return F.col(column).isin([value for (value,) in found])
+    data_type = rows.schema[column].dataType
+    return F.col(column).isin([F.lit(text).cast(data_type) for (text,) in found])

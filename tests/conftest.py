@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rimewatch.session import build_session
 from rimewatch.sources.folders import Folder
+from tests.support import rough_tables
 from tests.support.builders import RULES, table
 
 
@@ -37,6 +38,20 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def rough_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of small tables made of odd rows."""
+    tables = tmp_path_factory.mktemp("rough_tables")
+    rough_tables.write_tables(tables, seed=1)
+    return str(tables)
+
+
+@pytest.fixture(scope="module", params=["data_dir", "rough_dir"])
+def tables_dir(request: pytest.FixtureRequest) -> str:
+    """The sample tables, and then the odd ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def folder(spark: SparkSession, tmp_path: Path) -> Folder:
     """An empty folder of the test's own."""

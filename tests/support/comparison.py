@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from rimewatch.queries.registry import sql_statement
 from rimewatch.sources.catalog import SCHEMAS
+from tests.support import brute_force
 
 Record = Mapping[str, object]
 
@@ -57,6 +58,13 @@ def assert_matches_sql(result: pa.Table, query_name: str, data_dir: str) -> None
     assert_same_rows(result, expected)
 
 
+def assert_matches_brute_force(result, query_name: str, data_dir: str) -> None:
+    """A query's result equals that of its row-by-row version, which is not empty."""
+    expected = brute_force.QUERIES[query_name](data_dir)
+    assert expected
+    assert_same_rows(*map(brute_force.with_canonical_json, (records(result), expected)))
+
+
 def _sort_key(record: Record) -> tuple[list[str], list[float]]:
     ordered = [record[name] for name in sorted(record)]
     exact = [str(value) for value in ordered if not isinstance(value, float)]

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from rimewatch.jobs import archive, lake, ledger, reference_data, reports, warehouse
-from rimewatch.jobs.episode_table import episode_table, merge_late_readings
+from rimewatch.jobs.episode_table import episode_table, is_late, merge_readings
 from rimewatch.jobs.raw_table import load_journal, raw_table, replay_dead_letters
 from rimewatch.plans.capture import SignalProfile
 from rimewatch.plans.excursions import episodes
@@ -94,9 +94,9 @@ def test_merging_late_readings_equals_a_rebuild_and_is_idempotent(folder, rules,
         )
 
     raw, stored = readings(*map(random_reading, range(900))), episode_table(folder)
-    changes = merge_late_readings(raw, rules, stored)
+    changes = merge_readings(raw, is_late(), rules, stored)
     assert {kind for (kind,) in values(changes, "change_kind")} == {"insert", "update", "delete"}
-    assert merge_late_readings(raw, rules, stored).isEmpty()
+    assert merge_readings(raw, is_late(), rules, stored).isEmpty()
     assert_same_rows(stored.read(), episodes(qualify(raw, rules)))
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from rimewatch.models import causes, early_warning, risk_factors, trends
 from rimewatch.plans.readings import qualify
 from rimewatch.plans.weather import screen_documents, snapshots
-from rimewatch.queries.inputs import read_qualified, read_readings, read_rules
+from rimewatch.queries.inputs import read_episodes, read_qualified, read_readings, read_rules
+from rimewatch.queries.models import excursion_cause_attribution
 from rimewatch.sources.folders import Folder
 from rimewatch.sources.tables import VersionedTable
 from tests.support import brute_force
@@ -23,23 +24,23 @@ from tests.support.comparison import by_key, records, values
 
 
 @pytest.fixture(scope="module")
-def judged(data_dir) -> list[dict]:
+def judged(tables_dir) -> list[dict]:
     return brute_force.judged(
-        stored_rows(data_dir, "sensor_readings"), stored_rows(data_dir, "measurement_rules")
+        stored_rows(tables_dir, "sensor_readings"), stored_rows(tables_dir, "measurement_rules")
     )
 
 
 @pytest.fixture(scope="module")
-def cut(data_dir):
-    times = [row["event_time"] for row in stored_rows(data_dir, "sensor_readings")]
+def cut(tables_dir):
+    times = [row["event_time"] for row in stored_rows(tables_dir, "sensor_readings")]
     return min(times) + (max(times) - min(times)) / 2
 
 
 @pytest.fixture(scope="module")
-def backtest(spark, data_dir, tmp_path_factory) -> tuple[list[dict], Folder]:
+def backtest(spark, tables_dir, tmp_path_factory) -> tuple[list[dict], Folder]:
     folder = Folder(spark, str(tmp_path_factory.mktemp("backtest")))
     scored = early_warning.backtest(
-        read_qualified(spark, data_dir), VersionedTable(folder / "model"), folder / "evidence"
+        read_qualified(spark, tables_dir), VersionedTable(folder / "model"), folder / "evidence"
     )
     return records(scored), folder
 
@@ -49,14 +50,16 @@ def area_under_roc(scores: list[float], outcomes: list[bool]) -> float:
     return float(np.mean((np.sign(scores[outcomes, None] - scores[~outcomes]) + 1) / 2))
 
 
-def test_risk_factors_equal_the_exact_minimiser(spark, data_dir, folder, judged):
+def test_risk_factors_equal_the_exact_minimiser(spark, tables_dir, folder, judged):
     measured = risk_factors.MEASURED_FEATURES
     cases = [row for row in judged if None not in itemgetter("temperature_c", *measured)(row)]
     x = np.array(
         [[*itemgetter(*measured)(row), (row["state"] or "").upper() == "IDLE"] for row in cases],
         float,
     )
-    x = np.column_stack([(x - x.mean(axis=0)) / x.std(axis=0), np.ones(len(x))])
+    x = np.column_stack(
+        [(x - x.mean(axis=0)) / np.where(x.std(axis=0), x.std(axis=0), 1), np.ones(len(x))]
+    )
     y = np.array([row["distance"] != 0 for row in cases], float)
     penalty, weights = np.diag([0.01] * 4 + [0]), np.zeros(5)
     for _ in range(30):
@@ -64,7 +67,7 @@ def test_risk_factors_equal_the_exact_minimiser(spark, data_dir, folder, judged)
         curvature = (x.T * p * (1 - p)) @ x / len(y) + penalty
         weights -= np.linalg.solve(curvature, x.T @ (p - y) / len(y) + penalty @ weights)
 
-    qualified, saved = read_qualified(spark, data_dir), VersionedTable(folder)
+    qualified, saved = read_qualified(spark, tables_dir), VersionedTable(folder)
     fitted = risk_factors.fit_risk_factors(qualified, saved)
     expected = dict(zip((*risk_factors.FEATURES, "intercept"), weights, strict=True))
     assert by_key(fitted, "feature", "coefficient") == pytest.approx(expected, abs=1e-3)
@@ -99,6 +102,7 @@ def test_early_warning_labels_follow_their_definition(backtest, judged, cut):
     assert {row["raw_hash"]: row["went_out"] for row in backtest[0]} == expected
 
 
+@pytest.mark.parametrize("tables_dir", ["data_dir"], indirect=True)
 def test_early_warning_beats_vibration_on_held_out_days(backtest, judged):
     scored, folder = backtest
     vibration = {row["raw_hash"]: row["vibration_mm_s"] or 0 for row in judged}
@@ -113,12 +117,13 @@ def test_early_warning_beats_vibration_on_held_out_days(backtest, judged):
     assert {row["score"]: row["area_under_roc"] for row in evidence} == pytest.approx(areas)
 
 
-def test_risk_scores_do_not_depend_on_later_readings(spark, data_dir, folder, backtest, cut):
+@pytest.mark.parametrize("tables_dir", ["data_dir"], indirect=True)
+def test_risk_scores_do_not_depend_on_later_readings(spark, tables_dir, folder, backtest, cut):
     moment = cut + timedelta(days=3)
-    heated = read_readings(spark, data_dir).withColumn(
+    heated = read_readings(spark, tables_dir).withColumn(
         "temperature_c", F.when(F.col("event_time") > moment, 99).otherwise(F.col("temperature_c"))
     )
-    qualified = qualify(heated, read_rules(spark, data_dir))
+    qualified = qualify(heated, read_rules(spark, tables_dir))
     rescored = early_warning.backtest(
         qualified, VersionedTable(folder / "model"), folder / "evidence"
     )
@@ -150,6 +155,16 @@ def test_a_steady_room_has_no_correlation_with_the_weather(spark, rules):
     assert steady == pytest.approx(("steady", 0, 4.1, None))
 
 
+def test_every_episode_gets_exactly_one_cause(spark, tables_dir):
+    attributed = by_key(
+        excursion_cause_attribution(spark, tables_dir), "first_raw_hash", "likely_cause"
+    )
+    assert attributed.keys() == by_key(
+        read_episodes(spark, tables_dir), "first_raw_hash", "machine_id"
+    ).keys()
+    assert None not in attributed.values()
+
+
 def test_planted_causes_are_recognised(spark, rules):
     gradual = [9, 11, 10]
     planted = {

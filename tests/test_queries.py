@@ -1,10 +1,13 @@
 """The named queries against their SQL statements and their brute-force versions."""
 
+import json
+
 import pytest
 
 from rimewatch.queries.registry import has_sql, named_queries
 from tests.support import brute_force, odd_messages
-from tests.support.comparison import assert_matches_sql, assert_same_rows, records
+from tests.support.builders import stored_rows
+from tests.support.comparison import assert_matches_brute_force, assert_matches_sql, records
 from tests.support.results import running
 
 STATED_IN_SQL = [name for name in named_queries() if has_sql(name)]
@@ -22,6 +25,12 @@ def sample_results(spark, data_dir, request):
         yield results
 
 
+@pytest.fixture(scope="module")
+def rough_results(spark, rough_dir, request):
+    with running(spark, rough_dir, selected(request)) as results:
+        yield results
+
+
 @pytest.fixture(scope="module")
 def odd_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd_messages")
@@ -35,12 +44,6 @@ def odd_results(spark, odd_dir, request):
         yield results
 
 
-def assert_matches_brute_force(result, name: str, data_dir: str) -> None:
-    expected = brute_force.QUERIES[name](data_dir)
-    assert expected
-    assert_same_rows(*map(brute_force.with_canonical_json, (records(result), expected)))
-
-
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_query_matches_its_sql(sample_results, data_dir, name):
     result = sample_results[name].result()
@@ -48,6 +51,11 @@ def test_query_matches_its_sql(sample_results, data_dir, name):
     assert_matches_sql(result, name, data_dir)
 
 
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_query_matches_its_sql_on_odd_rows(rough_results, rough_dir, name):
+    assert_matches_sql(rough_results[name].result(), name, rough_dir)
+
+
 @pytest.mark.parametrize("name", brute_force.QUERIES)
 def test_query_matches_brute_force(sample_results, data_dir, name):
     assert_matches_brute_force(sample_results[name].result(), name, data_dir)
@@ -56,3 +64,36 @@ def test_query_matches_brute_force(sample_results, data_dir, name):
 @pytest.mark.parametrize("name", brute_force.QUERIES)
 def test_query_matches_brute_force_on_odd_messages(odd_results, odd_dir, name):
     assert_matches_brute_force(odd_results[name].result(), name, odd_dir)
+
+
+@pytest.mark.parametrize("name", ["dead_letter_replay"])
+def test_replay_accounts_for_every_dead_letter_and_inserts_only_new_hashes(
+    odd_results, odd_dir, name
+):
+    outcomes = records(odd_results[name].result())
+    letters = brute_force.ingest_dead_letters(odd_dir)
+    assert sorted(row["source_offset"] for row in outcomes) == sorted(
+        row["source_offset"] for row in letters
+    )
+    stored = stored_rows(odd_dir, "sensor_readings") + brute_force.ingest_envelope_stream(odd_dir)
+    repaired = {row["raw_hash"] for row in outcomes if row["repairs"]}
+    inserted = [row["raw_hash"] for row in outcomes if row["outcome"] == "inserted"]
+    assert inserted
+    assert sorted(inserted) == sorted(repaired - {row["raw_hash"] for row in stored})
+
+
+@pytest.mark.parametrize("name", ["warehouse_failing_rows"])
+def test_failing_rows_are_those_with_an_unknown_state_or_type(rough_results, rough_dir, name):
+    ruled = {rule["machine_type"] for rule in stored_rows(rough_dir, "measurement_rules")}
+    expected = []
+    for row in stored_rows(rough_dir, "sensor_readings"):
+        if row["state"] is not None and row["state"].upper() not in ("RUNNING", "IDLE", "ALARM"):
+            expected.append(("state", row["raw_hash"]))
+        if row["machine_type"] not in ruled:
+            expected += [
+                ("machine_type", row["raw_hash"]), ("measurement_context", row["raw_hash"])
+            ]
+    failing = records(rough_results[name].result())
+    found = [(row["column_name"], json.loads(row["failing_row"])["raw_hash"]) for row in failing]
+    assert found
+    assert sorted(found) == sorted(expected)

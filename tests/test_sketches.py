@@ -23,12 +23,12 @@ def monday(row: dict):
     return row["event_time"].date() - timedelta(days=row["event_time"].weekday())
 
 
-def test_delay_quantiles_are_within_a_percent_in_rank(spark, data_dir):
+def test_delay_quantiles_are_within_a_percent_in_rank(spark, tables_dir):
     delays = defaultdict(list)
-    for row in stored_rows(data_dir, "sensor_readings"):
+    for row in stored_rows(tables_dir, "sensor_readings"):
         for scope in (("all", None), ("site", row["site_id"])):
             delays[scope].append((row["received_at"] - row["event_time"]).total_seconds())
-    for row in records(indicators.approx_ingestion_delay_quantiles(spark, data_dir)):
+    for row in records(indicators.approx_ingestion_delay_quantiles(spark, tables_dir)):
         group = delays.pop((row["scope"], row["site_id"]))
         assert row["reading_count"] == len(group)
         for percent in (50, 95, 99):
@@ -36,12 +36,12 @@ def test_delay_quantiles_are_within_a_percent_in_rank(spark, data_dir):
     assert not delays
 
 
-def test_temperature_quantiles_are_within_a_percent_in_rank(spark, data_dir):
+def test_temperature_quantiles_are_within_a_percent_in_rank(spark, tables_dir):
     weeks = defaultdict(list)
-    for row in stored_rows(data_dir, "sensor_readings"):
+    for row in stored_rows(tables_dir, "sensor_readings"):
         if row["temperature_c"] is not None:
             weeks[row["machine_id"], monday(row)].append(row["temperature_c"])
-    for row in records(indicators.approx_temperature_quantiles(spark, data_dir)):
+    for row in records(indicators.approx_temperature_quantiles(spark, tables_dir)):
         group = weeks.pop((row["machine_id"], row["week_start"]))
         assert (row["reading_count"], row["minimum_c"], row["maximum_c"]) == (
             len(group), min(group), max(group)
@@ -51,14 +51,14 @@ def test_temperature_quantiles_are_within_a_percent_in_rank(spark, data_dir):
     assert not weeks
 
 
-def test_distinct_counts_are_within_five_percent(spark, data_dir):
+def test_distinct_counts_are_within_five_percent(spark, tables_dir):
     periods = defaultdict(list)
     for row in brute_force.judged(
-        stored_rows(data_dir, "sensor_readings"), stored_rows(data_dir, "measurement_rules")
+        stored_rows(tables_dir, "sensor_readings"), stored_rows(tables_dir, "measurement_rules")
     ):
         for period in (("day", row["event_time"].date()), ("week", monday(row)), ("all", None)):
             periods[period].append(row)
-    for row in records(indicators.approx_monitored_counts(spark, data_dir)):
+    for row in records(indicators.approx_monitored_counts(spark, tables_dir)):
         group = periods.pop((row["period_kind"], row["period_start"]))
         assert row["reading_count"] == len(group)
         for kind in ("machine", "batch"):

@@ -33,7 +33,12 @@ from tests.support.builders import (
     reading,
     stored_rows,
 )
-from tests.support.comparison import assert_matches_sql, assert_same_rows, records, values
+from tests.support.comparison import (
+    assert_matches_brute_force,
+    assert_matches_sql,
+    assert_same_rows,
+    values,
+)
 
 
 @pytest.fixture
@@ -88,11 +93,6 @@ def feed_in_halves(feed, data_dir):
     return run
 
 
-def assert_matches_brute_force(rows, name: str, data_dir: str) -> None:
-    expected = brute_force.QUERIES[name](data_dir)
-    assert_same_rows(*map(brute_force.with_canonical_json, (records(rows), expected)))
-
-
 def test_the_bridge_publishes_and_counts_each_frame_once(folder, data_dir, feed_in_halves):
     job = bridge.Bridge(FolderLog(folder / "log"), bridge.frame_counter_table(folder / "counters"))
     feed_in_halves(job.start, "mqtt_frames", crash_after=2)
@@ -257,3 +257,14 @@ def test_the_live_path_confirms_an_excursion_and_withdraws_it(folder, rules, fee
     assert alerts_after(frame(6, payload(30, 5))) == []
     assert values(job.raw.read(), "source_event_id") == [(1,), (5,), (6,)]
     assert values(job.rejects.read(), "frame_id", "reject_reason") == [(3, "unfit_value")]
+
+
+def test_clocks_at_the_ends_of_the_calendar_do_not_stop_a_stream(folder, rules, feed):
+    job = QualityAlertPath.under(folder / "path", rules)
+    clocks = ["0001-01-01T00:00:00+02:00", "1582-10-10T00:00:00Z", "9999-12-31T23:59:59-02:00"]
+    frames = [frame(i, payload(0, 9, timestamp=clock)) for i, clock in enumerate(clocks * 2)]
+    feed(job.start, "mqtt_frames", frames[:1])
+    feed(job.start, "mqtt_frames", frames[1:3])
+    feed(job.start, "mqtt_frames", frames[3:])
+    assert values(job.raw.read(), "source_event_id") == [(0,), (1,), (2,)]
+    assert values(job.episodes.read(), "excursion_number") == [(1,), (2,), (3,)]
