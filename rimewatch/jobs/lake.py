@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimewatch.functions.strict_json import json_line
-from rimewatch.operators.ordered import Ordering, with_position
+from rimewatch.operators.ordered import with_position
 from rimewatch.operators.rows import gathered_by
+from rimewatch.operators.slicing import Ordering
 from rimewatch.plans.lake import accounted_daily_metrics
 from rimewatch.session import materialize
 from rimewatch.sources.files import read_json_lines, write_evidence
@@ -14,6 +15,8 @@ from rimewatch.sources.tables import VersionedTable
 
 EXPORT_ORDER = ("event_time", "raw_hash")
 EVIDENCE_SAMPLE_ROWS = 5
+# Spark numbers files with five digits; beyond that their names would no longer sort in order.
+MAX_EXPORT_FILES = 100_000
 
 
 def export_lines(raw: DataFrame) -> DataFrame:
@@ -30,7 +33,7 @@ def export_payloads(raw: DataFrame, export: VersionedTable, in_event_order: bool
     A reader that only aggregates needs no order, and its export then needs no shuffle.
     """
     staged = export.folder.staging()
-    readings = raw.orderBy(*EXPORT_ORDER) if in_event_order else raw
+    readings = _in_file_order(raw) if in_event_order else raw
     readings.select(json_line(F.col("payload_json"))).write.text(staged.path)
     export.publish(staged)
     return raw.count()
@@ -67,3 +70,10 @@ def run_daily_metrics(lines: Folder, output: VersionedTable, evidence: Folder) -
     )
     write_evidence(record, evidence)
     return stored
+
+
+def _in_file_order(raw: DataFrame) -> DataFrame:
+    if int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= MAX_EXPORT_FILES:
+        return raw.orderBy(*EXPORT_ORDER)
+    ranges = raw.repartitionByRange(MAX_EXPORT_FILES, *EXPORT_ORDER)
+    return ranges.sortWithinPartitions(*EXPORT_ORDER)

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimewatch.functions.times import MICROS_PER_SECOND, seconds_between
-from rimewatch.operators.ordered import Ordering, with_previous, with_running
-from rimewatch.operators.quantiles import magnitude_band
+from rimewatch.operators.ordered import with_previous, with_running
 from rimewatch.operators.rows import constant_rows
+from rimewatch.operators.slicing import Ordering, magnitude_band
 from rimewatch.plans.excursions import MACHINE_SEQUENCE, MAX_GAP_SECONDS
 from rimewatch.plans.readings import eligible, is_out_of_range
 from rimewatch.session import materialize

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimewatch.operators.ordered import Ordering, with_running
+from rimewatch.operators.ordered import with_running
+from rimewatch.operators.slicing import Ordering
 
 
 def with_latest_observation(

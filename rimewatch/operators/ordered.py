@@ -6,59 +6,18 @@ window inside each slice, and let only one or two rows per slice meet to carry t
 the cuts. Their results equal those of the plain window wherever the cuts fall.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rimewatch.functions.times import (
-    MICROS_PER_SECOND,
-    add_seconds,
-    micros_between,
-    period_number,
-)
-from rimewatch.session import input_bytes, materialize
-
-SLICE_SECONDS = 300
-
-# The most rows that one task should sort for one key.
-MAX_SLICE_ROWS_SETTING = "spark.rimewatch.slices.maxRows"
-DEFAULT_MAX_SLICE_ROWS = 4_000_000
-# Inputs up to this size cannot overfill a slice and are not sampled.
-UNCHECKED_BYTES_SETTING = "spark.rimewatch.slices.uncheckedBytes"
-DEFAULT_UNCHECKED_BYTES = 256 * 2**20
-_SAMPLED_ROWS_PER_FULL_SLICE = 400
-
-SLICE = "_slice"
+from rimewatch.functions.times import MICROS_PER_SECOND, add_seconds, micros_between, period_number
+from rimewatch.operators.slicing import SLICE, Ordering, sliced
+
 _IS_FIRST = "_is_first"
 _IS_LAST = "_is_last"
 
 
-def time_band(instant: Column) -> Column:
-    """The five-minute period of an instant."""
-    return period_number(instant, SLICE_SECONDS)
-
-
-@dataclass(frozen=True)
-class Ordering:
-    """One sequence of rows per value of ``keys``, sorted by the columns ``by``.
-
-    The first of ``by`` is never null, and ``band`` maps it to whole numbers without changing its
-    order. Null keys form sequences too; without keys the whole table is one sequence.
-    """
-
-    keys: Sequence[str]
-    by: Sequence[str]
-    descending: bool = False
-    band: Callable[[Column], Column] = time_band
-
-    def sort_columns(self) -> list[Column]:
-        """The order within a sequence."""
-        return [F.desc(name) if self.descending else F.asc(name) for name in self.by]
-
-
 def with_running(
     rows: DataFrame,
     ordering: Ordering,
@@ -239,50 +198,6 @@ def with_trailing_sums(
     )
 
 
-def sliced(rows: DataFrame, ordering: Ordering) -> DataFrame:
-    """Give each row a slice number that never falls along its sequence.
-
-    Bands cost nothing to compute and are used whenever they are even enough. A burst, or a stuck
-    or wild clock, defeats them; the rows are then cut into ranges of equal size, and stored so
-    that all later steps see the same cuts.
-    """
-    band = ordering.band(F.col(ordering.by[0]))
-    banded = rows.withColumn(SLICE, -band if ordering.descending else band)
-    range_count = _ranges_needed(banded, ordering)
-    if not range_count:
-        return banded
-    ranges = rows.repartitionByRange(range_count, *ordering.keys, *ordering.sort_columns())
-    return materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
-
-
-def _ranges_needed(banded: DataFrame, ordering: Ordering) -> int:
-    """The number of half-full ranges to cut, or 0 if a sample shows that the bands will do.
-
-    They will not if one is overfull, or if a key has more of them than one task should line up.
-    """
-    settings = banded.sparkSession.conf
-    unchecked_bytes = int(settings.get(UNCHECKED_BYTES_SETTING, str(DEFAULT_UNCHECKED_BYTES)))
-    if input_bytes(banded) <= unchecked_bytes:
-        return 0
-    max_rows = int(settings.get(MAX_SLICE_ROWS_SETTING, str(DEFAULT_MAX_SLICE_ROWS)))
-    share = min(1.0, _SAMPLED_ROWS_PER_FULL_SLICE / max_rows)
-    # Bands seen once in the sample stand for the many that it missed.
-    task_rows = F.greatest(F.max("count"), F.count_if(F.col("count") == 1))
-    largest, total = (
-        banded.select(*ordering.keys, SLICE)
-        .sample(share, seed=0)
-        .groupBy(*ordering.keys, SLICE)
-        .count()
-        .groupBy(*ordering.keys)
-        .agg(task_rows.alias("task_rows"), F.sum("count").alias("key_rows"))
-        .agg(F.max("task_rows"), F.sum("key_rows"))
-        .first()
-    )
-    if largest is None or largest / share <= max_rows:
-        return 0
-    return math.ceil(2 * total / share / max_rows)
-
-
 def _inside_slice(ordering: Ordering) -> WindowSpec:
     return Window.partitionBy(*ordering.keys, SLICE).orderBy(*ordering.sort_columns())
 

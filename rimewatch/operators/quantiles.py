@@ -11,10 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimewatch.functions.numbers import interpolate
-from rimewatch.operators.ordered import Ordering, with_running
-
-_BANDS_PER_LOG_UNIT = 256
-_LOG_OF_LARGEST_DOUBLE = 710.0
+from rimewatch.operators.ordered import with_running
+from rimewatch.operators.slicing import Ordering, magnitude_band
 
 
 def exact_quantiles(
@@ -44,9 +42,3 @@ def exact_quantiles(
         .agg(*(quantile(share).alias(name) for name, share in quantiles.items()))
         .drop("_size")
     )
-
-
-def magnitude_band(value: Column) -> Column:
-    """Bands about 0.4% wide, which suit temperatures and gaps from milliseconds to days alike."""
-    magnitude = F.least(F.log1p(F.abs(value)), F.lit(_LOG_OF_LARGEST_DOUBLE))
-    return F.floor(F.signum(value) * magnitude * _BANDS_PER_LOG_UNIT)

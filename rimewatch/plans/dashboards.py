@@ -7,8 +7,9 @@ from rimewatch.functions.numbers import rounded_percent
 from rimewatch.functions.text import starts_with_any
 from rimewatch.functions.thermal import COLD_MAX_C, COLD_MIN_C, live_status
 from rimewatch.functions.times import add_seconds
-from rimewatch.operators.ordered import Ordering, with_position
+from rimewatch.operators.ordered import with_position
 from rimewatch.operators.rows import highest, top_per_key
+from rimewatch.operators.slicing import Ordering
 from rimewatch.plans.marts import DAILY_KEY
 from rimewatch.plans.readings import eligible, is_out_of_range
 

@@ -18,7 +18,8 @@ from rimewatch.functions.times import (
     seconds_between,
 )
 from rimewatch.operators.joins import differences, join_groups
-from rimewatch.operators.ordered import Ordering, flagged_runs, followed_at
+from rimewatch.operators.ordered import flagged_runs, followed_at
+from rimewatch.operators.slicing import Ordering
 from rimewatch.plans.readings import eligible, is_out_of_range
 
 MAX_GAP_SECONDS = 300

@@ -11,9 +11,10 @@ from rimewatch.functions.strict_json import JsonFields
 from rimewatch.functions.text import non_empty
 from rimewatch.functions.times import parse_instant, seconds_between, utc_hour
 from rimewatch.operators.joins import broadcast_if_small, join_groups
-from rimewatch.operators.ordered import Ordering, with_previous
+from rimewatch.operators.ordered import with_previous
 from rimewatch.operators.quantiles import exact_quantiles
 from rimewatch.operators.rows import row_count, top_per_key
+from rimewatch.operators.slicing import Ordering
 from rimewatch.plans.readings import with_rule
 from rimewatch.session import materialize
 

@@ -10,8 +10,9 @@ from rimewatch.functions.numbers import is_finite, parse_number
 from rimewatch.functions.text import all_of
 from rimewatch.functions.times import MICROS_PER_SECOND, period_number, utc_hour
 from rimewatch.operators.asof import with_latest_observation
-from rimewatch.operators.ordered import Ordering, with_previous, with_trailing_sums
+from rimewatch.operators.ordered import with_previous, with_trailing_sums
 from rimewatch.operators.rows import highest
+from rimewatch.operators.slicing import Ordering
 
 SERIES = ("site_id", "job_name", "metric_name", "label_text")
 JOBS = ("monitor", "bridge", "consumer")

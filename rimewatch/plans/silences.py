@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from rimewatch.functions.times import add_seconds, period_number, seconds_between
 from rimewatch.operators.intervals import union_boundaries
 from rimewatch.operators.joins import join_groups
-from rimewatch.operators.ordered import Ordering, with_previous
+from rimewatch.operators.ordered import with_previous
+from rimewatch.operators.slicing import Ordering
 from rimewatch.plans.guardrails import SILENCE_SECONDS
 
 ALERT_COLUMNS = ("machine_id", "silent_since", "alert_at", "resumed_at", "silent_seconds")

@@ -7,8 +7,9 @@ from rimewatch.functions.json_trees import canonical_hash
 from rimewatch.functions.strict_json import JsonFields
 from rimewatch.functions.times import utc_hour
 from rimewatch.operators.asof import with_latest_observation
-from rimewatch.operators.ordered import Ordering, with_position
+from rimewatch.operators.ordered import with_position
 from rimewatch.operators.rows import first_per_key, spread_out, with_costly_column
+from rimewatch.operators.slicing import Ordering
 from rimewatch.operators.typed_fields import TypedField, with_typed_fields
 from rimewatch.plans.readings import eligible
 from rimewatch.session import materialize

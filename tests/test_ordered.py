@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rimewatch.functions.times import seconds_between
-from rimewatch.operators import ordered
+from rimewatch.operators import ordered, slicing
 from rimewatch.operators.asof import with_latest_observation
-from rimewatch.operators.ordered import Ordering
+from rimewatch.operators.slicing import Ordering
 from tests.support.builders import at, table
-from tests.support.comparison import assert_same_rows, records
+from tests.support.comparison import assert_same_rows, by_key, records
 
 SCHEMA = "id int, key string, time timestamp, flag boolean, value int"
 SEQUENCE = Ordering(("key",), ("time", "id"))
@@ -20,12 +20,13 @@ SEQUENCE = Ordering(("key",), ("time", "id"))
 
 @pytest.fixture(scope="module")
 def events(spark) -> DataFrame:
-    """Keys of very different sizes, with pauses, equal times and a stuck clock."""
+    """Keys of very different sizes, with pauses, equal times, a stuck clock and a wild one."""
     chance = random.Random(5)
     rows = []
     for key, size, steps in (
         ("busy", 700, [0, 1, 1, 20, 20, 20, 150, 300, 300.001, 5_000]),
         ("stuck", 300, [0]),
+        ("wild", 250, [1_000_000]),
         ("sparse", 80, [299, 300, 301]),
         (None, 60, [100]),
         ("lone", 1, [0]),
@@ -41,15 +42,15 @@ def events(spark) -> DataFrame:
     return table(spark, SCHEMA, chance.sample(rows, len(rows)))
 
 
-@pytest.fixture(params=["bands", "ranges"])
+@pytest.fixture(params=["bands", "cuts"])
 def either_slicing(spark, request) -> Iterator[None]:
-    """Runs a test with time bands, and again with a limit so low that ranges must be cut."""
-    if request.param == "ranges":
-        spark.conf.set(ordered.UNCHECKED_BYTES_SETTING, "0")
-        spark.conf.set(ordered.MAX_SLICE_ROWS_SETTING, "100")
+    """Runs a test with time bands, and again with a limit so low that bands do not suffice."""
+    if request.param == "cuts":
+        spark.conf.set(slicing.UNCHECKED_BYTES_SETTING, "0")
+        spark.conf.set(slicing.MAX_ROWS_SETTING, "100")
     yield
-    spark.conf.unset(ordered.UNCHECKED_BYTES_SETTING)
-    spark.conf.unset(ordered.MAX_SLICE_ROWS_SETTING)
+    spark.conf.unset(slicing.UNCHECKED_BYTES_SETTING)
+    spark.conf.unset(slicing.MAX_ROWS_SETTING)
 
 
 def whole(ordering: Ordering):
@@ -97,10 +98,11 @@ def test_runs_equal_gaps_and_islands(events, max_gap):
     assert_same_rows(ordered.flagged_runs(events, SEQUENCE, F.col("flag"), max_gap), expected)
 
 
-@pytest.mark.parametrize("either_slicing", ["ranges"], indirect=True)
-def test_a_stuck_clock_is_cut_into_slices_of_bounded_size(events, either_slicing):
-    sizes = ordered.sliced(events, SEQUENCE).groupBy("key", ordered.SLICE).count()
-    assert sizes.agg(F.max("count")).first()[0] <= 100
+@pytest.mark.parametrize("either_slicing", ["cuts"], indirect=True)
+def test_broken_clocks_give_neither_large_slices_nor_many(events, either_slicing):
+    sizes = slicing.sliced(events, SEQUENCE).groupBy("key", slicing.SLICE).count()
+    per_key = sizes.groupBy("key").agg(F.greatest(F.max("count"), F.count("*")).alias("load"))
+    assert max(by_key(per_key, "key", "load").values()) <= 100
 
 
 def test_trailing_sums_reach_across_pieces(events):
