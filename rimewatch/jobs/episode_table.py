@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rimewatch.functions.times import minutes_between, utc_date
 from rimewatch.jobs.raw_table import with_event_date
+from rimewatch.operators.joins import broadcast_if_measured_small
 from rimewatch.plans.excursions import (
     EPISODE_SPLIT,
     episode_changes,
@@ -64,6 +65,7 @@ def plan_update(
     restarts = materialize(restart_points(stored, qualify(arrivals, rules)))
     first_day = restarts.agg(F.unix_date(utc_date(F.min("restart.time")))).first()[0]
     recent = readings.where(F.col("event_date") >= F.date_from_unix_date(F.lit(first_day)))
+    restarts = broadcast_if_measured_small(restarts)
     current = episodes_from(qualify(recent, rules), restarts, split_by)
     return EpisodeUpdate(outdated_episodes(stored, restarts), current)
 

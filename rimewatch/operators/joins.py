@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimewatch.functions.text import all_of
-from rimewatch.session import input_bytes
+from rimewatch.session import input_bytes, materialize
 
 BROADCAST_FILE_BYTES = 4 * 2**20
+BROADCAST_ROW_BYTES = 32 * 2**20
 BROADCAST_FINGERPRINTS = 2_000_000
 
 
@@ -17,6 +18,15 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if input_bytes(lookup) <= BROADCAST_FILE_BYTES else lookup
 
 
+def broadcast_if_measured_small(lookup: DataFrame) -> DataFrame:
+    """Measure materialised rows, and mark them for broadcast if they are small.
+
+    Spark overestimates derived rows, and would shuffle the other side before finding out.
+    """
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(lookup) if (size or 0) <= BROADCAST_ROW_BYTES else lookup
+
+
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -70,7 +70,7 @@ def journal_entries(frames: DataFrame, profile: SignalProfile) -> DataFrame:
         _IDENTITY.parse(heard.withColumn("payload_text", lenient_utf8(F.col("payload"))))
         .withColumn("searched", F.lower(F.concat_ws(" ", "topic", "payload_text")))
         .withColumn("suppliers", F.slice(found(profile.suppliers), 1, 1))
-        .withColumn("matched_keywords", F.array_sort(F.array_union(words, "suppliers")))
+        .withColumn("matched_keywords", F.sort_array(F.array_union(words, "suppliers")))
     )
     has_signal_field = _IDENTITY.is_object() & F.arrays_overlap(
         F.json_object_keys("payload_text"), text_array(profile.signal_fields)

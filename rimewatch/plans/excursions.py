@@ -17,10 +17,11 @@ from rimewatch.functions.times import (
     minutes_between,
     seconds_between,
 )
-from rimewatch.operators.joins import differences, join_groups
+from rimewatch.operators.joins import broadcast_if_measured_small, differences, join_groups
 from rimewatch.operators.ordered import flagged_runs, followed_at
 from rimewatch.operators.slicing import Ordering
 from rimewatch.plans.readings import eligible, is_out_of_range
+from rimewatch.session import materialize
 
 MAX_GAP_SECONDS = 300
 CONFIRMING_ALARM = "TEMP_EXCURSION"
@@ -139,31 +140,26 @@ def restart_points(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     close: one that no stored reading had followed by then. ``restart`` is that place in the
     machine's sequence and ``settled_runs`` the number of runs before it.
     """
-    earliest = (
+    earliest = materialize(
         eligible(arrivals)
         .groupBy("machine_id")
         .agg(F.min(_place("event_time", "raw_hash")).alias("arrival"))
     )
+    was_followed = F.coalesce(F.col("followed_at") < F.col("arrival.time"), F.lit(False))
     runs = (
-        join_groups(stored, earliest, ["machine_id"], "left_semi")
-        .withColumnRenamed("followed_at", "next_time")
+        join_groups(stored, broadcast_if_measured_small(earliest), ["machine_id"])
         .groupBy("machine_id", "excursion_number")
-        .agg(F.min(_first_place()).alias("start"), followed_at().alias("followed_at"))
+        .agg(F.min(_first_place()).alias("start"), F.bool_and(was_followed).alias("is_settled"))
     )
-    is_settled = F.coalesce(F.col("followed_at") < F.col("arrival.time"), F.lit(False))
-    bounds = (
-        join_groups(runs, earliest, ["machine_id"])
+    unsettled_start = F.when(~F.col("is_settled"), F.col("start"))
+    return (
+        runs.unionByName(earliest, allowMissingColumns=True)
         .groupBy("machine_id")
         .agg(
-            F.min(F.when(~is_settled, F.col("start"))).alias("unsettled"),
-            F.count_if(is_settled).alias("settled_runs"),
+            F.min(F.coalesce("arrival", unsettled_start)).alias("restart"),
+            F.count_if("is_settled").alias("settled_runs"),
         )
     )
-    return earliest.join(bounds, "machine_id", "left").select(
-        "machine_id",
-        F.least("arrival", "unsettled").alias("restart"),
-        F.coalesce("settled_runs", F.lit(0)).alias("settled_runs"),
-    )
 
 
 def outdated_episodes(stored: DataFrame, restarts: DataFrame) -> DataFrame:

@@ -21,6 +21,10 @@ SESSION_SETTINGS = {
     # A stream runs the same few hundred generated classes in every micro-batch; keep them compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM does not compile longer methods, and typing a whole message would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Cached batches live for seconds and consist of unique texts, which no dictionary shrinks.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -85,6 +85,13 @@ def test_only_small_inputs_are_marked_for_broadcast(spark):
     assert joins.broadcast_if_small(large) is large
 
 
+@pytest.mark.parametrize(("width", "is_broadcast"), [(10, True), (10_000, False)])
+def test_derived_rows_are_broadcast_only_if_they_measure_small(spark, capsys, width, is_broadcast):
+    rows = spark.range(4_000).withColumn("text", F.repeat(F.lit("x"), width))
+    joins.broadcast_if_measured_small(rows).explain(extended=True)
+    assert ("strategy=broadcast" in capsys.readouterr().out) is is_broadcast
+
+
 def test_data_tests_count_rows_or_values_and_let_nulls_pass(spark):
     def model(*codes: str | None):
         return table(spark, "code string", [{"code": code} for code in codes])
