@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rimewatch.functions.times import JSON_TIME_OPTIONS
 from rimewatch.operators.joins import broadcast_if_small, join_groups
+from rimewatch.operators.repeats import repeated_values
 from rimewatch.operators.rows import constant_rows
 
 Models = Mapping[str, DataFrame]
@@ -62,8 +63,7 @@ class Unique(DataTest):
         return join_groups(models[self.model], self.failures(models), [self.column], "left_semi")
 
     def failures(self, models: Models) -> DataFrame:
-        values = models[self.model].where(F.col(self.column).isNotNull())
-        return values.groupBy(self.column).count().where(F.col("count") > 1)
+        return repeated_values(models[self.model], self.column)
 
 
 @dataclass(frozen=True)
@@ -94,7 +94,7 @@ class Relationship(DataTest):
 
 
 def run_tests(models: Models, tests: Sequence[DataTest]) -> DataFrame:
-    """One row per test with its ``failure_count`` and ``status``, all from a single query.
+    """One row per test with its ``failure_count`` and ``status``.
 
     Each test reads only its own column, and Parquet statistics answer most null tests unread.
     """

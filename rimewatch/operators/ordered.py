@@ -8,14 +8,11 @@ the cuts. Their results equal those of the plain window wherever the cuts fall.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rimewatch.functions.times import MICROS_PER_SECOND, add_seconds, micros_between, period_number
-from rimewatch.operators.slicing import SLICE, Ordering, sliced
-
-_IS_FIRST = "_is_first"
-_IS_LAST = "_is_last"
+from rimewatch.functions.times import MICROS_PER_SECOND, add_seconds, period_number
+from rimewatch.operators.slicing import IS_FIRST, IS_LAST, SLICE, Ordering, sliced, up_to_row
 
 
 def with_running(
@@ -42,7 +39,7 @@ def with_running(
         .agg(aggregate(name).alias(name))
         .withColumns({**results, "_is_row": F.lit(False)})
     )
-    so_far = _up_to_row(
+    so_far = up_to_row(
         Window.partitionBy(*ordering.keys, SLICE).orderBy("_is_row", *ordering.sort_columns())
     )
     return (
@@ -61,116 +58,16 @@ def with_position(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
 
 def with_previous(rows: DataFrame, ordering: Ordering, name: str, value: Column) -> DataFrame:
     """Add the value of the row before each row, null at the start of a sequence."""
+    inside = ordering.inside_slice()
     lagged = sliced(rows, ordering).withColumns(
-        {name: F.lag(value).over(_inside_slice(ordering)), **_edge_flags(ordering)}
-    )
-    across_cut = F.lag(value).over(_across_slices(ordering))
-    return lagged.withColumn(
-        name, F.when(F.col(_IS_FIRST), across_cut).otherwise(F.col(name))
-    ).drop(SLICE, _IS_FIRST, _IS_LAST)
-
-
-def flagged_runs(
-    rows: DataFrame, ordering: Ordering, flag: Column, max_gap_seconds: int | None = None
-) -> DataFrame:
-    """The flagged rows of time-ordered sequences, placed in runs of consecutive flagged rows.
-
-    A row without the flag ends a run, and so does a pause longer than ``max_gap_seconds``. Added
-    are ``previous_time`` and ``next_time`` (of the neighbours, flagged or not), ``starts_run``,
-    ``run_number`` (from 1 in each sequence) and ``run_started_at``.
-
-    The input is shuffled once; after that only flagged rows and the ends of slices remain.
-    """
-    time = F.col(ordering.by[0])
-    flagged, is_first, is_last = F.col("_flagged"), F.col(_IS_FIRST), F.col(_IS_LAST)
-    inside, across = _inside_slice(ordering), _across_slices(ordering)
-
-    def starts_run(window: WindowSpec) -> Column:
-        continues = F.lag(flagged, default=False).over(window)
-        if max_gap_seconds is not None:
-            pause = micros_between(F.lag(time).over(window), time)
-            continues &= pause <= max_gap_seconds * MICROS_PER_SECOND
-        return flagged & ~continues
-
-    # Unflagged rows only mark a place in the sequence, so they travel without their other values.
-    payload = [name for name in rows.columns if name not in (*ordering.keys, *ordering.by)]
-    light = rows.withColumn("_flagged", F.coalesce(flag, F.lit(False))).withColumns(
-        {name: F.when(flagged, F.col(name)) for name in payload}
-    )
-
-    # Inside a slice everything is known, except whether its first row starts a run.
-    own_start = F.when(F.col("starts_run"), time)
-    local = (
-        sliced(light, ordering)
-        .withColumns(
-            {
-                "previous_time": F.lag(time).over(inside),
-                "next_time": F.lead(time).over(inside),
-                "starts_run": starts_run(inside) & F.lag(time).over(inside).isNotNull(),
-            }
-        )
-        .withColumns(
-            {
-                _IS_FIRST: F.col("previous_time").isNull(),
-                _IS_LAST: F.col("next_time").isNull(),
-                "run_number": F.count(own_start).over(_up_to_row(inside)),
-                "run_started_at": F.max(own_start).over(_up_to_row(inside)),
-            }
-        )
-        .where(flagged | is_first | is_last)
-    )
-
-    # The ends of neighbouring slices meet, and each first row learns about the runs up to itself.
-    runs_begun = (is_first & F.col("starts_run")).cast("long") + F.when(
-        is_last, F.col("run_number")
-    ).otherwise(0)
-    slice_has_runs = flagged | (~is_last & (F.lead("run_number").over(across) > 0))
-    stitched = (
-        local.withColumns(
-            {
-                "previous_time": F.coalesce("previous_time", F.lag(time).over(across)),
-                "next_time": F.coalesce("next_time", F.lead(time).over(across)),
-                "starts_run": F.when(is_first, starts_run(across)).otherwise(F.col("starts_run")),
-                "_is_carrier": is_first & slice_has_runs,
-            }
-        )
-        .withColumns(
-            {
-                "_runs_before": F.sum(runs_begun).over(_up_to_row(across)),
-                "_start_before": F.max(F.coalesce(own_start, "run_started_at")).over(
-                    _up_to_row(across)
-                ),
-            }
-        )
-        .where(flagged | F.col("_is_carrier"))
+        {
+            name: F.lag(value).over(inside),
+            IS_FIRST: F.lag(SLICE).over(inside).isNull(),
+            IS_LAST: F.lead(SLICE).over(inside).isNull(),
+        }
     )
-
-    # Each first row hands that on to the flagged rows of its slice.
-    from_first = _up_to_row(Window.partitionBy(*ordering.keys, SLICE).orderBy(F.desc(_IS_FIRST)))
-    return (
-        stitched.withColumns(
-            {
-                "run_number": F.col("run_number") + F.first("_runs_before").over(from_first),
-                "run_started_at": F.coalesce(
-                    "run_started_at", F.first("_start_before").over(from_first)
-                ),
-            }
-        )
-        .where(flagged)
-        .select(
-            *rows.columns,
-            "previous_time",
-            "next_time",
-            "starts_run",
-            "run_number",
-            "run_started_at",
-        )
-    )
-
-
-def followed_at() -> Column:
-    """Aggregate over rows of ``flagged_runs``: the time of the row after the last, null if none."""
-    return F.when(F.count("next_time") == F.count("*"), F.max("next_time"))
+    across_cut = F.when(F.col(IS_FIRST), F.lag(value).over(ordering.across_slices()))
+    return lagged.withColumn(name, F.coalesce(name, across_cut)).drop(SLICE, IS_FIRST, IS_LAST)
 
 
 def with_trailing_sums(
@@ -196,25 +93,3 @@ def with_trailing_sums(
         .where(F.col(SLICE) == own_piece)
         .drop(SLICE, "_micros")
     )
-
-
-def _inside_slice(ordering: Ordering) -> WindowSpec:
-    return Window.partitionBy(*ordering.keys, SLICE).orderBy(*ordering.sort_columns())
-
-
-def _edge_flags(ordering: Ordering) -> dict[str, Column]:
-    inside = _inside_slice(ordering)
-    return {
-        _IS_FIRST: F.lag(SLICE).over(inside).isNull(),
-        _IS_LAST: F.lead(SLICE).over(inside).isNull(),
-    }
-
-
-def _across_slices(ordering: Ordering) -> WindowSpec:
-    """Lines up the first and last rows of a key's slices; all other rows stay with their slice."""
-    inner_slice = F.when(~F.col(_IS_FIRST) & ~F.col(_IS_LAST), F.col(SLICE))
-    return Window.partitionBy(*ordering.keys, inner_slice).orderBy(SLICE, _IS_LAST)
-
-
-def _up_to_row(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -4,13 +4,17 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rimewatch.functions.times import period_number
 from rimewatch.session import input_bytes, materialize
 
+# Working columns: a row's slice, and whether the row is at one of its ends.
 SLICE = "_slice"
+IS_FIRST = "_is_first"
+IS_LAST = "_is_last"
+
 SLICE_SECONDS = 300
 
 # The most rows that one task should sort for one key.
@@ -54,6 +58,20 @@ class Ordering:
         """The order within a sequence."""
         return [F.desc(name) if self.descending else F.asc(name) for name in self.by]
 
+    def inside_slice(self) -> WindowSpec:
+        """The rows of one slice, in order."""
+        return Window.partitionBy(*self.keys, SLICE).orderBy(*self.sort_columns())
+
+    def across_slices(self) -> WindowSpec:
+        """Lines up the first and last rows of a key's slices; other rows stay with their slice."""
+        inner_slice = F.when(~F.col(IS_FIRST) & ~F.col(IS_LAST), F.col(SLICE))
+        return Window.partitionBy(*self.keys, inner_slice).orderBy(SLICE, IS_LAST)
+
+
+def up_to_row(window: WindowSpec) -> WindowSpec:
+    """The frame from a window's start to the current row."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
 
 def sliced(rows: DataFrame, ordering: Ordering) -> DataFrame:
     """Give each row a number in ``SLICE`` that never falls along its sequence, without a shuffle.

@@ -18,7 +18,7 @@ from rimewatch.functions.times import (
     seconds_between,
 )
 from rimewatch.operators.joins import broadcast_if_measured_small, differences, join_groups
-from rimewatch.operators.ordered import flagged_runs, followed_at
+from rimewatch.operators.runs import flagged_runs, followed_at
 from rimewatch.operators.slicing import Ordering
 from rimewatch.plans.readings import eligible, is_out_of_range
 from rimewatch.session import materialize

@@ -13,6 +13,7 @@ from rimewatch.functions.times import parse_instant, seconds_between, utc_hour
 from rimewatch.operators.joins import broadcast_if_small, join_groups
 from rimewatch.operators.ordered import with_previous
 from rimewatch.operators.quantiles import exact_quantiles
+from rimewatch.operators.repeats import repeated_values
 from rimewatch.operators.rows import row_count, top_per_key
 from rimewatch.operators.slicing import Ordering
 from rimewatch.plans.readings import with_rule
@@ -68,7 +69,7 @@ def quality_audit(journal: DataFrame, rules: DataFrame) -> DataFrame:
             F.count_if("temperature_rule_eligible").alias("eligible"),
         )
     )
-    repeated = journal.groupBy("raw_hash").count().where(F.col("count") > 1)
+    repeated = repeated_values(journal, "raw_hash")
     return summary.agg(
         _total(F.col("events")).alias("event_count"),
         F.min("first").alias("first_received_at"),

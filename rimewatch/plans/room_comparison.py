@@ -11,7 +11,7 @@ from rimewatch.functions.fisher import fisher_two_sided
 from rimewatch.functions.numbers import percent
 from rimewatch.functions.text import is_filled
 from rimewatch.functions.thermal import COLD_MAX_C, COLD_MIN_C, is_proven_in_range
-from rimewatch.operators.data_tests import Unique
+from rimewatch.operators.repeats import repeated_values
 from rimewatch.plans.readings import eligible, with_rule
 
 SIGNIFICANCE_LEVEL = 0.05
@@ -20,7 +20,7 @@ _ROOM_BLOCKS = 16
 
 def require_one_rule_per_type(rules: DataFrame) -> None:
     """Fail if a machine type has several rules, which would count its events several times."""
-    repeated = Unique("rules", "machine_type").failures({"rules": rules}).first()
+    repeated = repeated_values(rules, "machine_type").first()
     if repeated:
         raise ValueError(f"machine type {repeated.machine_type!r} has more than one rule")
 

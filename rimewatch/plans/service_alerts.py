@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimewatch.functions.times import seconds_between
-from rimewatch.operators.ordered import flagged_runs, followed_at
+from rimewatch.operators.runs import flagged_runs, followed_at
 from rimewatch.operators.slicing import Ordering
 from rimewatch.plans.service_metrics import (
     CONSUMER_LAG,

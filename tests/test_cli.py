@@ -8,10 +8,13 @@ import pytest
 from rimewatch.cli import main
 from rimewatch.plans.service_metrics import CONSUMER_LAG, JOBS
 from rimewatch.queries.registry import named_queries
+from rimewatch.sources.catalog import SCHEMAS
 from rimewatch.streaming.live_tables import daily_quality_table
 from tests.support.builders import RULES, deliver, frame, payload, sample
 from tests.support.comparison import values
 
+EXAMPLE_RULES = Path(__file__).parents[1] / "examples" / "rules.csv"
+
 
 @pytest.fixture
 def run(spark, tmp_path, capsys):
@@ -88,6 +91,59 @@ def test_frames_reach_the_marts_by_the_log_and_add_nothing_by_the_journal(folder
     assert values(live_mart, "eligible_reading_count", "too_hot_reading_count") == [(2, 1)]
 
 
+@pytest.mark.parametrize(
+    ("command_line", "stored"),
+    [
+        ("query --name=source_freshness --data={data}", "version=*"),
+        ("archive-raw --frames={mqtt_frames} --weather={weather_documents}", "weather/year=2025"),
+        ("sync-products --products={products} --batches={batches}", "batches/revision=*"),
+        (
+            "close-capture-runs --runs={capture_runs} --frames={mqtt_frames}"
+            " --profile={signal_profile}",
+            "revision=*",
+        ),
+        (
+            "watch-transit --frames={mqtt_frames} --batches={batches} --products={products}"
+            " --progress={other}",
+            "exposure/revision=*",
+        ),
+        (
+            "watch-frames --frames={mqtt_frames} --rules={sheet} --progress={other}"
+            " --batch-limit=1",
+            "alerts/revision=*-delta-*",
+        ),
+        (
+            "rebuild-from-journal --journal={capture_journal} --history={sensor_readings}"
+            " --rules={sheet} --raw={other}/raw --rejects={other}/rejects",
+            "version=*/mart_quality_daily",
+        ),
+        ("publish-sites --readings={sensor_readings} --rules={sheet} --evidence={other}", "rev*"),
+        (
+            "refresh-episodes --readings={sensor_readings} --rules={sheet}"
+            " --loaded-since=2025-03-25T00:00",
+            "revision=*-delta-*",
+        ),
+        (
+            "quarantine-implausible --readings={sensor_readings} --rules={sheet} --margin-c=20"
+            " --rejects={other}",
+            "version=*",
+        ),
+        ("export-pseudonymized --readings={sensor_readings} --salt-file={sheet}", "version=*"),
+        (
+            "train-models --readings={sensor_readings} --rules={sheet} --evidence={other}",
+            "early_warning/version=*",
+        ),
+    ],
+    ids=lambda value: value.split()[0],
+)
+def test_a_command_stores_its_output(spark, rough_dir, tmp_path, command_line, stored):
+    paths = {name: Path(rough_dir, f"{name}.parquet") for name in SCHEMAS}
+    paths |= {"data": rough_dir, "sheet": EXAMPLE_RULES, "other": tmp_path / "other"}
+    arguments = [word.format(**paths) for word in command_line.split()]
+    assert main([*arguments, f"--output={tmp_path / 'output'}"], spark) == 0
+    assert list((tmp_path / "output").glob(stored))
+
+
 def test_the_platform_check_exits_with_failure_once_a_site_fails(folder, run):
     paths = {
         "samples": "metric_samples.parquet",

@@ -22,6 +22,7 @@ def journal(spark):
 
 
 def test_the_audit_counts_every_kind_of_fault(journal, rules):
+    # Deliberately faulty payloads, made up for the test.
     texts = (payload(timestamp="never", state="", device={"zone": 1}), '{"cut', "[]", None)
     (audit,) = records(journal_profile.quality_audit(journal(*texts, raw_hash="same"), rules))
     assert audit == {

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rimewatch.operators import data_tests, joins
+from rimewatch.operators import data_tests, joins, repeats
 from rimewatch.operators.components import lowest_connected
 from rimewatch.operators.intervals import union_boundaries
 from rimewatch.operators.quantiles import exact_quantiles
@@ -92,6 +92,16 @@ def test_derived_rows_are_broadcast_only_if_they_measure_small(spark, capsys, wi
     assert ("strategy=broadcast" in capsys.readouterr().out) is is_broadcast
 
 
+@pytest.mark.parametrize("direct_bytes", [0, repeats.DIRECT_COUNT_BYTES])
+def test_repeats_are_exact_even_if_fingerprints_collide(spark, monkeypatch, direct_bytes):
+    monkeypatch.setattr(repeats, "DIRECT_COUNT_BYTES", direct_bytes)
+    monkeypatch.setattr(F, "xxhash64", F.length)
+    rows = table(
+        spark, "code string", [{"code": code} for code in ("a", "a", "b", "cc", None, None)]
+    )
+    assert values(repeats.repeated_values(rows, "code"), "code", "count") == [("a", 2)]
+
+
 def test_data_tests_count_rows_or_values_and_let_nulls_pass(spark):
     def model(*codes: str | None):
         return table(spark, "code string", [{"code": code} for code in codes])

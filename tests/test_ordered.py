@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rimewatch.functions.times import seconds_between
 from rimewatch.operators import ordered, slicing
 from rimewatch.operators.asof import with_latest_observation
+from rimewatch.operators.runs import flagged_runs
 from rimewatch.operators.slicing import Ordering
 from tests.support.builders import at, table
 from tests.support.comparison import assert_same_rows, by_key, records
@@ -95,7 +96,7 @@ def test_runs_equal_gaps_and_islands(events, max_gap):
         .withColumn("run_number", F.count_if("starts_run").over(window))
         .withColumn("run_started_at", F.min("time").over(Window.partitionBy("key", "run_number")))
     )
-    assert_same_rows(ordered.flagged_runs(events, SEQUENCE, F.col("flag"), max_gap), expected)
+    assert_same_rows(flagged_runs(events, SEQUENCE, F.col("flag"), max_gap), expected)
 
 
 @pytest.mark.parametrize("either_slicing", ["cuts"], indirect=True)

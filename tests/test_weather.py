@@ -19,6 +19,7 @@ def test_a_folder_loads_once_per_hash_and_sets_bad_files_aside(folder):
     with pytest.raises(FileNotFoundError):
         load_weather_folder(folder / "saved", snapshots, rejects)
 
+    # Made up for the test; all but the first three are deliberately broken.
     documents = [
         weather_document("a", 0, -1.2345),
         weather_document("b", 0, 7, payload_hash="hash-a"),
