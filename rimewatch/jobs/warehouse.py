@@ -109,17 +109,16 @@ def build_tables(raw: DataFrame, rules: DataFrame, folder: Folder) -> dict[str,
 
 
 def tested_models(
-    raw: DataFrame, rules: DataFrame, tables: Mapping[str, DataFrame] | None = None
+    raw: DataFrame, rules: DataFrame, tables: Mapping[str, DataFrame]
 ) -> dict[str, DataFrame]:
-    """What the data tests look at: the built ``tables``, or without them the same as views."""
-    qualified = qualify(raw, rules)
+    """What the data tests look at: the sources, the two views, and two of the ``tables``."""
     return {
         "raw": raw,
         "rules": rules,
         "staging": stage(raw).drop("payload_json"),
-        "status": qualified.drop("payload_json"),
-        "fact": tables[READING_FACTS] if tables else qualified.select(*FACT_COLUMNS),
-        "batch_mart": tables[BATCH_MART] if tables else batch_traceability(episodes(qualified)),
+        "status": qualify(raw, rules).drop("payload_json"),
+        "fact": tables[READING_FACTS],
+        "batch_mart": tables[BATCH_MART],
     }
 
 

@@ -182,6 +182,12 @@ def product_threshold_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tested(spark: SparkSession, data_dir: str) -> Folder:
     folder = new_folder(spark, "data_tests")
-    models = warehouse.tested_models(read_readings(spark, data_dir), read_rules(spark, data_dir))
-    warehouse.check_models(models, folder)
+    qualified = read_qualified(spark, data_dir)
+    batch_mart = marts.batch_traceability(excursions.episodes(qualified))
+    tables = {
+        warehouse.READING_FACTS: qualified.select(*FACT_COLUMNS),
+        warehouse.BATCH_MART: (folder / warehouse.BATCH_MART).write_parquet(batch_mart),
+    }
+    raw, rules = read_readings(spark, data_dir), read_rules(spark, data_dir)
+    warehouse.check_models(warehouse.tested_models(raw, rules, tables), folder)
     return folder
