@@ -36,6 +36,7 @@ READING_FACTS = "fct_sensor_reading"
 EXCURSION_FACTS = "fct_temperature_excursion"
 DAILY_MART = "mart_quality_daily"
 BATCH_MART = "mart_batch_traceability"
+RULES = "measurement_rules"
 TEST_RESULTS = "test_results"
 FAILING_ROWS = "failing_rows"
 
@@ -93,6 +94,11 @@ class BuildReport:
         return {**asdict(self), "is_complete": self.is_complete, "quality_gate": self.quality_gate}
 
 
+def load_rules(rules: DataFrame, folder: Folder) -> DataFrame:
+    """Store the rules with a build, so that its tables follow one version, which stays on file."""
+    return (folder / RULES).write_parquet(rules)
+
+
 def build_tables(raw: DataFrame, rules: DataFrame, folder: Folder) -> dict[str, DataFrame]:
     """Write the four analytics tables into a new folder; return them as stored, by name."""
     qualified = qualify(raw, rules)
@@ -154,7 +160,8 @@ def nightly_build(
     keep seeing the version before.
     """
     build = warehouse.folder.staging()
-    report = build_and_check(raw, read_rule_sheet(raw.sparkSession, rule_sheet), build)
+    rules = load_rules(read_rule_sheet(raw.sparkSession, rule_sheet), build)
+    report = build_and_check(raw, rules, build)
     if report.quality_gate == PASSED:
         build = warehouse.publish(build)
     record = {**report.as_record(), "build_path": build.path}
@@ -176,7 +183,7 @@ def rebuild_from_journal(
     """
     load = load_journal(journal, raw, rejects)
     build = warehouse.folder.staging()
-    readings = raw.read()
+    readings, rules = raw.read(), load_rules(rules, build)
     check_models(tested_models(readings, rules, build_tables(readings, rules, build)), build)
     mart = (warehouse.publish(build) / DAILY_MART).read_parquet()
     added = daily_quality(qualify(load.inserted, rules)).select(

@@ -101,16 +101,17 @@ def _evened_out(banded: DataFrame, ordering: Ordering, max_rows: int) -> DataFra
         return banded
 
     step = math.ceil(max(share * max_rows / 2, sampled_rows / _MAX_CUTS))
-    cuts = materialize(
+    stored_cuts = materialize(
         sample.join(uneven, "key", "left_semi")
         .withColumn("number", F.row_number().over(Window.partitionBy("key").orderBy("place")))
         .where(F.col("number") % step == 0)
-        .agg(F.sort_array(F.collect_list("place")))
-    ).scalar()
-    passed = F.col("_passed")
+        .agg(F.sort_array(F.collect_list("place")).alias("cuts"))
+    )
+    cut_count = stored_cuts.select(F.size("cuts")).first()[0]
+    cuts, passed = stored_cuts.scalar(), F.col("_passed")
     has_cuts = (F.get(cuts, passed - 1)["key"] == key) | (F.get(cuts, passed)["key"] == key)
     return (
-        _with_cuts_passed(banded, place, cuts, sampled_rows // step)
+        _with_cuts_passed(banded, place, cuts, cut_count)
         .withColumn(SLICE, F.when(has_cuts, passed).otherwise(F.col(SLICE)))
         .drop("_passed")
     )
@@ -131,11 +132,11 @@ def _uneven_keys(sample: DataFrame, share: float, max_rows: int) -> DataFrame:
     )
 
 
-def _with_cuts_passed(rows: DataFrame, place: Column, cuts: Column, most_cuts: int) -> DataFrame:
+def _with_cuts_passed(rows: DataFrame, place: Column, cuts: Column, cut_count: int) -> DataFrame:
     """Count the sorted cuts up to each row's place, by a binary search of one projection a step."""
     passed = F.col("_passed")
     searched = rows.withColumns({"_place": place, "_passed": F.lit(0)})
-    for bit in reversed(range(most_cuts.bit_length())):
+    for bit in reversed(range(cut_count.bit_length())):
         further = passed + 2**bit
         is_passed = F.get(cuts, further - 1) <= F.col("_place")
         searched = searched.withColumn("_passed", F.when(is_passed, further).otherwise(passed))

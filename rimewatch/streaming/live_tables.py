@@ -10,9 +10,9 @@ from rimewatch.jobs.raw_table import with_event_date
 from rimewatch.operators.rows import highest
 from rimewatch.plans.dashboards import machine_states
 from rimewatch.plans.marts import DAILY_KEY, daily_quality
-from rimewatch.plans.readings import qualify
+from rimewatch.plans.readings import eligible, qualify, with_rule
 from rimewatch.plans.silences import merged_spans, receipt_spans, silence_alerts, unsettled_spans
-from rimewatch.session import cached
+from rimewatch.session import cached, materialize
 from rimewatch.sources.folders import Folder
 from rimewatch.sources.tables import AppendTable, KeyedTable
 from rimewatch.streaming.runner import StreamRun
@@ -75,8 +75,9 @@ class ExcursionWatch:
         return run.for_each_batch(readings.select(*_REMEMBERED_COLUMNS), self.write_batch)
 
     def write_batch(self, readings: DataFrame, name: str) -> None:
-        """Remember one batch of readings and correct the runs that it changes."""
-        arrivals = self.history.append(with_event_date(readings), name)
+        """Remember the eligible readings of one batch and correct the runs that they change."""
+        monitored = eligible(with_rule(readings, self.rules)).select(*readings.columns)
+        arrivals = self.history.append(with_event_date(monitored), name)
         update = plan_update(self.runs, self.history.read(), arrivals, self.rules, split_by=())
         update.apply(self.runs, name)
 
@@ -99,7 +100,7 @@ class SilenceWatch:
         with cached(receipt_spans(receipts)) as spans:
             unsettled = None
             if self.spans.exists():
-                unsettled = unsettled_spans(self.spans.read(), spans)
+                unsettled = materialize(unsettled_spans(self.spans.read(), spans))
                 spans = spans.unionByName(unsettled.select(*spans.columns))
             merged = merged_spans(spans, now=highest(spans, "silent_since"))
             self.spans.sync(merged, unsettled, name)
