@@ -185,8 +185,9 @@ def rebuild_from_journal(
     build = warehouse.folder.staging()
     readings, rules = raw.read(), load_rules(rules, build)
     check_models(tested_models(readings, rules, build_tables(readings, rules, build)), build)
-    mart = (warehouse.publish(build) / DAILY_MART).read_parquet()
-    added = daily_quality(qualify(load.inserted, rules)).select(
+    version = warehouse.publish(build)
+    mart, published_rules = ((version / name).read_parquet() for name in (DAILY_MART, RULES))
+    added = daily_quality(qualify(load.inserted, published_rules)).select(
         *DAILY_KEY, F.col("eligible_reading_count").alias("added_reading_count")
     )
     return join_groups(mart, added, DAILY_KEY, "left").fillna(0, ["added_reading_count"])
