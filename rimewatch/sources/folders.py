@@ -54,12 +54,16 @@ class Folder:
         The schema is kept beside them, since an empty partitioned table has no file to hold it.
         """
         rows.write.partitionBy(*partition_by).parquet(self.path)
-        output = self._file_system.create((self / _SCHEMA_FILE)._hadoop_path, False)
+        (self / _SCHEMA_FILE).write_bytes(rows.schema.toNullable().toDDL().encode())
+        return self.read_parquet(rows.schema)
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file under this path, which must not exist yet."""
+        output = self._file_system.create(self._hadoop_path, False)
         try:
-            output.write(rows.schema.toNullable().toDDL().encode())
+            output.write(content)
         finally:
             output.close()
-        return self.read_parquet(rows.schema)
 
     def schema(self) -> StructType:
         """The schema that ``write_parquet`` stored."""
