@@ -23,6 +23,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The path with its file system and from the root, for programs other than Spark."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored under this path."""
         return self._file_system.exists(self._hadoop_path)
