@@ -80,7 +80,8 @@ class Folder:
     def read_parquet(self, schema: StructType | None = None) -> DataFrame:
         """The rows under this folder, with the given schema or else the stored one."""
         schema = schema or self.schema()
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        quoted = ("`{}`".format(name.replace("`", "``")) for name in schema.names)
+        return self.spark.read.schema(schema).parquet(self.path).select(*quoted)
 
     @cached_property
     def _hadoop_path(self):
