@@ -21,6 +21,9 @@ from rimewatch.llm.tasks import with_batch_columns
 
 PLACEHOLDER = "[SECRET]"
 
+# Rulers and padding use no more different characters than this. They fit neither model.
+_FILLER_CHARACTERS = 6
+
 Span = tuple[str, int, int]
 
 
@@ -79,10 +82,13 @@ class SecretScanner:
             found[row] += [
                 (kind, start, end)
                 for kind, start, end in candidate.spans(text)
-                if (start, end) not in known and self.model.score(text[start:end]) >= self.min_score
+                if (start, end) not in known and self._is_random(text[start:end])
             ]
         return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
+    def _is_random(self, run: str) -> bool:
+        return len(set(run)) > _FILLER_CHARACTERS and self.model.score(run) >= self.min_score
+
 
 def with_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each secret in the whole text.
