@@ -6,6 +6,7 @@ are closures, so executors need nothing but the standard library and pyarrow.
 
 import hashlib
 import json
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -16,30 +17,37 @@ def canonical_hash(text: Column, *, spaced: bool, ascii_only: bool) -> Column:
     """Hex SHA-256 of a document rewritten with sorted keys, fixed spacing and numbers as written.
 
     ``spaced`` puts a space after each comma and colon, and ``ascii_only`` escapes all other
-    characters. The hash is null for a document nested many hundreds of levels deep.
+    characters.
     """
-    comma, colon = (", ", ": ") if spaced else (",", ":")
+    comma, colon = (b", ", b": ") if spaced else (b",", b":")
 
     def hash_batch(documents: pa.Array) -> pa.Array:
         # Numbers are decoded to bytes, which keeps their spelling and tells them from strings.
         decode = json.JSONDecoder(parse_int=str.encode, parse_float=str.encode).decode
         encode = json.JSONEncoder(ensure_ascii=ascii_only).encode
 
-        def write(value: object) -> str:
-            if isinstance(value, bytes):
-                return value.decode()
-            if isinstance(value, dict):
-                members = (encode(key) + colon + write(value[key]) for key in sorted(value))
-                return "{" + comma.join(members) + "}"
-            if isinstance(value, list):
-                return "[" + comma.join(map(write, value)) + "]"
-            return encode(value)
-
-        def digest(document: str) -> str | None:
-            try:
-                canonical = write(decode(document))
-            except RecursionError:
-                return None
+        def write(document: object) -> Iterator[str]:
+            """Bytes on the stack are text that is ready; anything else is a value to spell out."""
+            pending = [document]
+            while pending:
+                match value := pending.pop():
+                    case bytes():
+                        yield value.decode()
+                    case dict() if value:
+                        pending.append(b"}")
+                        for key in sorted(value, reverse=True):
+                            pending += [value[key], colon, key, comma]
+                        pending[-1] = b"{"
+                    case list() if value:
+                        pending.append(b"]")
+                        for item in reversed(value):
+                            pending += [item, comma]
+                        pending[-1] = b"["
+                    case _:
+                        yield encode(value)
+
+        def digest(document: str) -> str:
+            canonical = "".join(write(decode(document)))
             return hashlib.sha256(canonical.encode(errors="surrogatepass")).hexdigest()
 
         return pa.array([text and digest(text) for text in documents.to_pylist()], pa.string())

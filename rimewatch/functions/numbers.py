@@ -5,15 +5,19 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Plain or scientific notation. Spark's casts alone would also take NaN, Infinity and "1d", and
-# would spend minutes on rescaling a value with a nine-digit exponent.
-_NUMBER = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?\s*\z"
+# Plain or scientific notation. Spark's casts alone would also take NaN, Infinity and "1d".
+_DIGITS = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)"
+_WITH_EXPONENT_BELOW_1000 = rf"{_DIGITS}(?:[eE][+-]?0*\d{{1,3}})?\s*\z"
+_WITH_ANY_EXPONENT = rf"{_DIGITS}[eE][+-]?\d++\s*\z"
 _WHOLE_TYPES = ("smallint", "int", "bigint")
 
 
 def parse_number(text: Column, data_type: str) -> Column:
     """Read text as a numeric type, rounding half away from zero; null if it does not fit."""
-    number = F.when(text.rlike(_NUMBER), text)
+    # A decimal would take minutes to rescale by a nine-digit exponent; a double is 0 or infinite.
+    number = F.when(text.rlike(_WITH_EXPONENT_BELOW_1000), text).when(
+        text.rlike(_WITH_ANY_EXPONENT), text.try_cast("double").cast("string")
+    )
     if data_type in _WHOLE_TYPES:
         number = number.try_cast("decimal(19,0)")
     return number.try_cast(data_type)

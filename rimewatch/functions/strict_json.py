@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
+from rimewatch.functions.numbers import parse_number
 from rimewatch.functions.text import all_of, any_of, text_array
 
 _PARSER_OPTIONS = {
@@ -30,6 +31,8 @@ _END_ITEM = f'{{"{_END_KEY}":"1"}}'
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NEXT_NUMBER = rf'\G((?:"{_STRING_BODY}"|[^"\d-]++)*+)([-+.\deE]++)'
+# The parser passes numbers through a double, which is exact for up to 15 digits.
+_LONG_NUMBER = r"[\d.]{16}"
 _EMPTY_OBJECT = r"^\s*\{\s*\}"
 _SURROGATE_PAIR = r"\\u(?i:d[89ab]..)\\u(?i:d[c-f]..)"
 _NON_ASCII_ESCAPE = rf"{_SURROGATE_PAIR}|\\u(?!00[0-7]|(?i:d[89a-f]))...."
@@ -40,7 +43,7 @@ class JsonFields:
     """The top-level fields to read from a column of JSON text, and access to them once parsed.
 
     Keys are case-sensitive and the last of a repeated key counts. A number in one of the ``texts``
-    keeps its exact spelling; in one of the ``values`` it keeps its value to double precision.
+    keeps its exact spelling; in one of the ``values`` it keeps its exact value.
     """
 
     source: str
@@ -60,8 +63,9 @@ class JsonFields:
             fields = parsed["items"][0]
             is_whole = _is_complete(parsed) & parsed["items"][1][_END_KEY].isNotNull()
             lost_spelling = any_of(~fields[_MARK + name].startswith(_MARK) for name in self.texts)
-            exact = F.when(lost_spelling, _parse_as_written(source, item)).otherwise(fields)
-            return F.when(is_whole, exact)
+            may_have_rounded = F.lit(bool(self.values)) & source.rlike(_LONG_NUMBER)
+            exact = F.when(lost_spelling | may_have_rounded, _parse_as_written(source, item))
+            return F.when(is_whole, exact.otherwise(fields))
 
         documents = F.transform(F.array(_parse_as_item(_mark_strings(source), item)), document)
         return rows.withColumn(self._parsed, F.explode_outer(documents))
@@ -114,8 +118,11 @@ class JsonFields:
 
     def number(self, name: str) -> Column:
         """The field as a double if it is a JSON number; null if it is quoted or anything else."""
-        value = self._marked(name)
-        return F.when(~value.startswith(_MARK), value).try_cast("double")
+        return self._unquoted(name).try_cast("double")
+
+    def decimal(self, name: str, data_type: str) -> Column:
+        """Like ``number``, but read straight into a decimal type; null if it does not fit."""
+        return parse_number(self._unquoted(name), data_type)
 
     def object_text(self, name: str) -> Column:
         """The text of the object under any key, its numbers as written; null if there is none.
@@ -136,6 +143,10 @@ class JsonFields:
     def _marked(self, name: str) -> Column:
         return F.col(self._parsed)[_MARK + name]
 
+    def _unquoted(self, name: str) -> Column:
+        value = self._marked(name)
+        return F.when(~value.startswith(_MARK), value)
+
     def _schema(self) -> StructType:
         names = (*self.texts, *self.values)
         return StructType([StructField(_MARK + name, StringType()) for name in names])

@@ -8,19 +8,22 @@ MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
-# The parts of an ISO 8601 date-time; seconds and offset may be left out.
-_UP_TO_MINUTES = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d"
-_SECONDS = r"(?::\d\d(?:\.\d+)?)"
-_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
-_COMPLETE_INSTANT = rf"^{_UP_TO_MINUTES}{_SECONDS}{_OFFSET}\z"
-_ANY_INSTANT = rf"^{_UP_TO_MINUTES}{_SECONDS}?{_OFFSET}?\z"
+# ISO 8601 date-times: the form that Spark's cast reads, and all forms with a calendar date. These
+# may do without separators, stop after the hour or minute, and have a decimal comma.
+_OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
+_COMPLETE_INSTANT = rf"^(?!0000)\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:{_OFFSET})\z"
+_ANY_DATE = r"(?!0000)(?<year>\d{4})(?<dash>-?)(?<month>\d\d)\k<dash>(?<day>\d\d)"
+_ANY_TIME = r"(?<hour>\d\d)(?::?(?<minute>\d\d)(?::?(?<second>\d\d)(?:[.,](?<fraction>\d+))?)?)?"
+_ANY_INSTANT = rf"^{_ANY_DATE}T{_ANY_TIME}(?<offset>{_OFFSET})?\z"
+_EXTENDED_FORM = "${year}-${month}-${day}T${hour}:${minute}:${second}.${fraction}0${offset}"
 
 JSON_TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "timeZone": "UTC"}
 
 
 def parse_instant(text: Column) -> Column:
     """Read an ISO 8601 date-time, as UTC if it has no offset; null if it is unreadable."""
-    with_seconds = F.regexp_replace(text, r"T\d\d:\d\d(?!:)", "$0:00")
+    extended = F.regexp_replace(text, _ANY_INSTANT, _EXTENDED_FORM)
+    with_seconds = F.regexp_replace(extended, ":(?=[:.])", ":00")
     completed = F.regexp_replace(with_seconds, r"T[\d:.]+\z", "$0Z")
     return (
         F.when(text.rlike(_COMPLETE_INSTANT), text)

@@ -70,7 +70,7 @@ def instant(value: object) -> datetime | None:
     if value is None:
         return None
     try:
-        moment = datetime.fromisoformat(value if re.match(r".{10}T\d\d:\d\d", text(value)) else "")
+        moment = datetime.fromisoformat(value if re.match(r"[\d-]+T\d\d", text(value)) else "")
     except ValueError:
         raise Rejected("unfit_value") from None
     return moment.replace(tzinfo=moment.tzinfo or UTC).astimezone(UTC)

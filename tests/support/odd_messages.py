@@ -62,6 +62,16 @@ ODD_OBJECTS = [
     with_members(payload(10), '"zone": "a\\u0022 b", "st\\u0061te": "IDLE", "room_id": "}{"'),
     with_members(payload(11), '"payload": {"rpm": 3}, "nested": {"empty": {}, "a.b": [{"c": 1}]}'),
     with_members(payload(12), '"uptime": 123456789012345678901234567890.1234567890'),
+    *(payload(timestamp=text) for text in ("20250324T100000Z", "2025-03-24T10:00:00,5Z")),
+    *(payload(timestamp=text) for text in ("2025-03-24T10Z", "20250324T0030+0100", "2025-0324T10")),
+    *(
+        with_members(payload(13, room_id=f"long {number}"), f'"temperature_c": {number}')
+        for digits in ("8.00049999999999999", "8.0000000000000001", "4e0001", "1e-2000")
+        for number in (digits, f'"{digits}"')
+    ),
+    with_members(payload(14), '"cycle_count": 9007199254740993.0'),
+    *(payload(15, value, room_id="cancelling") for value in (1e17, 4.5, -1e17)),
+    with_members(payload(16, room_id="broken line"), '"note": "a\nb"'),
 ]
 TEXTS = [payload(), payload(20, 9.0), payload(50, 9.5), *NOT_JSON, *NOT_OBJECTS, *ODD_OBJECTS]
 NOT_UTF8 = [
@@ -88,6 +98,7 @@ LOGGER_TEXTS = [
         for value in (31.9991, "-40", 18032, "x")
     ),
     logger_payload(9, 4, temperature=100, unit="F"),
+    with_members(logger_payload(10), '"temperature_c": 8.00499999999999999'),
     logger_payload()[:-1],
     "[]",
 ]

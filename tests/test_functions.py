@@ -158,7 +158,7 @@ def test_rounded_ratio_rounds_the_exact_quotient(evaluate):
 
 
 def test_numbers_that_would_break_a_cast_are_null(evaluate):
-    texts = ["NaN", "Infinity", "1d", "0x10", "", "1e-99999999", "٣"]
+    texts = ["NaN", "Infinity", "1d", "0x10", "", "1e-9.9", "٣"]
     for data_type in ("double", "decimal(7,3)", "int"):
         parsed = evaluate(
             numbers.parse_number(F.col(A), data_type), ["string"], [(t,) for t in texts]
@@ -221,3 +221,27 @@ def test_fisher_test_copes_with_huge_counts(evaluate):
     near, *far = evaluate(fisher_two_sided(*map(F.col, (A, B, C, D))), ["bigint"] * 4, tables)
     assert near == pytest.approx(erfc(2 / sqrt(2)), rel=1e-3)
     assert far == [0, 0]
+
+
+def test_numbers_are_bounded_by_their_value_and_not_their_spelling(evaluate):
+    cases = {"4e0001": 40, "4e-0000001": Decimal("0.4"), "0e999999999": 0, "1e-999999999": 0}
+    cases |= {"1e999999999": None, "4e": None, f"0.{'0' * 1200}5e1201": 5}
+    parsed = numbers.parse_number(F.col(A), "decimal(7,3)")
+    assert evaluate(parsed, ["string"], [(text,) for text in cases]) == [*cases.values()]
+
+
+def test_times_are_read_in_every_calendar_form_of_iso_8601(evaluate):
+    ten = datetime(2025, 3, 24, 10, tzinfo=UTC)
+    cases = {
+        "20250324T100000Z": ten,
+        "2025-03-24T10Z": ten,
+        "2025-03-24T10": ten,
+        "20250324T1130+0130": ten,
+        "2025-03-24T07-03": ten,
+        "2025-03-24T10:00:00,5Z": ten.replace(microsecond=500_000),
+        "2025-0324T10Z": None,
+        "20250230T10Z": None,
+        "2025-03-24T1Z": None,
+    }
+    parsed = times.parse_instant(F.col(A))
+    assert evaluate(parsed, ["string"], [(text,) for text in cases]) == [*cases.values()]
