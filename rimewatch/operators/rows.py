@@ -12,6 +12,7 @@ from rimewatch.session import input_bytes
 _SMALLEST_FILE_SPLIT = 4 * 2**20
 _BYTES_WORTH_A_TASK = 128 * 2**10
 _SMALL_WRITE_BYTES = 16 * 2**20
+MAX_LISTED_PARTITIONS = 1_000
 
 
 def top_per_key(
@@ -48,6 +49,18 @@ def gathered_by(rows: DataFrame, partition_columns: Sequence[str]) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_columns)
 
 
+def is_among(rows: DataFrame, column: str, limit: int | None = MAX_LISTED_PARTITIONS) -> Column:
+    """A filter on the values that a partition column has in ``rows``; true if beyond the limit."""
+    # Fetched as text, since Python has no date for some that a broken clock can state.
+    distinct = rows.select(F.col(column).cast("string")).distinct()
+    found = distinct.collect() if limit is None else distinct.take(limit + 1)
+    if limit is not None and len(found) > limit:
+        return F.lit(True)
+    data_type = rows.schema[column].dataType
+    is_listed = F.col(column).isin([F.lit(text).cast(data_type) for (text,) in found])
+    return is_listed | F.col(column).isNull() if (None,) in found else is_listed
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once; a plain one is computed again by each filter on it."""
     return rows.withColumn(name, F.explode_outer(F.array(value)))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimewatch.jobs.episode_table import episode_table
-from rimewatch.jobs.raw_table import raw_table
 from rimewatch.plans.excursions import EPISODE_SPLIT, closed_by
 from rimewatch.queries.inputs import new_folder, read_rules
 from rimewatch.sources.catalog import read_table, stream_table
@@ -42,7 +41,9 @@ def stream_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of out-of-range runs, each open or with what closed it."""
     folder = new_folder(spark, "excursion_watch")
     watch = live_tables.ExcursionWatch(
-        read_rules(spark, data_dir), raw_table(folder / "history"), episode_table(folder / "runs")
+        read_rules(spark, data_dir),
+        live_tables.history_table(folder / "history"),
+        episode_table(folder / "runs"),
     )
     watch.start(_readings(spark, data_dir), StreamRun(folder / "progress")).awaitTermination()
     return watch.runs.read().select(

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# The most input that a file stream takes in one micro-batch, which its handler may cache.
+BYTES_PER_BATCH = 16 * 2**30
+
 SCHEMAS = {
     # The typed raw table: one row per message hash.
     "sensor_readings": """
@@ -40,6 +43,10 @@ SCHEMAS = {
     "machine_locations": """
         machine_id string, site_label string, zone string, room_id string, latitude double,
         longitude double""",
+    # What the door contacts of storage rooms reported; closed_at is null without a closing.
+    "door_openings": """
+        opening_id bigint, site_id string, zone string, room_id string, opened_at timestamp,
+        closed_at timestamp""",
     # Production batches and products, as the business system exports them.
     "batches": "batch_id string, product_code string, expiry_date date, status string",
     "products": """
@@ -62,12 +69,18 @@ def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def stream_path(
-    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    name: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = BYTES_PER_BATCH,
 ) -> DataFrame:
     """A Parquet file or folder as a stream that picks up files, oldest first, as they appear."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # A plain path must be a folder for a file stream; a pattern may also match a single file.
     parent, slash, last_name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{last_name}}}")
@@ -78,6 +91,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_path(spark, f"{data_dir}/{name}.parquet", name)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table ``<name>.parquet`` of a folder, as a stream."""
-    return stream_path(spark, f"{data_dir}/{name}.parquet", name)
+def stream_table(spark: SparkSession, data_dir: str, name: str, at_once: bool = False) -> DataFrame:
+    """The input table ``<name>.parquet`` of a folder, as a stream.
+
+    A table's files need not follow the arrival of its rows. A job in which the first copy of a
+    message wins therefore has to take them ``at_once`` to tell which one that was.
+    """
+    limit = None if at_once else BYTES_PER_BATCH
+    return stream_path(spark, f"{data_dir}/{name}.parquet", name, bytes_per_batch=limit)

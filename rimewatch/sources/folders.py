@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can write to."""
 
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -35,14 +36,17 @@ class Folder:
         """The sorted names in this folder that start with the prefix; none if it is missing."""
         if not self.exists():
             return []
-        # Listed as one text: fetching thousands of entries from the JVM singly would take seconds.
-        apache = self.spark._jvm.org.apache
-        entries = self._file_system.listStatus(self._hadoop_path)
-        paths = apache.hadoop.fs.FileUtil.stat2Paths(entries)
-        listing = apache.commons.lang3.ArrayUtils.toString(paths)
-        names = (path.rpartition("/")[2] for path in listing.strip("{}").split(","))
+        entries = self._paths(self._file_system.listStatus(self._hadoop_path))
+        names = (path.rpartition("/")[2] for path in entries)
         return sorted(name for name in names if name.startswith(prefix))
 
+    def names_holding(self, prefix: str, inner_name: str) -> list[str]:
+        """Those of the names whose folder has an entry of the inner name."""
+        literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        pattern = Folder(self.spark, literal_path) / f"{prefix}*" / inner_name
+        entries = self._paths(self._file_system.globStatus(pattern._hadoop_path))
+        return sorted(path.split("/")[-2] for path in entries if path.endswith(f"/{inner_name}"))
+
     def staging(self) -> "Folder":
         """A new folder inside this one that readers do not see until it is moved into place."""
         return self / _STAGING / uuid.uuid4().hex
@@ -69,20 +73,31 @@ class Folder:
         finally:
             output.close()
 
-    def schema(self) -> StructType:
-        """The schema that ``write_parquet`` stored."""
-        stored = self._file_system.open((self / _SCHEMA_FILE)._hadoop_path)
+    def read_bytes(self) -> bytes:
+        """The content of the small file under this path."""
+        stored = self._file_system.open(self._hadoop_path)
         try:
-            return StructType.fromDDL(bytes(stored.readAllBytes()).decode())
+            return bytes(stored.readAllBytes())
         finally:
             stored.close()
 
+    def schema(self) -> StructType:
+        """The schema that ``write_parquet`` stored."""
+        return StructType.fromDDL((self / _SCHEMA_FILE).read_bytes().decode())
+
     def read_parquet(self, schema: StructType | None = None) -> DataFrame:
         """The rows under this folder, with the given schema or else the stored one."""
         schema = schema or self.schema()
         quoted = ("`{}`".format(name.replace("`", "``")) for name in schema.names)
         return self.spark.read.schema(schema).parquet(self.path).select(*quoted)
 
+    def _paths(self, entries) -> list[str]:
+        # Listed as one text: fetching thousands of entries from the JVM singly would take seconds.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)
+        return listing.strip("{}").split(",")
+
     @cached_property
     def _hadoop_path(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)

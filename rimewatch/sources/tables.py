@@ -6,18 +6,38 @@ deleted. A change can carry a name, so that the retry of a micro-batch finds it
 twice. Each table has one writer at a time.
 """
 
+import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from rimewatch.operators.joins import differences, join_groups, keys_to_check, without_keys
-from rimewatch.operators.rows import first_per_key, gathered_by
+from pyspark.sql.types import StructType
+
+from rimewatch.functions.times import utc_date
+from rimewatch.operators.joins import (
+    BROADCAST_FINGERPRINTS,
+    broadcast_if_measured_small,
+    differences,
+    join_groups,
+    keys_to_check,
+    without_keys,
+)
+from rimewatch.operators.rows import first_per_key, gathered_by, is_among
+from rimewatch.session import materialize
 from rimewatch.sources.folders import Folder
 
-MAX_LISTED_PARTITIONS = 1_000
+KEY_BUCKETS = 64
+ROWS_PER_MERGED_FILE = 2_000_000
+
+# Spark's readers skip names that start with an underscore.
+_INDEX = "_index"
+_MERGES = "_merges"
+_CONTENTS_FILE = "_contents.json"
+_PART = "table_part"
 
 
 def new_change_name() -> str:
@@ -46,11 +66,15 @@ class VersionedTable:
         """The rows of the current version."""
         return self.current().read_parquet()
 
-    def publish(self, staged: Folder) -> Folder:
-        """Make a staging folder the current version."""
+    def next_name(self) -> str:
+        """The name that the next published version will get."""
         names = self.folder.names("version=")
         number = int(names[-1].removeprefix("version=")) + 1 if names else 1
-        version = self.folder / f"version={number:08d}"
+        return f"version={number:08d}"
+
+    def publish(self, staged: Folder) -> Folder:
+        """Make a staging folder the current version."""
+        version = self.folder / self.next_name()
         staged.move_to(version)
         return version
 
@@ -61,45 +85,89 @@ class VersionedTable:
         return self.publish(staged).read_parquet(rows.schema)
 
 
+@dataclass(frozen=True)
+class Contents:
+    """What a rewrite of part of a table leaves for readers.
+
+    ``holders`` names, for each partition folder that was ever rewritten, the rewrite that has its
+    current rows, or null if none are left. ``loads`` are the loads that the rewrites have taken in.
+    """
+
+    holders: Mapping[str, str | None] = field(default_factory=dict)
+    loads: Sequence[str] = ()
+
+    @classmethod
+    def of_latest(cls, rewrites: Sequence[Folder]) -> "Contents":
+        """The contents after the last of these rewrites; empty if there is none."""
+        if not rewrites:
+            return cls()
+        return cls(**json.loads((rewrites[-1] / _CONTENTS_FILE).read_bytes()))
+
+    def paths(self, root: Folder) -> list[str]:
+        """The current partition folders of the rewrites under a root."""
+        return [(root / holder / part).path for part, holder in self.holders.items() if holder]
+
+    def store(self, staged: Folder) -> None:
+        """Put the contents into a rewrite, so that they become visible with it."""
+        (staged / _CONTENTS_FILE).write_bytes(json.dumps(asdict(self)).encode())
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """A table that only grows, by one ``load=<name>`` folder at a time.
 
     ``history`` holds rows that were stored elsewhere before: they belong to the table without being
-    copied. ``spark.read.parquet`` on the folder reads all loads.
+    copied. ``spark.read.parquet`` on the folder reads all loads that have not been expired.
+
+    With a ``unique_key`` and one partition column, each load also keeps eight-byte fingerprints of
+    its keys. A search for keys reads these, and then only the partitions in which they match.
     """
 
     folder: Folder
     partition_by: Sequence[str] = ()
     history: DataFrame | None = field(default=None, compare=False)
+    unique_key: str | None = None
 
     def exists(self) -> bool:
         """Whether the table has a history or any load."""
-        return self.history is not None or bool(self.folder.names("load="))
+        return self.history is not None or self.has_loads()
+
+    def has_loads(self) -> bool:
+        """Whether anything was ever loaded into the folder."""
+        return bool(self.folder.names("load=") or self._merges.versions())
 
     def loaded(self) -> DataFrame:
-        """The rows of all loads, without the history."""
-        loads = self.folder.names("load=")
-        if not loads:
-            raise FileNotFoundError(f"nothing is loaded in {self.folder.path}")
-        return self.folder.read_parquet((self.folder / loads[0]).schema())
+        """The rows of all loads, merged or not, without the history."""
+        schema, merged = self._schema(), self._merged()
+        if not merged.loads:
+            return self.folder.read_parquet(schema)
+        return self._rows(merged, self._unmerged(merged)).select(*schema.names)
 
     def read(self) -> DataFrame:
         """The whole table, with the columns of the history if there is one."""
         if self.history is None:
             return self.loaded()
-        if not self.folder.names("load="):
+        if not self.has_loads():
             return self.history
         return self.history.unionByName(self.loaded().select(*self.history.columns))
 
+    def with_origins(self) -> DataFrame:
+        """The loaded rows, with the ``load`` that brought each and the ``file`` that has it now."""
+        merged = self._merged()
+        return self._rows(merged, self._unmerged(merged))
+
     def append(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the rows unless a load of that name is stored; return the load as stored."""
+        """Add the rows unless a load of that name was ever stored; return the load as stored."""
         load = self.folder / f"load={name}"
         if not load.exists():
+            if name in self._merged().loads:
+                return self.with_origins().where(F.col("load") == name).select(*rows.columns)
             if self.partition_by:
                 rows = gathered_by(rows, self.partition_by)
             staged = self.folder.staging()
-            staged.write_parquet(rows, self.partition_by)
+            written = staged.write_parquet(rows, self.partition_by)
+            if self.unique_key:
+                self._write_fingerprints(written, staged)
             staged.move_to(load)
         return load.read_parquet(rows.schema)
 
@@ -114,29 +182,158 @@ class AppendTable:
         """Append the first row of each key that the table lacks; return the load as stored.
 
         Copies are dropped first, within each task, so a flood of one message never meets in a join.
-        If a partition column is part of the key, only the partitions of these rows are searched.
         """
         unseen = first_per_key(rows, keys, first_by)
         if self.exists():
-            stored = self.read()
-            for column in set(self.partition_by) & set(keys):
-                stored = stored.where(_is_among(rows, column))
-            unseen = without_keys(unseen, keys_to_check(stored, rows, keys, row_bound))
+            unseen = without_keys(unseen, self.known_keys(rows, keys, row_bound))
         return self.append(unseen, name)
 
+    def known_keys(self, rows: DataFrame, keys: Sequence[str], row_bound: int | None) -> DataFrame:
+        """Stored keys, among them all that the rows have, from as few partitions as possible."""
+        if self.unique_key in keys and self.has_loads() and not {*self.partition_by} & {*keys}:
+            suspects = self._with_same_fingerprints(rows, row_bound)
+            return keys_to_check(suspects, rows, keys, row_bound)
+        stored = self.read()
+        for column in {*self.partition_by} & {*keys}:
+            stored = stored.where(is_among(rows, column))
+        return keys_to_check(stored, rows, keys, row_bound)
+
+    def merge_loads(self, rows_per_file: int = ROWS_PER_MERGED_FILE) -> list[str]:
+        """Rewrite the partitions that have unmerged loads into few files; return their names.
+
+        The new files take the place of the loads with one rename, once their rows are counted and
+        found complete. The merged loads may then be expired; a retry of one still adds nothing.
+        """
+        (column,), merged = self.partition_by, self._merged()
+        loads = self._unmerged(merged)
+        if not loads:
+            return []
+        new_rows = self._rows(Contents(), loads)
+        touched = is_among(new_rows, column, limit=None)
+        rows = self._rows(merged, []).where(touched).union(new_rows).drop("file")
+        counts = materialize(rows.groupBy(column).count())
+        file_count = F.ceil(F.col("count") / rows_per_file).alias("_files")
+        files = broadcast_if_measured_small(counts.select(column, file_count))
+        file_number = F.pmod(F.xxhash64(self.unique_key or F.struct(*rows.columns)), "_files")
+        dealt = join_groups(rows, files, [column]).repartition(column, file_number).drop("_files")
+
+        staged = self._merges.folder.staging()
+        written = staged.write_parquet(dealt, [column])
+        if not differences(counts, written.groupBy(column).count(), [column]).isEmpty():
+            raise OSError(f"the merged files in {staged.path} do not hold the rows of their loads")
+        if self.unique_key:
+            self._write_fingerprints(new_rows, staged)
+        rewritten = dict.fromkeys(staged.names(f"{column}="), self._merges.next_name())
+        Contents({**merged.holders, **rewritten}, [*merged.loads, *loads]).store(staged)
+        self._merges.publish(staged)
+        return list(rewritten)
+
+    @property
+    def _merges(self) -> VersionedTable:
+        return VersionedTable(self.folder / _MERGES / "table")
+
+    def _merged(self) -> Contents:
+        return Contents.of_latest(self._merges.versions())
+
+    def _unmerged(self, merged: Contents) -> list[str]:
+        stored = {name.removeprefix("load=") for name in self.folder.names("load=")}
+        return sorted(stored.difference(merged.loads))
+
+    def _schema(self) -> StructType:
+        if loads := self.folder.names("load="):
+            return (self.folder / loads[0]).schema()
+        return StructType([each for each in self._merges.current().schema() if each.name != "load"])
+
+    def _rows(self, merged: Contents, loads: Sequence[str]) -> DataFrame:
+        schema = self._schema().add("load", "string")
+
+        def under(root: Folder, paths: list[str]) -> DataFrame:
+            reader = root.spark.read.schema(schema)
+            rows = (reader.option("basePath", root.path) if paths else reader).parquet(*paths)
+            return rows.select(*schema.names, F.col("_metadata.file_path").alias("file"))
+
+        load_paths = [(self.folder / f"load={name}").path for name in loads]
+        merges = self._merges.folder
+        return under(merges, merged.paths(merges)).union(under(self.folder, load_paths))
+
+    def _fingerprints_of(self, rows: DataFrame) -> DataFrame:
+        return rows.select(F.xxhash64(self.unique_key).alias("fingerprint"), *self.partition_by)
+
+    def _write_fingerprints(self, rows: DataFrame, staged: Folder) -> None:
+        self._fingerprints_of(rows).hint("rebalance").write.parquet((staged / _INDEX / "keys").path)
+
+    def _with_same_fingerprints(self, rows: DataFrame, row_bound: int | None) -> DataFrame:
+        """The stored partitions that have a fingerprint of one of the rows."""
+        wanted = rows.select(F.xxhash64(self.unique_key).alias("fingerprint"))
+        if row_bound is not None and row_bound <= BROADCAST_FINGERPRINTS:
+            wanted = F.broadcast(wanted)
+
+        def matching(stored: DataFrame, fingerprints: DataFrame) -> DataFrame:
+            hits = fingerprints.join(wanted, "fingerprint", "left_semi")
+            return stored.where(is_among(hits, *self.partition_by))
+
+        found = matching(self.loaded(), self._loaded_fingerprints())
+        if self.history is None:
+            return found
+        earlier = matching(self.history, self._history_fingerprints())
+        return earlier.unionByName(found.select(*earlier.columns))
+
+    def _loaded_fingerprints(self) -> DataFrame:
+        """Loads that were stored without any get theirs computed."""
+        loads = set(self._unmerged(self._merged()))
+        with_index = self.folder.names_holding("load=", _INDEX)
+        indexed = loads.intersection(name.removeprefix("load=") for name in with_index)
+        computed = self._fingerprints_of(self._rows(Contents(), sorted(loads - indexed)))
+        holders = [*self._merges.versions(), *(self.folder / f"load={name}" for name in indexed)]
+        paths = [(holder / _INDEX / "keys").path for holder in holders]
+        return computed.union(self.folder.spark.read.schema(computed.schema).parquet(*paths))
+
+    def _history_fingerprints(self) -> DataFrame:
+        """Stored on first use, under a name that changes with the history's files."""
+        computed, files = self._fingerprints_of(self.history), sorted(self.history.inputFiles())
+        if not files:
+            return computed
+        index = self.folder / _INDEX / uuid.uuid5(uuid.NAMESPACE_URL, "\n".join(files)).hex
+        if not index.exists():
+            staged = (self.folder / _INDEX).staging()
+            staged.write_parquet(computed)
+            staged.move_to(index)
+        return index.read_parquet()
+
+
+class Revision(NamedTuple):
+    """A change of a keyed table: the first is ``full``, later ones a ``delta`` or a ``fold``."""
+
+    number: int
+    kind: str
+    name: str
+
+    @classmethod
+    def parse(cls, folder_name: str) -> "Revision":
+        """The revision that a folder is named after."""
+        number, kind, name = folder_name.removeprefix("revision=").split("-", 2)
+        return cls(int(number), kind, name)
+
+    @property
+    def folder_name(self) -> str:
+        """A name that sorts by number."""
+        return f"revision={self.number:010d}-{self.kind}-{self.name}"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, of which a change writes only the rows it touches.
 
     Each change is a ``revision=<number>-<kind>-<name>`` folder, and a key's latest revision counts.
-    After ``max_revisions`` changes the whole table is written once more, which bounds what a reader
-    merges; revisions before the latest full one may be expired.
+    After ``max_revisions`` changes, these are folded into the parts of the table that they touched,
+    which bounds what a reader merges. No other part is written again. A part is a day if the table
+    is ``dated_by`` a column that never changes for a key, and otherwise a bucket of keys.
     """
 
     folder: Folder
     keys: Sequence[str]
     max_revisions: int = 24
+    dated_by: str | None = None
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
@@ -144,20 +341,17 @@ class KeyedTable:
 
     def has_change(self, name: str) -> bool:
         """Whether a change of that name is stored."""
-        return any(revision.split("-", 2)[2] == name for revision in self._revisions())
+        return any(revision.name == name for revision in self._revisions())
 
     def read(self) -> DataFrame:
-        """The current rows. Only the changes are ranked; the full revision is merely filtered."""
-        live = self._live_revisions()
-        if not live:
+        """The current rows. Only the latest changes are ranked; all others are merely filtered."""
+        revisions = self._revisions()
+        if not revisions:
             raise FileNotFoundError(f"nothing is stored in {self.folder.path}")
-        full, *deltas = live
-        rows = full.read_parquet()
-        if deltas:
-            reader = self.folder.spark.read.schema(rows.schema).option("basePath", self.folder.path)
-            changes = reader.parquet(*(delta.path for delta in deltas))
-            latest = first_per_key(changes, self.keys, [F.desc("revision")]).drop("revision")
-            rows = self._without(rows, changes).unionByName(latest)
+        rows = self._settled(revisions)
+        changes = self._unfolded(revisions, rows.schema)
+        if changes is not None:
+            rows = self._without(rows, changes).unionByName(changes)
         return rows.where(~F.col("is_removed")).drop("is_removed")
 
     def upsert(self, rows: DataFrame, name: str | None = None) -> None:
@@ -196,35 +390,72 @@ class KeyedTable:
         if name and self.has_change(name):
             return
         revisions = self._revisions()
-        kind = "delta" if revisions else "full"
-        if len(self._live_revisions()) >= self.max_revisions:
-            kept = self._without(self.read(), changes).withColumn("is_removed", F.lit(False))
-            changes = changes.where(~F.col("is_removed")).unionByName(kept)
-            kind = "full"
-        number = int(revisions[-1].removeprefix("revision=").split("-")[0]) + 1 if revisions else 1
+        is_due = len(self._deltas(revisions)) + 1 >= self.max_revisions
+        kind = "full" if not revisions else "fold" if is_due else "delta"
+        number = revisions[-1].number + 1 if revisions else 1
+        target = Revision(number, kind, name or new_change_name()).folder_name
         staged = self.folder.staging()
-        staged.write_parquet(changes)
-        staged.move_to(self.folder / f"revision={number:010d}-{kind}-{name or new_change_name()}")
+        if kind == "fold":
+            self._fold(revisions, changes, staged, target)
+        else:
+            staged.write_parquet(changes)
+        staged.move_to(self.folder / target)
+
+    def _fold(
+        self, revisions: Sequence[Revision], changes: DataFrame, staged: Folder, target: str
+    ) -> None:
+        """Write anew the parts that these changes and those since the last fold touch."""
+        if (earlier := self._unfolded(revisions, changes.schema)) is not None:
+            changes = self._without(earlier, changes).unionByName(changes)
+        part = self._part(changes)
+        touched = {number for (number,) in changes.select(part).distinct().collect()}
+        rows = self._without(self._settled(revisions, touched), changes).unionByName(changes)
+        kept = rows.where(~F.col("is_removed")).withColumn(_PART, part)
+        staged.write_parquet(gathered_by(kept, [_PART]), [_PART])
+        emptied = dict.fromkeys(f"{_PART}={number}" for number in touched)
+        filled = dict.fromkeys(staged.names(_PART), target)
+        folded = Contents.of_latest(self._folders(revisions, "fold"))
+        Contents({**folded.holders, **emptied, **filled}).store(staged)
+
+    def _settled(self, revisions: Sequence[Revision], parts: set[int] | None = None) -> DataFrame:
+        """The rows as of the last fold, of the given parts or of all."""
+        first = self._folders(revisions, "full")[-1].read_parquet()
+        holders = Contents.of_latest(self._folders(revisions, "fold")).holders
+        folded = {int(name.partition("=")[2]): name for name in holders}
+        if parts is not None:
+            first = first.where(self._part(first).isin(parts - folded.keys()))
+            holders = {folded[part]: holders[folded[part]] for part in parts & folded.keys()}
+        elif folded:
+            first = first.where(~self._part(first).isin(*folded))
+        paths = Contents(holders).paths(self.folder)
+        if not paths:
+            return first
+        return first.union(self.folder.spark.read.schema(first.schema).parquet(*paths))
+
+    def _unfolded(self, revisions: Sequence[Revision], schema: StructType) -> DataFrame | None:
+        """Each key's latest change since the last fold."""
+        paths = [(self.folder / delta.folder_name).path for delta in self._deltas(revisions)]
+        if not paths:
+            return None
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
+        changes = reader.parquet(*paths)
+        return first_per_key(changes, self.keys, [F.desc("revision")]).drop("revision")
+
+    def _part(self, rows: DataFrame) -> Column:
+        if self.dated_by is None:
+            return F.pmod(F.xxhash64(*self.keys), F.lit(KEY_BUCKETS))
+        is_date = dict(rows.dtypes)[self.dated_by] == "date"
+        day = F.col(self.dated_by) if is_date else utc_date(self.dated_by)
+        return F.coalesce(F.unix_date(day), F.lit(0))
 
     def _without(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return join_groups(rows, changes.select(*self.keys), self.keys, "left_anti")
 
-    def _revisions(self) -> list[str]:
-        return self.folder.names("revision=")
-
-    def _live_revisions(self) -> list[Folder]:
-        names = self._revisions()
-        last_full = max(
-            (i for i, name in enumerate(names) if name.split("-")[1] == "full"), default=0
-        )
-        return [self.folder / name for name in names[last_full:]]
-
-
-def _is_among(rows: DataFrame, column: str) -> Column:
-    """A filter on the values that a column has in ``rows``; always true if they are too many."""
-    # Fetched as text, since Python has no date for some that a broken clock can state.
-    found = rows.select(F.col(column).cast("string")).distinct().take(MAX_LISTED_PARTITIONS + 1)
-    if len(found) > MAX_LISTED_PARTITIONS:
-        return F.lit(True)
-    data_type = rows.schema[column].dataType
-    return F.col(column).isin([F.lit(text).cast(data_type) for (text,) in found])
+    def _revisions(self) -> list[Revision]:
+        return list(map(Revision.parse, self.folder.names("revision=")))
+
+    def _folders(self, revisions: Sequence[Revision], kind: str) -> list[Folder]:
+        return [self.folder / each.folder_name for each in revisions if each.kind == kind]
+
+    def _deltas(self, revisions: Sequence[Revision]) -> list[Revision]:
+        return list(takewhile(lambda revision: revision.kind == "delta", reversed(revisions)))

@@ -37,12 +37,17 @@ def machine_state_table(folder: Folder) -> KeyedTable:
 
 def daily_quality_table(folder: Folder) -> KeyedTable:
     """The daily quality mart as a stream maintains it."""
-    return KeyedTable(folder, keys=DAILY_KEY)
+    return KeyedTable(folder, keys=DAILY_KEY, dated_by="observation_date")
 
 
 def span_table(folder: Folder) -> KeyedTable:
     """The spans in which machines were heard, each with the silence after it."""
-    return KeyedTable(folder, keys=("machine_id", "silent_since"))
+    return KeyedTable(folder, keys=("machine_id", "silent_since"), dated_by="silent_since")
+
+
+def history_table(folder: Folder) -> AppendTable:
+    """The readings that an excursion watch remembers."""
+    return AppendTable(folder, partition_by=("event_date",))
 
 
 def start_machine_states(readings: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
