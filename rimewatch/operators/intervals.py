@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimewatch.operators.ordered import with_running
+from rimewatch.operators.ordered import with_previous, with_running
 from rimewatch.operators.slicing import Ordering
 
 
@@ -29,3 +29,13 @@ def union_boundaries(intervals: DataFrame, keys: Sequence[str], start: str, end:
     return counted.where(covered_before != covered_after).select(
         *keys, "at", covered_after.alias("opens")
     )
+
+
+def stretches(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """Each key's covered times and the gaps between: ``since``, ``until`` and ``is_covered``."""
+    boundaries = union_boundaries(intervals, keys, start, end)
+    return (
+        with_previous(boundaries, Ordering(keys, ("at",)), "since", F.col("at"))
+        .where(F.col("since").isNotNull())
+        .select(*keys, "since", F.col("at").alias("until"), (~F.col("opens")).alias("is_covered"))
+    )

@@ -12,7 +12,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rimewatch.functions.times import MICROS_PER_SECOND, add_seconds, period_number
-from rimewatch.operators.slicing import IS_FIRST, IS_LAST, SLICE, Ordering, sliced, up_to_row
+from rimewatch.operators.slicing import (
+    INNER_SLICE,
+    IS_FIRST,
+    IS_LAST,
+    SLICE,
+    Ordering,
+    sliced,
+    up_to_row,
+    with_inner_slice,
+)
 
 
 def with_running(
@@ -67,7 +76,11 @@ def with_previous(rows: DataFrame, ordering: Ordering, name: str, value: Column)
         }
     )
     across_cut = F.when(F.col(IS_FIRST), F.lag(value).over(ordering.across_slices()))
-    return lagged.withColumn(name, F.coalesce(name, across_cut)).drop(SLICE, IS_FIRST, IS_LAST)
+    return (
+        with_inner_slice(lagged)
+        .withColumn(name, F.coalesce(name, across_cut))
+        .drop(SLICE, IS_FIRST, IS_LAST, INNER_SLICE)
+    )
 
 
 def with_trailing_sums(

@@ -8,7 +8,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rimewatch.functions.times import MICROS_PER_SECOND, micros_between
-from rimewatch.operators.slicing import IS_FIRST, IS_LAST, SLICE, Ordering, sliced, up_to_row
+from rimewatch.operators.slicing import (
+    IS_FIRST,
+    IS_LAST,
+    SLICE,
+    Ordering,
+    sliced,
+    up_to_row,
+    with_inner_slice,
+)
 
 RUN_COLUMNS = ("previous_time", "next_time", "starts_run", "run_number", "run_started_at")
 
@@ -30,7 +38,7 @@ def flagged_runs(
         {name: F.when(F.col(_FLAGGED), F.col(name)) for name in payload}
     )
     local = _runs_inside_slices(sliced(light, ordering), ordering, max_gap_seconds)
-    stitched = _stitch_slice_ends(local, ordering, max_gap_seconds)
+    stitched = _stitch_slice_ends(with_inner_slice(local), ordering, max_gap_seconds)
     return _continue_from_first_row(stitched, ordering).select(*rows.columns, *RUN_COLUMNS)
 
 

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from rimewatch.functions.times import period_number
 from rimewatch.session import input_bytes, materialize
 
-# Working columns: a row's slice, and whether the row is at one of its ends.
+# Working columns: a row's slice, whether the row is at one of its ends, and its slice if it is not.
 SLICE = "_slice"
 IS_FIRST = "_is_first"
 IS_LAST = "_is_last"
+INNER_SLICE = "_inner_slice"
 
-SLICE_SECONDS = 300
+SLICE_SECONDS = 3_600
 
 # The most rows that one task should sort for one key.
 MAX_ROWS_SETTING = "spark.rimewatch.slices.maxRows"
@@ -26,12 +27,13 @@ DEFAULT_UNCHECKED_BYTES = 2**30
 
 _SAMPLED_ROWS_PER_FULL_SLICE = 128
 _MAX_CUTS = 100_000
+_THINNING_SEED = 2**31
 _BANDS_PER_LOG_UNIT = 256
 _LOG_OF_LARGEST_DOUBLE = 710.0
 
 
 def time_band(instant: Column) -> Column:
-    """The five-minute period of an instant."""
+    """The hour of an instant."""
     return period_number(instant, SLICE_SECONDS)
 
 
@@ -64,8 +66,12 @@ class Ordering:
 
     def across_slices(self) -> WindowSpec:
         """Lines up the first and last rows of a key's slices; other rows stay with their slice."""
-        inner_slice = F.when(~F.col(IS_FIRST) & ~F.col(IS_LAST), F.col(SLICE))
-        return Window.partitionBy(*self.keys, inner_slice).orderBy(SLICE, IS_LAST)
+        return Window.partitionBy(*self.keys, INNER_SLICE).orderBy(SLICE, IS_LAST)
+
+
+def with_inner_slice(rows: DataFrame) -> DataFrame:
+    """Prepare rows for ``across_slices``. As a column, it lets several windows share a shuffle."""
+    return rows.withColumn(INNER_SLICE, F.when(~F.col(IS_FIRST) & ~F.col(IS_LAST), F.col(SLICE)))
 
 
 def up_to_row(window: WindowSpec) -> WindowSpec:
@@ -100,9 +106,11 @@ def _evened_out(banded: DataFrame, ordering: Ordering, max_rows: int) -> DataFra
     if not sampled_rows:
         return banded
 
-    step = math.ceil(max(share * max_rows / 2, sampled_rows / _MAX_CUTS))
+    # A sample that would give too many cuts is thinned, which also bounds what one task sorts.
+    step = math.ceil(share * max_rows / 2)
     stored_cuts = materialize(
-        sample.join(uneven, "key", "left_semi")
+        sample.sample(min(1.0, step * _MAX_CUTS / sampled_rows), seed=_THINNING_SEED)
+        .join(uneven, "key", "left_semi")
         .withColumn("number", F.row_number().over(Window.partitionBy("key").orderBy("place")))
         .where(F.col("number") % step == 0)
         .agg(F.sort_array(F.collect_list("place")).alias("cuts"))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rimewatch.functions.times import seconds_between
+from rimewatch.functions.times import period_number, seconds_between
 from rimewatch.operators import ordered, slicing
 from rimewatch.operators.asof import with_latest_observation
 from rimewatch.operators.runs import flagged_runs
@@ -16,7 +16,8 @@ from tests.support.builders import at, table
 from tests.support.comparison import assert_same_rows, by_key, records
 
 SCHEMA = "id int, key string, time timestamp, flag boolean, value int"
-SEQUENCE = Ordering(("key",), ("time", "id"))
+# Narrow bands put a cut between most rows of the sparser keys.
+SEQUENCE = Ordering(("key",), ("time", "id"), band=lambda time: period_number(time, 300))
 
 
 @pytest.fixture(scope="module")
