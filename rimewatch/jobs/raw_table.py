@@ -5,8 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rimewatch.functions.times import utc_date
+from rimewatch.operators.joins import without_keys
+from rimewatch.operators.rows import first_per_key
 from rimewatch.plans.messages import (
     LOG_ORDER,
     NO_MACHINE_SIGNAL,
@@ -17,6 +20,7 @@ from rimewatch.plans.messages import (
 )
 from rimewatch.plans.repairs import repaired_readings
 from rimewatch.session import cached, materialize
+from rimewatch.sources.catalog import SCHEMAS, read_path
 from rimewatch.sources.folders import Folder
 from rimewatch.sources.tables import AppendTable, VersionedTable, new_change_name
 
@@ -43,7 +47,21 @@ def with_event_date(readings: DataFrame) -> DataFrame:
 def raw_table(folder: Folder, history: DataFrame | None = None) -> AppendTable:
     """The raw table in a folder, optionally continuing readings stored elsewhere."""
     dated_history = None if history is None else with_event_date(history)
-    return AppendTable(folder, partition_by=("event_date",), history=dated_history)
+    return AppendTable(folder, ("event_date",), dated_history, unique_key="raw_hash")
+
+
+def repair_table(raw: AppendTable) -> AppendTable:
+    """The repairs behind each reading that a replay put into the raw table, by ``raw_hash``."""
+    return AppendTable(raw.folder / "_audit" / "repairs")
+
+
+def dated_readings(folder: Folder) -> DataFrame:
+    """The readings of a raw table, or of any Parquet table of them, with their ``event_date``."""
+    raw = raw_table(folder)
+    if raw.has_loads():
+        columns = StructType.fromDDL(SCHEMAS["sensor_readings"]).names
+        return raw.read().select(*columns, "event_date")
+    return with_event_date(read_path(folder.spark, folder.path, "sensor_readings"))
 
 
 def insert_readings(
@@ -60,48 +78,45 @@ def insert_readings(
     the message's bytes. A copy is then looked for on its own day only, not in the whole table.
     """
     keys = ["raw_hash", "event_date"] if trust_hashes else ["raw_hash"]
-    position = [
-        F.col(column) if column in readings.columns else F.lit(None).cast(data_type).alias(column)
-        for column, data_type in _LOG_POSITION_TYPES.items()
-    ]
-    stamped = readings.select(*READING_COLUMNS, F.current_timestamp().alias("loaded_at"), *position)
-    return raw.insert_unseen(with_event_date(stamped), keys, first_by, name, row_bound)
+    return raw.insert_unseen(_stamped(readings), keys, first_by, name, row_bound)
 
 
 def load_journal(journal: DataFrame, raw: AppendTable, rejects: VersionedTable) -> JournalLoad:
     """Insert the journal's machine signals that the raw table lacks.
 
-    Rows that are no machine signal are ignored; those with an unfit value go to ``rejects``.
+    Rows whose hash is stored count as duplicates and are not even parsed. Of the others, those that
+    are no machine signal are ignored, and those with an unfit value go to ``rejects``.
     """
-    with cached(journal_readings(journal)) as readings:
+    row_count = journal.count()
+    with cached(journal_readings(_unseen(journal, raw, row_count))) as readings:
         counts = dict(readings.groupBy("reject_reason").count().collect())
-        accepted_count = counts.get(None, 0)
         unfit = readings.where(F.col("reject_reason") == UNFIT_VALUE)
         rejects.replace(
             unfit.select("source_event_id", "raw_hash", "payload_json", "reject_reason")
         )
-        inserted = insert_readings(
-            raw, accepted(readings), ["source_event_id"], new_change_name(), accepted_count
-        )
+        firsts = first_per_key(accepted(readings), ["raw_hash"], ["source_event_id"])
+        inserted = raw.append(_stamped(firsts), new_change_name())
     inserted_count = inserted.count()
-    return JournalLoad(
-        inserted,
-        inserted_count,
-        duplicate_count=accepted_count - inserted_count,
-        ignored_count=counts.get(NO_MACHINE_SIGNAL, 0),
-        rejected_count=counts.get(UNFIT_VALUE, 0),
-    )
+    ignored_count, rejected_count = counts.get(NO_MACHINE_SIGNAL, 0), counts.get(UNFIT_VALUE, 0)
+    duplicate_count = row_count - inserted_count - ignored_count - rejected_count
+    return JournalLoad(inserted, inserted_count, duplicate_count, ignored_count, rejected_count)
 
 
-def replay_dead_letters(dead_letters: DataFrame, raw: AppendTable) -> DataFrame:
+def replay_dead_letters(
+    dead_letters: DataFrame, raw: AppendTable, guess_event_times: bool = False
+) -> DataFrame:
     """Repair dead letters and insert those whose hash is unseen; safe to run again.
 
     Returns one row per dead letter with its repairs and its ``outcome``: inserted, duplicate or
-    unrepairable. The dead letters themselves stay where they are, as the record of the incident.
+    unrepairable. The repairs enter the ``repair_table`` before their readings are stored, so none
+    is ever without its trace. The dead letters stay where they are, as the record of the incident.
     """
-    readings = materialize(repaired_readings(dead_letters))
-    repaired = readings.where("is_repaired")
-    inserted = insert_readings(raw, repaired, LOG_ORDER, new_change_name(), repaired.count())
+    readings = materialize(repaired_readings(dead_letters, guess_event_times))
+    firsts = first_per_key(readings.where("is_repaired"), ["raw_hash"], LOG_ORDER)
+    unseen, name = materialize(_unseen(firsts, raw, readings.count())), new_change_name()
+    traces = unseen.select("raw_hash", "repairs", "detail", *LOG_ORDER)
+    repair_table(raw).insert_unseen(traces, ["raw_hash", *LOG_ORDER], LOG_ORDER, name)
+    inserted = raw.append(_stamped(unseen), name)
     outcome = F.when(~F.col("is_repaired"), "unrepairable").otherwise(
         F.coalesce("outcome", F.lit("duplicate"))
     )
@@ -116,3 +131,36 @@ def replay_dead_letters(dead_letters: DataFrame, raw: AppendTable) -> DataFrame:
         "repairs",
         outcome.alias("outcome"),
     )
+
+
+def storage_report(raw: AppendTable) -> DataFrame:
+    """Per event date: what the loads brought, from how many of them, and how many files hold it."""
+    return (
+        raw.with_origins()
+        .groupBy("event_date")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("raw_hash").alias("hash_count"),
+            F.sum(F.octet_length("payload_json")).alias("payload_bytes"),
+            F.max("loaded_at").alias("last_loaded_at"),
+            F.count_distinct("load").alias("merged_load_count"),
+            F.count_distinct("file").alias("file_count"),
+        )
+    )
+
+
+def _unseen(rows: DataFrame, raw: AppendTable, row_bound: int) -> DataFrame:
+    if not raw.exists():
+        return rows
+    return without_keys(rows, raw.known_keys(rows, ["raw_hash"], row_bound))
+
+
+def _stamped(readings: DataFrame) -> DataFrame:
+    """Readings in the shape of the raw table, loaded now."""
+    position = [
+        F.col(column) if column in readings.columns else F.lit(None).cast(data_type).alias(column)
+        for column, data_type in _LOG_POSITION_TYPES.items()
+    ]
+    return with_event_date(
+        readings.select(*READING_COLUMNS, F.current_timestamp().alias("loaded_at"), *position)
+    )

@@ -29,8 +29,12 @@ _DECIMAL_COMMA = r"^(-?\d+),(\d{1,2})$"
 _ASSET = JsonFields("asset_json", texts=("asset_id",))
 
 
-def repaired_readings(dead_letters: DataFrame) -> DataFrame:
-    """Each dead letter as a typed reading, with the ``repairs`` applied and ``is_repaired``."""
+def repaired_readings(dead_letters: DataFrame, guess_event_times: bool = False) -> DataFrame:
+    """Each dead letter as a typed reading, with the ``repairs`` applied and ``is_repaired``.
+
+    With ``guess_event_times``, the receipt stands in for an unreadable event time. A reading
+    can be days late, so that may split or confirm the wrong excursion.
+    """
     records = dead_letters.withColumnsRenamed(
         {f"source_{part}": f"kafka_{part}" for part in ("topic", "partition", "offset")}
     )
@@ -45,6 +49,8 @@ def repaired_readings(dead_letters: DataFrame) -> DataFrame:
 
     fields = ENVELOPE_COLUMNS | PAYLOAD_COLUMNS
     stand_ins = _stand_ins()
+    if guess_event_times:
+        stand_ins["event_time"] = F.coalesce(ENVELOPE_COLUMNS["received_at"].value(), "appended_at")
     was_dropped = {name: PAYLOAD.is_set(name) & F.col(name).isNull() for name in MEASURE_TYPES}
     applied = {
         "replaced_invalid_bytes": (F.col("detail") == INVALID_JSON) & is_json(text),
@@ -89,7 +95,6 @@ def _stand_ins() -> dict[str, Column]:
     return {
         **{name: F.lit(value) for name, value in ENVELOPE_DEFAULTS.items()},
         "received_at": F.col("appended_at"),
-        "event_time": F.coalesce(ENVELOPE_COLUMNS["received_at"].value(), "appended_at"),
         "machine_id": _ASSET.scalar_text("asset_id"),
         **with_decimal_point,
     }
