@@ -1,29 +1,27 @@
 """Keeping a stored table of episodes equal to a full rebuild as readings arrive, however late."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rimewatch.functions.times import minutes_between, utc_date
+from rimewatch.functions.times import minutes_between
 from rimewatch.jobs.raw_table import with_event_date
-from rimewatch.operators.joins import broadcast_if_measured_small
-from rimewatch.plans.excursions import (
-    EPISODE_SPLIT,
-    episode_changes,
-    episodes,
-    episodes_from,
-    outdated_episodes,
-    restart_points,
-)
-from rimewatch.plans.readings import qualify
+from rimewatch.operators.joins import broadcast_if_measured_small, differences, join_groups
+from rimewatch.operators.rows import is_among
+from rimewatch.plans import episode_updates as updates
+from rimewatch.plans.excursions import EPISODE_SPLIT, episode_changes, episodes
+from rimewatch.plans.readings import eligible, qualify
 from rimewatch.session import materialize
 from rimewatch.sources.folders import Folder
-from rimewatch.sources.tables import KeyedTable
+from rimewatch.sources.tables import KeyedTable, VersionedTable
 
 ON_TIME_MINUTES = 15
 
+# How many days ahead a machine's next reading is looked for, before all later days are searched.
+_SEARCH_DAYS = (1, 7)
+
 
 @dataclass(frozen=True)
 class EpisodeUpdate:
@@ -44,7 +42,7 @@ class EpisodeUpdate:
 
 def episode_table(folder: Folder) -> KeyedTable:
     """A table of episodes, each identified by its first reading."""
-    return KeyedTable(folder, keys=("first_raw_hash",))
+    return KeyedTable(folder, keys=("first_raw_hash",), dated_by="excursion_started_at")
 
 
 def plan_update(
@@ -56,18 +54,23 @@ def plan_update(
 ) -> EpisodeUpdate:
     """What the ``arrivals`` change in the table; ``readings`` are all readings, with these.
 
-    Only the tail of each affected machine is recomputed, and ``event_date`` partitions before the
-    earliest tail are not read.
+    Only the ``event_date`` partitions of the arrivals and of the runs that they touch are read,
+    however old an arrival is, and those up to the next reading if one ends its day out of range.
     """
     if not table.exists():
         return EpisodeUpdate(None, episodes(qualify(readings, rules), split_by))
-    stored = table.read()
-    restarts = materialize(restart_points(stored, qualify(arrivals, rules)))
-    first_day = restarts.agg(F.unix_date(utc_date(F.min("restart.time")))).first()[0]
-    recent = readings.where(F.col("event_date") >= F.date_from_unix_date(F.lit(first_day)))
-    restarts = broadcast_if_measured_small(restarts)
-    current = episodes_from(qualify(recent, rules), restarts, split_by)
-    return EpisodeUpdate(outdated_episodes(stored, restarts), current)
+    stored, monitored = table.read(), eligible(qualify(readings, rules))
+    spans = _lookup(updates.arrival_spans(qualify(arrivals, rules)))
+    settled = _lookup(updates.settled_run_counts(stored, spans))
+    outdated = materialize(updates.unsettled_episodes(stored, settled))
+    days = _lookup(updates.days_to_read(spans, updates.touched_runs(outdated, spans)))
+    nearby = monitored.where(is_among(days, "event_date")).join(days, days.columns, "semi")
+
+    followers = outdated.select("machine_id", F.col("followed_at").alias("event_time"))
+    for found in _next_readings(monitored, updates.open_ends(nearby, spans)):
+        followers = followers.union(found)
+    recomputed = materialize(episodes(updates.with_followers(nearby, followers, days), split_by))
+    return EpisodeUpdate(outdated, updates.renumbered(outdated, recomputed, spans, settled))
 
 
 def is_late() -> Column:
@@ -78,13 +81,52 @@ def is_late() -> Column:
 def merge_readings(
     raw: DataFrame, is_new: Column, rules: DataFrame, table: KeyedTable
 ) -> DataFrame:
-    """Bring a table of episodes up to date with the readings that are new to it.
+    """Bring a table of episodes up to date, so that it equals a full rebuild.
 
-    A missing table is first built from the other readings. Returns the episodes that the merge
+    A missing table is first built from the readings that are not ``is_new``. Each merge notes
+    how many readings each day has, and the next takes the days that have grown as new as well, so
+    no delivery is overlooked, whatever its ``loaded_at``. Returns the episodes that the merge
     inserted, updated or deleted, so nothing when it is repeated.
     """
+    readings = raw if "event_date" in raw.columns else with_event_date(raw)
+    day_sizes = materialize(readings.groupBy("event_date").count())
+    merged_sizes = VersionedTable(table.folder / "_progress" / "day_sizes")
     if not table.exists():
-        table.upsert(episodes(qualify(raw.where(~is_new), rules)))
-    before = table.read()
-    plan_update(table, with_event_date(raw), raw.where(is_new), rules).apply(table)
-    return episode_changes(before, table.read())
+        table.upsert(episodes(qualify(readings.where(~is_new), rules)))
+    else:
+        known_sizes = merged_sizes.read() if merged_sizes.versions() else day_sizes.limit(0)
+        is_new |= is_among(differences(known_sizes, day_sizes, ["event_date"]), "event_date")
+    planned = plan_update(table, readings, readings.where(is_new), rules)
+    update = EpisodeUpdate(planned.outdated, materialize(planned.current))
+    update.apply(table)
+    merged_sizes.replace(day_sizes)
+    return episode_changes(update.outdated, update.current)
+
+
+def _lookup(rows: DataFrame) -> DataFrame:
+    return broadcast_if_measured_small(materialize(rows))
+
+
+def _next_readings(monitored: DataFrame, ends: DataFrame) -> Iterator[DataFrame]:
+    """The machine and time of the first reading after each of these days, searching outward."""
+    for reach in (*_SEARCH_DAYS, None):
+        ends = _lookup(ends.withColumnRenamed("event_date", "end_date"))
+        first_end = ends.agg(F.unix_date(F.min("end_date"))).first()[0]
+        if first_end is None:
+            return
+        later = monitored.where(F.col("event_date") > F.date_from_unix_date(F.lit(first_end)))
+        days_on = F.datediff("event_date", "end_date")
+        is_in_reach = days_on > 0
+        if reach:
+            steps = ends.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(reach))))
+            reached = steps.select(F.date_add("end_date", F.col("step")).alias("event_date"))
+            later = later.where(is_among(reached, "event_date"))
+            is_in_reach &= days_on <= reach
+        found = materialize(
+            join_groups(later, ends, ["machine_id"])
+            .where(is_in_reach)
+            .groupBy(*ends.columns)
+            .agg(F.min("event_time").alias("event_time"))
+        )
+        yield found.select("machine_id", "event_time")
+        ends = ends.join(found, ends.columns, "anti")

@@ -17,11 +17,10 @@ from rimewatch.functions.times import (
     minutes_between,
     seconds_between,
 )
-from rimewatch.operators.joins import broadcast_if_measured_small, differences, join_groups
+from rimewatch.operators.joins import broadcast_if_small, differences
 from rimewatch.operators.runs import flagged_runs, followed_at
 from rimewatch.operators.slicing import Ordering
 from rimewatch.plans.readings import eligible, is_out_of_range
-from rimewatch.session import materialize
 
 MAX_GAP_SECONDS = 300
 CONFIRMING_ALARM = "TEMP_EXCURSION"
@@ -91,7 +90,7 @@ def episodes(
             degree_minutes(F.sum(exposure)).alias("excursion_degree_minutes"),
             F.min("temperature_c").alias("minimum_temperature_c"),
             F.max("temperature_c").alias("maximum_temperature_c"),
-            F.min(_place("event_time", "raw_hash"))["hash"].alias("first_raw_hash"),
+            F.min(F.struct("event_time", "raw_hash"))["raw_hash"].alias("first_raw_hash"),
             followed_at().alias("followed_at"),
             *extra_measures,
         )
@@ -114,7 +113,7 @@ def audit_trail(qualified: DataFrame, batches: DataFrame) -> DataFrame:
     products = batches.select("batch_id", "product_code")
     return (
         excursion_readings(qualified)
-        .join(products, "batch_id", "left")
+        .join(broadcast_if_small(products), "batch_id", "left")
         .select(
             "raw_hash",
             "source_event_id",
@@ -133,59 +132,6 @@ def audit_trail(qualified: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
-def restart_points(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """For each machine with new readings, where its stored episodes stop being certain.
-
-    That is the earliest new reading, or the start of an earlier run which it may extend, split or
-    close: one that no stored reading had followed by then. ``restart`` is that place in the
-    machine's sequence and ``settled_runs`` the number of runs before it.
-    """
-    earliest = materialize(
-        eligible(arrivals)
-        .groupBy("machine_id")
-        .agg(F.min(_place("event_time", "raw_hash")).alias("arrival"))
-    )
-    was_followed = F.coalesce(F.col("followed_at") < F.col("arrival.time"), F.lit(False))
-    runs = (
-        join_groups(stored, broadcast_if_measured_small(earliest), ["machine_id"])
-        .groupBy("machine_id", "excursion_number")
-        .agg(F.min(_first_place()).alias("start"), F.bool_and(was_followed).alias("is_settled"))
-    )
-    unsettled_start = F.when(~F.col("is_settled"), F.col("start"))
-    return (
-        runs.unionByName(earliest, allowMissingColumns=True)
-        .groupBy("machine_id")
-        .agg(
-            F.min(F.coalesce("arrival", unsettled_start)).alias("restart"),
-            F.count_if("is_settled").alias("settled_runs"),
-        )
-    )
-
-
-def outdated_episodes(stored: DataFrame, restarts: DataFrame) -> DataFrame:
-    """The stored episodes from each machine's restart point on."""
-    return (
-        join_groups(stored, restarts, ["machine_id"])
-        .where(_first_place() >= F.col("restart"))
-        .select(*stored.columns)
-    )
-
-
-def episodes_from(
-    qualified: DataFrame, restarts: DataFrame, split_by: Sequence[str] = EPISODE_SPLIT
-) -> DataFrame:
-    """The episodes from each machine's restart point on, numbered as a full rebuild would."""
-    tail = join_groups(qualified, restarts, ["machine_id"]).where(
-        _place("event_time", "raw_hash") >= F.col("restart")
-    )
-    settled_runs = F.max("settled_runs").alias("settled_runs")
-    return (
-        episodes(tail, split_by, extra_measures=[settled_runs])
-        .withColumn("excursion_number", F.col("excursion_number") + F.col("settled_runs"))
-        .drop("settled_runs")
-    )
-
-
 def episode_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The episodes that were inserted, deleted, or updated to another end or reading count."""
     compared = (
@@ -209,12 +155,3 @@ def episode_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         F.col("old.reading_count").alias("old_reading_count"),
         F.col("new.reading_count").alias("new_reading_count"),
     )
-
-
-def _place(time: str, raw_hash: str) -> Column:
-    """A reading's place in its machine's sequence, as one comparable value."""
-    return F.struct(F.col(time).alias("time"), F.col(raw_hash).alias("hash"))
-
-
-def _first_place() -> Column:
-    return _place("excursion_started_at", "first_raw_hash")
