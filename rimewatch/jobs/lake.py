@@ -1,42 +1,61 @@
 """The lake: payloads exported as JSON Lines, and the daily metrics computed from those files."""
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from rimewatch.functions.strict_json import json_line
-from rimewatch.operators.ordered import with_position
 from rimewatch.operators.rows import gathered_by
-from rimewatch.operators.slicing import Ordering
+from rimewatch.operators.slicing import up_to_row
 from rimewatch.plans.lake import accounted_daily_metrics
 from rimewatch.session import materialize
 from rimewatch.sources.files import read_json_lines, write_evidence
 from rimewatch.sources.folders import Folder
 from rimewatch.sources.tables import VersionedTable
 
+logger = logging.getLogger(__name__)
+
 EXPORT_ORDER = ("event_time", "raw_hash")
 EVIDENCE_SAMPLE_ROWS = 5
 # Spark numbers files with five digits; beyond that their names would no longer sort in order.
 MAX_EXPORT_FILES = 100_000
-
-
-def export_lines(raw: DataFrame) -> DataFrame:
-    """The lines of the export with their numbers, and the reading that each stems from."""
-    lines = raw.select("raw_hash", "event_time", json_line(F.col("payload_json")).alias("line"))
-    numbered = with_position(lines, Ordering((), EXPORT_ORDER), "line_number")
-    return numbered.select("line_number", *lines.columns)
+# The low bits of an increasing id count the rows of a partition.
+_PLACE_BITS = 33
 
 
 def export_payloads(raw: DataFrame, export: VersionedTable, in_event_order: bool = True) -> int:
-    """Publish all payloads as JSON Lines, and return how many there are.
+    """Publish all payloads as JSON Lines, and return how many lines were written.
 
     The sort is partitioned by range, so the files continue each other in the order of their names.
     A reader that only aggregates needs no order, and its export then needs no shuffle.
     """
-    staged = export.folder.staging()
-    readings = _in_file_order(raw) if in_event_order else raw
-    readings.select(json_line(F.col("payload_json"))).write.text(staged.path)
-    export.publish(staged)
-    return raw.count()
+    return _publish_lines(lines_in_order(raw) if in_event_order else _lines(raw), export)
+
+
+def export_with_listing(raw: DataFrame, export: VersionedTable) -> DataFrame:
+    """Publish all payloads in event order, and return each line with its number and reading.
+
+    Files and numbers come from one stored sort, so they cannot disagree.
+    """
+    lines = materialize(lines_in_order(raw).withColumn("place", F.monotonically_increasing_id()))
+    logger.info("exported %d lines", _publish_lines(lines, export))
+    placed = lines.withColumn("file", F.shiftright("place", _PLACE_BITS))
+    lines_before = F.sum("count").over(up_to_row(Window.orderBy("file"))) - F.col("count")
+    files = placed.groupBy("file").count().withColumn("lines_before", lines_before)
+    line_number = F.col("lines_before") + F.col("place") % 2**_PLACE_BITS + 1
+    return placed.join(F.broadcast(files), "file").select(
+        line_number.alias("line_number"), "raw_hash", "event_time", "line"
+    )
+
+
+def lines_in_order(raw: DataFrame) -> DataFrame:
+    """Each reading's line, sorted into at most ``MAX_EXPORT_FILES`` consecutive partitions."""
+    readings = raw.select(*EXPORT_ORDER, "payload_json")
+    if int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= MAX_EXPORT_FILES:
+        return _lines(readings.orderBy(*EXPORT_ORDER))
+    ranges = readings.repartitionByRange(MAX_EXPORT_FILES, *EXPORT_ORDER)
+    return _lines(ranges.sortWithinPartitions(*EXPORT_ORDER))
 
 
 def run_daily_metrics(lines: Folder, output: VersionedTable, evidence: Folder) -> DataFrame:
@@ -72,8 +91,12 @@ def run_daily_metrics(lines: Folder, output: VersionedTable, evidence: Folder) -
     return stored
 
 
-def _in_file_order(raw: DataFrame) -> DataFrame:
-    if int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= MAX_EXPORT_FILES:
-        return raw.orderBy(*EXPORT_ORDER)
-    ranges = raw.repartitionByRange(MAX_EXPORT_FILES, *EXPORT_ORDER)
-    return ranges.sortWithinPartitions(*EXPORT_ORDER)
+def _lines(raw: DataFrame) -> DataFrame:
+    return raw.select(*EXPORT_ORDER, json_line(F.col("payload_json")).alias("line"))
+
+
+def _publish_lines(lines: DataFrame, export: VersionedTable) -> int:
+    staged, written = export.folder.staging(), Observation()
+    lines.select("line").observe(written, F.count("*").alias("lines")).write.text(staged.path)
+    export.publish(staged)
+    return written.get["lines"]

@@ -4,7 +4,7 @@ This path uses no rule table: it applies the fixed cold-chain range and skips pa
 numeric temperature, where the warehouse counts those as compliant.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimewatch.functions.numbers import rounded_ratio
@@ -39,6 +39,10 @@ LAKE_LINE = JsonFields(
     values=("temperature_c", "humidity_pct"),
 )
 
+# A temperature is read as the first of these that holds it; one from 1e28 on only as a double.
+_FINE_TYPE = "decimal(37,24)"
+_WIDE_TYPE = "decimal(38,10)"
+
 
 def daily_metrics(lines: DataFrame) -> DataFrame:
     """Compliance, mean temperature and worst deviation per day, site, zone and room."""
@@ -54,8 +58,13 @@ def accounted_daily_metrics(lines: DataFrame) -> DataFrame:
     line = F.col("payload_json")
     may_be_cold = any_of(line.contains(sign) for sign in (*COLD_MACHINE_TYPES, "\\u"))
     parsed = LAKE_LINE.parse(lines.select(F.when(may_be_cold, line).alias("payload_json")))
-    fields = parsed.withColumn("temperature", LAKE_LINE.number("temperature_c"))
-    temperature = F.col("temperature")
+    temperature, fine = F.col("temperature"), F.col("fine")
+    fields = parsed.withColumns(
+        {
+            "temperature": LAKE_LINE.number("temperature_c"),
+            "fine": LAKE_LINE.decimal("temperature_c", _FINE_TYPE),
+        }
+    ).withColumn("wide", F.when(fine.isNull(), LAKE_LINE.decimal("temperature_c", _WIDE_TYPE)))
     is_eligible = F.coalesce(
         is_cold_machine(LAKE_LINE.text("machine_type")) & temperature.isNotNull(), F.lit(False)
     )
@@ -66,25 +75,19 @@ def accounted_daily_metrics(lines: DataFrame) -> DataFrame:
     readings = fields.select(
         is_eligible.alias("is_eligible"),
         *(F.when(is_eligible, value).alias(name) for name, value in grain.items()),
-        "temperature",
-        temperature.try_cast("decimal(26,18)").alias("exact"),
-        range_status(temperature, COLD_MIN_C, COLD_MAX_C).alias("temperature_status"),
-    )
-
-    # Sums are exact decimals, unless a group holds a value too absurd for them.
-    all_exact = F.count("exact") == F.count("*")
-    average = F.when(all_exact, rounded_ratio(F.sum("exact"), F.count("*"), 3)).otherwise(
-        F.round(F.avg(temperature), 3)
-    )
-    exact_deviation, rough_deviation = (
-        F.round(F.max(range_deviation(value, COLD_MIN_C, COLD_MAX_C)), 3).cast("double")
-        for value in (F.col("exact"), temperature)
+        *_addends(),
+        F.when(fine.isNull(), range_status(temperature, COLD_MIN_C, COLD_MAX_C))
+        .otherwise(range_status(fine, COLD_MIN_C, COLD_MAX_C))
+        .alias("temperature_status"),
+        F.when(fine.isNull(), _deviation(temperature))
+        .otherwise(_deviation(fine))
+        .alias("deviation"),
     )
     return readings.groupBy("is_eligible", *grain).agg(
         F.count("*").alias("line_count"),
         *compliance_measures(),
-        average.alias("average_temperature_c"),
-        F.when(all_exact, exact_deviation).otherwise(rough_deviation).alias("maximum_deviation_c"),
+        _mean_of_addends().alias("average_temperature_c"),
+        F.max("deviation").alias("maximum_deviation_c"),
     )
 
 
@@ -108,3 +111,28 @@ def reconcile(lake_metrics: DataFrame, daily_mart: DataFrame) -> DataFrame:
         .when(agree, "equal")
         .otherwise("different"),
     )
+
+
+def _deviation(temperature: Column) -> Column:
+    return F.round(range_deviation(temperature, COLD_MIN_C, COLD_MAX_C), 3).cast("double")
+
+
+def _addends() -> list[Column]:
+    """A temperature in parts that are summed apart, so that no large value swallows a small one."""
+    readings = F.col("fine"), F.col("wide")
+    wholes = (F.when(value < 0, F.ceil(value)).otherwise(F.floor(value)) for value in readings)
+    fraction = F.coalesce(*((value % 1).cast("decimal(25,24)") for value in readings))
+    return [
+        F.coalesce(*wholes, F.lit(0)).alias("whole"),
+        F.coalesce(fraction, F.lit(0).cast("decimal(1,0)")).alias("fraction"),
+        F.when(fraction.isNull(), F.col("temperature")).otherwise(0.0).alias("beyond"),
+    ]
+
+
+def _mean_of_addends() -> Column:
+    """Aggregate: the mean to three decimals. Only a total from 1e12 on is divided as a double."""
+    whole, fraction, beyond = map(F.sum, ("whole", "fraction", "beyond"))
+    count = F.count("*")
+    exact_total = F.when(beyond == 0, whole.try_cast("decimal(12,0)") + fraction)
+    large_total = beyond + whole.cast("double") + fraction.cast("double")
+    return F.coalesce(rounded_ratio(exact_total, count, 3), F.round(large_total / count, 3))
