@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rimewatch.functions.hashing import message_hash
 from rimewatch.functions.numbers import percent
 from rimewatch.functions.strict_json import JsonFields
-from rimewatch.functions.text import lenient_utf8, non_empty, starts_with_any, text_array
+from rimewatch.functions.text import lenient_utf8, non_empty
 from rimewatch.functions.times import (
     MICROS_PER_SECOND,
     SECONDS_PER_DAY,
@@ -20,10 +20,12 @@ from rimewatch.functions.times import (
     utc_midnight,
 )
 from rimewatch.operators.intervals import union_boundaries
+from rimewatch.operators.joins import BROADCAST_ROW_BYTES
 from rimewatch.operators.rows import spread_out
 from rimewatch.plans.messages import MACHINE_SIGNAL
+from rimewatch.session import materialize
 
-MAX_PROFILE_TERMS = 10_000
+TERM_KINDS = ("topic_prefix", "keyword", "signal_field", "supplier")
 # The event date under which messages that state none are filed.
 UNDATED = date(1970, 1, 1)
 RUN_COUNTS = ("stored_count", "duplicate_count", "ignored_count")
@@ -33,47 +35,60 @@ _IDENTITY = JsonFields("payload_text", texts=("machine_id", "asset_id", "timesta
 
 @dataclass(frozen=True)
 class SignalProfile:
-    """The word lists that a capture filters and classifies by; suppliers in order of priority."""
+    """The word lists that a capture filters and classifies by, as one row of arrays."""
 
-    topic_prefixes: tuple[str, ...]
-    keywords: tuple[str, ...]
-    signal_fields: tuple[str, ...]
-    suppliers: tuple[str, ...]
+    lists: DataFrame
 
     @classmethod
     def from_terms(cls, terms: DataFrame) -> "SignalProfile":
-        """Read the profile table. It is configuration, so an oversized one is refused."""
-        rows = terms.orderBy("term_order").take(MAX_PROFILE_TERMS + 1)
-        if len(rows) > MAX_PROFILE_TERMS:
-            raise ValueError(f"a signal profile may hold at most {MAX_PROFILE_TERMS} terms")
-        kinds = ("topic_prefix", "keyword", "signal_field", "supplier")
-        return cls(*(tuple(row.term for row in rows if row.term_kind == kind) for kind in kinds))
+        """Read the profile table, of any number of terms that together fit a broadcast."""
+        if (terms.agg(F.sum(F.octet_length("term"))).first()[0] or 0) > BROADCAST_ROW_BYTES:
+            raise ValueError("the signal profile is too large to be sent to every task")
+        entry = F.struct("term_order", "term", F.lower("term").alias("lowered"))
+        lists = (
+            F.sort_array(F.collect_list(F.when(F.col("term_kind") == kind, entry))).alias(kind)
+            for kind in TERM_KINDS
+        )
+        return cls(materialize(terms.agg(*lists)))
+
+    def entries(self, *kinds: str) -> Column:
+        """The terms of these kinds in list order, each as written and ``lowered``."""
+        return self.lists.select(F.concat(*kinds)).scalar()
+
+    def terms(self, kind: str) -> Column:
+        """The terms of one kind as written."""
+        return self.lists.select(F.col(kind)["term"]).scalar()
 
     def allows(self, topic: Column) -> Column:
         """Whether a capture keeps frames of this topic."""
-        return starts_with_any(topic, self.topic_prefixes)
+        starts = F.transform(F.sequence(F.lit(0), F.length(topic)), lambda end: F.left(topic, end))
+        return F.arrays_overlap(starts, self.terms("topic_prefix"))
 
 
 def journal_entries(frames: DataFrame, profile: SignalProfile) -> DataFrame:
     """The frames of allowed topics as journal rows, classified by the profile's words.
 
     Payloads are decoded leniently. One that is no JSON object with a key is kept in ``other_text``.
+    Of several suppliers named, the first in the profile's order counts.
     """
 
-    def found(terms: tuple[str, ...]) -> Column:
-        hits = (F.when(F.col("searched").contains(F.lower(F.lit(term))), term) for term in terms)
-        return F.array_except(F.array(*hits).cast("array<string>"), F.array(F.lit(None)))
+    def found(entries: str) -> Column:
+        return F.filter(entries, lambda entry: F.col("searched").contains(entry["lowered"]))["term"]
 
     heard = spread_out(frames.where(profile.allows(F.col("topic"))))
-    words = found(profile.keywords + profile.signal_fields)
+    search = {
+        "searched": F.lower(F.concat_ws(" ", "topic", "payload_text")),
+        "words": profile.entries("keyword", "signal_field"),
+        "suppliers": profile.entries("supplier"),
+    }
     matched = (
         _IDENTITY.parse(heard.withColumn("payload_text", lenient_utf8(F.col("payload"))))
-        .withColumn("searched", F.lower(F.concat_ws(" ", "topic", "payload_text")))
-        .withColumn("suppliers", F.slice(found(profile.suppliers), 1, 1))
-        .withColumn("matched_keywords", F.sort_array(F.array_union(words, "suppliers")))
+        .withColumns(search)
+        .withColumn("suppliers", F.slice(found("suppliers"), 1, 1))
+        .withColumn("matched_keywords", F.sort_array(F.array_union(found("words"), "suppliers")))
     )
     has_signal_field = _IDENTITY.is_object() & F.arrays_overlap(
-        F.json_object_keys("payload_text"), text_array(profile.signal_fields)
+        F.json_object_keys("payload_text"), profile.terms("signal_field")
     )
     stated_date = utc_date(parse_instant(_IDENTITY.text("timestamp")))
     return matched.select(

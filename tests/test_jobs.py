@@ -9,7 +9,7 @@ import pytest
 
 from rimewatch.jobs import archive, lake, ledger, reference_data, reports, warehouse
 from rimewatch.jobs.episode_table import episode_table, is_late, merge_readings
-from rimewatch.jobs.raw_table import load_journal, raw_table, replay_dead_letters
+from rimewatch.jobs.raw_table import load_journal, raw_table, repair_table, replay_dead_letters
 from rimewatch.plans.capture import SignalProfile
 from rimewatch.plans.excursions import episodes
 from rimewatch.plans.messages import dead_letters, screen_records
@@ -136,7 +136,7 @@ def test_replay_repairs_what_is_safe_and_never_doubles_a_reading(spark, folder,
             "restored_temperature_c,dropped_rpm",
         ),
         (envelope("h", payload(machine_id=None, asset_id="A7")), "inserted", "restored_machine_id"),
-        (envelope("i", payload(timestamp="clock not set")), "inserted", "restored_event_time"),
+        (envelope("i", payload(timestamp="clock not set")), "unrepairable", None),
         (envelope("j", payload(), without=["received_at"]), "inserted", "restored_received_at"),
         (envelope("a", payload(), mqtt_qos=None), "duplicate", "restored_qos"),
         (envelope("stored", payload()) + "]", "duplicate", "reread_leniently"),
@@ -157,10 +157,16 @@ def test_replay_repairs_what_is_safe_and_never_doubles_a_reading(spark, folder,
     outcomes = values(replay_dead_letters(letters, raw), "source_offset", "outcome", "repairs")
     assert [row[1:] for row in outcomes] == [case[1:] for case in cases]
     assert replay_dead_letters(letters, raw).where("outcome = 'inserted'").isEmpty()
-    assert by_key(raw.loaded(), "raw_hash", "temperature_c") == dict.fromkeys("abcdefhij", 5) | {
+    assert by_key(raw.loaded(), "raw_hash", "temperature_c") == dict.fromkeys("abcdefhj", 5) | {
         "g": 9.5
     }
 
+    guessed = replay_dead_letters(letters, raw, guess_event_times=True)
+    assert values(guessed.where("outcome = 'inserted'"), "raw_hash") == [("i",)]
+    traces = by_key(repair_table(raw).read(), "raw_hash", "repairs")
+    assert sorted(traces) == sorted(by_key(raw.loaded(), "raw_hash", "event_time"))
+    assert (traces["i"], traces["a"]) == ("restored_event_time", "reread_leniently")
+
 
 def test_the_export_is_in_event_order_across_its_files(spark, folder, readings):
     rows = [
@@ -236,11 +242,11 @@ def test_closing_runs_twice_equals_closing_them_once(spark, folder):
         frame(4, "b", run_id=9),
     ]
     stored = ledger.ledger_table(folder)
+    terms = [{"term_order": 1, "term_kind": "topic_prefix", "term": "plant/"}]
+    profile = SignalProfile.from_terms(table(spark, "signal_profile", terms))
     for _ in range(2):
         ledger.register_runs(runs, stored)
-        ledger.close_runs(
-            table(spark, "mqtt_frames", heard), SignalProfile(("plant/",), (), (), ()), stored
-        )
+        ledger.close_runs(table(spark, "mqtt_frames", heard), profile, stored)
     assert values(stored.read(), "id", "ended_at_utc", "status") == [
         (1, at(1), "finished stored=1 duplicates=0 ignored=0"),
         (2, at(3), "finished stored=0 duplicates=1 ignored=1"),
