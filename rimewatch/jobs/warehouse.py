@@ -19,7 +19,7 @@ from rimewatch.operators.data_tests import (
     all_failing_rows,
     run_tests,
 )
-from rimewatch.operators.joins import join_groups
+from rimewatch.operators.joins import broadcast_if_small, join_groups
 from rimewatch.operators.rows import constant_rows, highest, row_count
 from rimewatch.plans.excursions import EXCURSION_FACT_COLUMNS, episodes
 from rimewatch.plans.guardrails import FRESHNESS_ERROR_SECONDS
@@ -100,16 +100,23 @@ def load_rules(rules: DataFrame, folder: Folder) -> DataFrame:
 
 
 def build_tables(raw: DataFrame, rules: DataFrame, folder: Folder) -> dict[str, DataFrame]:
-    """Write the four analytics tables into a new folder; return them as stored, by name."""
-    qualified = qualify(raw, rules)
-    facts = with_event_date(qualified.select(*FACT_COLUMNS))
+    """Write the four analytics tables into a new folder; return them as stored, by name.
+
+    The raw table is qualified once, into the facts, and the others are built from those.
+    """
+    facts = (folder / READING_FACTS).write_parquet(
+        with_event_date(qualify(raw, rules).select(*FACT_COLUMNS)), ["event_date"]
+    )
+    intervals = broadcast_if_small(rules.select("machine_type", "expected_interval_seconds"))
     excursions = (folder / EXCURSION_FACTS).write_parquet(
-        episodes(qualified).select(*EXCURSION_FACT_COLUMNS, "degree_micros")
+        episodes(facts.join(intervals, "machine_type")).select(
+            *EXCURSION_FACT_COLUMNS, "degree_micros"
+        )
     )
     return {
-        READING_FACTS: (folder / READING_FACTS).write_parquet(facts, ["event_date"]),
+        READING_FACTS: facts,
         EXCURSION_FACTS: excursions,
-        DAILY_MART: (folder / DAILY_MART).write_parquet(daily_quality(qualified)),
+        DAILY_MART: (folder / DAILY_MART).write_parquet(daily_quality(facts)),
         BATCH_MART: (folder / BATCH_MART).write_parquet(batch_traceability(excursions)),
     }
 
@@ -195,7 +202,7 @@ def rebuild_from_journal(
 
 def site_mart_table(folder: Folder) -> KeyedTable:
     """The daily mart as it is published site by site."""
-    return KeyedTable(folder, keys=("site_id", *DAILY_KEY))
+    return KeyedTable(folder, keys=("site_id", *DAILY_KEY), dated_by="observation_date")
 
 
 def publish_by_site(

@@ -4,14 +4,15 @@ Only ``NotNull`` sees nulls; the other tests let them pass.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rimewatch.functions.text import any_of
 from rimewatch.functions.times import JSON_TIME_OPTIONS
 from rimewatch.operators.joins import broadcast_if_small, join_groups
 from rimewatch.operators.repeats import repeated_values
@@ -23,104 +24,146 @@ TEST_KEY = ("model_name", "column_name", "test_name")
 
 
 @dataclass(frozen=True)
-class DataTest(ABC):
+class DataTest:
     """A condition on one column of a named model."""
 
     name: ClassVar[str]
     model: str
     column: str
 
-    @abstractmethod
-    def failing_rows(self, models: Models) -> DataFrame:
-        """The rows of the model that break the condition."""
-
-    def failures(self, models: Models) -> DataFrame:
-        """One row per failure: per failing row, unless the test counts values."""
-        return self.failing_rows(models)
-
     def identity(self) -> dict[str, str]:
         """The columns that name this test in results."""
         return dict(zip(TEST_KEY, (self.model, self.column, self.name), strict=True))
 
+    def labels(self) -> list[Column]:
+        """The identity as constant columns."""
+        return [F.lit(value).alias(key) for key, value in self.identity().items()]
+
 
 @dataclass(frozen=True)
-class NotNull(DataTest):
-    """Fails for each row without a value."""
+class RowTest(DataTest, ABC):
+    """A test that each row passes or fails by itself, so that all of a model's share one scan."""
 
-    name = "not_null"
+    @abstractmethod
+    def fails(self) -> Column:
+        """Whether a prepared row breaks the condition."""
 
-    def failing_rows(self, models: Models) -> DataFrame:
-        return models[self.model].where(F.col(self.column).isNull())
+    def prepared(self, rows: DataFrame, models: Models) -> DataFrame:
+        """The rows with whatever ``fails`` needs beside their own columns."""
+        return rows
+
+    def failure_count(self) -> Column:
+        """Aggregate: the failing rows, unless the test counts values."""
+        return F.count_if(self.fails())
 
 
 @dataclass(frozen=True)
-class Unique(DataTest):
-    """Fails for each value that occurs more than once."""
+class NotNull(RowTest):
+    """Fails for each row without a value."""
 
-    name = "unique"
+    name = "not_null"
 
-    def failing_rows(self, models: Models) -> DataFrame:
-        return join_groups(models[self.model], self.failures(models), [self.column], "left_semi")
-
-    def failures(self, models: Models) -> DataFrame:
-        return repeated_values(models[self.model], self.column)
+    def fails(self) -> Column:
+        return F.col(self.column).isNull()
 
 
 @dataclass(frozen=True)
-class AcceptedValues(DataTest):
+class AcceptedValues(RowTest):
     """Fails for each distinct value that is not listed."""
 
     name = "accepted_values"
     accepted: Sequence[str]
 
-    def failing_rows(self, models: Models) -> DataFrame:
-        return models[self.model].where(~F.col(self.column).isin(*self.accepted))
+    def fails(self) -> Column:
+        return ~F.col(self.column).isin(*self.accepted)
 
-    def failures(self, models: Models) -> DataFrame:
-        return self.failing_rows(models).select(self.column).distinct()
+    def failure_count(self) -> Column:
+        return F.count_distinct(F.when(self.fails(), F.col(self.column)))
 
 
 @dataclass(frozen=True)
-class Relationship(DataTest):
+class Relationship(RowTest):
     """Fails for each row whose value is missing from the same column of the parent model."""
 
     name = "relationships"
     parent: str
 
-    def failing_rows(self, models: Models) -> DataFrame:
-        known = broadcast_if_small(models[self.parent].select(self.column))
-        values = models[self.model].where(F.col(self.column).isNotNull())
-        return values.join(known, self.column, "left_anti")
+    def fails(self) -> Column:
+        return F.col(self.column).isNotNull() & F.col(self._parent_value).isNull()
+
+    def prepared(self, rows: DataFrame, models: Models) -> DataFrame:
+        known = models[self.parent].select(F.col(self.column).alias(self._parent_value)).distinct()
+        is_same = F.col(self.column) == F.col(self._parent_value)
+        return rows.join(broadcast_if_small(known), is_same, "left")
+
+    @property
+    def _parent_value(self) -> str:
+        return f"_{self.parent}_{self.column}"
+
+
+@dataclass(frozen=True)
+class Unique(DataTest):
+    """Fails for each value that occurs more than once."""
+
+    name = "unique"
+
+    def repeats(self, models: Models) -> DataFrame:
+        """One row per failure."""
+        return repeated_values(models[self.model], self.column)
 
 
 def run_tests(models: Models, tests: Sequence[DataTest]) -> DataFrame:
     """One row per test with its ``failure_count`` and ``status``.
 
-    Each test reads only its own column, and Parquet statistics answer most null tests unread.
+    Each model is scanned once for all its row tests, and once more for each test of uniqueness.
     """
-    numbered = list(enumerate(tests))
-    spark = models[tests[0].model].sparkSession
-    declared = constant_rows(spark, *({"number": i, **test.identity()} for i, test in numbered))
-    failures = reduce(
-        DataFrame.union,
-        (test.failures(models).select(F.lit(i).alias("number")) for i, test in numbered),
-    )
-    return declared.join(failures.groupBy("number").count(), "number", "left").select(
-        *TEST_KEY,
-        F.coalesce("count", F.lit(0)).alias("failure_count"),
-        F.when(F.col("count").isNull(), "pass").otherwise("fail").alias("status"),
+    results = []
+    for rows, row_tests in _by_model(models, tests):
+        counts = (
+            F.struct(*test.labels(), test.failure_count().alias("failure_count"))
+            for test in row_tests
+        )
+        results.append(rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts")))
+    for test in _uniqueness_tests(tests):
+        repeats = test.repeats(models)
+        results.append(repeats.agg(*test.labels(), F.count("*").alias("failure_count")))
+    return reduce(DataFrame.union, results).withColumn(
+        "status", F.when(F.col("failure_count") == 0, "pass").otherwise("fail")
     )
 
 
 def all_failing_rows(models: Models, tests: Sequence[DataTest]) -> DataFrame:
     """The failing rows of all given tests in one table, each as JSON in ``failing_row``."""
 
-    def described(test: DataTest) -> DataFrame:
-        names = [F.lit(value).alias(key) for key, value in test.identity().items()]
+    def as_json(model: str) -> Column:
         options = {"ignoreNullFields": "false", **JSON_TIME_OPTIONS}
-        row = F.to_json(F.struct(*models[test.model].columns), options)
-        return test.failing_rows(models).select(*names, row.alias("failing_row"))
+        return F.to_json(F.struct(*models[model].columns), options).alias("failing_row")
 
     spark = next(iter(models.values())).sparkSession
-    nothing = constant_rows(spark, dict.fromkeys((*TEST_KEY, "failing_row"), "")).limit(0)
-    return reduce(DataFrame.union, map(described, tests), nothing)
+    found = [constant_rows(spark, dict.fromkeys((*TEST_KEY, "failing_row"), "")).limit(0)]
+    for rows, row_tests in _by_model(models, tests):
+        failed = F.array(*(F.when(test.fails(), F.struct(*test.labels())) for test in row_tests))
+        found.append(
+            rows.where(any_of(test.fails() for test in row_tests)).select(
+                F.inline(F.array_compact(failed)), as_json(row_tests[0].model)
+            )
+        )
+    for test in _uniqueness_tests(tests):
+        rows = join_groups(models[test.model], test.repeats(models), [test.column], "left_semi")
+        found.append(rows.select(*test.labels(), as_json(test.model)))
+    return reduce(DataFrame.union, found)
+
+
+def _by_model(
+    models: Models, tests: Sequence[DataTest]
+) -> Iterator[tuple[DataFrame, list[RowTest]]]:
+    """Each model that has row tests, prepared for all of them."""
+    for name, rows in models.items():
+        if own := [test for test in tests if test.model == name and isinstance(test, RowTest)]:
+            for test in own:
+                rows = test.prepared(rows, models)
+            yield rows, own
+
+
+def _uniqueness_tests(tests: Sequence[DataTest]) -> list[Unique]:
+    return [test for test in tests if isinstance(test, Unique)]
