@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimewatch.functions.json_trees import leaf_paths
@@ -11,11 +11,11 @@ from rimewatch.functions.strict_json import JsonFields
 from rimewatch.functions.text import non_empty
 from rimewatch.functions.times import parse_instant, seconds_between, utc_hour
 from rimewatch.operators.joins import broadcast_if_small, join_groups
-from rimewatch.operators.ordered import with_previous
+from rimewatch.operators.ordered import with_position, with_previous
 from rimewatch.operators.quantiles import exact_quantiles
 from rimewatch.operators.repeats import repeated_values
 from rimewatch.operators.rows import row_count, top_per_key
-from rimewatch.operators.slicing import Ordering
+from rimewatch.operators.slicing import Ordering, magnitude_band
 from rimewatch.plans.readings import with_rule
 from rimewatch.session import materialize
 
@@ -120,8 +120,12 @@ def status_report(journal: DataFrame, count: int = COMMONEST_COUNT) -> DataFrame
         journal.select(
             "id", F.lit("classification").alias("dimension"), F.col("classification").alias("label")
         )
-    ).withColumn(
-        "label_rank", F.row_number().over(Window.partitionBy("dimension").orderBy(*commonest_first))
+    ).withColumn("rarity", -F.col("event_count"))
+    by_rarity = Ordering((), ("rarity", "first_id"), band=magnitude_band)
+    classes = (
+        with_position(classes, by_rarity, "label_rank")
+        .withColumn("label_rank", F.col("label_rank").cast("int"))
+        .drop("rarity")
     )
     total = journal.agg(F.lit("total"), F.lit("all"), F.count("*"), F.lit(1))
     commonest = top_per_key(payload_values, ["dimension"], commonest_first, count, "label_rank")

@@ -8,6 +8,7 @@ from rimewatch.functions.strict_json import JsonFields
 from rimewatch.functions.text import is_filled, non_empty
 from rimewatch.functions.thermal import business_labels, live_status
 from rimewatch.functions.times import wall_clock
+from rimewatch.operators.joins import broadcast_if_small
 from rimewatch.operators.rows import first_per_key, row_count
 
 LOCAL_TIME_ZONE = "Europe/Paris"
@@ -145,7 +146,10 @@ def journal_tail(journal: DataFrame, event_count: int = TAIL_EVENT_COUNT) -> Dat
 
 
 def _last_events(journal: DataFrame, count: int) -> DataFrame:
-    return journal.orderBy(F.desc("id")).limit(count)
+    """Found by the ids alone, so that only these rows' payloads are moved."""
+    last_ids = journal.select("id").orderBy(F.desc("id")).limit(count)
+    candidates = journal.where(F.col("id") >= last_ids.agg(F.min("id")).scalar())
+    return candidates.orderBy(F.desc("id")).limit(count)
 
 
 def _locate(journal: DataFrame, locations: DataFrame) -> DataFrame:
@@ -173,6 +177,6 @@ def _locate(journal: DataFrame, locations: DataFrame) -> DataFrame:
         temperature.alias("temperature_c"),
         status.alias("status"),
     )
-    return events.join(locations, "machine_id", "left").withColumns(
+    return events.join(broadcast_if_small(locations), "machine_id", "left").withColumns(
         {name: F.coalesce(f"own_{name}", name) for name in (*_PLACE_NAMES, *_COORDINATES)}
     )

@@ -11,8 +11,10 @@ from rimewatch.functions.strict_json import JsonFields
 from rimewatch.functions.text import all_of, strict_utf8
 from rimewatch.functions.thermal import OK, TOO_COLD, TOO_HOT
 from rimewatch.functions.times import parse_instant
+from rimewatch.operators.joins import broadcast_if_small
+from rimewatch.operators.rows import first_per_key, with_costly_column
 from rimewatch.operators.typed_fields import TypedField, with_typed_fields
-from rimewatch.plans.messages import INVALID_JSON, MISSING_FIELD, UNFIT_VALUE
+from rimewatch.plans.messages import INVALID_JSON, MISSING_FIELD, UNFIT_VALUE, accepted
 from rimewatch.plans.products import product_status
 
 TRANSPORT_TOPICS = "plant/transport/"
@@ -49,14 +51,20 @@ def screen_logger_frames(frames: DataFrame, batches: DataFrame) -> DataFrame:
         .when(F.col("raw_hash").isNull(), UNFIT_VALUE)
         .when(F.col("is_registered").isNull(), "unknown_batch")
     )
+    typed = with_typed_fields(_parse(frames), _EVENT_FIELDS)
     return (
-        with_typed_fields(_parse(frames), _EVENT_FIELDS)
-        .withColumn("raw_hash", canonical_hash(content, spaced=True, ascii_only=True))
-        .join(registered, "batch_id", "left")
+        with_costly_column(typed, "raw_hash", canonical_hash(content, spaced=True, ascii_only=True))
+        .join(broadcast_if_small(registered), "batch_id", "left")
         .select(*EVENT_COLUMNS, "received_at", "payload", reason.alias("reject_reason"))
     )
 
 
+def logger_events(frames: DataFrame, batches: DataFrame) -> DataFrame:
+    """The events that the subscriber would store for these frames, without a stream."""
+    valid = accepted(screen_logger_frames(frames, batches)).select(*EVENT_COLUMNS)
+    return first_per_key(valid, ["raw_hash"], ["frame_id"])
+
+
 def normalized_measurements(frames: DataFrame) -> DataFrame:
     """Each logger frame with its temperature in Celsius and its time in UTC."""
     in_celsius = _EVENT.is_set("temperature_c")
@@ -87,17 +95,25 @@ def to_celsius(value: Column, unit: Column) -> Column:
 
 
 def transit_exposure(events: DataFrame, travelling: DataFrame) -> DataFrame:
-    """How each travelling batch has fared against its product's range, and its last event."""
-    status = product_status()
-    last = F.max(F.struct("event_time", "raw_hash", "temperature_c"))
+    """How each travelling batch has fared against its product's range, and its last event.
+
+    Events are first counted by temperature, so a batch meets its product with a bounded number of
+    rows however many events it has.
+    """
+    status, count, last = product_status(), F.col("count"), F.max("last")
+    by_temperature = events.groupBy("batch_id", "temperature_c").agg(
+        F.count("*").alias("count"),
+        F.min("event_time").alias("first_time"),
+        F.max(F.struct("event_time", "raw_hash", "temperature_c")).alias("last"),
+    )
     return (
-        events.join(travelling, "batch_id")
+        by_temperature.join(travelling, "batch_id")
         .groupBy("batch_id", "product_code")
         .agg(
-            F.count("*").alias("event_count"),
-            F.count_if(status == TOO_COLD).alias("too_cold_count"),
-            F.count_if(status == TOO_HOT).alias("too_hot_count"),
-            F.min(F.when(status != OK, F.col("event_time"))).alias("first_breach_at"),
+            F.sum(count).alias("event_count"),
+            F.sum(F.when(status == TOO_COLD, count).otherwise(0)).alias("too_cold_count"),
+            F.sum(F.when(status == TOO_HOT, count).otherwise(0)).alias("too_hot_count"),
+            F.min(F.when(status != OK, F.col("first_time"))).alias("first_breach_at"),
             last["event_time"].alias("last_event_time"),
             last["temperature_c"].alias("last_temperature_c"),
             last["raw_hash"].alias("last_raw_hash"),

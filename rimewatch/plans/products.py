@@ -28,7 +28,7 @@ def product_status() -> Column:
 
 def qualify_by_product(raw: DataFrame, batches: DataFrame, products: DataFrame) -> DataFrame:
     """The readings of known batches, judged by the product's range, not the machine's rule."""
-    return with_product(raw.join(batches, "batch_id"), products).select(
+    return with_product(raw.join(broadcast_if_small(batches), "batch_id"), products).select(
         "raw_hash",
         "event_time",
         F.col("machine_id").alias("sensor_id"),

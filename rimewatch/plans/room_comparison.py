@@ -68,6 +68,11 @@ def room_pair_tests(
     rooms = _status_counts(placed, rules, "site_id", "room_id")
     own_block = F.pmod(F.hash("room_id"), _ROOM_BLOCKS)
     every_block = F.explode(F.sequence(F.lit(0), F.lit(_ROOM_BLOCKS - 1)))
+    blocks, spark = ["site_id", "block_a", "block_b"], events.sparkSession
+    # The rooms take so few bytes that, left to itself, Spark would pair them all in one task.
+    tasks = max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
+    )
 
     def side(own: str, other: str) -> DataFrame:
         return rooms.select(
@@ -77,14 +82,14 @@ def room_pair_tests(
             F.col("room_id").alias(f"room_{own}"),
             F.col("out").alias(f"out_{own}"),
             F.col("ok").alias(f"ok_{own}"),
-        )
+        ).repartition(tasks, *blocks)
 
     counts = out_a, ok_a, out_b, ok_b = [F.col(name) for name in ("out_a", "ok_a", "out_b", "ok_b")]
     risk_difference = percent(out_a, out_a + ok_a) - percent(out_b, out_b + ok_b)
     odds_ratio = F.try_divide(out_a.cast("double") * ok_b, ok_a.cast("double") * out_b)
     return (
         side("a", "b")
-        .join(side("b", "a"), ["site_id", "block_a", "block_b"])
+        .join(side("b", "a"), blocks)
         .where(F.col("room_a") < F.col("room_b"))
         .select(
             "site_id",
