@@ -29,6 +29,7 @@ FLOW_COUNTERS = {
     "dead_letters": "dlq_messages_total",
 }
 UP = "up"
+CONSUMER_ERRORS = "consumer_errors_total"
 CONSUMER_LAG = "kafka_consumer_lag"
 LAST_EVENT = "last_event_timestamp_seconds"
 PROCESSING_BUCKETS = "message_processing_seconds_bucket"
@@ -75,6 +76,17 @@ def counter_steps(samples: DataFrame) -> DataFrame:
     return paired.select(*SERIES, "scraped_at", step.alias("step"))
 
 
+def final_counts(samples: DataFrame) -> DataFrame:
+    """The last value of each counter of a job, and the number of messages in its histogram."""
+    is_count = F.col("metric_name").endswith("_total") | (label("le") == "+Inf")
+    return (
+        usable(samples)
+        .where(is_count)
+        .groupBy(*SERIES)
+        .agg(F.max_by("sample_value", "scraped_at").cast("long").alias("final_value"))
+    )
+
+
 def counter_rates(samples: DataFrame) -> DataFrame:
     """Each counter sample's rate over the last minute and increase over the last five.
 

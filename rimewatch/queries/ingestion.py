@@ -55,7 +55,7 @@ def ingest_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_load_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each partition's records: inserted, duplicate or dead letter."""
-    return _consume(spark, data_dir).counters.read()
+    return _consume(spark, data_dir).load_counts()
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +129,8 @@ def logger_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the subscriber stores for travelling loggers."""
     folder = new_folder(spark, "loggers")
     subscriber = LoggerSubscriber.under(folder, partial(read_table, spark, data_dir, "batches"))
-    subscriber.start(_frames(spark, data_dir), StreamRun(folder / "progress")).awaitTermination()
+    frames = stream_table(spark, data_dir, "mqtt_frames", at_once=True)
+    subscriber.start(frames, StreamRun(folder / "progress")).awaitTermination()
     return subscriber.events.read().select(*loggers.EVENT_COLUMNS)
 
 
@@ -161,7 +162,7 @@ def _consume(spark: SparkSession, data_dir: str) -> Consumer:
         AppendTable(folder / "dead_letters"),
         load_counter_table(folder / "counters"),
     )
-    records = stream_table(spark, data_dir, "kafka_records")
+    records = stream_table(spark, data_dir, "kafka_records", at_once=True)
     consumer.start(records, StreamRun(folder / "progress")).awaitTermination()
     return consumer
 
@@ -173,5 +174,6 @@ def _capture(spark: SparkSession, data_dir: str) -> Capture:
         journal_table(folder / "journal"),
         capture_counter_table(folder / "counters"),
     )
-    job.start(_frames(spark, data_dir), StreamRun(folder / "progress")).awaitTermination()
+    frames = stream_table(spark, data_dir, "mqtt_frames", at_once=True)
+    job.start(frames, StreamRun(folder / "progress")).awaitTermination()
     return job

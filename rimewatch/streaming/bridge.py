@@ -18,7 +18,7 @@ from rimewatch.session import cached
 from rimewatch.sources.folders import Folder
 from rimewatch.sources.logs import FolderLog, KafkaLog
 from rimewatch.sources.tables import KeyedTable
-from rimewatch.streaming.runner import StreamRun
+from rimewatch.streaming.runner import StreamRun, writing
 
 _COUNTER_MERGES = {
     **dict.fromkeys(FRAME_COUNTS, F.sum),
@@ -29,7 +29,7 @@ _COUNTER_MERGES = {
 
 def frame_counter_table(folder: Folder) -> KeyedTable:
     """The bridge's counters, per broker and hour."""
-    return KeyedTable(folder, keys=("broker_alias", "hour_start"))
+    return KeyedTable(folder, keys=("broker_alias", "hour_start"), dated_by="hour_start")
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class Bridge:
 
     def write_batch(self, frames: DataFrame, name: str) -> None:
         """Publish and count one batch of frames."""
-        with cached(screen_frames(frames, self.topic_prefix)) as screened:
+        with cached(screen_frames(frames, self.topic_prefix)) as screened, writing(name):
             self.log.append(envelopes(screened), name)
             self.counters.accumulate(hourly_frame_counts(screened), _COUNTER_MERGES, name)
 

@@ -1,5 +1,6 @@
 """The consumer: stores each envelope's reading once, and quarantines what it cannot store."""
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -7,16 +8,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rimewatch.jobs.raw_table import insert_readings
-from rimewatch.plans.messages import LOG_ORDER, accepted, dead_letters, screen_records
+from rimewatch.plans.messages import LOG_ORDER, UNFIT_VALUE, accepted, dead_letters, screen_records
 from rimewatch.session import cached
 from rimewatch.sources.folders import Folder
 from rimewatch.sources.tables import AppendTable, KeyedTable
-from rimewatch.streaming.runner import StreamRun
+from rimewatch.streaming.runner import StreamRun, writing
 
 PARTITION_KEY = ("kafka_topic", "kafka_partition")
 DEAD_LETTER_KEY = ("source_topic", "source_partition", "source_offset", "appended_at")
 
-_COUNTS = ("consumed_count", "inserted_count", "duplicate_count", "dead_letter_count")
+LOAD_COUNTS = ("consumed_count", "inserted_count", "duplicate_count", "dead_letter_count")
+# The counters of records processed within so many seconds. A record takes as long as its batch.
+TIME_BUCKETS = {
+    f"within_{round(1000 * seconds)}_ms_count": seconds
+    for seconds in (0.25, 0.5, 1, 2.5, 5, 10, 30, 60, 300, 1800)
+}
 
 
 def load_counter_table(folder: Folder) -> KeyedTable:
@@ -43,14 +49,21 @@ class Consumer:
 
     def write_batch(self, records: DataFrame, name: str) -> None:
         """Store, quarantine and count one batch of records."""
+        started = time.monotonic()
         with cached(screen_records(records)) as screened:
             size = screened.count()
-            inserted = insert_readings(
-                self.raw, accepted(screened), LOG_ORDER, name, size, self.trust_hashes
-            )
-            _quarantine(screened, self.quarantine, name, size)
-            merges = {**dict.fromkeys(_COUNTS, F.sum), "last_appended_at": F.max}
-            self.counters.accumulate(_load_counts(screened, inserted), merges, name)
+            with writing(name):
+                inserted = insert_readings(
+                    self.raw, accepted(screened), LOG_ORDER, name, size, self.trust_hashes
+                )
+                _quarantine(screened, self.quarantine, name, size)
+                counts = _load_counts(screened, inserted, time.monotonic() - started)
+                merges = {column: F.sum for column in counts.columns if column.endswith("_count")}
+                self.counters.accumulate(counts, {**merges, "last_appended_at": F.max}, name)
+
+    def load_counts(self) -> DataFrame:
+        """What became of each partition's records, without the counters that only monitors read."""
+        return self.counters.read().select(*PARTITION_KEY, *LOAD_COUNTS, "last_appended_at")
 
 
 def start_validation(records: DataFrame, quarantine: AppendTable, run: StreamRun) -> StreamingQuery:
@@ -68,9 +81,9 @@ def _quarantine(
     quarantine.insert_unseen(dead_letters(screened), DEAD_LETTER_KEY, ["detail"], name, size)
 
 
-def _load_counts(screened: DataFrame, inserted: DataFrame) -> DataFrame:
+def _load_counts(screened: DataFrame, inserted: DataFrame, seconds: float) -> DataFrame:
     consumed, stored = F.count("appended_at"), F.count("loaded_at")
-    dead = F.count("reject_reason")
+    dead, unfit = F.count("reject_reason"), F.count_if(F.col("reject_reason") == UNFIT_VALUE)
     return (
         screened.select(*PARTITION_KEY, "appended_at", "reject_reason")
         .unionByName(inserted.select(*PARTITION_KEY, "loaded_at"), allowMissingColumns=True)
@@ -81,5 +94,8 @@ def _load_counts(screened: DataFrame, inserted: DataFrame) -> DataFrame:
             (consumed - stored - dead).alias("duplicate_count"),
             dead.alias("dead_letter_count"),
             F.max("appended_at").alias("last_appended_at"),
+            unfit.alias("type_violation_count"),
+            (dead - unfit).alias("validation_count"),
+            *((consumed * int(seconds <= most)).alias(name) for name, most in TIME_BUCKETS.items()),
         )
     )

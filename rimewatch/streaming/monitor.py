@@ -4,79 +4,151 @@ The rates, alerts and flow reconciliation of ``plans.service_metrics`` then cove
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rimewatch.functions.times import MICROS_PER_SECOND
 from rimewatch.operators.rows import constant_rows
 from rimewatch.plans.messages import INVALID_JSON, MISSING_FIELD
-from rimewatch.plans.service_metrics import CONSUMER_LAG, FLOW_COUNTERS, LAST_EVENT, UP
+from rimewatch.plans.service_metrics import (
+    CONSUMER_ERRORS,
+    CONSUMER_LAG,
+    FLOW_COUNTERS,
+    LAST_EVENT,
+    PROCESSING_BUCKETS,
+    UP,
+)
 from rimewatch.sources.tables import AppendTable, KeyedTable, new_change_name
+from rimewatch.streaming.consumer import TIME_BUCKETS
+from rimewatch.streaming.runner import BatchNotWritten
 
 SCRAPE_SECONDS = 15
 
-# For each job: the metric and labels under which each column of its counter table is reported.
-_COUNTER_SERIES = {
-    "bridge": {
-        "received_count": (FLOW_COUNTERS["received"], ""),
-        "published_count": (FLOW_COUNTERS["published"], ""),
-        "invalid_json_count": (FLOW_COUNTERS["rejected"], f'reason="{INVALID_JSON}"'),
-        "missing_field_count": (FLOW_COUNTERS["rejected"], f'reason="{MISSING_FIELD}"'),
-    },
-    "consumer": {
-        "consumed_count": (FLOW_COUNTERS["consumed"], ""),
-        "inserted_count": (FLOW_COUNTERS["inserted"], ""),
-        "duplicate_count": (FLOW_COUNTERS["duplicates"], ""),
-        "dead_letter_count": (FLOW_COUNTERS["dead_letters"], ""),
-    },
+Series = tuple[str, str]
+
+
+@dataclass(frozen=True)
+class Service:
+    """The series of a job: those for columns of its counter table, and those for failures."""
+
+    counters: Mapping[Series, str]
+    last_event: str
+    failed_read: Series
+    failed_write: Series
+
+
+SERVICES = {
+    "bridge": Service(
+        {
+            (FLOW_COUNTERS["received"], ""): "received_count",
+            (FLOW_COUNTERS["published"], ""): "published_count",
+            (FLOW_COUNTERS["rejected"], f'reason="{INVALID_JSON}"'): "invalid_json_count",
+            (FLOW_COUNTERS["rejected"], f'reason="{MISSING_FIELD}"'): "missing_field_count",
+        },
+        last_event="last_published_at",
+        failed_read=(FLOW_COUNTERS["undelivered"], ""),
+        failed_write=(FLOW_COUNTERS["undelivered"], ""),
+    ),
+    "consumer": Service(
+        {
+            (FLOW_COUNTERS["consumed"], ""): "consumed_count",
+            (FLOW_COUNTERS["inserted"], ""): "inserted_count",
+            (FLOW_COUNTERS["duplicates"], ""): "duplicate_count",
+            (FLOW_COUNTERS["dead_letters"], 'reason="validation"'): "validation_count",
+            (FLOW_COUNTERS["dead_letters"], 'reason="type_violation"'): "type_violation_count",
+            **{(PROCESSING_BUCKETS, f'le="{most}"'): name for name, most in TIME_BUCKETS.items()},
+            (PROCESSING_BUCKETS, 'le="+Inf"'): "consumed_count",
+        },
+        last_event="last_appended_at",
+        failed_read=(CONSUMER_ERRORS, 'stage="poll"'),
+        failed_write=(CONSUMER_ERRORS, 'stage="store"'),
+    ),
 }
-_LAST_EVENT_COLUMN = {"bridge": "last_published_at", "consumer": "last_appended_at"}
 
 
 @dataclass(frozen=True)
 class Monitor:
-    """Samples a site's ``bridge`` or ``consumer`` from its counter table and its progress."""
+    """Samples a site's ``bridge`` or ``consumer`` from its counter table and its progress.
+
+    Every count is stored, that of failures too, so counters go on across restarts.
+    """
 
     site_id: str
     job_name: str
     counters: KeyedTable
     samples: AppendTable
 
+    def run(self, start: Callable[[], StreamingQuery]) -> None:
+        """Sample the counters as they stand, so that all growth shows, then start and follow."""
+        self.scrape()
+        self.follow(start())
+
     def follow(self, stream: StreamingQuery) -> None:
         """Scrape at intervals for as long as the stream runs, and once more when it has ended."""
         try:
             while not stream.awaitTermination(SCRAPE_SECONDS):
                 self.scrape(stream)
         finally:
+            stream.stop()
+            if failure := stream.exception():
+                self._count(failure)
             self.scrape(stream)
 
-    def scrape(self, stream: StreamingQuery) -> None:
+    def scrape(self, stream: StreamingQuery | None = None) -> None:
         """Append the present value of each of the job's series."""
-        lags = partition_lags(json.loads(stream.lastProgress.json)) if stream.lastProgress else {}
-        gauges = [_sample(UP, "", float(stream.exception() is None))]
-        gauges += [_sample(CONSUMER_LAG, labels, float(lag)) for labels, lag in lags.items()]
-        series = constant_rows(self.samples.folder.spark, *gauges)
-        if self.counters.exists():
-            series = series.union(self._totals())
-        labelled = series.select(
+        values = {(UP, ""): stream is None or stream.exception() is None, **self._totals()}
+        if stream and stream.lastProgress:
+            lags = partition_lags(json.loads(stream.lastProgress.json))
+            values |= {(CONSUMER_LAG, labels): lag for labels, lag in lags.items()}
+        labelled = self._as_rows(values).select(
             F.current_timestamp().alias("scraped_at"),
             F.lit(self.site_id).alias("site_id"),
             F.lit(self.job_name).alias("job_name"),
             "*",
         )
-        self.samples.append(labelled.repartition(1), new_change_name())
-
-    def _totals(self) -> DataFrame:
-        last_event = F.unix_micros(F.max(_LAST_EVENT_COLUMN[self.job_name])) / MICROS_PER_SECOND
-        totals = [_sample(LAST_EVENT, f'component="{self.job_name}"', last_event)]
-        for column, (metric, labels) in _COUNTER_SERIES[self.job_name].items():
-            totals.append(_sample(metric, labels, F.sum(column).cast("double")))
-        structs = (F.struct(*(F.lit(v).alias(k) for k, v in total.items())) for total in totals)
-        return self.counters.read().agg(F.array(*structs).alias("all")).select(F.inline("all"))
+        self.samples.append(labelled, new_change_name())
+
+    @property
+    def _service(self) -> Service:
+        return SERVICES[self.job_name]
+
+    @property
+    def _failures(self) -> KeyedTable:
+        folder = self.counters.folder / "_monitor" / "failures"
+        return KeyedTable(folder, keys=("metric_name", "label_text"))
+
+    def _count(self, failure: Exception) -> None:
+        # Spark hands the exception of a batch handler back only as text.
+        was_writing = BatchNotWritten.__name__ in str(failure)
+        series = self._service.failed_write if was_writing else self._service.failed_read
+        one = self._as_rows({series: 1})
+        self._failures.accumulate(one, {"sample_value": F.sum}, new_change_name())
+
+    def _totals(self) -> dict[Series, float]:
+        service = self._service
+        totals = dict.fromkeys([*service.counters, service.failed_read, service.failed_write], 0)
+        if self._failures.exists():
+            totals |= {(name, labels): n for name, labels, n in self._failures.read().collect()}
+        if self.counters.exists():
+            sums = (F.coalesce(F.sum(name), F.lit(0)) for name in service.counters.values())
+            last_micros, *counts = (
+                self.counters.read().agg(F.unix_micros(F.max(service.last_event)), *sums).first()
+            )
+            totals |= zip(service.counters, counts, strict=True)
+            if last_micros is not None:
+                totals[LAST_EVENT, f'component="{self.job_name}"'] = last_micros / MICROS_PER_SECOND
+        return totals
+
+    def _as_rows(self, values: Mapping[Series, float]) -> DataFrame:
+        samples = (
+            {"metric_name": metric, "label_text": labels, "sample_value": float(value)}
+            for (metric, labels), value in values.items()
+        )
+        return constant_rows(self.samples.folder.spark, *samples)
 
 
 def partition_lags(progress: Mapping) -> dict[str, int]:
@@ -88,7 +160,3 @@ def partition_lags(progress: Mapping) -> dict[str, int]:
         for topic, read in source["endOffset"].items()
         for partition, head in source["latestOffset"].get(topic, {}).items()
     }
-
-
-def _sample(metric: str, labels: str, value: Column | float) -> dict[str, object]:
-    return {"metric_name": metric, "label_text": labels, "sample_value": value}

@@ -5,7 +5,8 @@ again after a stop. Handlers name every write after the batch, so the tables ign
 already hold: nothing is lost and nothing is counted twice.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,19 @@ from rimewatch.sources.tables import KeyedTable
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
+class BatchNotWritten(OSError):
+    """A micro-batch was read, but could not be published or stored."""
+
+
+@contextmanager
+def writing(batch_name: str) -> Iterator[None]:
+    """Mark a handler's writes, so that a monitor can tell their failure from that of a read."""
+    try:
+        yield
+    except Exception as error:
+        raise BatchNotWritten(f"batch {batch_name}: {error}") from error
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """Where a stream keeps its progress, and how often it looks for data.

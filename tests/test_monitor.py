@@ -3,17 +3,24 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rimewatch.plans.service_metrics import message_flow
+from rimewatch.jobs.raw_table import raw_table
+from rimewatch.plans.service_alerts import error_firings
+from rimewatch.plans.service_metrics import final_counts, message_flow, processing_latency
 from rimewatch.sources.catalog import stream_table
 from rimewatch.sources.logs import FolderLog
 from rimewatch.sources.tables import AppendTable
 from rimewatch.streaming.bridge import Bridge, frame_counter_table
+from rimewatch.streaming.consumer import Consumer, load_counter_table
 from rimewatch.streaming.monitor import Monitor, partition_lags
 from rimewatch.streaming.runner import StreamRun
-from tests.support.builders import deliver, frame, payload
+from tests.support.builders import deliver, envelope, frame, payload, record
 from tests.support.comparison import values
 
 
+def crash(*_) -> None:
+    raise OSError("simulated crash")
+
+
 def test_a_monitored_bridge_feeds_the_flow_report_and_shows_its_failure(spark, folder):
     bridge = Bridge(FolderLog(folder / "log"), frame_counter_table(folder / "counters"))
     monitor = Monitor("001", "bridge", bridge.counters, AppendTable(folder / "samples"))
@@ -23,9 +30,6 @@ def test_a_monitored_bridge_feeds_the_flow_report_and_shows_its_failure(spark, f
         deliver(folder.path, "mqtt_frames", frames)
         return stream_table(spark, folder.path, "mqtt_frames")
 
-    def crash(*_) -> None:
-        raise OSError("simulated crash")
-
     monitor.follow(bridge.start(arriving(frame(1, payload())), run))
     monitor.follow(
         bridge.start(arriving(frame(2, payload()), frame(3, "alive"), frame(4, "{}")), run)
@@ -41,6 +45,52 @@ def test_a_monitored_bridge_feeds_the_flow_report_and_shows_its_failure(spark, f
     assert [state for _, state in states] == [1, 1, 0]
 
 
+def test_a_failed_publish_fires_the_delivery_alert(spark, folder, monkeypatch):
+    bridge = Bridge(FolderLog(folder / "log"), frame_counter_table(folder / "counters"))
+    monitor = Monitor("001", "bridge", bridge.counters, AppendTable(folder / "samples"))
+    deliver(folder.path, "mqtt_frames", [frame(1, payload())])
+    frames = stream_table(spark, folder.path, "mqtt_frames")
+    monkeypatch.setattr(FolderLog, "append", crash)
+    with pytest.raises(StreamingQueryException):
+        monitor.run(lambda: bridge.start(frames, StreamRun(folder / "progress")))
+    firings = error_firings(monitor.samples.read())
+    assert values(firings, "alert_name", "peak_increase") == [("delivery_error", 1)]
+
+
+def test_a_restarted_consumer_counts_its_failures_and_each_record_once(spark, folder, monkeypatch):
+    consumer = Consumer(
+        raw_table(folder / "raw"),
+        AppendTable(folder / "dead_letters"),
+        load_counter_table(folder / "counters"),
+    )
+    monitor = Monitor("001", "consumer", consumer.counters, AppendTable(folder / "samples"))
+    texts = [envelope("a", payload()), envelope("b", payload(0, "ERR")), "alive"]
+    deliver(folder.path, "kafka_records", [record(i, text) for i, text in enumerate(texts)])
+    log, run = stream_table(spark, folder.path, "kafka_records"), StreamRun(folder / "progress")
+
+    with pytest.raises(StreamingQueryException):
+        monitor.run(lambda: run.for_each_batch(log, crash))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(AppendTable, "insert_unseen", crash)
+        monitor.run(lambda: consumer.start(log, run))
+    monitor.run(lambda: consumer.start(log, run))
+
+    samples = monitor.samples.read()
+    assert values(final_counts(samples), "metric_name", "label_text", "final_value") == [
+        ("consumer_errors_total", 'stage="poll"', 1),
+        ("consumer_errors_total", 'stage="store"', 1),
+        ("dlq_messages_total", 'reason="type_violation"', 1),
+        ("dlq_messages_total", 'reason="validation"', 1),
+        ("duplicates_total", "", 0),
+        ("kafka_messages_consumed_total", "", 3),
+        ("message_processing_seconds_bucket", 'le="+Inf"', 3),
+        ("rows_inserted_total", "", 1),
+    ]
+    latencies = values(processing_latency(samples), "message_count", "p95_seconds")
+    assert latencies and all(count == 3 and 0 < p95 < 300 for count, p95 in latencies)
+    assert values(error_firings(samples), "alert_name") == [("dead_letter_activity",)] * 2
+
+
 def test_lag_is_read_from_kafka_sources_only():
     kafka = {
         "description": "KafkaV2[Subscribe[telemetry]]",

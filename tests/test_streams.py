@@ -114,7 +114,7 @@ def test_the_consumer_neither_loses_nor_doubles_a_record(
         job.raw.loaded().select(*READING_COLUMNS), "ingest_envelope_stream", data_dir
     )
     assert_matches_brute_force(job.quarantine.read(), "ingest_dead_letters", data_dir)
-    assert_matches_brute_force(job.counters.read(), "ingest_load_counters", data_dir)
+    assert_matches_brute_force(job.load_counts(), "ingest_load_counters", data_dir)
     assert job.raw.loaded().where("loaded_at IS NULL").isEmpty()
 
 
