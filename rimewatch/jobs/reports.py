@@ -1,9 +1,16 @@
 """Small jobs that store one result: the quarantine, the shareable export, tests and verdicts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rimewatch.jobs.warehouse import FAILED, PASSED
+from rimewatch.operators.rows import constant_rows
+from rimewatch.plans.dossiers import batch_measurements, thermal_dossiers
+from rimewatch.plans.guardrails import load_freshness, silent_machines
+from rimewatch.plans.incidents import chronology, incident_summaries
 from rimewatch.plans.journal_profile import journal_events
+from rimewatch.plans.outages import load_outages
+from rimewatch.plans.products import with_product
 from rimewatch.plans.readings import (
     PLAUSIBLE_MARGIN_C,
     pseudonymize,
@@ -11,7 +18,7 @@ from rimewatch.plans.readings import (
     with_rule,
 )
 from rimewatch.plans.room_comparison import SIGNIFICANCE_LEVEL, room_pair_tests
-from rimewatch.plans.service_metrics import platform_verdicts
+from rimewatch.plans.service_metrics import last_event_ages, platform_verdicts
 from rimewatch.session import materialize
 from rimewatch.sources.files import write_evidence
 from rimewatch.sources.folders import Folder
@@ -56,3 +63,68 @@ def check_platform(samples: DataFrame, raw: DataFrame, evidence: Folder) -> Data
     verdicts = materialize(platform_verdicts(samples, raw))
     write_evidence(verdicts, evidence)
     return verdicts
+
+
+def check_outages(raw: DataFrame, as_of: Column, evidence: Folder) -> tuple[DataFrame, str]:
+    """Record the outages of loading and a verdict as of a time, and return both.
+
+    The verdict is FAILED if an outage has lasted over two hours by then, or nothing was loaded.
+    """
+    outages = materialize(load_outages(raw, as_of))
+    lasting_errors = outages.where("resumed_at IS NULL AND status = 'error'").count()
+    was_loaded = not raw.where(F.col("loaded_at") <= as_of).isEmpty()
+    status = PASSED if was_loaded and not lasting_errors else FAILED
+    verdict = {"lasting_error_count": lasting_errors, "was_loaded": was_loaded, "status": status}
+    for name, rows in (("outages", outages), ("verdict", constant_rows(raw.sparkSession, verdict))):
+        write_evidence(rows.withColumn("as_of", as_of), evidence / name)
+    return outages, status
+
+
+def check_freshness(
+    raw: DataFrame, locations: DataFrame, samples: DataFrame, as_of: Column, evidence: Folder
+) -> dict[str, object]:
+    """Record how fresh sites, machines and services are at a time; fail if a site is in error."""
+    findings = {
+        "sites": materialize(load_freshness(raw, as_of)),
+        "machines": materialize(silent_machines(raw, locations, as_of)),
+        "components": materialize(last_event_ages(samples, as_of)),
+    }
+    for name, rows in findings.items():
+        write_evidence(rows.withColumn("as_of", as_of), evidence / name)
+    sites = dict(findings["sites"].groupBy("status").count().collect())
+    return {
+        "sites": sites,
+        "silent_machine_count": findings["machines"].count(),
+        "stale_component_count": findings["components"].where("is_stale").count(),
+        "status": PASSED if sites and "error" not in sites else FAILED,
+    }
+
+
+def report_incidents(samples: DataFrame, raw: DataFrame, output: VersionedTable) -> DataFrame:
+    """Publish and return the ``incidents``, and beside them the ``chronology`` of their alerts."""
+    staged = output.folder.staging()
+    in_order = chronology(samples).sortWithinPartitions("site_id", "fired_at")
+    firings = (staged / "chronology").write_parquet(in_order)
+    (staged / "incidents").write_parquet(incident_summaries(firings, raw))
+    return (output.publish(staged) / "incidents").read_parquet()
+
+
+def compile_dossiers(
+    raw: DataFrame,
+    rules: DataFrame,
+    logger_events: DataFrame,
+    batches: DataFrame,
+    products: DataFrame,
+    output: VersionedTable,
+) -> DataFrame:
+    """Publish the ``dossiers`` together with the ``measurements`` behind them; return the first.
+
+    The measurements are clustered by batch, so that a filter on one skips those of the others.
+    """
+    staged, register = output.folder.staging(), with_product(batches, products)
+    counted = batch_measurements(raw, rules, logger_events, register).hint("rebalance", "batch_id")
+    measurements = (staged / "measurements").write_parquet(
+        counted.sortWithinPartitions("batch_id", "event_time")
+    )
+    (staged / "dossiers").write_parquet(thermal_dossiers(measurements, register))
+    return (output.publish(staged) / "dossiers").read_parquet()

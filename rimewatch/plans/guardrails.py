@@ -93,12 +93,16 @@ def load_freshness(raw: DataFrame, now: Column | None = None) -> DataFrame:
     """Whether each site is still being loaded. ``now`` defaults to the latest load of any site."""
     sites = raw.groupBy("site_id").agg(F.max("loaded_at").alias("last_loaded_at"))
     now = highest(sites, "last_loaded_at") if now is None else now
-    age = F.col("age_seconds")
-    return sites.withColumn("age_seconds", seconds_between("last_loaded_at", now)).withColumn(
-        "status",
-        F.when(age > FRESHNESS_ERROR_SECONDS, "error")
-        .when(age > FRESHNESS_WARNING_SECONDS, "warn")
-        .otherwise("pass"),
+    aged = sites.withColumn("age_seconds", seconds_between("last_loaded_at", now))
+    return aged.withColumn("status", freshness_status(F.col("age_seconds")))
+
+
+def freshness_status(age_seconds: Column) -> Column:
+    """Whether a time without loads is a ``pass``, or is over the limit to ``warn`` or ``error``."""
+    return (
+        F.when(age_seconds > FRESHNESS_ERROR_SECONDS, "error")
+        .when(age_seconds > FRESHNESS_WARNING_SECONDS, "warn")
+        .otherwise("pass")
     )
 
 

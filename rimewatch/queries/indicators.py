@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rimewatch.plans import guardrails, indicators, marts, sketches
+from rimewatch.plans import doors, guardrails, indicators, marts, sketches
 from rimewatch.queries.inputs import published, read_episodes, read_qualified, read_readings
 from rimewatch.sources.catalog import read_table
 
@@ -55,6 +55,11 @@ def conformity_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.conformity(read_qualified(spark, data_dir))
 
 
+def door_open_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how long the rooms of each site and zone stood open, per hour."""
+    return doors.hourly_door_minutes(read_table(spark, data_dir, "door_openings"))
+
+
 def data_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each machine sent the readings expected of it each day."""
     return guardrails.data_coverage(read_qualified(spark, data_dir))

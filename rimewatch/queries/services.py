@@ -1,11 +1,23 @@
 """The health of the ingestion services themselves."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rimewatch.jobs.reports import check_platform
+from rimewatch.functions.times import SECONDS_PER_HOUR, add_seconds
+from rimewatch.jobs.raw_table import raw_table
+from rimewatch.jobs.reports import check_outages, check_platform, report_incidents
 from rimewatch.plans import service_alerts, service_metrics
 from rimewatch.queries.inputs import new_folder, read_readings
-from rimewatch.sources.catalog import read_table
+from rimewatch.sources.catalog import read_table, stream_table
+from rimewatch.sources.logs import FolderLog
+from rimewatch.sources.tables import AppendTable, VersionedTable
+from rimewatch.streaming.bridge import Bridge, frame_counter_table
+from rimewatch.streaming.consumer import Consumer, load_counter_table
+from rimewatch.streaming.monitor import Monitor
+from rimewatch.streaming.runner import StreamRun
+
+# The site under which services report that serve all sites.
+ALL_SITES = "platform"
 
 
 def platform_health_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,5 +61,40 @@ def error_alert_firings(spark: SparkSession, data_dir: str) -> DataFrame:
     return service_alerts.error_firings(_samples(spark, data_dir))
 
 
+def incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's overlapping alerts as incidents, with the readings and batches they touch."""
+    output = VersionedTable(new_folder(spark, "incidents"))
+    return report_incidents(_samples(spark, data_dir), read_readings(spark, data_dir), output)
+
+
+def load_outage_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every outage in the loading of a site or the platform, seen an hour after the last load."""
+    raw = read_readings(spark, data_dir)
+    last_load = F.lit(raw.agg(F.unix_micros(F.max("loaded_at"))).first()[0]).cast("long")
+    as_of = add_seconds(F.timestamp_micros(last_load), SECONDS_PER_HOUR)
+    outages, _ = check_outages(raw, as_of, new_folder(spark, "outages"))
+    return outages
+
+
+def ingest_service_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counters that bridge and consumer report about themselves once all frames are loaded."""
+    folder = new_folder(spark, "services")
+    log, samples = FolderLog(folder / "log"), AppendTable(folder / "samples")
+    bridge = Bridge(log, frame_counter_table(folder / "bridge/counters"))
+    consumer = Consumer(
+        raw_table(folder / "raw", history=read_readings(spark, data_dir)),
+        AppendTable(folder / "dead_letters"),
+        load_counter_table(folder / "consumer/counters"),
+    )
+    frames = stream_table(spark, data_dir, "mqtt_frames")
+    Monitor(ALL_SITES, "bridge", bridge.counters, samples).run(
+        lambda: bridge.start(frames, StreamRun(folder / "bridge/progress"))
+    )
+    Monitor(ALL_SITES, "consumer", consumer.counters, samples).run(
+        lambda: consumer.start(log.stream(), StreamRun(folder / "consumer/progress"))
+    )
+    return service_metrics.final_counts(samples.read()).drop("site_id")
+
+
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "metric_samples")

@@ -1,7 +1,9 @@
 """The warehouse and the lake: facts, marts, their tests, and the jobs that publish them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rimewatch.functions.strict_json import json_line
 from rimewatch.jobs import lake, reports, warehouse
 from rimewatch.jobs.episode_table import episode_table, is_late, merge_readings
 from rimewatch.jobs.raw_table import raw_table, with_event_date
@@ -9,6 +11,7 @@ from rimewatch.jobs.reference_data import ProductTables, sync_products
 from rimewatch.operators.rows import constant_rows
 from rimewatch.plans import excursions, marts, products
 from rimewatch.plans.lake import daily_metrics, reconcile
+from rimewatch.plans.loggers import logger_events
 from rimewatch.plans.readings import FACT_COLUMNS, stage
 from rimewatch.queries.inputs import (
     new_folder,
@@ -59,6 +62,19 @@ def excursion_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     return excursions.audit_trail(read_qualified(spark, data_dir), batches)
 
 
+def batch_thermal_dossier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch's proof of storage: time monitored and out of range, and kinetic temperature."""
+    batches = read_table(spark, data_dir, "batches")
+    return reports.compile_dossiers(
+        read_readings(spark, data_dir),
+        read_rules(spark, data_dir),
+        logger_events(read_table(spark, data_dir, "mqtt_frames"), batches),
+        batches,
+        read_table(spark, data_dir, "products"),
+        VersionedTable(new_folder(spark, "dossiers")),
+    )
+
+
 def late_data_episode_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The episodes that late readings insert, update or delete in a published table."""
     table = episode_table(new_folder(spark, "episodes"))
@@ -115,9 +131,8 @@ def site_publication_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_raw_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all payloads as JSON Lines, and list which reading is on which line."""
-    readings = read_readings(spark, data_dir)
-    lake.export_payloads(readings, VersionedTable(new_folder(spark, "export")))
-    return lake.export_lines(readings)
+    export = VersionedTable(new_folder(spark, "export"))
+    return lake.export_with_listing(read_readings(spark, data_dir), export)
 
 
 def daily_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +146,8 @@ def daily_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_paths_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the lake's daily metrics and the warehouse's daily mart agree and differ."""
-    lake_metrics = daily_metrics(read_readings(spark, data_dir).select("payload_json"))
+    as_exported = json_line(F.col("payload_json")).alias("payload_json")
+    lake_metrics = daily_metrics(read_readings(spark, data_dir).select(as_exported))
     return reconcile(lake_metrics, marts.daily_quality(read_qualified(spark, data_dir)))
 
 

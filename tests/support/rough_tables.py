@@ -43,6 +43,7 @@ def write_tables(data_dir: Path, seed: int) -> None:
         "capture_runs": _runs(chance),
         "mqtt_frames": _frames(chance),
         "kafka_records": [],
+        "door_openings": _doors(random.Random(seed)),
         "signal_profile": profile,
         "measurement_rules": RULES,
         "machine_locations": [
@@ -195,6 +196,23 @@ def _runs(chance: random.Random) -> list[dict]:
     return rows
 
 
+def _doors(chance: random.Random) -> list[dict]:
+    pick, rows = chance.choice, []
+    for _ in range(150):
+        start = 600 * chance.randrange(-12, 12)
+        length = pick([None, -1, 0, 0.000001, 600, 600, 900, 3_600, 100_000])
+        rows.append(
+            {
+                "site_id": pick(SITES),
+                "zone": pick(ZONES),
+                "room_id": pick(ROOMS[:5] + [None]),
+                "opened_at": at(start),
+                "closed_at": None if length is None else at(start + length),
+            }
+        )
+    return [row | {"opening_id": number} for number, row in enumerate(rows + rows[:20])]
+
+
 def _frames(chance: random.Random) -> list[dict]:
     pick = chance.choice
     return [

@@ -7,7 +7,12 @@ import pytest
 from rimewatch.queries.registry import has_sql, named_queries
 from tests.support import brute_force, odd_messages
 from tests.support.builders import stored_rows
-from tests.support.comparison import assert_matches_brute_force, assert_matches_sql, records
+from tests.support.comparison import (
+    assert_matches_brute_force,
+    assert_matches_sql,
+    records,
+    values,
+)
 from tests.support.results import running
 
 STATED_IN_SQL = [name for name in named_queries() if has_sql(name)]
@@ -97,3 +102,12 @@ def test_failing_rows_are_those_with_an_unknown_state_or_type(rough_results, rou
     found = [(row["column_name"], json.loads(row["failing_row"])["raw_hash"]) for row in failing]
     assert found
     assert sorted(found) == sorted(expected)
+
+
+def test_the_lake_side_of_the_reconciliation_is_the_lake_jobs_result(spark, odd_dir):
+    key, queries = ("observation_date", "zone", "room_id"), named_queries()
+    job = queries["daily_metrics_job"](spark, odd_dir)
+    lake_side = queries["daily_paths_reconciliation"](spark, odd_dir).where("lake_eligible > 0")
+    totals = values(job.groupBy(*key).sum("eligible_reading_count", "compliant_reading_count"), "*")
+    assert "broken line" in [row[2] for row in totals]
+    assert values(lake_side, *key, "lake_eligible", "lake_compliant") == totals
