@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rimewatch.session import build_session
 from rimewatch.sources.folders import Folder
-from tests.support import rough_tables
+from tests.support import rough_tables, small_tables
 from tests.support.builders import RULES, table
 
 
@@ -46,6 +46,14 @@ def rough_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return str(tables)
 
 
+@pytest.fixture(scope="session")
+def small_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of tables whose results can be worked out by hand."""
+    tables = tmp_path_factory.mktemp("small_tables")
+    small_tables.write_tables(tables)
+    return str(tables)
+
+
 @pytest.fixture(scope="module", params=["data_dir", "rough_dir"])
 def tables_dir(request: pytest.FixtureRequest) -> str:
     """The sample tables, and then the odd ones."""
