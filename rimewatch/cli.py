@@ -24,37 +24,45 @@ STREAM_SETTINGS = {
 
 OPTION_HELP = {
     "alpha": "significance level",
+    "as_of": "ISO 8601 time at which to judge; the present by default",
     "batch_limit": "most files, or Kafka records, in one micro-batch",
     "batches": "Parquet table of batches",
     "counters": "folder of the counter table",
     "data": "folder that holds the input tables as <name>.parquet",
     "dead_letters": "folder of the dead-letter table",
     "documents": "folder of weather_*.json files",
+    "end": "ISO 8601 time at which the range ends, included",
     "evidence": "folder for the JSON evidence of each run",
     "frames": "Parquet table of MQTT frames",
+    "guess_event_times": "let the time of receipt stand in for an unreadable event time",
     "history": "Parquet table of earlier readings that the raw table continues",
     "interval": "keep running and look for data this often, such as '10 seconds'",
     "journal": "Parquet table of the capture journal",
     "kafka_servers": "bootstrap servers, if the log is a Kafka topic",
+    "last": "how many of the newest events to take",
     "lines": "folder of JSON Lines files",
-    "loaded_since": "ISO 8601 time from which loaded readings are new to the table",
+    "loaded_since": "ISO 8601 time from which loaded readings count as new in any case",
+    "locations": "Parquet table of machine locations",
     "log": "folder of the envelope log, or its Kafka topic",
     "margin_c": "degrees beyond its range at which a temperature is impossible",
     "metrics": "folder to which the job appends samples of its own metrics",
     "name": "name of the query",
     "output": "folder that the result is stored in",
+    "panel": "name of the panel, such as room-ranges; a wrong one lists them all",
     "products": "Parquet table of products",
     "profile": "Parquet table of the signal profile",
     "progress": "folder in which the stream remembers how far it has come",
     "raw": "folder of the raw table",
     "readings": "Parquet table of raw readings",
     "rejects": "folder for the rows that are set aside",
+    "room": "id of the only room to show",
     "rule_sheet": "CSV file of the measurement rules",
     "rules": "measurement rules, as a .csv file or a Parquet table",
     "runs": "Parquet table of capture runs",
     "salt_file": "file whose first line is the secret salt",
     "samples": "Parquet table of metric samples",
     "site_id": "site under which the metrics are reported",
+    "start": "ISO 8601 time at which the range starts",
     "topic_prefix": "only frames whose topic starts with this are heard",
     "trust_hashes": "only the bridge writes to the log, so look for copies on their own day only",
     "weather": "Parquet table of weather documents",

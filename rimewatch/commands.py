@@ -6,7 +6,7 @@ A command returns the figures to report. One whose ``status`` is FAILED ends wit
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +14,9 @@ from rimewatch.jobs import archive, lake, ledger, reference_data, reports, wareh
 from rimewatch.jobs import raw_table as raw_jobs
 from rimewatch.jobs.episode_table import episode_table, is_late, merge_readings
 from rimewatch.models import early_warning, risk_factors
+from rimewatch.plans import dashboards, live_view
 from rimewatch.plans.capture import SignalProfile
+from rimewatch.plans.loggers import logger_events
 from rimewatch.plans.messages import PRODUCTION_TOPICS
 from rimewatch.plans.readings import PLAUSIBLE_MARGIN_C, qualify
 from rimewatch.plans.room_comparison import SIGNIFICANCE_LEVEL
@@ -40,11 +42,39 @@ def query(spark: SparkSession, *, name: str, data: str, output: Folder | None =
     """Run a named query over a folder of input tables; show its first rows, or publish all."""
     if name not in named_queries():
         raise SystemExit(f"no query is named {name}; see 'rimewatch list'")
-    result = named_queries()[name](spark, data)
-    if output is None:
-        result.show(truncate=60)
-        return {}
-    return {"row_count": VersionedTable(output).replace(result).count()}
+    return _show_or_publish(named_queries()[name](spark, data), output)
+
+
+def dashboard(
+    spark: SparkSession,
+    *,
+    panel: str,
+    readings: str,
+    rules: str,
+    start: str | None = None,
+    end: str | None = None,
+    room: str | None = None,
+    last: int = dashboards.RECENT_COUNT,
+    output: Folder | None = None,
+) -> Report:
+    """Compute a dashboard panel for a time range or a room; show its first rows, or publish all."""
+    limits = (_instant(text) if text else None for text in (start, end))
+    chosen = dashboards.selection(raw_jobs.dated_readings(Folder(spark, readings)), *limits, room)
+    return _show_or_publish(dashboards.panel(panel, chosen, _rules(spark, rules), last), output)
+
+
+def live_map(
+    spark: SparkSession,
+    *,
+    journal: str,
+    locations: str,
+    last: int = live_view.MAP_EVENT_COUNT,
+    output: Folder | None = None,
+) -> Report:
+    """Place each machine's newest event among the journal's last; show the map, or publish it."""
+    events = read_path(spark, journal, "capture_journal")
+    register = read_path(spark, locations, "machine_locations")
+    return _show_or_publish(live_view.map_snapshot(events, register, last), output)
 
 
 def bridge(
@@ -64,10 +94,11 @@ def bridge(
     """Stream: check machine frames and publish them to the log as hashed envelopes."""
     job = Bridge(_log(spark, log, kafka_servers), frame_counter_table(counters), topic_prefix)
     source = stream_path(spark, frames, "mqtt_frames", batch_limit)
-    stream = job.start(source, StreamRun(progress, interval))
-    if metrics:
-        Monitor(site_id, "bridge", job.counters, AppendTable(metrics)).follow(stream)
-    return _follow(stream)
+    start = partial(job.start, source, StreamRun(progress, interval))
+    if metrics is None:
+        return _follow(start())
+    Monitor(site_id, "bridge", job.counters, AppendTable(metrics)).run(start)
+    return {}
 
 
 def consume(
@@ -91,10 +122,11 @@ def consume(
         _raw(raw, history), AppendTable(dead_letters), load_counter_table(counters), trust_hashes
     )
     source = _log(spark, log, kafka_servers).stream(batch_limit)
-    stream = job.start(source, StreamRun(progress, interval))
-    if metrics:
-        Monitor(site_id, "consumer", job.counters, AppendTable(metrics)).follow(stream)
-    return _follow(stream)
+    start = partial(job.start, source, StreamRun(progress, interval))
+    if metrics is None:
+        return _follow(start())
+    Monitor(site_id, "consumer", job.counters, AppendTable(metrics)).run(start)
+    return {}
 
 
 def capture(
@@ -170,7 +202,9 @@ def watch_readings(
     states = live_tables.machine_state_table(output / "states")
     mart = live_tables.daily_quality_table(output / "daily_quality")
     excursions = live_tables.ExcursionWatch(
-        rule_table, raw_jobs.raw_table(output / "history"), episode_table(output / "excursions")
+        rule_table,
+        live_tables.history_table(output / "history"),
+        episode_table(output / "excursions"),
     )
     silences = live_tables.SilenceWatch(live_tables.span_table(output / "silences"))
     return _follow(
@@ -198,13 +232,19 @@ def replay_dead_letters(
     raw: Folder,
     output: Folder,
     history: str | None = None,
+    guess_event_times: bool = False,
 ) -> Report:
     """Repair dead letters, insert those not stored yet, and publish what became of each."""
     letters = AppendTable(Folder(spark, dead_letters)).read()
-    outcomes = raw_jobs.replay_dead_letters(letters, _raw(raw, history))
+    outcomes = raw_jobs.replay_dead_letters(letters, _raw(raw, history), guess_event_times)
     return _tally(VersionedTable(output).replace(outcomes), "outcome")
 
 
+def merge_loads(spark: SparkSession, *, raw: Folder) -> Report:
+    """Merge the raw table's small loads into few files for each day that has new ones."""
+    return {"rewritten_date_count": len(raw_jobs.raw_table(raw).merge_loads())}
+
+
 def close_capture_runs(
     spark: SparkSession, *, runs: str, frames: str, profile: str, output: Folder
 ) -> Report:
@@ -245,7 +285,7 @@ def build_warehouse(
     spark: SparkSession, *, readings: str, rule_sheet: str, output: Folder, evidence: Folder
 ) -> Report:
     """Build and test the analytics tables, and publish them if the gate passes."""
-    raw = read_path(spark, readings, "sensor_readings")
+    raw = _readings(spark, readings)
     report = warehouse.nightly_build(raw, rule_sheet, VersionedTable(output), evidence)
     return {**report.as_record(), "status": report.quality_gate}
 
@@ -278,7 +318,7 @@ def publish_sites(
 ) -> Report:
     """Publish the daily mart of each site that passes its own gate."""
     verdicts = warehouse.publish_by_site(
-        read_path(spark, readings, "sensor_readings"),
+        _readings(spark, readings),
         _rules(spark, rules),
         warehouse.site_mart_table(output),
         evidence,
@@ -294,13 +334,13 @@ def refresh_episodes(
     output: Folder,
     loaded_since: str | None = None,
 ) -> Report:
-    """Merge late readings, or all those loaded since a time, into a stored table of episodes."""
-    is_new = is_late()
+    """Merge the readings that are new since the last run into a stored table of episodes."""
+    table = episode_table(output)
+    is_new = F.lit(False) if table.exists() else is_late()
     if loaded_since:
-        since = datetime.fromisoformat(loaded_since)
-        is_new = F.col("loaded_at") >= since.replace(tzinfo=since.tzinfo or UTC)
-    raw = read_path(spark, readings, "sensor_readings")
-    changes = merge_readings(raw, is_new, _rules(spark, rules), episode_table(output))
+        is_new = F.col("loaded_at") >= _instant(loaded_since)
+    raw = raw_jobs.dated_readings(Folder(spark, readings))
+    changes = merge_readings(raw, is_new, _rules(spark, rules), table)
     return _tally(changes, "change_kind")
 
 
@@ -315,7 +355,7 @@ def quarantine_implausible(
 ) -> Report:
     """Publish the readings without those whose temperature is impossible."""
     refused = reports.quarantine_implausible(
-        read_path(spark, readings, "sensor_readings"),
+        _readings(spark, readings),
         _rules(spark, rules),
         VersionedTable(output),
         VersionedTable(rejects),
@@ -327,7 +367,7 @@ def quarantine_implausible(
 def export_payloads(spark: SparkSession, *, readings: str, output: Folder) -> Report:
     """Publish all payloads as JSON Lines in event order."""
     export = VersionedTable(output)
-    row_count = lake.export_payloads(read_path(spark, readings, "sensor_readings"), export)
+    row_count = lake.export_payloads(_readings(spark, readings), export)
     return {"row_count": row_count, "path": export.current().path}
 
 
@@ -337,7 +377,7 @@ def export_pseudonymized(
     """Publish the readings with tokens in place of sites, rooms and batches."""
     first_line = spark.read.text(salt_file).first()
     exported = reports.export_pseudonymized(
-        read_path(spark, readings, "sensor_readings"),
+        _readings(spark, readings),
         first_line.value if first_line else "",
         VersionedTable(output),
     )
@@ -370,7 +410,7 @@ def train_models(
     spark: SparkSession, *, readings: str, rules: str, output: Folder, evidence: Folder
 ) -> Report:
     """Fit and publish the risk-factor model and the early-warning model."""
-    qualified = qualify(read_path(spark, readings, "sensor_readings"), _rules(spark, rules))
+    qualified = qualify(_readings(spark, readings), _rules(spark, rules))
     factors = risk_factors.fit_risk_factors(qualified, VersionedTable(output / "risk_factors"))
     early_warning.backtest(qualified, VersionedTable(output / "early_warning"), evidence)
     return dict(factors.select("feature", "coefficient").collect())
@@ -380,7 +420,7 @@ def check_platform(spark: SparkSession, *, samples: str, readings: str, evidence
     """Judge each site's ingestion services; fail if any site does."""
     verdicts = reports.check_platform(
         read_path(spark, samples, "metric_samples"),
-        read_path(spark, readings, "sensor_readings"),
+        _readings(spark, readings),
         evidence,
     )
     sites = _tally(verdicts, "status")
@@ -390,6 +430,84 @@ def check_platform(spark: SparkSession, *, samples: str, readings: str, evidence
     }
 
 
+def check_outages(
+    spark: SparkSession, *, readings: str, evidence: Folder, as_of: str | None = None
+) -> Report:
+    """List the outages of loading; fail if one has lasted over two hours or nothing was loaded."""
+    outages, status = reports.check_outages(_readings(spark, readings), _instant(as_of), evidence)
+    return {"outages": _tally(outages, "outage_kind"), "status": status}
+
+
+def check_freshness(
+    spark: SparkSession,
+    *,
+    readings: str,
+    locations: str,
+    samples: str,
+    evidence: Folder,
+    as_of: str | None = None,
+) -> Report:
+    """Judge sites, machines and services by the clock; fail if a site is two hours behind."""
+    return reports.check_freshness(
+        _readings(spark, readings),
+        read_path(spark, locations, "machine_locations"),
+        read_path(spark, samples, "metric_samples"),
+        _instant(as_of),
+        evidence,
+    )
+
+
+def report_incidents(spark: SparkSession, *, samples: str, readings: str, output: Folder) -> Report:
+    """Publish each site's incidents, with the chronology of their alerts."""
+    incidents = reports.report_incidents(
+        read_path(spark, samples, "metric_samples"),
+        _readings(spark, readings),
+        VersionedTable(output),
+    )
+    return _tally(incidents, "severity")
+
+
+def compile_dossiers(
+    spark: SparkSession,
+    *,
+    readings: str,
+    rules: str,
+    frames: str,
+    batches: str,
+    products: str,
+    output: Folder,
+) -> Report:
+    """Publish each batch's proof of storage, with the measurements behind it."""
+    register = read_path(spark, batches, "batches")
+    dossiers = reports.compile_dossiers(
+        _readings(spark, readings),
+        _rules(spark, rules),
+        logger_events(read_path(spark, frames, "mqtt_frames"), register),
+        register,
+        read_path(spark, products, "products"),
+        VersionedTable(output),
+    )
+    breached = dossiers.where(F.col("first_breach_at").isNotNull())
+    return {"batch_count": dossiers.count(), "breached_count": breached.count()}
+
+
+def _readings(spark: SparkSession, path: str) -> DataFrame:
+    return raw_jobs.dated_readings(Folder(spark, path)).drop("event_date")
+
+
+def _instant(text: str | None) -> Column:
+    """An ISO 8601 time, in UTC unless it has an offset; the present without one."""
+    moment = datetime.fromisoformat(text) if text else datetime.now(UTC)
+    return F.lit(moment.replace(tzinfo=moment.tzinfo or UTC))
+
+
+def _show_or_publish(result: DataFrame, output: Folder | None) -> Report:
+    if output is None:
+        result.show(truncate=60)
+        return {}
+    return {"row_count": VersionedTable(output).replace(result).count()}
+
+
 def _rules(spark: SparkSession, path: str) -> DataFrame:
     if path.endswith(".csv"):
         return read_rule_sheet(spark, path)
@@ -397,7 +515,7 @@ def _rules(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _raw(folder: Folder, history: str | None) -> AppendTable:
-    earlier = read_path(folder.spark, history, "sensor_readings") if history else None
+    earlier = _readings(folder.spark, history) if history else None
     return raw_jobs.raw_table(folder, earlier)
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from rimewatch.functions.numbers import rounded_percent
 from rimewatch.functions.text import starts_with_any
 from rimewatch.functions.thermal import COLD_MAX_C, COLD_MIN_C, live_status
-from rimewatch.functions.times import add_seconds
+from rimewatch.functions.times import add_seconds, utc_date
 from rimewatch.operators.ordered import with_position
 from rimewatch.operators.rows import highest, top_per_key
 from rimewatch.operators.slicing import Ordering
-from rimewatch.plans.marts import DAILY_KEY
-from rimewatch.plans.readings import eligible, is_out_of_range
+from rimewatch.plans.marts import DAILY_KEY, daily_quality
+from rimewatch.plans.readings import eligible, is_out_of_range, qualify
 
 RECENT_SECONDS = 30 * 60
 RECENT_COUNT = 12
@@ -81,6 +81,19 @@ def within(readings: DataFrame, start: Column, end: Column) -> DataFrame:
     return readings.where(F.col("event_time").between(start, end))
 
 
+def selection(
+    readings: DataFrame, start: Column | None, end: Column | None, room_id: str | None
+) -> DataFrame:
+    """The readings of a time range and a room, each optional, as filters that reach the scan."""
+    if start is not None:
+        readings = readings.where(F.col("event_time") >= start)
+        readings = readings.where(F.col("event_date") >= utc_date(start))
+    if end is not None:
+        readings = readings.where(F.col("event_time") <= end)
+        readings = readings.where(F.col("event_date") <= utc_date(end))
+    return readings if room_id is None else readings.where(F.col("room_id") == room_id)
+
+
 def recent(raw: DataFrame, now: Column | None = None) -> DataFrame:
     """The readings of the last half hour. ``now`` defaults to the latest receipt."""
     now = highest(raw, "received_at") if now is None else now
@@ -98,8 +111,13 @@ def newest_per_site(
     raw: DataFrame, now: Column | None = None, count: int = RECENT_COUNT
 ) -> DataFrame:
     """Each site's newest readings of the half hour up to ``now``."""
+    return last_signals(recent(raw, now), count)
+
+
+def last_signals(raw: DataFrame, count: int = RECENT_COUNT) -> DataFrame:
+    """Each site's newest readings."""
     newest_first = [F.desc(name) for name in _EVENT_ORDER]
-    return top_per_key(recent(raw, now), ["site_id"], newest_first, count, "recency_rank").select(
+    return top_per_key(raw, ["site_id"], newest_first, count, "recency_rank").select(
         "site_id",
         "recency_rank",
         "raw_hash",
@@ -168,6 +186,25 @@ def machine_states(raw: DataFrame) -> DataFrame:
     )
 
 
+def panel(name: str, raw: DataFrame, rules: DataFrame, count: int = RECENT_COUNT) -> DataFrame:
+    """The table behind a panel, over the given readings; ``count`` is that of the last signals."""
+    qualified = qualify(raw, rules)
+    panels = {
+        "headline": lambda: headline(daily_quality(qualified, grain=())),
+        "status-breakdown": lambda: status_breakdown(daily_quality(qualified)),
+        "threshold-series": lambda: threshold_series(qualified),
+        "out-of-range": lambda: out_of_range_list(qualified),
+        "last-signals": lambda: last_signals(raw, count),
+        "temperatures": lambda: temperature_points(raw),
+        "room-ranges": lambda: room_ranges(raw),
+        "room-mosaic": lambda: mosaic(raw),
+        "machine-states": lambda: machine_states(raw),
+    }
+    if name not in panels:
+        raise ValueError(f"no panel is named {name}; there are {', '.join(panels)}")
+    return panels[name]()
+
+
 def _room_temperatures(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("room_id").isNotNull() & F.col("temperature_c").isNotNull())
 

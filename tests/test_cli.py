@@ -4,14 +4,20 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from rimewatch.cli import main
+from rimewatch.jobs.episode_table import episode_table
+from rimewatch.plans.excursions import episodes
+from rimewatch.plans.readings import qualify
 from rimewatch.plans.service_metrics import CONSUMER_LAG, JOBS
 from rimewatch.queries.registry import named_queries
-from rimewatch.sources.catalog import SCHEMAS
+from rimewatch.sources.catalog import SCHEMAS, read_table
+from rimewatch.sources.tables import VersionedTable
 from rimewatch.streaming.live_tables import daily_quality_table
-from tests.support.builders import RULES, deliver, frame, payload, sample
-from tests.support.comparison import values
+from tests.support.builders import RULES, at, deliver, frame, payload, reading, sample
+from tests.support.comparison import assert_same_rows, values
+from tests.support.small_tables import FREEZER, ROOM
 
 EXAMPLE_RULES = Path(__file__).parents[1] / "examples" / "rules.csv"
 
@@ -91,57 +97,186 @@ def test_frames_reach_the_marts_by_the_log_and_add_nothing_by_the_journal(folder
     assert values(live_mart, "eligible_reading_count", "too_hot_reading_count") == [(2, 1)]
 
 
+@pytest.fixture
+def run_on_small_tables(spark, small_dir, tmp_path, capsys):
+    """Runs a command line in which braces name the small tables; returns code and report."""
+    paths = {name: Path(small_dir, f"{name}.parquet") for name in SCHEMAS}
+    paths |= {"data": small_dir, "sheet": EXAMPLE_RULES, "out": tmp_path / "output"}
+
+    def command(line: str) -> tuple[int, dict]:
+        arguments = [word.format(**paths, other=tmp_path / "other") for word in line.split()]
+        code = main(arguments, spark)
+        return code, json.loads(capsys.readouterr().out or "{}")
+
+    return command
+
+
+READINGS = "--readings={sensor_readings} --rules={measurement_rules}"
+
+
 @pytest.mark.parametrize(
-    ("command_line", "stored"),
+    ("command_line", "stored", "columns", "expected"),
     [
-        ("query --name=source_freshness --data={data}", "version=*"),
-        ("archive-raw --frames={mqtt_frames} --weather={weather_documents}", "weather/year=2025"),
-        ("sync-products --products={products} --batches={batches}", "batches/revision=*"),
+        (
+            "query --name=source_freshness --data={data}",
+            "version=*",
+            "site_id status",
+            [(None, "pass"), ("001", "error"), ("2", "error")],
+        ),
+        (
+            "archive-raw --frames={mqtt_frames} --weather={weather_documents}",
+            "mqtt/year=2025/month=03/day=25",
+            "frame_id",
+            [(2,)],
+        ),
+        (
+            "sync-products --products={products} --batches={batches}",
+            "batches/revision=*",
+            "batch_id",
+            [("B1",), ("B3",), ("B5",)],
+        ),
         (
             "close-capture-runs --runs={capture_runs} --frames={mqtt_frames}"
             " --profile={signal_profile}",
-            "revision=*",
+            "revision=*-delta-*",
+            "id status",
+            [(1, "finished stored=4 duplicates=1 ignored=4")],
         ),
         (
             "watch-transit --frames={mqtt_frames} --batches={batches} --products={products}"
             " --progress={other}",
             "exposure/revision=*",
+            "batch_id event_count too_cold_count too_hot_count",
+            [("B1", 3, 1, 1)],
         ),
         (
             "watch-frames --frames={mqtt_frames} --rules={sheet} --progress={other}"
             " --batch-limit=1",
-            "alerts/revision=*-delta-*",
+            "raw",
+            "source_event_id",
+            [(1,), (3,)],
         ),
         (
             "rebuild-from-journal --journal={capture_journal} --history={sensor_readings}"
-            " --rules={sheet} --raw={other}/raw --rejects={other}/rejects",
+            " --rules={measurement_rules} --raw={other}/raw --rejects={other}/rejects",
             "version=*/mart_quality_daily",
+            "room_id eligible_reading_count",
+            [(None, 1), (None, 2), ("A", 57), ("B", 62), (ROOM, 6), (FREEZER, 2)],
         ),
-        ("publish-sites --readings={sensor_readings} --rules={sheet} --evidence={other}", "rev*"),
         (
-            "refresh-episodes --readings={sensor_readings} --rules={sheet}"
-            " --loaded-since=2025-03-25T00:00",
+            f"publish-sites {READINGS} --evidence={{other}}",
+            "revision=*",
+            "site_id eligible_reading_count",
+            [(None, 1), (None, 2)],
+        ),
+        (
+            f"refresh-episodes {READINGS} --loaded-since=2025-03-24T02:00",
             "revision=*-delta-*",
+            "first_raw_hash is_removed",
+            [("b1", False), ("b2", True)],
+        ),
+        (
+            f"quarantine-implausible {READINGS} --margin-c=0 --rejects={{other}}",
+            "version=*",
+            "raw_hash",
+            [("a1",), ("a6",), ("b3",), ("c1",), ("c2",), ("d1",)],
         ),
         (
-            "quarantine-implausible --readings={sensor_readings} --rules={sheet} --margin-c=20"
-            " --rejects={other}",
+            "export-pseudonymized --readings={sensor_readings} --salt-file={sheet}",
             "version=*",
+            "isnull(site_token)",
+            [(False,)] * 9 + [(True,)] * 3,
         ),
-        ("export-pseudonymized --readings={sensor_readings} --salt-file={sheet}", "version=*"),
         (
-            "train-models --readings={sensor_readings} --rules={sheet} --evidence={other}",
-            "early_warning/version=*",
+            f"compile-dossiers {READINGS} --frames={{mqtt_frames}} --batches={{batches}}"
+            " --products={products}",
+            "version=*/measurements",
+            "batch_id source sensor_id",
+            [("B1", "logger", "L1")] * 2
+            + [("B1", "plant", "M1")] * 3
+            + [("B2", "plant", "M1")] * 2
+            + [("B3", "plant", "M3")],
+        ),
+        (
+            "report-incidents --samples={metric_samples} --readings={sensor_readings}",
+            "version=*/chronology",
+            "started_at fired_at",
+            [(at(32), at(32)), (at(32), at(77)), (at(400), at(400))],
+        ),
+        (
+            f"dashboard --panel=room-ranges {READINGS} --room={ROOM}"
+            " --start=2025-03-24T01:00:30+01:00 --end=2025-03-24T00:01",
+            "version=*",
+            "room_id observed_max_c current_c",
+            [(ROOM, 10.5, 1)],
+        ),
+        (
+            f"dashboard --panel=last-signals {READINGS} --last=1",
+            "version=*",
+            "raw_hash",
+            [("a6",), ("b3",), ("d1",)],
+        ),
+        (
+            "live-map --journal={capture_journal} --locations={machine_locations} --last=3",
+            "version=*",
+            "machine_id",
+            [("M2",), ("noted",)],
         ),
     ],
-    ids=lambda value: value.split()[0],
+    ids=lambda value: value.split()[0] if isinstance(value, str) else "",
+)
+def test_a_command_stores_its_output(
+    spark, run_on_small_tables, tmp_path, command_line, stored, columns, expected
+):
+    assert run_on_small_tables(f"{command_line} --output={{out}}")[0] == 0
+    rows = spark.read.parquet(str(tmp_path / "output" / stored))
+    assert values(rows.selectExpr(*columns.split()), "*") == expected
+
+
+def test_training_publishes_the_coefficients_that_it_reports(spark, rough_dir, folder, run):
+    readings = f"{rough_dir}/sensor_readings.parquet"
+    code, report = run(
+        "train-models", readings=readings, rules=EXAMPLE_RULES, output="models", evidence="evidence"
+    )
+    fitted = PipelineModel.load(VersionedTable(folder / "models/risk_factors").current().path)
+    regression = fitted.stages[-1]
+    assert (code, list(report.values())) == (0, [*regression.coefficients, regression.intercept])
+    assert VersionedTable(folder / "models/early_warning").versions()
+
+
+@pytest.mark.parametrize(
+    "command",
+    ["check-outages", "check-freshness --locations={machine_locations} --samples={metric_samples}"],
+    ids=["outages", "freshness"],
 )
-def test_a_command_stores_its_output(spark, rough_dir, tmp_path, command_line, stored):
-    paths = {name: Path(rough_dir, f"{name}.parquet") for name in SCHEMAS}
-    paths |= {"data": rough_dir, "sheet": EXAMPLE_RULES, "other": tmp_path / "other"}
-    arguments = [word.format(**paths) for word in command_line.split()]
-    assert main([*arguments, f"--output={tmp_path / 'output'}"], spark) == 0
-    assert list((tmp_path / "output").glob(stored))
+def test_an_outside_clock_notices_that_everything_has_stopped(run_on_small_tables, command):
+    line = f"{command} --readings={{sensor_readings}} --evidence={{other}}"
+    two_hours_after_the_quietest_site = at(78 + 7_200).isoformat()
+    assert run_on_small_tables(f"{line} --as-of={two_hours_after_the_quietest_site}")[0] == 0
+    code, report = run_on_small_tables(line)
+    assert (code, report["status"]) == (1, "FAILED")
+
+
+def test_the_outage_check_fails_before_anything_was_loaded(spark, run_on_small_tables, tmp_path):
+    line = "check-outages --readings={sensor_readings} --evidence={other} --as-of=2025-01-01"
+    assert run_on_small_tables(line) == (1, {"outages": {}, "status": "FAILED"})
+    verdict = spark.read.json(str(tmp_path / "other/verdict/version=*"))
+    assert values(verdict, "as_of", "was_loaded") == [("2025-01-01T00:00:00.000000+00:00", False)]
+
+
+def test_default_refreshes_of_growing_readings_equal_a_rebuild(spark, folder, run, rules):
+    deliver(folder.path, "measurement_rules", RULES)
+    paths = {"readings": "sensor_readings.parquet", "rules": "measurement_rules.parquet"}
+    deliveries = (
+        [reading(0, 9), reading(30, 5), reading(200_000, 9)],
+        [reading(100_000, 9), reading(100_030, 9), reading(300_000, 1)],
+    )
+    for rows in deliveries:
+        deliver(folder.path, "sensor_readings", rows)
+        _, report = run("refresh-episodes", **paths, output="episodes")
+    assert report == {"insert": 2}
+    rebuilt = episodes(qualify(read_table(spark, folder.path, "sensor_readings"), rules))
+    assert_same_rows(episode_table(folder / "episodes").read(), rebuilt)
 
 
 def test_the_platform_check_exits_with_failure_once_a_site_fails(folder, run):
