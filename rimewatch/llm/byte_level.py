@@ -6,9 +6,12 @@ from functools import cached_property, lru_cache
 from itertools import pairwise
 
 import numpy as np
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from rimewatch.llm.arrays.chunks import pair_flags
+from rimewatch.llm.tasks import read_file
 
 # The bytes with which white space starts in UTF-8: ASCII, U+0085 and U+00A0, and U+1680 to U+3000.
 _ASCII_BLANKS = list(string.whitespace.encode())
@@ -54,6 +57,13 @@ class ByteLevelVocabulary:
         return is_start
 
 
+def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
+    """Send a tokenizer file to the executors, unless it is of another kind."""
+    content = read_file(spark, path)
+    _check_kind(json.loads(content))
+    return spark.sparkContext.broadcast(content)
+
+
 @lru_cache(maxsize=1)
 def byte_level_vocabulary(content: bytes) -> ByteLevelVocabulary:
     """The vocabulary in a file's content, read once per process."""

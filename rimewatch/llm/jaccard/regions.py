@@ -35,7 +35,8 @@ def region_links(members: DataFrame, settings: JoinSettings, count_links: bool)
     rows with another set that it is linked with. No pair is ever written out.
     """
     ready, cores = [], []
-    members = members.withColumns(dict.fromkeys(["centre", "parent_load"], F.lit(None).cast("long")))
+    unknown = F.lit(None).cast("long")
+    members = members.withColumns({"centre": unknown, "parent_load": unknown})
     for depth in count():
         crowded = stored(_crowded(members, settings), "crowded-regions")
         kinds = {is_dense for (is_dense,) in crowded.select("is_dense").distinct().collect()}

@@ -65,7 +65,9 @@ def survey_texts(texts: DataFrame, settings: JoinSettings) -> Survey:
                 "n_shingles": sets.sizes,
             }
             frequent = _frequent_in_batch(sets, batch["route"].to_numpy())
-            yield pa.record_batch({"documents": _one_list(documents), "frequent": _one_list(frequent)})
+            yield pa.record_batch(
+                {"documents": _one_list(documents), "frequent": _one_list(frequent)}
+            )
 
     surveyed = stored(texts.mapInArrow(survey, _SURVEY_COLUMNS), "shingle-survey")
     takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
@@ -84,7 +86,7 @@ def first_regions(
     A place is a region and the ``marks`` that the set bears there: its earlier regions, in which it
     has already met some of the members. Novelty is the share of shingles that no other row has.
     """
-    similarity = settings.similarity
+    similarity, onward, size = settings.similarity, F.col("onward"), F.col("n_shingles")
     commonest_first = Window.partitionBy("route").orderBy(F.desc("level"), F.desc("pivot"))
     groups = (
         _shared_shingles(texts, survey, settings)
@@ -96,8 +98,8 @@ def first_regions(
     )
     memberships = (
         groups.join(sets, "route")
-        .where(similarity.denominator * F.col("onward") >= similarity.numerator * F.col("n_shingles"))
-        .withColumn("novelty", 1 - F.col("shared") / F.col("n_shingles"))
+        .where(similarity.denominator * onward >= similarity.numerator * size)
+        .withColumn("novelty", 1 - F.col("shared") / size)
         .select("route", "doc_id", "digest", "copies", "novelty", "pivot")
         .distinct()
     )

@@ -112,7 +112,7 @@ def _scan_texts(docs: DataFrame, vocabulary: list[str], phrases: Mapping[str, st
 
 
 def _places(phrase: list[str], label: str) -> Column:
-    """Where a phrase starts among ``words``; null, at little cost, if one of its words is absent."""
+    """Where a phrase starts among ``words``; null, at little cost, if a word of it is absent."""
     words, wanted = F.col("words"), F.lit(phrase)
     starts = F.filter(
         F.sequence(F.lit(0), F.size(words) - 1),
@@ -146,7 +146,7 @@ def _containment_join(
     all_words = F.from_json(F.lit(json.dumps(order)), "array<string>")
     ranks = F.transform("words", lambda word: (F.array_position(all_words, word) - 1).cast("int"))
     hopeful = blocks.where(
-        (F.size("words") >= fewest) & F.exists("words", lambda word: word.isin(sorted(prefix_words)))
+        (F.size("words") >= fewest) & F.exists("words", lambda word: word.isin(prefix_words))
     )
     size, needed = F.size("held"), F.col("needed")
     probes = with_costly_column(hopeful, "held", F.sort_array(ranks)).select(

@@ -1,4 +1,4 @@
-"""Each operator applied to the whole ``documents`` table of a folder, with digests of its output."""
+"""Each operator applied to the whole ``documents`` table of a folder."""
 
 import os
 import zlib
@@ -95,7 +95,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts, whether it is too short or repetitive, and the verdict of all rules."""
+    """Each document's counts, whether it is too short or repetitive, and whether it is kept."""
     report = (
         measures.n_words,
         measures.word_chars,

@@ -63,7 +63,7 @@ KNOWN_SHAPES = (
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """Known shapes, and runs of ``min_length`` or more that score ``min_score`` nats a character."""
+    """Finds known shapes, and runs from ``min_length`` that score ``min_score`` per character."""
 
     model: RandomnessModel
     min_length: int = 20

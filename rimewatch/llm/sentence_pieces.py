@@ -104,20 +104,16 @@ class PieceModel:
     def encode(self, text: str) -> list[int]:
         """The ids of a normalised text."""
         lengths, shorter, verdicts = self._lengths, self._shorter, self._verdicts
-        # Places count the characters that are left. Matches come longest first at each place.
-        longest = dict(reversed(list(self._automaton.iter(text[::-1]))))
-        left = len(text)
+        longest, left = self._longest_pieces(text), len(text)
         failed = bytearray(left // 8 + 1)
-        chosen, previous = [], self._unknown
-        piece = longest.get(left - 1, self._unknown)
+        chosen, previous, piece = [], self._unknown, longest[left]
         while left:
             rest = left - lengths[piece]
             if not failed[rest >> 3] >> (rest & 7) & 1:
                 fits = verdicts.get(previous << 32 | piece)
-                if fits or fits is None and self._judge(previous, piece):
+                if fits or (fits is None and self._judge(previous, piece)):
                     chosen.append(previous)
-                    previous, left = piece, rest
-                    piece = longest.get(left - 1, self._unknown)
+                    previous, piece, left = piece, longest[rest], rest
                     continue
             while shorter[piece] is None:
                 failed[left >> 3] |= 1 << (left & 7)
@@ -127,6 +123,15 @@ class PieceModel:
         ids = [*chosen, previous][1:]
         return self._with_bytes(ids, text) if self._unknown in ids else ids
 
+    def _longest_pieces(self, text: str) -> list[int]:
+        """The longest piece that starts at each place, by the number of characters left there."""
+        longest, last_end = [self._unknown] * (len(text) + 1), -1
+        # Of the matches that end together, the automaton reports the longest first.
+        for end, piece in self._automaton.iter(text[::-1]):
+            if end != last_end:
+                longest[end + 1], last_end = piece, end
+        return longest
+
     def _may_cut(self, data: np.ndarray) -> np.ndarray:
         """Whether a character starts at each byte that no piece joins to the byte before."""
         is_start = np.ones(len(data), bool)
@@ -249,5 +254,5 @@ def _broadcast_model(spark: SparkSession, path: str) -> Broadcast:
     library = SentencePieceProcessor(model_proto=content)
     keeps_text = library.normalize(_PROBE) == f" {_PROBE}".replace(" ", _SPACE_MARK)
     if not keeps_text or piece_model(content).encode(f" {_PROBE}") != library.encode(_PROBE):
-        raise ValueError("only merge-type models with byte fallback and no normalising are supported")
+        raise ValueError("the model must merge, fall back to bytes and leave text unnormalised")
     return spark.sparkContext.broadcast(content)

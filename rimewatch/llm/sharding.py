@@ -62,7 +62,7 @@ def with_shards(
     more than the mean, and fewer rows leave their first node or move when a shard is added.
 
     Null is a key like any other. Rows with one key start at the same point and overflow like all
-    others, in the order of the ``tie_break`` columns, so even one key for all rows is spread evenly.
+    others, in an order that the ``tie_break`` columns fix, so even a single key is spread evenly.
     An empty table stays empty.
     """
     ring = Ring.of(shards, virtual_nodes)

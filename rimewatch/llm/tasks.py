@@ -3,8 +3,9 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
-from functools import lru_cache
 from pathlib import Path
+from threading import Lock
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,9 @@ BATCH_SIZE = 4 * 2**20
 
 BatchFunction = Callable[[pa.Array], Mapping[str, pa.Array | np.ndarray | list]]
 
+_SHIPPING = Lock()
+_SUPPLIED: WeakSet[SparkContext] = WeakSet()
+
 
 def with_batch_columns(
     rows: DataFrame, source: Column, schema: str, start_task: Callable[[], BatchFunction]
@@ -68,19 +72,19 @@ def read_file(spark: SparkSession, path: str) -> bytes:
 
 def ship_library(spark: SparkSession) -> None:
     """Let executors import this package, also when it was not submitted with the job."""
-    _ship_once(spark.sparkContext)
+    package = Path(rimewatch.__file__).parent
+    with _SHIPPING:
+        if spark.sparkContext in _SUPPLIED or not package.is_dir():
+            return
+        target = Folder(spark, run_folder(spark, "code")) / "rimewatch-tasks.zip"
+        target.write_bytes(_zipped(package))
+        spark.sparkContext.addPyFile(target.path)
+        _SUPPLIED.add(spark.sparkContext)
 
 
-@lru_cache(maxsize=1)
-def _ship_once(context: SparkContext) -> None:
-    package = Path(rimewatch.__file__).parent
-    if not package.is_dir():
-        return
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    spark = SparkSession.active()
-    target = Folder(spark, run_folder(spark, "code")) / "rimewatch-tasks.zip"
-    target.write_bytes(content.getvalue())
-    context.addPyFile(target.path)
+    return content.getvalue()

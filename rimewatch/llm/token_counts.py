@@ -17,9 +17,13 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from rimewatch.llm.arrays.chunks import ChunkMemo
 from rimewatch.llm.arrays.ragged import Ragged
-from rimewatch.llm.byte_level import ByteLevelVocabulary, byte_level_vocabulary
+from rimewatch.llm.byte_level import (
+    ByteLevelVocabulary,
+    broadcast_vocabulary,
+    byte_level_vocabulary,
+)
 from rimewatch.llm.corpus import whole_text
-from rimewatch.llm.tasks import read_file, with_batch_columns
+from rimewatch.llm.tasks import with_batch_columns
 
 # How byte-level vocabularies spell a space; ASCII letters stand for themselves.
 _SPACE_SYMBOL = "Ġ"
@@ -32,9 +36,7 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     null or empty text has 0 tokens. Rows are counted one by one, without a shuffle, so repeated
     rows and empty tables need no care.
     """
-    spark = docs.sparkSession
-    content = spark.sparkContext.broadcast(read_file(spark, tokenizer_path))
-    ByteLevelVocabulary(content.value)
+    content = broadcast_vocabulary(docs.sparkSession, tokenizer_path)
     return with_batch_columns(
         docs,
         whole_text(),
@@ -62,9 +64,9 @@ class TokenCounter:
         return Ragged(counts, np.arange(len(chunks) + 1))
 
     def _count_chunk(self, chunk: str) -> int:
-        if chunk.isascii() and chunk.removeprefix(" ").isalpha():
-            if not self._added_token.search(chunk):
-                return merged_length(chunk.replace(" ", _SPACE_SYMBOL), self._ranks)
+        is_plain_word = chunk.isascii() and chunk.removeprefix(" ").isalpha()
+        if is_plain_word and not self._added_token.search(chunk):
+            return merged_length(chunk.replace(" ", _SPACE_SYMBOL), self._ranks)
         stretches = self._added_token.split(chunk)
         count = len(stretches) - 1
         for stretch in stretches:

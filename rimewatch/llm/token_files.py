@@ -18,9 +18,13 @@ from pyspark.sql import functions as F
 from rimewatch.llm.arrays.bit_packing import bits_for
 from rimewatch.llm.arrays.chunks import ChunkMemo
 from rimewatch.llm.arrays.ragged import Ragged, spans_of_size
-from rimewatch.llm.byte_level import ByteLevelVocabulary, byte_level_vocabulary
+from rimewatch.llm.byte_level import (
+    ByteLevelVocabulary,
+    broadcast_vocabulary,
+    byte_level_vocabulary,
+)
 from rimewatch.llm.corpus import whole_text
-from rimewatch.llm.tasks import BATCH_SIZE, batch_spans, read_file, ship_library
+from rimewatch.llm.tasks import BATCH_SIZE, batch_spans, ship_library
 from rimewatch.llm.token_format import TokenReader, TokenWriter
 from rimewatch.operators.ordered import with_running
 from rimewatch.operators.slicing import Ordering
@@ -52,12 +56,13 @@ def write_token_files(
     """
     spark, target = docs.sparkSession, folder.uri()
     ship_library(spark)
-    content = spark.sparkContext.broadcast(read_file(spark, tokenizer_path))
-    vocabulary_size = ByteLevelVocabulary(content.value).tokenizer.get_vocab_size()
+    content = broadcast_vocabulary(spark, tokenizer_path)
+    vocabulary_size = byte_level_vocabulary(content.value).tokenizer.get_vocab_size()
     width = bits_for(max(vocabulary_size, end_id + 1))
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = _encoded(batches, byte_level_vocabulary(content.value), end_id)
+        # Each turn starts a file, which draws further batches from the same iterator.
         for sequence, (batch, ids) in enumerate(encoded):
             part = batch["part"][0].as_py()
             name = f"tokens-{part:06d}-{sequence:04d}-{uuid.uuid4().hex}.bin"

@@ -50,7 +50,12 @@ def jaccard_groups(rows: Sequence[Sequence], threshold: float = 0.75, width: int
             low, high = sorted((root(ids[one]), root(ids[other])))
             parents[high] = low
     return [
-        {"doc_id": each, "n_shingles": len(sets[row]), "component_id": root(each), "n_links": links[row]}
+        {
+            "doc_id": each,
+            "n_shingles": len(sets[row]),
+            "component_id": root(each),
+            "n_links": links[row],
+        }
         for row, each in enumerate(ids)
     ]
 
@@ -75,7 +80,8 @@ def text_measures(text: str) -> dict[str, int]:
 
 
 def known_secrets(text: str) -> list[tuple[str, int, int]]:
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assignment = rf"""({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     searches = (
         ("assign", re.finditer(assignment, text, re.ASCII | re.IGNORECASE), 2, 8),
         ("access", re.finditer("AKIA[A-Z0-9]+", text), 0, 16),

@@ -42,7 +42,8 @@ def test_a_fingerprint_depends_on_its_text_and_seed_alone(clashing_docs):
         alone = signatures(pa.array([row["text"] or ""]), 8, seed=0)[0]
         assert row["fingerprint"] == alone.tolist()
         assert any(row["fingerprint"]) == bool(brute_force.words(row["text"]))
-    assert (signatures(pa.array([TEXT]), 8, seed=0) != signatures(pa.array([TEXT]), 8, seed=1)).all()
+    one, other = (signatures(pa.array([TEXT]), 8, seed) for seed in (0, 1))
+    assert (one != other).all()
 
 
 def test_likeness_and_spelling_of_fingerprints(spark):

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from rimewatch.llm.arrays.ragged import Ragged
 from rimewatch.llm.jaccard import regions, space
@@ -76,16 +77,18 @@ def test_a_pair_exactly_on_the_threshold_links(spark):
 def test_one_wide_region_is_divided_recursively_across_tasks(spark, monkeypatch):
     ship_library(spark)
     sets = sliding_sets(160, 16)
-    shared = {"region": "all", "copies": 1, "marks": [-1]}
+    shared = {"region": "all", "copies": 1}
     table = pa.Table.from_pylist(
         [
-            shared | {"doc_id": n, "digest": bytes([n]), "novelty": n * 21 % 160 / 160, "shingles": s}
+            shared | {"doc_id": n, "digest": bytes([n]), "novelty": n * 21.0 % 160, "shingles": s}
             for n, s in enumerate(sets)
         ]
     )
-    members = spark.createDataFrame(table).selectExpr("* EXCEPT (marks)", "slice(marks, 1, 0) marks")
+    members = spark.createDataFrame(table).withColumn("marks", F.array().cast("array<long>"))
     steps, store = [], regions.stored
-    monkeypatch.setattr(regions, "stored", lambda rows, name: steps.append(name) or store(rows, name))
+    monkeypatch.setattr(
+        regions, "stored", lambda rows, name: steps.append(name) or store(rows, name)
+    )
 
     settings = JoinSettings(pivots=3, region_shingles=1000, region_sets=50)
     links = regions.region_links(members, settings, count_links=True)

@@ -67,7 +67,8 @@ def test_the_filters_lose_no_match(spark, threshold):
     chance = random.Random(threshold)
     vocabulary, skew = [f"w{n}" for n in range(25)], [1 / (n + 2) for n in range(25)]
     templates = [Template(f"t{n}", " ".join(chance.sample(vocabulary, 2 + n))) for n in range(9)]
-    blocks = [" ".join(chance.choices(vocabulary, skew, k=chance.randint(0, 45))) for _ in range(400)]
+    sizes = (chance.randint(0, 45) for _ in range(400))
+    blocks = [" ".join(chance.choices(vocabulary, skew, k=size)) for size in sizes]
     texts = [".\n".join(blocks[start : start + 4]) for start in range(0, 400, 4)]
     found = scan_licenses(documents(spark, enumerate(texts)), templates, {}, float(threshold))
     expected = [plain_matches(text, with_words(templates), threshold) for text in texts]

@@ -93,7 +93,8 @@ def test_a_deep_tree_meets_a_hot_target_however_rows_are_split(spark):
         (None, 1),
         (None, 2),
     }
-    assert {r["doc_id"] for r in first if r["copies"]} != {r["doc_id"] for r in reseeded if r["copies"]}
+    chosen = [{row["doc_id"] for row in plan if row["copies"]} for plan in (first, reseeded)]
+    assert chosen[0] != chosen[1]
 
 
 def test_the_mix_holds_each_whole_row_as_often_as_planned(spark, clashing_docs):

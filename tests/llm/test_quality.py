@@ -69,7 +69,8 @@ def test_each_rule_rejects_its_own_kind_and_passes_its_limit(words, expected):
 def test_labelled_junk_goes_and_labelled_prose_stays(spark, data_dir):
     verdicts = {row["doc_id"]: row for row in records(quality_verdicts(spark, data_dir))}
     labels = pq.read_table(f"{data_dir}/labels.parquet").to_pylist()
-    junk, good = ([verdicts[row["doc_id"]] for row in labels if row["quality"] == q] for q in (0, 1))
+    junk = [verdicts[row["doc_id"]] for row in labels if row["quality"] == 0]
+    good = [verdicts[row["doc_id"]] for row in labels if row["quality"] == 1]
     assert np.mean([row["kept"] for row in junk]) < 0.03
     assert np.mean([row["kept"] for row in good if not row["base_failed"]]) > 0.99
 
@@ -102,7 +103,8 @@ def test_of_two_rules_that_reject_alike_the_cheap_one_runs_first(spark):
     rules = [Rule("dear", slowly), quality.below("cheap", measures.n_chars, 5)]
     docs = documents(spark, enumerate(["a", "b", "long enough"]))
     verdicts = records(quality.with_quality_verdict(docs, rules))
-    assert {row["doc_id"]: row["rejected_by"] for row in verdicts} == {0: "cheap", 1: "cheap", 2: None}
+    reasons = {row["doc_id"]: row["rejected_by"] for row in verdicts}
+    assert reasons == {0: "cheap", 1: "cheap", 2: None}
 
 
 def test_filtering_keeps_whole_rows_even_with_a_column_named_kept(clashing_docs):

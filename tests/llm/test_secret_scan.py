@@ -93,7 +93,8 @@ def test_held_out_identifiers_and_prose_are_left_alone(scanner, data_dir):
     joined = [sign.join(text.split()[:6]) for text in held_out for sign in ("", "_")]
     assert not any(scanner.scan(pa.array(IDENTIFIERS)))
     assert np.mean([bool(spans) for spans in scanner.scan(pa.array(joined))]) < 0.01
-    assert not any(span[0] == "random" for spans in scanner.scan(pa.array(held_out)) for span in spans)
+    kinds = {kind for spans in scanner.scan(pa.array(held_out)) for kind, _, _ in spans}
+    assert kinds == {"assign", "hex"}
 
 
 def test_rulers_and_padding_are_not_random(scanner):

@@ -36,7 +36,8 @@ def test_counts_are_those_of_the_library(spark, corpus, corpus_rows, byte_pair_l
 @given(batch=st.lists(texts, min_size=1, max_size=20))
 def test_cutting_into_chunks_changes_no_token(vocabulary, byte_pair_library, batch):
     expected = [byte_pair_library.encode(text, add_special_tokens=False).ids for text in batch]
-    assert TokenCounter(vocabulary)(pa.array(batch))["n_tokens"].tolist() == list(map(len, expected))
+    counts = TokenCounter(vocabulary)(pa.array(batch))["n_tokens"]
+    assert counts.tolist() == list(map(len, expected))
     assert new_encoder(vocabulary)(pa.array(batch)).to_lists().to_pylist() == expected
 
 

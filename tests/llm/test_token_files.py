@@ -39,7 +39,7 @@ def test_files_give_back_the_ids_of_the_library(spark, corpus, corpus_rows, byte
         ids = [*byte_pair_library.encode(row["text"], add_special_tokens=False).ids, 2]
         checksum = zlib.crc32(np.array(ids, "<u4"))
         expected.append({"doc_id": row["doc_id"], "n_tokens": len(ids), "ids_crc32": checksum})
-    assert_same_rows([row | {"start": 0} for row in found], [row | {"start": 0} for row in expected])
+    assert_same_rows(*([row | {"start": 0} for row in rows] for rows in (found, expected)))
 
 
 def test_full_files_roll_over_and_unlisted_ones_are_ignored(
