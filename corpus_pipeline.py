@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before kept, and the
 tables. All but the last return the columns that they were given, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from rimewatch.llm.queries import (
 from rimewatch.llm.randomness import labelled_samples, train_randomness_model
 from rimewatch.llm.secret_scan import SecretScanner, redact_secrets
 from rimewatch.llm.sentence_pieces import with_piece_ids
+from rimewatch.session import build_session
+from rimewatch.sources.folders import Folder
+from rimewatch.sources.tables import VersionedTable
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +64,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
+    """Apply the stages to ``documents``; what one hands on is written as Parquet and reread."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
+    *earlier, (_, last) = STAGES
+    for name, stage in earlier:
         docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line or ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="folder that the result is published in")
+    options = parser.parse_args()
+    spark = build_session("rimewatch-corpus")
+    VersionedTable(Folder(spark, options.output)).replace(run(spark, options.data))
+
+
+if __name__ == "__main__":
+    main()
