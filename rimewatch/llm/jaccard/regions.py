@@ -123,7 +123,7 @@ def _assign_cells(part: pa.Table, settings: JoinSettings, count_links: bool) ->
     pivots = Ragged.of_lists(candidates["shingles"]).take(chosen)
     members = part.filter(pc.field("choice").is_null()).drop_columns(["choice", "part"])
     sets = Ragged.of_lists(members["shingles"])
-    homes, belongs = space.voronoi(sets, pivots, settings.radius)
+    homes, belongs = space.voronoi(space.pivot_distances(sets, pivots), settings.radius)
 
     closeness = (1 + settings.similarity) / 2 if count_links else settings.similarity
     in_core = np.zeros(len(sets), bool)

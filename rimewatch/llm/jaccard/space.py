@@ -16,8 +16,8 @@ from rimewatch.llm.arrays.ragged import Ragged, equal_runs
 # A division is worth repeating if no cell keeps more than this share of its region.
 USEFUL_SHARE = 0.8
 
-_FEW_SETS = 8
-_ROUNDING_MARGIN = 1e-9
+# Distances decide nothing closer to a limit than this; whole numbers do.
+_ROUNDING_MARGIN = 1e-6
 _COLUMNS_AT_ONCE = 2048
 _ROWS_AT_ONCE = 256
 
@@ -85,34 +85,39 @@ def choose_pivots(candidates: Ragged, radius: float) -> np.ndarray:
     return np.array(chosen)
 
 
-def voronoi(sets: Ragged, pivots: Ragged, radius: float) -> tuple[np.ndarray, np.ndarray]:
+def pivot_distances(sets: Ragged, pivots: Ragged) -> np.ndarray:
+    """One row for each set, with its distance from each pivot."""
+    return np.column_stack([distances(sets, pivots[cell]) for cell in range(len(pivots))])
+
+
+def voronoi(to_pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
     """Each set's nearest pivot, and a table of the cells that it belongs to.
 
     These are its own, and the earlier ones in whose window it lies. A linked pair therefore meets
     in the earlier of its two own cells.
     """
-    to_pivots = np.column_stack([distances(sets, pivots[cell]) for cell in range(len(pivots))])
     homes = to_pivots.argmin(axis=1)
     in_window = to_pivots - to_pivots.min(axis=1, keepdims=True) <= 2 * radius + _ROUNDING_MARGIN
-    return homes, in_window & (np.arange(len(pivots)) <= homes[:, None])
+    return homes, in_window & (np.arange(to_pivots.shape[1]) <= homes[:, None])
 
 
 def link_table(sets: Ragged, settings: JoinSettings) -> np.ndarray:
-    """Which sets are linked: divide them for as long as that helps, then compare exactly."""
+    """Which sets are linked: divide them into cells for as long as that helps, then join each."""
     linked = np.zeros((len(sets), len(sets)), bool)
     pending = [np.arange(len(sets))]
     while pending:
         rows = pending.pop()
         region = sets.take(rows)
-        if cells := _cells(region, settings):
-            pending += [rows[cell] for cell in cells if len(cell) > 1]
-            continue
-        shared, sizes = overlaps(region), region.sizes
-        for start in range(0, len(rows), _ROWS_AT_ONCE):
-            part = slice(start, start + _ROWS_AT_ONCE)
-            linked[np.ix_(rows[part], rows)] = are_similar(
-                shared[part], sizes[part, None] + sizes, settings.similarity
-            )
+        candidates = region.take(np.arange(0, len(rows), -(-len(rows) // settings.pivots)))
+        pivots = candidates.take(choose_pivots(candidates, settings.radius))
+        to_pivots = pivot_distances(region, pivots)
+        _, belongs = voronoi(to_pivots, settings.radius)
+        # Joining costs the square of a cell's size, and a set in a window counts in several cells.
+        if (belongs.sum(axis=0) ** 2).sum() <= (USEFUL_SHARE * len(rows)) ** 2:
+            pending += [rows[cell] for cell in belongs.T if cell.sum() > 1]
+        else:
+            linked[np.ix_(rows, rows)] = _cell_links(region, to_pivots, settings)
+    np.fill_diagonal(linked, False)
     return linked
 
 
@@ -145,17 +150,21 @@ def first_reachable(linked: np.ndarray) -> np.ndarray:
     return firsts
 
 
-def _cells(region: Ragged, settings: JoinSettings) -> list[np.ndarray]:
-    """The rows of each Voronoi cell; none if the region is small or will not divide."""
-    if len(region) <= _FEW_SETS:
-        return []
-    step = -(-len(region) // settings.pivots)
-    candidates = region.take(np.arange(0, len(region), step))
-    pivots = candidates.take(choose_pivots(candidates, settings.radius))
-    if len(pivots) == 1:
-        return []
-    _, belongs = voronoi(region, pivots, settings.radius)
-    # Comparing costs the square of a cell's size, and windows count in several cells.
-    if (belongs.sum(axis=0) ** 2).sum() > (USEFUL_SHARE * len(region)) ** 2:
-        return []
-    return [np.flatnonzero(cell) for cell in belongs.T]
+def _cell_links(cell: Ragged, to_pivots: np.ndarray, settings: JoinSettings) -> np.ndarray:
+    """Settle pairs by the triangle inequality, and count shared elements only for the others.
+
+    The distance of two sets lies between the difference and the sum of theirs from any pivot.
+    """
+    is_near, is_far = np.eye(len(cell), dtype=bool), np.zeros((len(cell), len(cell)), bool)
+    for to_pivot in to_pivots.T.astype(np.float32):
+        is_near |= to_pivot[:, None] + to_pivot < settings.radius - _ROUNDING_MARGIN
+        is_far |= np.abs(to_pivot[:, None] - to_pivot) > settings.radius + _ROUNDING_MARGIN
+    doubtful = np.flatnonzero(~(is_near | is_far).all(axis=1))
+    if len(doubtful):
+        shared, sizes = overlaps(cell.take(doubtful)), cell.sizes[doubtful]
+        for start in range(0, len(doubtful), _ROWS_AT_ONCE):
+            part = slice(start, start + _ROWS_AT_ONCE)
+            is_near[np.ix_(doubtful[part], doubtful)] = are_similar(
+                shared[part], sizes[part, None] + sizes, settings.similarity
+            )
+    return is_near

@@ -5,6 +5,8 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rimewatch.llm.arrays.ragged import Ragged
@@ -14,7 +16,14 @@ from rimewatch.llm.jaccard.space import JoinSettings
 from rimewatch.llm.queries import near_duplicate_groups
 from rimewatch.llm.tasks import ship_library
 from tests.llm import brute_force
-from tests.llm.support import documents, edited, keeps_clashing_columns, odd_rows, prose
+from tests.llm.support import (
+    documents,
+    edited,
+    keeps_clashing_columns,
+    odd_rows,
+    property_test,
+    prose,
+)
 from tests.support.comparison import assert_same_rows, records
 
 
@@ -100,7 +109,8 @@ def test_one_wide_region_is_divided_recursively_across_tasks(spark, monkeypatch)
 def test_windows_bring_every_linked_pair_into_a_cell_of_one_of_them():
     sets = sliding_sets(120, 20)
     ragged = Ragged.of_rows(sets, np.int64)
-    homes, belongs = space.voronoi(ragged, ragged.take(np.arange(5, 120, 12)), radius=0.25)
+    to_pivots = space.pivot_distances(ragged, ragged.take(np.arange(5, 120, 12)))
+    homes, belongs = space.voronoi(to_pivots, radius=0.25)
     ones, others = np.nonzero(plain_links(sets))
     meeting = np.minimum(homes[ones], homes[others])
     assert (homes[ones] != homes[others]).any()
@@ -116,6 +126,13 @@ def test_a_task_finds_exactly_the_links_of_its_sets(count):
     assert not space.first_reachable(linked).any()
 
 
+@property_test
+@given(st.lists(st.sets(st.integers(0, 8), min_size=1).map(sorted), min_size=1, max_size=60))
+def test_bounds_from_pivots_never_misjudge_a_tie(sets):
+    linked = space.link_table(Ragged.of_rows(sets, np.int64), JoinSettings())
+    assert (linked == plain_links(sets)).all()
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(clashing_docs):
     kept = records(drop_near_duplicates(clashing_docs))
     firsts = {row["component_id"] for row in brute_force.jaccard_groups(odd_rows())} - {None}
