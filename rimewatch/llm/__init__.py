@@ -1,5 +1,5 @@
 """Operators that prepare a text corpus for training language models.
 
-They take DataFrames with a ``text`` column and, where rows must be told apart, a ``doc_id``. An
-operator that adds columns keeps all others and replaces any that have the same name.
+They take DataFrames with a ``text`` column and, where rows must be told apart, an integer
+``doc_id``. An operator that adds columns keeps all others, except those of the same name.
 """

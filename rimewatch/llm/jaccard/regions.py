@@ -62,8 +62,14 @@ def region_links(members: DataFrame, settings: JoinSettings, count_links: bool)
 
 
 def _crowded(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The regions too large for a task. One is dense if dividing its parent hardly shrank it."""
-    load = F.greatest(F.size("shingles"), F.lit(settings.region_shingles // settings.region_sets))
+    """The regions too large for a task. One is dense if dividing its parent hardly shrank it.
+
+    A set loads a task by its size, but so much that their number is bounded too, and so little
+    that any two can meet.
+    """
+    lightest = settings.region_shingles // settings.region_sets
+    heaviest = settings.region_shingles // 2
+    load = F.least(F.greatest(F.size("shingles"), F.lit(lightest)), F.lit(heaviest))
     in_core = F.col("centre").isNotNull()
     is_dense = F.sum(load) > space.USEFUL_SHARE * F.max("parent_load")
     return (
@@ -89,9 +95,10 @@ def _divided(
     members = members.select(*_MEMBER, "novelty", "load")
     parts = F.ceil(F.col("load") / settings.region_shingles)
     central_first = ["novelty", F.desc("copies"), "digest"]
+    fits = (F.col("choice") - 1).cast("long") * F.size("shingles") <= settings.region_shingles
     candidates = top_per_key(members, ["region"], central_first, settings.pivots, "choice")
     salted = members.withColumn("part", F.pmod(F.xxhash64("digest"), parts)).unionByName(
-        candidates.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))),
+        candidates.where(fits).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))),
         allowMissingColumns=True,
     )
 

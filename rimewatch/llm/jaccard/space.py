@@ -39,9 +39,10 @@ class JoinSettings:
     def __post_init__(self) -> None:
         if not 0 < self.similarity <= 1:
             raise ValueError("the threshold must be above 0 and at most 1")
-        sizes = (self.shingle_words, self.pivots, self.region_sets, self.common_shingles)
-        if min(sizes) < 1 or self.region_shingles < self.region_sets:
-            raise ValueError("sizes must be positive, with at least a shingle for each set")
+        if min(self.shingle_words, self.pivots, self.common_shingles) < 1:
+            raise ValueError("sizes must be positive")
+        if not 2 <= self.region_sets <= self.region_shingles:
+            raise ValueError("a region needs room for two sets, and a shingle for each set")
 
     @property
     def similarity(self) -> Fraction:

@@ -40,7 +40,7 @@ def plain_links(sets: list[list[int]]) -> np.ndarray:
 
 
 def tangled_rows() -> list[tuple]:
-    """A hot group of copies and near copies, a long chain, shared passages, and clean texts."""
+    """Many copies and near copies, a long chain, shared passages, clean and long texts."""
     base, passage, line = prose(150, seed=1), prose(70, seed=2), prose(300, seed=3).split()
     texts = [
         *[base] * 30,
@@ -48,6 +48,7 @@ def tangled_rows() -> list[tuple]:
         *(" ".join(line[start : start + 60]) for start in range(0, 240, 3)),
         *(f"{passage} {prose(4 + seed, seed + 10)}" for seed in range(30)),
         *(prose(50, seed + 100) for seed in range(30)),
+        *(edited(prose(4000, seed=4), 20, seed) for seed in range(4)),
     ]
     return list(zip(random.Random(0).sample(range(1000), len(texts)), texts, strict=True))
 
