@@ -9,7 +9,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimewatch.llm.corpus import across_cores, stored
+from rimewatch.llm.corpus import across_cores, stored, unwrapped, whole_text
 from rimewatch.llm.jaccard.join import drop_near_duplicates
 from rimewatch.llm.mixing import mix_sources, repeating_weights
 from rimewatch.llm.quality import drop_low_quality
@@ -49,9 +49,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's SentencePiece ``ids`` and their number ``n_tokens``; a null text has none."""
-    encoded = with_piece_ids(across_cores(docs), tokenizer_file(PIECE_MODEL))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    """Add each row's SentencePiece ``ids``, their number, and whether they decode to its text."""
+    model = tokenizer_file(PIECE_MODEL)
+    rows = across_cores(docs).select(F.struct("*").alias("row"), "text")
+    encoded = with_decoded_text(with_piece_ids(rows, model), model).withColumns(
+        {"n_tokens": F.size("ids").cast("long"), "is_lossless": F.col("decoded") == whole_text()}
+    )
+    return unwrapped(encoded, "ids", "n_tokens", "is_lossless")
 
 
 STAGES = [
