@@ -44,11 +44,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, piece_libr
     assert sum(copies[doc_id] for doc_id in clean) in (10, 11) and set(clean) <= set(copies)
     assert Counter(row["doc_id"] for row in encoded) == copies
     assert all(row["ids"] == piece_library.encode(row["text"]) for row in encoded)
+    assert all(row["is_lossless"] for row in encoded)
 
 
 @pytest.mark.parametrize(("name", "different_texts"), [("odd_corpus", 6), ("empty_corpus", 0)])
 def test_odd_and_empty_tables_run_through(spark, request, name, different_texts):
     result = corpus_pipeline.run(spark, request.getfixturevalue(name))
-    assert result.columns == [*DOCUMENTS.names, "ids", "n_tokens"]
+    assert result.columns == [*DOCUMENTS.names, "ids", "n_tokens", "is_lossless"]
     texts = {row["text"] for row in records(result)}
     assert len(texts) == different_texts and texts <= {text for _, text, _ in odd_rows()}
