@@ -13,6 +13,7 @@ from rimewatch.operators.asof import with_latest_observation
 from rimewatch.operators.ordered import with_previous, with_trailing_sums
 from rimewatch.operators.rows import highest
 from rimewatch.operators.slicing import Ordering
+from rimewatch.session import materialize
 
 SERIES = ("site_id", "job_name", "metric_name", "label_text")
 JOBS = ("monitor", "bridge", "consumer")
@@ -225,8 +226,13 @@ def lag_history(raw: DataFrame) -> DataFrame:
     be the highest offset, since offsets start again when a topic is recreated.
     """
     event_id = F.col("source_event_id")
-    logged = raw.where(is_log_event_id(event_id)).withColumns(
-        {"kafka_partition": log_partition(event_id), "offset": log_offset(event_id)}
+    logged = materialize(
+        raw.where(is_log_event_id(event_id)).select(
+            log_partition(event_id).alias("kafka_partition"),
+            log_offset(event_id).alias("offset"),
+            "received_at",
+            "loaded_at",
+        )
     )
     loads = logged.select("kafka_partition", "loaded_at", "offset")
     with_head = with_latest_observation(
