@@ -25,9 +25,9 @@ def jaccard_groups(
     threshold. The component is the smallest doc_id that links lead to, and ``n_links`` the number
     of other rows linked directly. No link is missed; shingles are compared by 64-bit hashes.
 
-    Equal sets are joined once, however many rows have them. In a huge group of near copies, those
-    close to its middle cost linear time, and only the rest are compared with all. Without counting,
-    "close" reaches twice as far.
+    Equal sets are joined once, however many rows have them. In a huge group of near copies, neither
+    those close to its middle nor those with much text of their own are compared among themselves.
+    Only those in between meet all others, and without counting they are fewer.
 
     A null, empty or wordless text links with nothing and is its own component. A row without an id
     links with nothing and has no component. Repeated rows link with each other, and rows that share

@@ -23,7 +23,7 @@ from rimewatch.operators.rows import top_per_key
 
 _MEMBER = ("region", "doc_id", "digest", "copies", "marks", "shingles")
 _CELL_COLUMNS = """region string, doc_id long, digest binary, copies long, marks array<long>,
-    shingles array<long>, novelty double, load long, cell long, is_guest boolean, centre long"""
+    shingles array<long>, novelty double, load long, cell long, is_guest boolean, in_core boolean"""
 # The two sides of a tile, and the guests of a cell at each depth.
 _LOW_LANE_MARK, _HIGH_LANE_MARK, _FIRST_GUEST_MARK = range(3)
 
@@ -35,8 +35,7 @@ def region_links(members: DataFrame, settings: JoinSettings, count_links: bool)
     rows with another set that it is linked with. No pair is ever written out.
     """
     ready, cores = [], []
-    unknown = F.lit(None).cast("long")
-    members = members.withColumns({"centre": unknown, "parent_load": unknown})
+    members = members.withColumns({"in_core": F.lit(False), "parent_load": F.lit(None)})
     for depth in count():
         crowded = stored(_crowded(members, settings), "crowded-regions")
         kinds = {is_dense for (is_dense,) in crowded.select("is_dense").distinct().collect()}
@@ -70,14 +69,16 @@ def _crowded(members: DataFrame, settings: JoinSettings) -> DataFrame:
     lightest = settings.region_shingles // settings.region_sets
     heaviest = settings.region_shingles // 2
     load = F.least(F.greatest(F.size("shingles"), F.lit(lightest)), F.lit(heaviest))
-    in_core = F.col("centre").isNotNull()
+    in_core = F.col("in_core")
     is_dense = F.sum(load) > space.USEFUL_SHARE * F.max("parent_load")
     return (
         members.groupBy("region")
         .agg(
             F.sum(load).alias("load"),
             F.sum(F.when(in_core, load).otherwise(0)).alias("core_load"),
+            F.sum(F.when(_in_fringe(settings), load).otherwise(0)).alias("fringe_load"),
             F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
+            F.min(F.when(in_core, F.col("doc_id"))).alias("core_id"),
             F.coalesce(is_dense, F.lit(False)).alias("is_dense"),
         )
         .where(F.col("load") > settings.region_shingles)
@@ -114,65 +115,77 @@ def _divided(
                 "marks": _marked(F.col("is_guest"), F.lit(_FIRST_GUEST_MARK + depth)),
             }
         )
-        .select(*_MEMBER, "novelty", "centre", F.col("load").alias("parent_load"))
+        .select(*_MEMBER, "novelty", "in_core", F.col("load").alias("parent_load"))
     )
 
 
 def _assign_cells(part: pa.Table, settings: JoinSettings, count_links: bool) -> pa.Table:
-    """Each member once for every cell that it belongs to; in a core, with the pivot as ``centre``.
+    """Each member once for every cell that it belongs to, and whether it is in that cell's core.
 
-    Sets within half a radius of their pivot are all linked with each other, by the triangle
-    inequality. They are its core, unless a mark says that some of their pairs count elsewhere. If
+    Sets within half a radius of one point are all linked with each other, by the triangle
+    inequality. They are the core, unless a mark says that some of their pairs count elsewhere. If
     links are not counted, being linked with the pivot is enough, since that connects them.
     """
-    candidates = part.filter(pc.field("choice").is_valid()).sort_by("choice")
-    chosen = space.choose_pivots(Ragged.of_lists(candidates["shingles"]), settings.radius)
-    pivots = Ragged.of_lists(candidates["shingles"]).take(chosen)
+    offered = part.filter(pc.field("choice").is_valid()).sort_by("choice")
+    candidates = Ragged.of_lists(offered["shingles"])
+    pivots = candidates.take(space.choose_pivots(candidates, settings.radius))
     members = part.filter(pc.field("choice").is_null()).drop_columns(["choice", "part"])
     sets = Ragged.of_lists(members["shingles"])
     homes, belongs = space.voronoi(space.pivot_distances(sets, pivots), settings.radius)
 
-    closeness = (1 + settings.similarity) / 2 if count_links else settings.similarity
     in_core = np.zeros(len(sets), bool)
     for cell in range(len(pivots)):
+        centre, closeness = pivots[cell], settings.similarity
+        if count_links:
+            centre = space.consensus(candidates, centre, settings.radius)
+            closeness = (1 + closeness) / 2
         own = sets.take(np.flatnonzero(homes == cell))
-        shared = space.shared_with(own, pivots[cell])
-        in_core[homes == cell] = space.are_similar(shared, own.sizes + len(pivots[cell]), closeness)
+        shared = space.shared_with(own, centre)
+        in_core[homes == cell] = space.are_similar(shared, own.sizes + len(centre), closeness)
     if count_links:
         in_core &= Ragged.of_lists(members["marks"]).sizes == 0
 
     rows, cells = np.nonzero(belongs)
     is_guest = homes[rows] != cells
-    centres = candidates["doc_id"].to_numpy()[chosen][cells]
     return (
         members.take(rows)
         .append_column("cell", pa.array(cells))
         .append_column("is_guest", pa.array(is_guest))
-        .append_column("centre", pa.array(centres, mask=is_guest | ~in_core[rows]))
+        .append_column("in_core", pa.array(in_core[rows] & ~is_guest))
     )
 
 
 def _tiles(members: DataFrame, settings: JoinSettings) -> DataFrame:
     """Share out regions that no pivot divides: deal them into lanes, and let lanes meet in twos.
 
-    The core has lanes of its own, which need not meet each other.
+    The core, in which all are linked, and the fringe, in which none are, have lanes of their own
+    that need not meet their like.
     """
-    lane_load = settings.region_shingles / 2
-    rim_lanes = F.ceil((F.col("load") - F.col("core_load")) / lane_load)
-    core_lanes = F.ceil(F.col("core_load") / lane_load)
-    in_core, lot = F.col("centre").isNotNull(), F.xxhash64("digest")
-    own = F.when(in_core, rim_lanes + F.pmod(lot, core_lanes)).otherwise(F.pmod(lot, rim_lanes))
-    met_lanes = F.when(in_core, rim_lanes).otherwise(rim_lanes + core_lanes)
-    lane, other = F.col("lane"), F.col("other")
-    side = F.when(lane < other, _LOW_LANE_MARK).otherwise(_HIGH_LANE_MARK)
+    core_load, fringe_load = F.col("core_load"), F.col("fringe_load")
+    core, fringe, rest = (
+        F.ceil(2 * load / settings.region_shingles)
+        for load in (core_load, fringe_load, F.col("load") - core_load - fringe_load)
+    )
+
+    def by_kind(in_core: Column | int, in_fringe: Column, otherwise: Column | int) -> Column:
+        return (
+            F.when(F.col("in_core"), in_core)
+            .when(_in_fringe(settings), in_fringe)
+            .otherwise(otherwise)
+        )
+
+    first, skipped = by_kind(0, core, core + fringe), by_kind(core, fringe, 0)
+    meetings, turn = core + fringe + rest - skipped, F.col("turn")
+    own = first + F.pmod(F.xxhash64("digest"), by_kind(core, fringe, rest))
+    other = F.when(turn < first, turn).otherwise(turn + skipped)
+    side = F.when(own < other, _LOW_LANE_MARK).otherwise(_HIGH_LANE_MARK)
     return (
-        members.where(met_lanes > 0)
-        .withColumn("lane", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), met_lanes - 1)))
+        members.where(meetings > 0)
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), meetings - 1)))
         .withColumns(
             {
-                "region": F.concat_ws(":", "region", F.least(lane, other), F.greatest(lane, other)),
-                "marks": _marked(lane != other, side),
+                "region": F.concat_ws(":", "region", F.least(own, other), F.greatest(own, other)),
+                "marks": _marked(own != other, side),
             }
         )
         .select(*_MEMBER)
@@ -181,8 +194,8 @@ def _tiles(members: DataFrame, settings: JoinSettings) -> DataFrame:
 
 def _core_links(members: DataFrame) -> DataFrame:
     """The links inside cores, which follow from their sizes without a comparison."""
-    return members.where(F.col("centre").isNotNull()).select(
-        "doc_id", "digest", "centre", F.col("core_copies") - F.col("copies")
+    return members.where("in_core").select(
+        "doc_id", "digest", "core_id", F.col("core_copies") - F.col("copies")
     )
 
 
@@ -202,5 +215,9 @@ def _links_within(region: pa.Table, settings: JoinSettings) -> pa.Table:
     ).filter(has_link)
 
 
+def _in_fringe(settings: JoinSettings) -> Column:
+    return ~F.col("in_core") & (F.col("novelty") > settings.fringe_novelty)
+
+
 def _marked(condition: Column, mark: Column) -> Column:
     return F.when(condition, F.array_append("marks", mark.cast("long"))).otherwise(F.col("marks"))

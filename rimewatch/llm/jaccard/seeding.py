@@ -103,12 +103,16 @@ def first_regions(
         .select("route", "doc_id", "digest", "copies", "novelty", "pivot")
         .distinct()
     )
-    return _needed_places(stored(memberships, "memberships"))
+    return _needed_places(stored(memberships, "memberships"), settings)
 
 
-def _needed_places(memberships: DataFrame) -> DataFrame:
+def _needed_places(memberships: DataFrame, settings: JoinSettings) -> DataFrame:
     """Order each set's regions from the largest, and leave out those that add no pair."""
-    sizes = memberships.groupBy("pivot").agg(F.count("*").alias("members")).where("members > 1")
+    sizes = (
+        memberships.groupBy("pivot")
+        .agg(F.count("*").alias("members"), F.min("novelty").alias("least_novelty"))
+        .where((F.col("members") > 1) & (F.col("least_novelty") <= settings.fringe_novelty))
+    )
     largest_first = Window.partitionBy("digest").orderBy(F.desc("members"), "pivot")
     earlier = largest_first.rowsBetween(Window.unboundedPreceding, -1)
     ordered = stored(

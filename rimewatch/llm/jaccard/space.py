@@ -54,6 +54,11 @@ class JoinSettings:
         """The greatest distance between linked sets."""
         return float(1 - self.similarity)
 
+    @property
+    def fringe_novelty(self) -> float:
+        """Two sets cannot be linked if more than this share of each is found in no other."""
+        return float((1 - self.similarity) / (1 + self.similarity)) + _ROUNDING_MARGIN
+
 
 def shared_with(sets: Ragged, pivot: np.ndarray) -> np.ndarray:
     """How many elements each set shares with a sorted one."""
@@ -86,6 +91,17 @@ def choose_pivots(candidates: Ragged, radius: float) -> np.ndarray:
     return np.array(chosen)
 
 
+def consensus(sets: Ragged, pivot: np.ndarray, radius: float) -> np.ndarray:
+    """The middle of a group: what at least half of the sets around a pivot hold.
+
+    Near copies lie closer to this than to each other, also if their original is not among them.
+    """
+    around = sets.take(np.flatnonzero(distances(sets, pivot) <= 2 * radius))
+    elements, holders = np.unique(around.values, return_counts=True)
+    is_held = 2 * holders >= len(around)
+    return elements[is_held] if is_held.any() else pivot
+
+
 def pivot_distances(sets: Ragged, pivots: Ragged) -> np.ndarray:
     """One row for each set, with its distance from each pivot."""
     return np.column_stack([distances(sets, pivots[cell]) for cell in range(len(pivots))])

@@ -24,7 +24,7 @@ from tests.llm.support import (
     property_test,
     prose,
 )
-from tests.support.comparison import assert_same_rows, records
+from tests.support.comparison import assert_same_rows, records, values
 
 
 def sliding_sets(count: int, size: int) -> list[list[int]]:
@@ -72,6 +72,24 @@ def test_crowded_regions_lose_no_link_and_count_none_twice(spark, settings, coun
     assert_same_rows(found, [{name: row[name] for name in found.columns} for row in expected])
 
 
+def test_huge_groups_that_are_all_linked_or_not_at_all_need_no_tiles(spark, monkeypatch):
+    tile_rows, tiles = [], regions._tiles
+
+    def counted_tiles(*arguments):
+        tile_rows.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(regions, "_tiles", counted_tiles)
+    absent_original, passage = prose(100, seed=1), prose(84, seed=2)
+    texts = [edited(absent_original, 1, seed) for seed in range(200)]
+    texts += [f"{passage} {prose(20, seed + 10)}" for seed in range(200)]
+    found = jaccard_groups(documents(spark, enumerate(texts)), JoinSettings(region_sets=40))
+    assert values(found, "doc_id", "component_id", "n_links") == [
+        (doc_id, 0, 199) if doc_id < 200 else (doc_id, doc_id, 0) for doc_id in range(400)
+    ]
+    assert tile_rows == [0]
+
+
 def test_a_pair_exactly_on_the_threshold_links(spark):
     one, other = prose(12, seed=1).split(), prose(104, seed=2).split()
     texts = [one, one[:10], other, other[:78]]
@@ -87,10 +105,10 @@ def test_a_pair_exactly_on_the_threshold_links(spark):
 def test_one_wide_region_is_divided_recursively_across_tasks(spark, monkeypatch):
     ship_library(spark)
     sets = sliding_sets(160, 16)
-    shared = {"region": "all", "copies": 1}
+    shared, order = {"region": "all", "copies": 1}, np.arange(160) * 21 % 160 / 10_000
     table = pa.Table.from_pylist(
         [
-            shared | {"doc_id": n, "digest": bytes([n]), "novelty": n * 21.0 % 160, "shingles": s}
+            shared | {"doc_id": n, "digest": bytes([n]), "novelty": order[n], "shingles": s}
             for n, s in enumerate(sets)
         ]
     )
