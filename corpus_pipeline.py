@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, redact, mix and encode.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of the input
-tables. All but the last return the columns that they were given, and an empty table stays empty.
+tables. Every stage reads whole texts of any length and passes all other columns through, whatever
+their names and nulls. All but the last return just those columns, and an empty table stays empty.
 """
 
 import argparse
@@ -29,27 +30,43 @@ from rimewatch.sources.tables import VersionedTable
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, which includes null and empty texts."""
+    """Drop what the quality rules reject.
+
+    Null and empty texts go, a text exactly on a limit stays, and repeated rows share their fate.
+    """
     return drop_low_quality(across_cores(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each group of equal or similar texts."""
+    """Keep the row with the smallest id of each group of equal or similar texts.
+
+    Of repeated rows or ids one stays, the first by text. Rows without an id all stay, and null or
+    empty texts are nobody's duplicates.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder. Every row stays, and clean ones are untouched."""
+    """Replace secrets by a placeholder, and correct ``n_chars``.
+
+    Every row stays. Those without a secret, null and empty texts among them, are untouched.
+    """
     return redact_secrets(docs, SecretScanner(train_randomness_model(labelled_samples(docs))))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out rows so that each source gets its share; copies keep their doc_id."""
+    """Repeat or leave out rows so that each source gets its share; copies keep their doc_id.
+
+    Null is a source of its own, wordless texts go, and repeated rows are drawn together.
+    """
     return mix_sources(docs, repeating_weights(docs, SOURCE_WEIGHTS), MIX_VOLUME, MAX_EPOCHS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's SentencePiece ``ids``, their number, and whether they decode to its text."""
+    """Add each row's SentencePiece ``ids``, ``n_tokens``, and whether decoding ``is_lossless``.
+
+    A null or empty text has no ids. These three replace any columns of the same names.
+    """
     model = tokenizer_file(PIECE_MODEL)
     rows = across_cores(docs).select(F.struct("*").alias("row"), "text")
     encoded = with_decoded_text(with_piece_ids(rows, model), model).withColumns(
