@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rimewatch.llm.arrays.words import shingle_sets
 from rimewatch.llm.corpus import stored, unwrapped, whole_text
 from rimewatch.llm.jaccard.regions import region_links
-from rimewatch.llm.jaccard.seeding import first_regions, survey_texts
+from rimewatch.llm.jaccard.seeding import first_regions, take_census
 from rimewatch.llm.jaccard.space import JoinSettings
 from rimewatch.llm.tasks import BatchFunction, ship_library, with_batch_columns
 from rimewatch.operators.components import lowest_connected
@@ -37,9 +37,9 @@ def jaccard_groups(
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).withColumn(
         "route", F.xxhash64("doc_id", "text")
     )
-    survey = survey_texts(texts, settings)
-    sets = stored(_different_sets(survey.documents), "sets")
-    placed = stored(first_regions(texts, survey, sets, settings), "first-regions")
+    census = take_census(texts, settings)
+    sets = stored(_different_sets(census.documents), "sets")
+    placed = stored(first_regions(texts, census, sets, settings), "first-regions")
     members = stored(_members(texts, placed, settings), "members")
     links = stored(region_links(members, settings, count_links), "links")
 
@@ -50,7 +50,7 @@ def jaccard_groups(
         .agg(F.min("doc_id").alias("neighbour"), F.sum("links").alias("n_links"))
     )
     rows = stored(
-        join_groups(survey.documents, totals, ["digest"], "left").drop("digest", "route"), "rows"
+        join_groups(census.documents, totals, ["digest"], "left").drop("digest", "route"), "rows"
     )
     edges = links.select("doc_id", "neighbour").union(rows.select("doc_id", "neighbour"))
     roots = lowest_connected(edges, "doc_id", "neighbour").withColumnRenamed("node", "doc_id")

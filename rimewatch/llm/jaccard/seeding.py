@@ -30,13 +30,13 @@ _SHINGLES_PER_BUCKET = 2**21
 _FEWEST_BUCKETS = 64
 # A shingle that no batch holds this often adds at most two postings a batch, and cannot be hot.
 _OFTEN_IN_BATCH = 3
-_SURVEY_COLUMNS = """
+_CENSUS_COLUMNS = """
     documents array<struct<doc_id: long, route: long, digest: binary, n_shingles: long>>,
     frequent array<struct<shingle: long, holders: long, pivot: long>>"""
 
 
 @dataclass(frozen=True)
-class Survey:
+class Census:
     """Every row with the ``digest`` and size of its set, and the shingles frequent in a batch."""
 
     documents: DataFrame
@@ -52,10 +52,10 @@ class CommonShingles:
     pivots: np.ndarray
 
 
-def survey_texts(texts: DataFrame, settings: JoinSettings) -> Survey:
+def take_census(texts: DataFrame, settings: JoinSettings) -> Census:
     """Read rows of doc_id, ``route`` (a hash of the row) and text for the first time."""
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in _with_sets(batches, settings):
             digests = [xxhash.xxh3_128_digest(sets[row]) for row in range(len(sets))]
             documents = {
@@ -69,17 +69,17 @@ def survey_texts(texts: DataFrame, settings: JoinSettings) -> Survey:
                 {"documents": _one_list(documents), "frequent": _one_list(frequent)}
             )
 
-    surveyed = stored(texts.mapInArrow(survey, _SURVEY_COLUMNS), "shingle-survey")
+    counted = stored(texts.mapInArrow(count, _CENSUS_COLUMNS), "shingle-census")
     takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    documents = surveyed.select(F.inline("documents"))
-    return Survey(
+    documents = counted.select(F.inline("documents"))
+    return Census(
         documents.withColumn("digest", F.when(takes_part, F.col("digest"))),
-        surveyed.select(F.inline("frequent")),
+        counted.select(F.inline("frequent")),
     )
 
 
 def first_regions(
-    texts: DataFrame, survey: Survey, sets: DataFrame, settings: JoinSettings
+    texts: DataFrame, census: Census, sets: DataFrame, settings: JoinSettings
 ) -> DataFrame:
     """The different ``sets`` that may have a link, each with its ``places`` and its ``novelty``.
 
@@ -89,7 +89,7 @@ def first_regions(
     similarity, onward, size = settings.similarity, F.col("onward"), F.col("n_shingles")
     commonest_first = Window.partitionBy("route").orderBy(F.desc("level"), F.desc("pivot"))
     groups = (
-        _shared_shingles(texts, survey, settings)
+        _shared_shingles(texts, census, settings)
         .repartition("route")
         .groupBy("route", "level", "pivot")
         .agg(F.sum("shingles").alias("shingles"))
@@ -134,16 +134,16 @@ def _needed_places(memberships: DataFrame, settings: JoinSettings) -> DataFrame:
     )
 
 
-def _shared_shingles(texts: DataFrame, survey: Survey, settings: JoinSettings) -> DataFrame:
+def _shared_shingles(texts: DataFrame, census: Census, settings: JoinSettings) -> DataFrame:
     """Per route, how many of its ``shingles`` other rows hold too, by rarity ``level`` and pivot.
 
     A posting is 32 bits of a shingle and the route of its row; more bits pick its bucket. Shingles
     that happen to agree in these look commoner than they are, which may add a region and never
     takes one away. Postings of common shingles are salted: they go to negative buckets, by route.
     """
-    total = survey.documents.agg(F.sum("n_shingles")).first()[0] or 0
+    total = census.documents.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(_FEWEST_BUCKETS, total // _SHINGLES_PER_BUCKET)
-    common = texts.sparkSession.sparkContext.broadcast(_common(survey.frequent, total, settings))
+    common = texts.sparkSession.sparkContext.broadcast(_common(census.frequent, total, settings))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in _with_sets(batches, settings):
