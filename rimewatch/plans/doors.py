@@ -11,7 +11,15 @@ from rimewatch.functions.times import (
     period_number,
     utc_hour,
 )
+from rimewatch.operators.asof import with_latest_observation
 from rimewatch.operators.intervals import stretches
+from rimewatch.operators.joins import join_groups
+from rimewatch.operators.ordered import with_running
+from rimewatch.operators.slicing import Ordering
+from rimewatch.session import materialize
+
+# How long before an episode an open door may still have caused it.
+LEAD_SECONDS = 600
 
 _ZONE = ("site_id", "zone")
 _ROOM = (*_ZONE, "room_id")
@@ -42,6 +50,44 @@ def hourly_door_minutes(reports: DataFrame) -> DataFrame:
     )
 
 
+def door_time_around(episodes: DataFrame, reports: DataFrame) -> DataFrame:
+    """For each episode, how long its room stood open in the ten minutes before it and during it.
+
+    Both are differences of the room's running total of open time, read at three instants, so an
+    episode is never paired with the openings themselves. They are null for a room without reports.
+    """
+    room, located = ("room_id",), reports.where(F.col("room_id").isNotNull())
+    complete = located.where(F.col("closed_at") > F.col("opened_at"))
+    open_times = materialize(
+        stretches(complete, room, "opened_at", "closed_at").where("is_covered")
+    )
+    totals = with_running(
+        open_times, Ordering(room, ("since",)), "total", micros_between("since", "until"), F.sum
+    )
+    described = ("first_raw_hash", "machine_id", *room, "excursion_started_at")
+    instants = F.array(
+        add_seconds("excursion_started_at", -LEAD_SECONDS),
+        "excursion_started_at",
+        "excursion_ended_at",
+    )
+    asking = materialize(episodes.select(*described, F.posexplode(instants).alias("step", "at")))
+    answered = with_latest_observation(
+        asking, totals, room, "at", ("since", "until", "total"), "last"
+    )
+    still_to_come = F.greatest(micros_between("at", "last.until"), F.lit(0))
+    open_so_far = F.coalesce(F.col("last.total") - still_to_come, F.lit(0))
+    lead, start, end = (F.max(F.when(F.col("step") == step, open_so_far)) for step in range(3))
+    measured = answered.groupBy(*described).agg(
+        (start - lead).alias("before"), (end - start).alias("during")
+    )
+    watched = located.select(*room, F.lit(True).alias("has_contact")).distinct()
+    minutes = (
+        F.when(F.col("has_contact"), F.col(name) / MICROS_PER_MINUTE).alias(f"open_minutes_{name}")
+        for name in ("before", "during")
+    )
+    return join_groups(measured, watched, room, "left").select(*described, *minutes)
+
+
 def _by_hour(open_times: DataFrame) -> DataFrame:
     """The ``micros`` that each stretch has in each of its hours."""
     first, last = (period_number(instant, SECONDS_PER_HOUR) for instant in ("since", "until"))

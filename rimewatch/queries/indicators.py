@@ -60,6 +60,12 @@ def door_open_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return doors.hourly_door_minutes(read_table(spark, data_dir, "door_openings"))
 
 
+def door_excursion_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each episode's room stood open just before and during it."""
+    reports = read_table(spark, data_dir, "door_openings")
+    return doors.door_time_around(read_episodes(spark, data_dir), reports)
+
+
 def data_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each machine sent the readings expected of it each day."""
     return guardrails.data_coverage(read_qualified(spark, data_dir))

@@ -112,12 +112,13 @@ TABLES = {
         *(sample(seconds, FLOW_COUNTERS["dead_letters"], seconds) for seconds in (0, 400)),
     ],
     "door_openings": [
-        door(1, "A", 3_000, 3_300),
-        door(2, "A", 3_000, 3_300),
-        door(3, "A", 3_240, 10_800),
+        door(1, ROOM, 3_000, 3_300),
+        door(2, ROOM, 3_000, 3_300),
+        door(3, ROOM, 3_240, 10_800),
         door(4, None, 3_540, 3_600),
-        door(5, "A", 3_600, None),
-        door(6, "A", 14_400, 14_400),
+        door(5, ROOM, 3_600, None),
+        door(6, ROOM, 14_400, 14_400),
+        door(7, ROOM, -300, 45),
     ],
 }
 

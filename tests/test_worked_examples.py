@@ -198,8 +198,15 @@ EXPECTED = {
         ("001", at(400), None, 1, "dead_letter_activity", "consumer")
         + (["dead_letter_activity"], "warning", at(363), 0, 0),
     ],
+    "door_excursion_overlap": [
+        ("a2", "M1", ROOM, at(30), 5.5, 0.25),
+        ("a4", "M1", ROOM, at(60), 5.75, 0),
+        ("a5", "M1", ROOM, at(361), 284 / 60, 0),
+        ("b1", "M2", None, at(-120), None, None),
+    ],
     "door_open_minutes": [
-        ("001", None, at(0), 3, 0, 11),
+        ("001", None, at(-3_600), 1, 0, 5),
+        ("001", None, at(0), 3, 0, 11.75),
         ("001", None, at(3_600), 0, 1, 60),
         ("001", None, at(7_200), 0, 0, 60),
         ("001", None, at(14_400), 0, 1, 0),
