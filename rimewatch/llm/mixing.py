@@ -50,7 +50,7 @@ def plan_mix(
     """
     sized = _sized(docs, seed)
     drawn = _draw(sized, weights, volume, max_epochs, fan_in)
-    return join_groups(sized, broadcast_if_small(drawn), ["source", "lot"])
+    return join_groups(sized, drawn, ["source", "lot"])
 
 
 def mix_sources(
