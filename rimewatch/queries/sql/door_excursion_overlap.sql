@@ -13,13 +13,13 @@ WITH trimmed AS (
 ), spans AS (
     SELECT
         *,
-        epoch_us(excursion_started_at) AS started,
-        epoch_us(excursion_ended_at) AS ended,
+        epoch_us(started_at) AS started,
+        epoch_us(ended_at) AS ended,
         CASE WHEN room_id IN (SELECT room_id FROM door_openings) THEN 60e6 END AS one_minute
     FROM episodes
 )
 SELECT
-    first_raw_hash, machine_id, room_id, excursion_started_at,
+    first_raw_hash, machine_id, room_id, started_at AS excursion_started_at,
     sum(greatest(least(until, started) - greatest(since, started - 600000000), 0)
         * (since IS NOT NULL)::INT / one_minute) AS open_minutes_before,
     sum(greatest(least(until, ended) - greatest(since, started), 0)
