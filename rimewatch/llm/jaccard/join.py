@@ -8,7 +8,7 @@ from rimewatch.llm.corpus import stored, unwrapped, whole_text
 from rimewatch.llm.jaccard.regions import region_links
 from rimewatch.llm.jaccard.seeding import first_regions, take_census
 from rimewatch.llm.jaccard.space import JoinSettings
-from rimewatch.llm.tasks import BatchFunction, ship_library, with_batch_columns
+from rimewatch.llm.tasks import BatchFunction, prepare_tasks, with_batch_columns
 from rimewatch.operators.components import lowest_connected
 from rimewatch.operators.joins import broadcast_if_small, join_groups
 from rimewatch.operators.rows import first_per_key
@@ -33,7 +33,7 @@ def jaccard_groups(
     links with nothing and has no component. Repeated rows link with each other, and rows that share
     an id share a component. An empty table gives no row.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).withColumn(
         "route", F.xxhash64("doc_id", "text")
     )

@@ -23,7 +23,7 @@ from rimewatch.llm.arrays.ragged import Ragged, equal_runs
 from rimewatch.llm.arrays.words import shingle_sets
 from rimewatch.llm.corpus import stored
 from rimewatch.llm.jaccard.space import JoinSettings
-from rimewatch.llm.tasks import batch_spans
+from rimewatch.llm.tasks import batch_spans, release_buffers
 from rimewatch.operators.joins import join_groups
 
 _SHINGLES_PER_BUCKET = 2**21
@@ -186,6 +186,7 @@ def _with_sets(
     for batch in batches:
         for span in batch_spans(batch["text"]):
             yield batch[span], shingle_sets(batch["text"][span], settings.shingle_words)
+    release_buffers()
 
 
 def _frequent_in_batch(sets: Ragged, routes: np.ndarray) -> dict[str, np.ndarray]:

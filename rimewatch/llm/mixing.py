@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimewatch.llm.corpus import stored, unwrapped, whole_text, word_count
-from rimewatch.llm.tasks import ship_library
+from rimewatch.llm.tasks import prepare_tasks
 from rimewatch.operators.joins import broadcast_if_small, join_groups
 from rimewatch.operators.ordered import with_position
 from rimewatch.operators.slicing import Ordering
@@ -132,7 +132,7 @@ def _draw(
     """The copies of each source and lot."""
     if volume < 0 or max_epochs < 0 or fan_in < 2:
         raise ValueError("volume and max_epochs must not be negative, and fan_in at least 2")
-    ship_library(sized.sparkSession)
+    prepare_tasks(sized.sparkSession)
     totals = sized.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.ceil(F.count("*") / fan_in).alias("leaves")
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rimewatch.llm import measures
 from rimewatch.llm.corpus import sample_texts, unwrapped, whole_text
 from rimewatch.llm.measures import Measure, TextBatch
-from rimewatch.llm.tasks import batch_spans, ship_library, with_batch_columns
+from rimewatch.llm.tasks import batch_spans, prepare_tasks, with_batch_columns
 
 SAMPLE_SIZE = 1000
 
@@ -115,7 +115,7 @@ def profile_rules(
                     [{"rule": number, **figures} for number, figures in enumerate(trials)]
                 )
 
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     totals = (
         sample_texts(docs, sample_size)
         .mapInArrow(trial, "rule long, seconds double, rejected long")

@@ -16,7 +16,7 @@ from rimewatch.llm.licenses import scan_licenses
 from rimewatch.llm.mixing import plan_mix, repeating_weights
 from rimewatch.llm.randomness import labelled_samples, train_randomness_model
 from rimewatch.llm.secret_scan import KNOWN_SHAPES, SecretScanner, spans_as_text, with_secrets
-from rimewatch.llm.sentence_pieces import with_decoded_text, with_piece_ids
+from rimewatch.llm.sentence_pieces import with_round_trip
 from rimewatch.llm.sharding import with_shards
 from rimewatch.llm.token_counts import with_token_counts
 from rimewatch.llm.token_files import read_token_files, write_token_files
@@ -46,9 +46,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's SentencePiece ids, and of the text that they decode to."""
-    model = tokenizer_file(PIECE_MODEL)
-    encoded = with_piece_ids(read_documents(spark, data_dir), model).select("doc_id", "ids")
-    return with_decoded_text(encoded, model).select(
+    return with_round_trip(read_documents(spark, data_dir), tokenizer_file(PIECE_MODEL)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -63,6 +63,22 @@ def with_decoded_text(encoded: DataFrame, model_path: str) -> DataFrame:
     return with_batch_columns(encoded, ids, "decoded string", start_task)
 
 
+def with_round_trip(docs: DataFrame, model_path: str) -> DataFrame:
+    """Add ``ids`` and their ``decoded`` text in one pass, which needs half the Python workers."""
+    content = _broadcast_model(docs.sparkSession, model_path)
+
+    def start_task() -> BatchFunction:
+        encode, decode = piece_model(content.value).new_encoder(), piece_decoder(content.value)
+
+        def there_and_back(texts: pa.Array) -> dict[str, pa.Array]:
+            ids = encode(normalized(texts))
+            return {"ids": ids.to_lists(), "decoded": decode(ids)}
+
+        return there_and_back
+
+    return with_batch_columns(docs, whole_text(), "ids array<int>, decoded string", start_task)
+
+
 def normalized(texts: pa.Array) -> pa.Array:
     """Texts as the model sees them: a space in front, and its space mark read as a space."""
     spaced = pc.replace_substring(texts.cast(pa.string()), _SPACE_MARK, " ")

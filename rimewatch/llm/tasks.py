@@ -27,6 +27,7 @@ BATCH_SIZE = 4 * 2**20
 
 BatchFunction = Callable[[pa.Array], Mapping[str, pa.Array | np.ndarray | list]]
 
+_TRANSFER_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHIPPING = Lock()
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 
@@ -39,7 +40,7 @@ def with_batch_columns(
     Each task calls ``start_task`` once and applies the result to its batches. Only the source goes
     to Python; the other columns wait in the JVM.
     """
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 
@@ -50,6 +51,7 @@ def with_batch_columns(
                 columns = compute(array[span])
                 typed = [pa.array(columns[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(typed, fields=fields)
+        release_buffers()
 
     # Spark would run a deterministic function a second time for each filter on its result.
     computed_once = F.arrow_udf(compute_columns, result_type).asNondeterministic()
@@ -63,6 +65,11 @@ def batch_spans(array: pa.Array) -> list[slice]:
     return spans_of_size(sizes.to_numpy(), BATCH_SIZE)
 
 
+def release_buffers() -> None:
+    """Hand Arrow's freed buffers back; a worker would otherwise keep them for all later jobs."""
+    pa.default_memory_pool().release_unused()
+
+
 def read_file(spark: SparkSession, path: str) -> bytes:
     """A small file, such as a vocabulary: from this machine if it is there, else through Spark."""
     if Path(path).is_file():
@@ -70,8 +77,10 @@ def read_file(spark: SparkSession, path: str) -> bytes:
     return bytes(spark.read.format("binaryFile").load(path).first()["content"])
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import this package, also when it was not submitted with the job."""
+def prepare_tasks(spark: SparkSession) -> None:
+    """Let executors import this package, and bound the batches they get unless the session does."""
+    if spark.conf.get(_TRANSFER_BYTES_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_BYTES_SETTING, BATCH_SIZE)
     package = Path(rimewatch.__file__).parent
     with _SHIPPING:
         if spark.sparkContext in _SUPPLIED or not package.is_dir():

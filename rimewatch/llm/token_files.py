@@ -24,7 +24,7 @@ from rimewatch.llm.byte_level import (
     byte_level_vocabulary,
 )
 from rimewatch.llm.corpus import whole_text
-from rimewatch.llm.tasks import BATCH_SIZE, batch_spans, ship_library
+from rimewatch.llm.tasks import BATCH_SIZE, batch_spans, prepare_tasks
 from rimewatch.llm.token_format import TokenReader, TokenWriter
 from rimewatch.operators.ordered import with_running
 from rimewatch.operators.slicing import Ordering
@@ -55,7 +55,7 @@ def write_token_files(
     follow a hash of their texts, and repeated rows are all written. An empty table gives no file.
     """
     spark, target = docs.sparkSession, folder.uri()
-    ship_library(spark)
+    prepare_tasks(spark)
     content = broadcast_vocabulary(spark, tokenizer_path)
     vocabulary_size = byte_level_vocabulary(content.value).tokenizer.get_vocab_size()
     width = bits_for(max(vocabulary_size, end_id + 1))
@@ -85,7 +85,7 @@ def write_token_files(
 def read_token_files(folder: Folder) -> DataFrame:
     """Per written document its doc_id, ``ids``, and ``start``: the number of all ids before it."""
     spark, source = folder.spark, folder.uri()
-    ship_library(spark)
+    prepare_tasks(spark)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

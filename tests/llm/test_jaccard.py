@@ -14,7 +14,7 @@ from rimewatch.llm.jaccard import regions, space
 from rimewatch.llm.jaccard.join import drop_near_duplicates, jaccard_groups
 from rimewatch.llm.jaccard.space import JoinSettings
 from rimewatch.llm.queries import near_duplicate_groups
-from rimewatch.llm.tasks import ship_library
+from rimewatch.llm.tasks import prepare_tasks
 from tests.llm import brute_force
 from tests.llm.support import (
     documents,
@@ -103,7 +103,7 @@ def test_a_pair_exactly_on_the_threshold_links(spark):
 
 
 def test_one_wide_region_is_divided_recursively_across_tasks(spark, monkeypatch):
-    ship_library(spark)
+    prepare_tasks(spark)
     sets = sliding_sets(160, 16)
     shared, order = {"region": "all", "copies": 1}, np.arange(160) * 21 % 160 / 10_000
     table = pa.Table.from_pylist(
