@@ -23,7 +23,7 @@ from rimewatch.llm.queries import (
 )
 from rimewatch.llm.randomness import labelled_samples, train_randomness_model
 from rimewatch.llm.secret_scan import SecretScanner, redact_secrets
-from rimewatch.llm.sentence_pieces import with_decoded_text, with_piece_ids
+from rimewatch.llm.sentence_pieces import with_round_trip
 from rimewatch.session import build_session
 from rimewatch.sources.folders import Folder
 from rimewatch.sources.tables import VersionedTable
@@ -67,9 +67,8 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no ids. These three replace any columns of the same names.
     """
-    model = tokenizer_file(PIECE_MODEL)
     rows = across_cores(docs).select(F.struct("*").alias("row"), "text")
-    encoded = with_decoded_text(with_piece_ids(rows, model), model).withColumns(
+    encoded = with_round_trip(rows, tokenizer_file(PIECE_MODEL)).withColumns(
         {"n_tokens": F.size("ids").cast("long"), "is_lossless": F.col("decoded") == whole_text()}
     )
     return unwrapped(encoded, "ids", "n_tokens", "is_lossless")
