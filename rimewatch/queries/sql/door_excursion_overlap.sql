@@ -1,4 +1,4 @@
--- uses: episodes
+-- uses: excursion_readings
 WITH trimmed AS (
     SELECT
         room_id,
@@ -10,6 +10,14 @@ WITH trimmed AS (
         PARTITION BY room_id ORDER BY opened_at, closed_at
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     )
+), episodes AS (
+    SELECT
+        first(raw_hash ORDER BY event_time, raw_hash) AS first_raw_hash,
+        machine_id, room_id,
+        min(event_time) AS started_at,
+        max(event_time) AS ended_at
+    FROM excursion_readings
+    GROUP BY machine_id, zone, room_id, batch_id, excursion_number
 ), spans AS (
     SELECT
         *,
