@@ -57,7 +57,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out rows so that each source gets its share; copies keep their doc_id.
 
-    Null is a source of its own, wordless texts go, and repeated rows are drawn together.
+    Null is a source of its own, wordless texts go, and repeated rows share their copies evenly.
     """
     return mix_sources(docs, repeating_weights(docs, SOURCE_WEIGHTS), MIX_VOLUME, MAX_EPOCHS)
 

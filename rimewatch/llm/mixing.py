@@ -26,6 +26,8 @@ from rimewatch.operators.slicing import Ordering
 FAN_IN = 4096
 
 _LOT_BITS = 53
+_REPEAT_BAND_BITS = 16
+_DOCUMENT = ["source", "lot"]
 
 
 def plan_mix(
@@ -45,12 +47,11 @@ def plan_mix(
     its target by less than one document, and the draw depends only on the rows and the seed.
 
     Null is a source like any other, and one without a weight gives nothing. A null or wordless text
-    gets no copy. Rows equal in id, source and text are drawn together, as one document of their
-    joint size. An empty table gives an empty plan.
+    gets no copy. Rows equal in id, source and text share their copies evenly, and the first in the
+    input get any that are left over. An empty table gives an empty plan.
     """
     sized = _sized(docs, seed)
-    drawn = _draw(sized, weights, volume, max_epochs, fan_in)
-    return join_groups(sized, drawn, ["source", "lot"])
+    return _with_copies(sized, _draw(sized, weights, volume, max_epochs, fan_in))
 
 
 def mix_sources(
@@ -62,10 +63,10 @@ def mix_sources(
 ) -> DataFrame:
     """The mix itself: each row, unchanged, as often as ``plan_mix`` says."""
     drawn = _draw(_sized(docs, seed), weights, volume, max_epochs, FAN_IN)
-    taken = drawn.where(F.col("copies") > 0).select("source", "lot", "copies")
+    taken = drawn.where(F.col("total") > 0).select(*_DOCUMENT, "repeats", "total")
     rows = docs.select(F.struct("*").alias("row"), "source", _lot(seed).alias("lot"))
-    joined = join_groups(rows, broadcast_if_small(taken), ["source", "lot"])
-    return unwrapped(joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
+    dealt = _with_copies(rows, broadcast_if_small(taken)).where(F.col("copies") > 0)
+    return unwrapped(dealt.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
 
 
 def repeating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -129,7 +130,11 @@ def _sized(docs: DataFrame, seed: int) -> DataFrame:
 def _draw(
     sized: DataFrame, weights: DataFrame, volume: float, max_epochs: float, fan_in: int
 ) -> DataFrame:
-    """The copies of each source and lot."""
+    """Per source and lot, the rows that have them (``repeats``) and the ``total`` of their copies.
+
+    Between rows of one size, pivoting can only end with the whole part of their expected copies
+    taken and the fraction left over. So repeated rows enter the tree as that one residual.
+    """
     if volume < 0 or max_epochs < 0 or fan_in < 2:
         raise ValueError("volume and max_epochs must not be negative, and fan_in at least 2")
     prepare_tasks(sized.sparkSession)
@@ -144,22 +149,40 @@ def _draw(
     rate = F.least(
         F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), F.lit(float(max_epochs))
     )
-    units = sized.groupBy("source", "lot").agg(F.sum("size").alias("words"))
+    expected = rate * F.col("repeats")
+    units = sized.groupBy(_DOCUMENT).agg(
+        F.max("size").alias("words"), F.count("*").alias("repeats")
+    )
     leaves = join_groups(units, targets, ["source"]).select(
-        "source",
-        "lot",
+        *_DOCUMENT,
         "source_size",
         "target",
         "words",
-        F.floor(rate).alias("sure_copies"),
-        ((rate - F.floor(rate)) * F.col("words")).alias("mass"),
+        "repeats",
+        F.floor(expected).alias("sure_copies"),
+        ((expected - F.floor(expected)) * F.col("words")).alias("mass"),
         F.pmod("lot", "leaves").alias("node"),
     )
     rounded = _reduce(leaves, sources.agg(F.max("leaves")).first()[0] or 1, fan_in)
     coin = F.shiftrightunsigned(F.xxhash64("lot"), 64 - _LOT_BITS) / float(2**_LOT_BITS)
     extra = (coin < F.try_divide("mass", "words")).cast("long")
-    copies = F.coalesce(F.col("sure_copies") + extra, F.lit(0))
-    return rounded.select("source", "lot", "source_size", "target", copies.alias("copies"))
+    total = F.coalesce(F.col("sure_copies") + extra, F.lit(0))
+    return rounded.select(*_DOCUMENT, "source_size", "target", "repeats", total.alias("total"))
+
+
+def _with_copies(rows: DataFrame, drawn: DataFrame) -> DataFrame:
+    """Share out each drawn total among its rows, which are numbered only if it leaves a rest."""
+    each, rest = F.expr("total div repeats"), F.col("total") % F.col("repeats")
+    dealt = join_groups(rows, drawn.where(rest == 0), _DOCUMENT).withColumn("copies", each)
+    uneven = drawn.where(rest > 0)
+    if not uneven.isEmpty():
+        serial = F.monotonically_increasing_id()
+        repeated = join_groups(rows.withColumn("serial", serial), uneven, _DOCUMENT)
+        in_turn = Ordering(_DOCUMENT, ["serial"], band=lambda n: F.shiftright(n, _REPEAT_BAND_BITS))
+        numbered = with_position(stored(repeated, "repeated-rows"), in_turn, "turn")
+        copies = each + (F.col("turn") <= rest).cast("long")
+        dealt = dealt.union(numbered.withColumn("copies", copies).select(dealt.columns))
+    return dealt.drop("repeats", "total")
 
 
 def _reduce(leaves: DataFrame, width: int, fan_in: int) -> DataFrame:

@@ -20,16 +20,13 @@ def weight_table(spark, weights: dict):
 
 
 def assert_near_targets(plan: list[dict]) -> None:
-    """Each source misses its target by less than its largest document, repeats counted as one."""
+    """Each source misses its target by less than its largest document."""
     by_source = defaultdict(list)
     for row in plan:
         by_source[row["source"]].append(row)
     for rows in by_source.values():
-        joint_sizes = Counter()
-        for row in rows:
-            joint_sizes[row["doc_id"]] += row["size"]
         taken = sum(row["copies"] * row["size"] for row in rows)
-        assert abs(taken - rows[0]["target"]) <= max(joint_sizes.values())
+        assert abs(taken - rows[0]["target"]) <= max(row["size"] for row in rows)
 
 
 def test_the_mix_meets_targets_worked_out_in_fractions(spark, corpus, corpus_rows):
@@ -97,6 +94,18 @@ def test_a_deep_tree_meets_a_hot_target_however_rows_are_split(spark):
     assert chosen[0] != chosen[1]
 
 
+@pytest.mark.parametrize("volume", [0.5, 1.5])
+def test_a_row_that_fills_a_third_of_the_table_is_taken_in_part(spark, volume):
+    rows = [(n if n % 3 else None, "one two three four", "web") for n in range(600)]
+    docs, weights = documents(spark, rows, 4), weight_table(spark, {"web": 1})
+    plan = records(plan_mix(docs, weights, volume, 2))
+    assert_near_targets(plan)
+    repeated = Counter(row["copies"] for row in plan if row["doc_id"] is None)
+    assert repeated == {volume - 0.5: 100, volume + 0.5: 100}
+    mixed = Counter(row["doc_id"] for row in records(mix_sources(docs, weights, volume, 2)))
+    assert (mixed[None], mixed.total()) == (200 * volume, 600 * volume)
+
+
 def test_the_mix_holds_each_whole_row_as_often_as_planned(spark, clashing_docs):
     weights = weight_table(spark, {"web": 1, None: 1, "unknown": 5})
     planned = Counter()
