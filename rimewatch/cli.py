@@ -4,7 +4,8 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import SparkSession
@@ -77,7 +78,13 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for name, query in named_queries().items():
             print(f"{name:34}{inspect.getdoc(query)}")
         return 0
+    return run_command(command, options, spark)
 
+
+def run_command(
+    command: Callable[..., dict], options: dict[str, object], spark: SparkSession | None = None
+) -> int:
+    """Call a command with its parsed options, print its report, and return the exit code."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = spark or build_session(f"rimewatch-{command.__name__}", settings=STREAM_SETTINGS)
     for option in _options(command):
@@ -94,16 +101,23 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rimewatch")
     subcommands = parser.add_subparsers(required=True, metavar="command")
     subcommands.add_parser("list", help="List the named queries.").set_defaults(command=None)
-    for name, command in public_functions(commands).items():
+    add_commands(subcommands.add_parser, commands, OPTION_HELP)
+    return parser
+
+
+def add_commands(
+    add_parser: Callable[..., argparse.ArgumentParser],
+    module: ModuleType,
+    option_help: Mapping[str, str],
+) -> None:
+    """Make a subcommand of each public function of a module, with its keywords as options."""
+    for name, command in public_functions(module).items():
         summary = inspect.getdoc(command)
-        subparser = subcommands.add_parser(
-            name.replace("_", "-"), help=summary, description=summary
-        )
+        subparser = add_parser(name.replace("_", "-"), help=summary, description=summary)
         subparser.set_defaults(command=command)
         for option in _options(command):
             flag = "--" + option.name.replace("_", "-")
-            subparser.add_argument(flag, help=OPTION_HELP[option.name], **_parsing(option))
-    return parser
+            subparser.add_argument(flag, help=option_help[option.name], **_parsing(option))
 
 
 def _parsing(option: inspect.Parameter) -> dict[str, object]:
