@@ -9,6 +9,7 @@ Left to itself, ``from_json`` ignores text after the document and cannot tell ``
   No input can forge that item, so finding it proves that the document was exactly one value.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -33,6 +34,7 @@ _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NEXT_NUMBER = rf'\G((?:"{_STRING_BODY}"|[^"\d-]++)*+)([-+.\deE]++)'
 # The parser passes numbers through a double, which is exact for up to 15 digits.
 _LONG_NUMBER = r"[\d.]{16}"
+_LONG_OR_NESTED_VALUE = rf"\s*+:\s*+(?:-?{_LONG_NUMBER}|[\[{{])"
 _EMPTY_OBJECT = r"^\s*\{\s*\}"
 _SURROGATE_PAIR = r"\\u(?i:d[89ab]..)\\u(?i:d[c-f]..)"
 _NON_ASCII_ESCAPE = rf"{_SURROGATE_PAIR}|\\u(?!00[0-7]|(?i:d[89a-f]))...."
@@ -63,8 +65,7 @@ class JsonFields:
             fields = parsed["items"][0]
             is_whole = _is_complete(parsed) & parsed["items"][1][_END_KEY].isNotNull()
             lost_spelling = any_of(~fields[_MARK + name].startswith(_MARK) for name in self.texts)
-            may_have_rounded = F.lit(bool(self.values)) & source.rlike(_LONG_NUMBER)
-            exact = F.when(lost_spelling | may_have_rounded, _parse_as_written(source, item))
+            exact = F.when(lost_spelling | self._may_round(), _parse_as_written(source, item))
             return F.when(is_whole, exact.otherwise(fields))
 
         documents = F.transform(F.array(_parse_as_item(_mark_strings(source), item)), document)
@@ -140,6 +141,19 @@ class JsonFields:
     def _parsed(self) -> str:
         return f"_{self.source}_fields"
 
+    def _may_round(self) -> Column:
+        """Whether one of the ``values`` may hold a number with more digits than a double keeps.
+
+        A search for a key skips most of the text, so only documents with a long or nested value
+        there, or with escapes that could hide the key, are searched character by character.
+        """
+        if not self.values:
+            return F.lit(False)
+        source = F.col(self.source)
+        patterns = (f'"{re.escape(name)}"{_LONG_OR_NESTED_VALUE}' for name in self.values)
+        is_suspect = source.contains("\\") | any_of(map(source.rlike, patterns))
+        return is_suspect & source.rlike(_LONG_NUMBER)
+
     def _marked(self, name: str) -> Column:
         return F.col(self._parsed)[_MARK + name]
 

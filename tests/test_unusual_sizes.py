@@ -5,6 +5,7 @@ import json
 
 import pytest
 
+from rimewatch.functions.strict_json import JsonFields
 from rimewatch.plans.capture import SignalProfile, journal_entries
 from rimewatch.plans.lake import daily_metrics
 from rimewatch.plans.loggers import logger_events
@@ -55,3 +56,20 @@ def test_huge_temperatures_do_not_swallow_small_ones(spark):
     assert by_key(metrics, "room_id", "average_temperature_c") == pytest.approx(
         {"whole": 1.5, "beyond decimals": 1.5, "exact half": -0.501, "lopsided": 1e20}, rel=1e-12
     )
+
+
+def test_a_long_number_stays_exact_however_its_key_is_written(spark):
+    long = "8.0000000000000001"
+    members = {
+        f'"value":{long}': long,
+        f'"value" \t:\r\n -{long}': f"-{long}",
+        f'"v\\u0061lue":{long}': long,
+        f'"value":1,"value":{long}': long,
+        f'"value":[1,{long}]': f"[1,{long}]",
+        f'"value":{{"inner":{long}}}': f'{{"inner":{long}}}',
+        f'"unread":{long},"value":4.5': "4.5",
+    }
+    fields = JsonFields("text", values=("first", "value"))
+    rows = [{"member": member, "text": f"{{{member}}}"} for member in members]
+    parsed = fields.parse(table(spark, "member string, text string", rows))
+    assert by_key(parsed.withColumn("found", fields.text("value")), "member", "found") == members
