@@ -14,7 +14,7 @@ from rimewatch.operators.joins import broadcast_if_small, join_groups
 from rimewatch.operators.ordered import with_position, with_previous
 from rimewatch.operators.quantiles import exact_quantiles
 from rimewatch.operators.repeats import repeated_values
-from rimewatch.operators.rows import row_count, top_per_key
+from rimewatch.operators.rows import row_count, spread_out, top_per_key
 from rimewatch.operators.slicing import Ordering, magnitude_band
 from rimewatch.plans.readings import with_rule
 from rimewatch.session import materialize
@@ -32,7 +32,7 @@ _EVENT = JsonFields("payload_json", texts=("timestamp", *_TEXTS), values=("tempe
 
 def journal_events(journal: DataFrame) -> DataFrame:
     """Each journal row with its payload's own fields; null where they are absent or unreadable."""
-    events = _EVENT.parse(journal).select(
+    events = _EVENT.parse(spread_out(journal)).select(
         "id",
         "received_at_utc",
         parse_instant(_EVENT.text("timestamp")).alias("event_time"),
