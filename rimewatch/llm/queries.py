@@ -80,11 +80,14 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest for the known shapes, and all spans."""
+    """Each document's secrets: counts and a digest for the known shapes, and all spans.
+
+    An assignment reaches from its name to the end of its value.
+    """
     docs = read_documents(spark, data_dir)
     scanner = SecretScanner(train_randomness_model(labelled_samples(docs)))
     kinds = [shape.kind for shape in KNOWN_SHAPES]
-    return with_secrets(docs, scanner).select(
+    return with_secrets(docs, scanner, whole_matches=True).select(
         "doc_id",
         *(F.size(_secrets_of([kind])).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(spans_as_text(_secrets_of(kinds)), 256).alias("base_sha256"),

@@ -25,6 +25,8 @@ PLACEHOLDER = "[SECRET]"
 _FILLER_CHARACTERS = 6
 
 Span = tuple[str, int, int]
+# A kind and its match, in which group 1 is the secret itself.
+Hit = tuple[str, re.Match[str]]
 
 
 @dataclass(frozen=True)
@@ -37,10 +39,10 @@ class Shape:
     before: str = ""
     opening: str = ""
 
-    def spans(self, text: str) -> list[Span]:
+    def hits(self, text: str) -> list[Hit]:
         """The leftmost matches that do not overlap, without those that are too short."""
         matches = re.finditer(f"{self.before}({self.opening}{self.characters}+)", text, re.ASCII)
-        return [(self.kind, *match.span(1)) for match in matches if len(match[1]) >= self.least]
+        return [(self.kind, match) for match in matches if len(match[1]) >= self.least]
 
     def may_occur(self, texts: pa.Array) -> np.ndarray:
         """The rows of a batch that are worth searching, found in one pass of an automaton."""
@@ -70,36 +72,42 @@ class SecretScanner:
     min_score: float = 0.5
     shapes: tuple[Shape, ...] = KNOWN_SHAPES
 
-    def scan(self, texts: pa.Array) -> list[list[Span]]:
-        """The secrets of each text, by start and then in the order of the kinds."""
-        found: list[list[Span]] = [[] for _ in range(len(texts))]
+    def scan(self, texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
+        """The secrets of each text, by start and then in the order of the kinds.
+
+        With ``whole_matches``, a span includes what its shape has before the secret.
+        """
+        found: list[list[Hit]] = [[] for _ in range(len(texts))]
         for shape in self.shapes:
             for row in shape.may_occur(texts):
-                found[row] += shape.spans(texts[row].as_py())
+                found[row] += shape.hits(texts[row].as_py())
         candidate = Shape("random", f"[{re.escape(ALPHABET)}]", self.min_length)
         for row in candidate.may_occur(texts):
-            text, known = texts[row].as_py(), {(start, end) for _, start, end in found[row]}
+            known = {match.span(1) for _, match in found[row]}
             found[row] += [
-                (kind, start, end)
-                for kind, start, end in candidate.spans(text)
-                if (start, end) not in known and self._is_random(text[start:end])
+                (kind, match)
+                for kind, match in candidate.hits(texts[row].as_py())
+                if match.span(1) not in known and self._is_random(match[1])
             ]
-        return [sorted(spans, key=lambda span: span[1]) for spans in found]
+        group = 0 if whole_matches else 1
+        placed = ([(kind, *match.span(group)) for kind, match in hits] for hits in found)
+        return [sorted(spans, key=lambda span: span[1]) for spans in placed]
 
     def _is_random(self, run: str) -> bool:
         return len(set(run)) > _FILLER_CHARACTERS and self.model.score(run) >= self.min_score
 
 
-def with_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
+def with_secrets(docs: DataFrame, scanner: SecretScanner, whole_matches: bool = False) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each secret in the whole text.
 
     Places count code points from 0 and the end is exclusive. The span of an assignment is its
-    value. Spans of different kinds may overlap. A null or empty text has none. Rows are scanned one
-    by one, without a shuffle, so repeated rows and empty tables need no care.
+    value; with ``whole_matches`` it starts at the name. Spans of different kinds may overlap. A
+    null or empty text has none. Rows are scanned one by one, without a shuffle, so repeated rows
+    and empty tables need no care.
     """
 
     def scan(texts: pa.Array) -> dict[str, list]:
-        return {"secrets": scanner.scan(texts)}
+        return {"secrets": scanner.scan(texts, whole_matches)}
 
     schema = "secrets array<struct<kind: string, start: long, end: long>>"
     return with_batch_columns(docs, whole_text(), schema, lambda: scan)

@@ -79,7 +79,7 @@ def text_measures(text: str) -> dict[str, int]:
     }
 
 
-def known_secrets(text: str) -> list[tuple[str, int, int]]:
+def known_secrets(text: str, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     names = "password|passwd|secret|token|api_?key"
     assignment = rf"""({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     searches = (
@@ -88,7 +88,7 @@ def known_secrets(text: str) -> list[tuple[str, int, int]]:
         ("hex", re.finditer("[0-9a-f]+", text), 0, 32),
     )
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, matches, group, least in searches
         for match in matches
         if len(match[group]) >= least

@@ -15,7 +15,7 @@ from rimewatch.llm.queries import secret_findings
 from rimewatch.llm.randomness import labelled_samples, train_randomness_model
 from rimewatch.llm.secret_scan import SecretScanner, redact_secrets, with_secrets
 from tests.llm import brute_force
-from tests.llm.support import documents, keeps_clashing_columns, property_test
+from tests.llm.support import as_table, documents, keeps_clashing_columns, property_test
 from tests.support.comparison import assert_same_rows, records, values
 
 HEX = "0123456789abcdef" * 2
@@ -48,7 +48,7 @@ def test_known_shapes_equal_a_plain_search(spark, corpus, corpus_rows):
         assert brute_force.sha256(",".join(known)) == row["base_sha256"]
     expected = []
     for row in corpus_rows:
-        spans = brute_force.known_secrets(row["text"])
+        spans = brute_force.known_secrets(row["text"], whole_matches=True)
         kinds = [kind for kind, _, _ in spans]
         counts = {f"n_{kind}": kinds.count(kind) for kind in ("assign", "access", "hex")}
         digest = brute_force.sha256(",".join(":".join(map(str, span)) for span in spans))
@@ -56,6 +56,24 @@ def test_known_shapes_equal_a_plain_search(spark, corpus, corpus_rows):
     assert_same_rows(found, expected)
 
 
+def test_findings_span_an_assignment_from_its_name(spark, tmp_path):
+    # Made-up credentials, each with its spans of known shapes and then its random ones.
+    cases = [
+        ("\U0001fae0 PassWD' : 'longvalue1'", "assign:2:23", ""),
+        ("token=AKIAABCDEFGH1234", "assign:0:22,access:6:22", ""),
+        (f"{HEX} api_key={HEX}", "hex:0:32,assign:33:73,hex:41:73", ""),
+        (f"secret={KEY} {KEY}", "assign:0:31", ",random:32:56"),
+        ("password=1234567", "", ""),
+    ]
+    texts = [text for text, _, _ in cases]
+    pq.write_table(as_table(enumerate(texts)), tmp_path / "documents.parquet")
+    found = secret_findings(spark, str(tmp_path))
+    assert values(found, "doc_id", "base_sha256", "spans") == [
+        (doc_id, brute_force.sha256(known), known + added)
+        for doc_id, (_, known, added) in enumerate(cases)
+    ]
+
+
 @property_test
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=20))
 def test_overlapping_and_too_short_matches(scanner, texts):
@@ -63,6 +81,15 @@ def test_overlapping_and_too_short_matches(scanner, texts):
         assert [span for span in spans if span[0] != "random"] == brute_force.known_secrets(text)
 
 
+@property_test
+@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=20))
+def test_whole_matches_equal_a_plain_search(scanner, texts):
+    found = scanner.scan(pa.array(texts, pa.string()), whole_matches=True)
+    for text, spans in zip(texts, found, strict=True):
+        known = [span for span in spans if span[0] != "random"]
+        assert known == brute_force.known_secrets(text, whole_matches=True)
+
+
 def test_places_are_code_points_and_ties_follow_the_kinds(scanner):
     texts = [f'\U0001fae0 token="{HEX}"', f"use {KEY} here", "token=secret: longvalue1"]
     assert scanner.scan(pa.array(texts)) == [
